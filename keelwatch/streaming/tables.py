@@ -1,0 +1,64 @@
+"""Partitioned tables that a stream changes a little at a time."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from keelwatch.functions.clock import week_of
+from keelwatch.operators.relational import join_lookup
+from keelwatch.sinks.destination import Destination, Draft, Release
+from keelwatch.streaming.runner import StreamOptions
+
+
+@dataclass(frozen=True)
+class LiveTable:
+    """A table partitioned by asset and, if it has a ``time_column``, by time.
+
+    A week is never divided: it belongs to the month of its Monday.
+    """
+
+    name: str
+    schema: StructType
+    time_column: str | None = None
+
+    def read(self, release: Release, parts: Sequence[str] | None = None) -> DataFrame:
+        """The table, or only some of its partitions."""
+        return release.table(self.name, self.schema, parts)
+
+    def parts_of(self, release: Release, rows: DataFrame) -> list[str]:
+        """The partitions to which rows belong. The calendar and the buckets bound their number."""
+        return [row[0] for row in rows.select(self._part(release)).distinct().collect()]
+
+    def start_from(self, destination: Destination, rows: DataFrame, options: StreamOptions) -> None:
+        """Publish the table's first rows, unless the destination has the table already."""
+        if self.name not in destination.current().manifest.tables:
+            with destination.publishing() as draft:
+                options.note_partitioning(draft)
+                self.append(draft, rows)
+
+    def append(self, draft: Draft, rows: DataFrame) -> None:
+        """Add rows without rewriting anything."""
+        draft.write_partitions(self.name, self._partitioned(draft, rows).hint("rebalance", "part"))
+
+    def replace(self, draft: Draft, keys: DataFrame, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of the stored rows that match the staged ``keys``.
+
+        The keys hold the asset and any time column. Stored rows that stay are copied, not shuffled.
+        """
+        parts = self.parts_of(draft, keys)
+        written = self._partitioned(draft, rows).hint("rebalance", "part")
+        if draft.table_folders(self.name, parts):
+            kept = join_lookup(self.read(draft, parts), keys, keys.columns, "left_anti")
+            written = written.union(self._partitioned(draft, kept))
+        draft.write_partitions(self.name, written, replacing=parts)
+
+    def _part(self, release: Release) -> Column:
+        period, buckets = release.manifest.notes["partitioning"]
+        start = F.trunc(week_of(self.time_column), period) if self.time_column else F.lit(None)
+        return F.concat_ws("_", start.cast("string"), F.pmod(F.hash("asset"), F.lit(buckets)))
+
+    def _partitioned(self, release: Release, rows: DataFrame) -> DataFrame:
+        return rows.to(self.schema).withColumn("part", self._part(release))
