@@ -23,7 +23,7 @@ _SAVED = schema_of(channel=TEXT, mean=DOUBLE, scale=DOUBLE, centres=ArrayType(DO
 # Half-deviation cells out to four deviations: at most 17**4 of them, whatever the data.
 _CELLS_PER_DEVIATION, _OUTERMOST_CELL = 2, 8
 # The modes are settled when moving the centres to their means changes no more rows than this.
-_SETTLED_SHARE = 0.002
+_SETTLED_SHARE = 0.005
 _MAX_PASSES = 100
 _DECIMALS = 9
 
@@ -91,17 +91,25 @@ class OperatingModes:
 
     def assign(self, samples: DataFrame) -> DataFrame:
         """Add ``mode_no``, the number of the nearest centre."""
-        return samples.withColumn("mode_no", self._nearest().mode_no)
+        return samples.withColumn("mode_no", self._nearest())
+
+    def _axes(self) -> list[str]:
+        return [f"({c} - {m}D) / {s}D" for c, m, s in zip(MODE_CHANNELS, self.means, self.scales)]
 
     def _point(self) -> list[Column]:
-        return [(F.col(c) - m) / s for c, m, s in zip(MODE_CHANNELS, self.means, self.scales)]
+        return [F.expr(axis) for axis in self._axes()]
+
+    def _distances(self) -> Column:
+        """A sample's squared distance from each centre."""
+        squares = [
+            " + ".join(f"pow({axis} - {at}D, 2)" for axis, at in zip(self._axes(), centre))
+            for centre in self.centres.tolist()
+        ]
+        return F.expr(f"array({', '.join(squares)})")
 
     def _nearest(self) -> Column:
-        point, options = self._point(), []
-        for no, centre in enumerate(self.centres.tolist()):
-            distance = sum(F.pow(axis - at, 2) for axis, at in zip(point, centre))
-            options.append(F.struct(distance.alias("distance"), F.lit(no).alias("mode_no")))
-        return F.array_min(F.array(*options))
+        distances = self._distances()
+        return F.array_position(distances, F.array_min(distances)).cast("int") - 1
 
     def _grid(self, samples: DataFrame) -> np.ndarray:
         """The row count and the mean point of each occupied cell."""
@@ -114,7 +122,7 @@ class OperatingModes:
         """Lloyd's passes over all the rows, each a single aggregate."""
         point, model, previous = self._point(), self, None
         for _ in range(_MAX_PASSES):
-            has_moved = F.col("mode_no") != (previous or model)._nearest().mode_no
+            has_moved = F.col("mode_no") != (previous or model)._nearest()
             clusters = model.assign(samples).groupBy("mode_no")
             totals = np.array(
                 sorted(clusters.agg(F.count("*"), F.count_if(has_moved), *map(F.avg, point)).collect())
@@ -132,6 +140,6 @@ class OperatingModes:
 
     def _farthest(self, samples: DataFrame) -> list[float] | None:
         """The point to start an unused mode from; none if every row lies on a centre."""
-        worst = F.max(F.struct(self._nearest().distance, F.array(*self._point())))
+        worst = F.max(F.struct(F.array_min(self._distances()), F.array(*self._point())))
         distance, point = samples.agg(worst).first()[0]
         return point if distance > 10.0 ** (1 - 2 * _DECIMALS) else None

@@ -15,55 +15,28 @@ from pyspark.sql import functions as F
 
 from keelwatch import scratch
 from keelwatch.functions.engine import middle_of
-from keelwatch.operators.relational import aggregate_each, join_lookup, stack_readings
-from keelwatch.session import GROUP_ROWS, size_limit
-
+from keelwatch.operators.relational import (
+    aggregate_each,
+    join_lookup,
+    split_by_group_size,
+    stack_readings,
+)
+
+_MOMENTS = {"n": "count({0})", "mean": "avg({0})", "stddev": "stddev_samp({0})"}
 _SKETCH_ACCURACY = 10_000
 # Keeps equal readings, whose deviation is zero but for rounding, from counting as outliers.
 OUTLIER_SLACK = 1e-6
 
 
-def _split_by_size(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str]
-) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups within the limit, and those of larger groups if there are any.
-
-    The keys become one struct, ``group``, in which nulls join as equals.
-    """
-    packed = rows.select(F.struct(*keys).alias("group"), "ts", *columns)
-    sizes = rows.groupBy(*keys).count()
-    oversized = sizes.where(F.col("count") > size_limit(rows.sparkSession, GROUP_ROWS))
-    large = scratch.stage(oversized.select(F.struct(*keys).alias("group")), "large-groups")
-    if large.isEmpty():
-        return packed, None
-    return (
-        join_lookup(packed, large, ["group"], "left_anti", salt_by="ts"),
-        join_lookup(packed, large, ["group"], "left_semi", salt_by="ts"),
-    )
-
-
-def _gather(small: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return aggregate_each(
-        small.repartition("group"),
-        ["group"],
-        columns,
-        "parameter",
-        lambda column: {"readings": F.sort_array(F.collect_list(column))},
-    )
+def _gather(small: DataFrame, columns: Sequence[str], **measures: str) -> DataFrame:
+    """The ``readings`` of each group and column. Lists gain nothing from a map-side combine."""
+    measures["readings"] = "sort_array(collect_list({0}))"
+    return aggregate_each(small.repartition("group"), ["group"], columns, "parameter", measures)
 
 
 def _describe_small(small: DataFrame, columns: Sequence[str]) -> DataFrame:
-    n, mean = F.col("n"), F.col("mean")
-    total = F.aggregate("readings", F.lit(0.0), lambda so_far, x: so_far + x)
-    squares = F.aggregate("readings", F.lit(0.0), lambda so_far, x: so_far + (x - mean) * (x - mean))
-    return (
-        _gather(small, columns)
-        .withColumn("n", F.size("readings").cast("long"))
-        .withColumn("mean", F.try_divide(total, n))
-        .withColumn("median", middle_of(F.col("readings")))
-        .withColumn("stddev", F.when(n > 1, F.sqrt(squares / (n - 1))))
-        .drop("readings")
-    )
+    gathered = _gather(small, columns, **_MOMENTS)
+    return gathered.withColumn("median", middle_of(F.col("readings"))).drop("readings")
 
 
 def _describe_large(large: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -72,20 +45,12 @@ def _describe_large(large: DataFrame, columns: Sequence[str]) -> DataFrame:
     Clamping readings to a bracket around the median doesn't move it, and leaves the exact
     aggregate only the distinct values inside: under a thousandth of the group.
     """
-    bracket = [0.5 - 3 / _SKETCH_ACCURACY, 0.5 + 3 / _SKETCH_ACCURACY]
-    moments = aggregate_each(
-        large,
-        ["group"],
-        columns,
-        "parameter",
-        lambda column: {
-            "n": F.count(column),
-            "mean": F.avg(column),
-            "stddev": F.stddev_samp(column),
-            "bracket": F.percentile_approx(column, bracket, _SKETCH_ACCURACY),
-        },
+    margin = 3 / _SKETCH_ACCURACY
+    bracket = f"percentile_approx({{0}}, array({0.5 - margin}, {0.5 + margin}), {_SKETCH_ACCURACY})"
+    moments = scratch.stage(
+        aggregate_each(large, ["group"], columns, "parameter", _MOMENTS | {"bracket": bracket}),
+        "median-brackets",
     )
-    moments = scratch.stage(moments, "median-brackets")
     key = ["group", "parameter"]
     readings = stack_readings(large, ["group", "ts"], columns, "parameter")
     clamped = F.greatest(F.col("bracket")[0], F.least(F.col("bracket")[1], "reading"))
@@ -101,7 +66,7 @@ def _describe_large(large: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def describe(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The mean, exact median, sample deviation and count of each column in each group."""
-    small, large = _split_by_size(rows, keys, columns)
+    small, large = split_by_group_size(rows, keys, columns)
     described = _describe_small(small, columns)
     if large is not None:
         described = described.unionByName(_describe_large(large, columns))
@@ -187,7 +152,7 @@ def clip_outliers(
     """The moments of each column in each group, after removing outliers until none is left."""
     if deviations < 1:
         raise ValueError("Clipping at less than one deviation could remove every reading.")
-    small, large = _split_by_size(rows, keys, columns)
+    small, large = split_by_group_size(rows, keys, columns)
     clipped = _clip_small(small, columns, deviations)
     if large is not None:
         clipped = clipped.unionByName(_clip_large(large, columns, deviations))

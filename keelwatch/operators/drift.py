@@ -108,12 +108,7 @@ def before_and_after_services(history: DataFrame, records: DataFrame, days: int
         trend_samples(history)
         .where(is_running())
         .groupBy("asset", day_of("ts").alias("day"))
-        .agg(
-            *(
-                F.struct(F.sum(name).alias("total"), F.count(name).alias("n")).alias(name)
-                for name in TREND_PARAMETERS
-            )
-        )
+        .agg(*(F.expr(f"struct(sum({p}) AS total, count({p}) AS n) AS {p}") for p in TREND_PARAMETERS))
     )
     key = ["asset", "service_date"]
     nearby_days = (
@@ -123,15 +118,10 @@ def before_and_after_services(history: DataFrame, records: DataFrame, days: int
         .withColumn("offset", F.explode(F.sequence(F.lit(-days), F.lit(days))))
         .withColumn("day", F.date_add("service_date", "offset"))
     )
-
-    def both_sides(totals: Column) -> dict[str, Column]:
-        measures = {}
-        for side, is_on_side in {"before": F.col("offset") < 0, "after": F.col("offset") > 0}.items():
-            n = F.zeroifnull(F.sum(F.when(is_on_side, totals.n)))
-            measures[f"n_{side}"] = n
-            measures[f"mean_{side}"] = F.try_divide(F.sum(F.when(is_on_side, totals.total)), n)
-        return measures
-
+    both_sides = {}
+    for side, condition in {"before": "offset < 0", "after": "offset > 0"}.items():
+        total, n = (f"sum(if({condition}, {{0}}.{field}, 0))" for field in ("total", "n"))
+        both_sides |= {f"n_{side}": n, f"mean_{side}": f"try_divide({total}, {n})"}
     effects = aggregate_each(
         nearby_days.join(daily, ["asset", "day"]), key, TREND_PARAMETERS, "parameter", both_sides
     )

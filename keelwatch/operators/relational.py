@@ -1,12 +1,13 @@
 """Joins, reshaping and deduplication that stay balanced when one key holds much of the data."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelwatch.session import BROADCAST_ROWS, LIST_ENTRIES, size_limit
+from keelwatch import scratch
+from keelwatch.session import BROADCAST_ROWS, GROUP_ROWS, LIST_ENTRIES, size_limit
 
 _SALTS = 8
 
@@ -50,6 +51,25 @@ def join_lookup(
     return facts.join(lookup.hint("merge"), list(on), how).drop("salt")
 
 
+def split_by_group_size(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str]
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups within the limit, and those of larger groups if there are any.
+
+    The keys become one struct, ``group``, in which nulls join as equals.
+    """
+    packed = rows.select(F.struct(*keys).alias("group"), "ts", *columns)
+    sizes = rows.groupBy(*keys).count()
+    oversized = sizes.where(F.col("count") > size_limit(rows.sparkSession, GROUP_ROWS))
+    if oversized.isEmpty():
+        return packed, None
+    large = scratch.stage(oversized.select(F.struct(*keys).alias("group")), "large-groups")
+    return (
+        join_lookup(packed, large, ["group"], "left_anti", salt_by="ts"),
+        join_lookup(packed, large, ["group"], "left_semi", salt_by="ts"),
+    )
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
     """Each key's first row in the given order.
 
@@ -73,16 +93,15 @@ def aggregate_each(
     keys: Sequence[str],
     columns: Sequence[str],
     label: str,
-    measures: Callable[[Column], Mapping[str, Column]],
+    measures: Mapping[str, str],
 ) -> DataFrame:
     """The same aggregates of each of ``columns``, as one row per group and column.
 
-    The columns are stacked after the aggregation, so each input row is hashed once and not once
-    for each column.
+    The measures are SQL, with ``{0}`` for the column. The columns are stacked after the
+    aggregation, so each input row is hashed once and not once for each column.
     """
-    wide = rows.groupBy(*keys).agg(
-        *(F.struct(*named(measures(F.col(column)))).alias(column) for column in columns)
-    )
+    fields = ", ".join(f"{measure} AS {name}" for name, measure in measures.items())
+    wide = rows.groupBy(*keys).agg(*(F.expr(f"struct({fields.format(c)}) AS {c}") for c in columns))
     stacked = wide.unpivot(list(keys), list(columns), label, "measures")
     return stacked.select(*keys, label, "measures.*")
 

@@ -9,41 +9,60 @@ from keelwatch import channels
 from keelwatch.functions.clock import HOUR, day_of, epoch_seconds, from_epoch_seconds, month_of
 from keelwatch.functions.engine import is_running, middle_of, phase_imbalance
 from keelwatch.operators.distributions import OUTLIER_SLACK
-from keelwatch.operators.relational import aggregate_each, short_list, stack_readings
+from keelwatch.operators.lookback import earlier, with_lookback
+from keelwatch.operators.relational import (
+    aggregate_each,
+    short_list,
+    stack_readings,
+    with_columns_once,
+)
 from keelwatch.operators.samples import extra_profiles
-from keelwatch.operators.timeline import Runs, timed, where_trailing, with_next
+from keelwatch.operators.timeline import Runs, timed, with_next
 from keelwatch.operators.trends import running_samples
 
 
 def spikes(history: DataFrame, recent: int = 20, deviations: float = 4.0) -> DataFrame:
     """The readings that leap away from the ``recent`` ones before them in the same load band."""
-    readings = stack_readings(
-        running_samples(history), ["asset", "band_low", "ts"], channels.TREND_PARAMETERS, "parameter"
+    readings = with_lookback(
+        running_samples(history), ["asset", "band_low"], channels.TREND_PARAMETERS, recent
+    )
+    before = [earlier(steps) for steps in range(recent, 0, -1)]
+    total = F.expr(" + ".join(before))
+    squares = F.expr(" + ".join(f"pow({value} - recent_mean, 2)" for value in before))
+    readings = readings.where(f"{before[0]} IS NOT NULL")
+    readings = with_columns_once(readings, {"recent_mean": total / recent})
+    readings = with_columns_once(readings, {"recent_stddev": F.sqrt(squares / (recent - 1))})
+    mean, stddev = F.col("recent_mean"), F.col("recent_stddev")
+    return readings.where(F.abs(F.col("reading") - mean) > deviations * stddev + OUTLIER_SLACK).select(
+        "asset", "ts", F.col("channel").alias("parameter"), "reading", mean, stddev
     )
-    reach = deviations * F.col("recent_stddev") + OUTLIER_SLACK
-    return where_trailing(
-        readings,
-        ["asset", "band_low", "parameter"],
-        recent,
-        {"recent_mean": F.avg("reading"), "recent_stddev": F.stddev_samp("reading")},
-        F.abs(F.col("reading") - F.col("recent_mean")) > reach,
-    ).drop("band_low")
 
 
 def stuck_runs(history: DataFrame, min_readings: int = 12) -> DataFrame:
-    """The long runs of one and the same reading on the sensors of running engines."""
+    """The long runs of one and the same reading on the sensors of running engines.
+
+    Only the readings from a run's ``min_readings``-th on are passed on to be joined into runs,
+    which for a healthy sensor is none.
+    """
     may_rest = (*channels.COUNTERS, *channels.NAVIGATION_CHANNELS)
     sensors = [channel for channel in channels.STANDARD_CHANNELS if channel not in may_rest]
-    readings = stack_readings(timed(history).where(is_running()), ["asset", "ts"], sensors, "channel")
-    runs = Runs(["asset", "channel"], {"n": F.sum}, state=["reading"], keep=f"n >= {min_readings}")
-    return runs.find(readings.withColumn("n", F.lit(1))).select(
-        "asset",
-        "channel",
-        F.col("start_ts").alias("first_ts"),
-        F.col("end_ts").alias("last_ts"),
-        "reading",
-        "n",
+    reading = F.col("reading")
+    is_stuck = " AND ".join(f"{earlier(steps)} = reading" for steps in range(min_readings))
+    is_first = ~F.expr(earlier(min_readings)).eqNullSafe(reading)
+    stuck = (
+        with_lookback(timed(history).where(is_running()), ["asset"], sensors, min_readings)
+        .where(is_stuck)
+        .withColumns(
+            {
+                "is_first": is_first,
+                "first_ts": F.expr(earlier(min_readings - 1, "times")),
+                "n": F.when(is_first, min_readings).otherwise(1),
+            }
+        )
     )
+    measures = {"is_first": F.max, "first_ts": F.min, "n": F.sum}
+    runs = Runs(["asset", "channel"], measures, state=["reading"], opener="is_first").find(stuck)
+    return runs.select("asset", "channel", "first_ts", F.col("end_ts").alias("last_ts"), reading, "n")
 
 
 def _extra_reader(aliases: DataFrame) -> Callable[[str], Column]:
@@ -97,17 +116,14 @@ def daily_phase_imbalance(samples: DataFrame, aliases: DataFrame) -> DataFrame:
 
 def daily_summary(history: DataFrame) -> DataFrame:
     """For each asset, day and standard channel: its coverage, range, mean and last reading."""
-
-    def measures(channel: Column) -> dict[str, Column]:
-        return {
-            "n": F.count(channel),
-            "n_missing": F.count("*") - F.count(channel),
-            "lowest": F.min(channel),
-            "highest": F.max(channel),
-            "mean": F.try_divide(F.sum(channel), F.count(channel)),
-            "latest": F.max_by(channel, F.when(channel.isNotNull(), F.col("ts"))),
-        }
-
+    measures = {
+        "n": "count({0})",
+        "n_missing": "count(*) - count({0})",
+        "lowest": "min({0})",
+        "highest": "max({0})",
+        "mean": "try_divide(sum({0}), count({0}))",
+        "latest": "max_by({0}, if({0} IS NULL, NULL, ts))",
+    }
     days = timed(history).withColumn("sample_date", day_of("ts"))
     return aggregate_each(days, ["asset", "sample_date"], channels.STANDARD_CHANNELS, "channel", measures)
 

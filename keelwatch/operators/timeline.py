@@ -58,41 +58,20 @@ def with_next(
     )
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Add ``prev_ts`` and ``prev_<column>`` from the row before, however long ago that was.
-
-    The last row of each week is handed on to the next week in which the series has rows.
-    """
-    carried = ["ts", *columns]
-    weekly = rows.withColumn("week", week_of("ts"))
-    handed_on = (
-        weekly.groupBy(*keys, "week")
-        .agg(*(F.max_by(name, "ts").alias(name) for name in carried))
-        .withColumn("week", F.lead("week").over(Window.partitionBy(*keys).orderBy("week")))
-        .where(F.col("week").isNotNull())
-    )
-    in_week = Window.partitionBy(*keys, "week").orderBy("ts")
-    return (
-        weekly.withColumn("is_own", F.lit(True))
-        .unionByName(handed_on, allowMissingColumns=True)
-        .withColumns({f"prev_{name}": F.lag(name).over(in_week) for name in carried})
-        .where("is_own")
-        .drop("week", "is_own")
-    )
-
-
 @dataclass(frozen=True)
 class Runs:
     """A way to cut series into runs: successive rows with one ``state`` and no long gap.
 
-    A run has its keys and state, ``start_ts``, ``end_ts`` and its ``measures``. Only runs for
-    which the SQL condition ``keep`` holds are returned.
+    A row for which the boolean measure ``opener`` is true always starts a new run. A run has its
+    keys and state, ``start_ts``, ``end_ts`` and its ``measures``. Only runs for which the SQL
+    condition ``keep`` holds are returned.
     """
 
     keys: Sequence[str]
     measures: Measures
     state: Sequence[str] = ()
     max_gap: int | None = None
+    opener: str | None = None
     keep: str = "true"
 
     def find(self, rows: DataFrame) -> DataFrame:
@@ -120,6 +99,8 @@ class Runs:
         in_order = Window.partitionBy(*self.keys, within).orderBy("start_ts")
         for name in self.state:
             goes_on &= F.lag(name).over(in_order) == F.col(name)
+        if self.opener:
+            goes_on &= ~F.col(self.opener)
         if self.max_gap is not None:
             goes_on &= F.col("start_ts") <= F.lag("end_ts").over(in_order) + seconds(self.max_gap)
         so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -196,35 +177,3 @@ def around_events(
         .agg(*_combined(measures))
     )
     return events.join(spans, ["asset", "ts"], "left")
-
-
-def where_trailing(
-    rows: DataFrame, keys: Sequence[str], size: int, measures: Mapping[str, Column], keep: Column
-) -> DataFrame:
-    """The rows for which ``keep`` holds, given aggregates of the ``size`` rows before each.
-
-    Rows with fewer predecessors are left out. Most rows find theirs within their own month. The
-    first ``size`` of a month are settled in a second window, over only the first and last
-    ``size`` rows of each month.
-    """
-
-    def trailing(*partition: str) -> dict[str, Column]:
-        in_order = Window.partitionBy(*partition).orderBy("ts")
-        frame = in_order.rowsBetween(-size, -1)
-        has_enough = F.row_number().over(in_order) > size
-        return {name: m.over(frame) for name, m in measures.items()} | {"has_enough": has_enough}
-
-    in_month = Window.partitionBy(*keys, "month").orderBy("ts")
-    verdict = F.when(F.col("has_enough") & keep, F.struct(*measures))
-    at_edge = F.col("is_head") | F.col("is_tail")
-    return (
-        rows.withColumn("month", F.trunc(F.to_date("ts"), "month"))
-        .withColumns(trailing(*keys, "month") | {"is_tail": F.lead("ts", size).over(in_month).isNull()})
-        .withColumns({"verdict": verdict, "is_head": ~F.col("has_enough")})
-        .where(at_edge | F.col("verdict").isNotNull())
-        .withColumn("lane", F.when(~at_edge, F.col("month")))
-        .withColumns(trailing(*keys, "lane"))
-        .withColumn("verdict", F.when(F.col("is_head"), verdict).otherwise(F.col("verdict")))
-        .where(F.col("verdict").isNotNull())
-        .select(*rows.columns, "verdict.*")
-    )

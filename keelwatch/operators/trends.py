@@ -49,9 +49,8 @@ def parameter_totals(
     samples: DataFrame, keys: Sequence[str], parameters: Sequence[str] = TREND_PARAMETERS
 ) -> DataFrame:
     """The ``total`` and the count ``n`` of each parameter in each group. Works on a stream too."""
-    return aggregate_each(
-        samples, keys, parameters, "parameter", lambda c: {"total": F.sum(c), "n": F.count(c)}
-    )
+    measures = {"total": "sum({0})", "n": "count({0})"}
+    return aggregate_each(samples, keys, parameters, "parameter", measures)
 
 
 def pooled_mean(over: WindowSpec) -> Column:
@@ -112,14 +111,10 @@ def _sketched_percentiles(
     samples: DataFrame, key: str, percentiles: list[int], accuracy: int
 ) -> DataFrame:
     """Percentiles with a rank error of 1/accuracy, from sketches that merge on the map side."""
-    fractions = [percentile / 100 for percentile in percentiles]
-    sketched = aggregate_each(
-        samples,
-        [key, "band_low"],
-        TREND_PARAMETERS,
-        "parameter",
-        lambda c: {"n": F.count(c), "values": F.percentile_approx(c, fractions, accuracy)},
-    )
+    fractions = ", ".join(str(percentile / 100) for percentile in percentiles)
+    sketch = f"percentile_approx({{0}}, array({fractions}), {accuracy})"
+    measures = {"n": "count({0})", "values": sketch}
+    sketched = aggregate_each(samples, [key, "band_low"], TREND_PARAMETERS, "parameter", measures)
     values = [F.col("values")[no].alias(f"p{p:02d}") for no, p in enumerate(percentiles)]
     return sketched.where(F.col("n") > 0).select(key, "parameter", "band_low", "n", *values)
 

@@ -4,15 +4,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from keelwatch import scratch
 from keelwatch.operators import log_quality
 from keelwatch.operators.derived import DerivedChannel
-from keelwatch.operators.history import RETENTION_DAYS, SAMPLE_KEY, merge_samples, retain_recent
+from keelwatch.operators.history import RETENTION_DAYS, merge_samples, retain_recent
 from keelwatch.operators.layouts import RawLogs, log_layouts
 from keelwatch.operators.registry import invalid_texts
-from keelwatch.operators.relational import short_list
 from keelwatch.operators.samples import clean_samples, parse_lines, rejected_lines
 from keelwatch.schemas import HISTORY
 from keelwatch.session import run_together
@@ -97,9 +95,5 @@ def publish_history_from_uploads(
 
 
 def export_history(draft: Draft, history: DataFrame) -> None:
-    """Write a history as the CSV output ``history``, with a column for each extra channel in it."""
-    if "extras" in history.columns:
-        extras = short_list(history.select(F.explode(F.map_keys("extras"))).distinct())
-        history = exports.with_extras_as_columns(history, extras)
-    channels = [column for column in history.columns if column not in SAMPLE_KEY]
-    exports.history_export(channels).write(draft, history)
+    """Write a history as the CSV output ``history``."""
+    draft.write_export("history", exports.arranged_history(history))

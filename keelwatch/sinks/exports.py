@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keelwatch import schemas
+from keelwatch.operators.relational import named, short_list
 from keelwatch.sinks.destination import Draft
 
 
 @dataclass(frozen=True)
 class Export:
-    """A CSV output. Column names may be log headers, with dots and brackets in them."""
+    """A CSV output with fixed columns."""
 
     name: str
     schema: StructType
@@ -24,23 +25,24 @@ class Export:
 
         The sort is by ranges of all of ``order``, so a large engine spreads over many tasks.
         """
-        return rows.to(self.schema).orderBy(*self.order)
+        return rows.orderBy(*self.order).to(self.schema)
 
     def write(self, draft: Draft, rows: DataFrame) -> None:
         """Replace this output in a release."""
         draft.write_export(self.name, self.arranged(rows))
 
 
-def history_export(channels: Sequence[str]) -> Export:
-    """The history with the given channels: time and asset first, then the others by name."""
-    columns = dict.fromkeys(sorted(channels), schemas.DOUBLE)
-    schema = schemas.schema_of(ts=schemas.TIME, asset=schemas.TEXT, **columns)
-    return Export("history", schema, ["asset", "ts"])
+def arranged_history(history: DataFrame) -> DataFrame:
+    """A history as its CSV holds it: time and asset first, then the channels by name.
 
-
-def with_extras_as_columns(history: DataFrame, extras: Sequence[str]) -> DataFrame:
-    """Give each of the named extra channels a column of its own, as reporting tools need."""
-    return history.select("*", *(F.col("extras")[c].alias(c) for c in extras)).drop("extras")
+    Each extra channel that occurs gets a column of its own, as reporting tools need. That is done
+    after the sort, so the mostly empty columns are never shuffled.
+    """
+    columns = {name: F.col(name) for name in history.columns if name not in ("ts", "asset")}
+    if columns.pop("extras", None) is not None:
+        extras = short_list(history.select(F.explode(F.map_keys("extras")).alias("extras")).distinct())
+        columns |= {name: F.col("extras")[name] for name in extras}
+    return history.orderBy("asset", "ts").select("ts", "asset", *named(dict(sorted(columns.items()))))
 
 
 _ALERT_COLUMNS = ("ts", "asset", "code", "description", "severity", "alert_source", "alert_type")
