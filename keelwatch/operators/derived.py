@@ -1,6 +1,5 @@
 """Channels that are worked out rather than logged. A supplied value always beats a derived one."""
 
-from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,18 +14,18 @@ class DerivedChannel:
     """A formula over a sample's channels and ``extras``, for the listed assets or for all.
 
     If ``name`` is a column of the samples, the formula fills its gaps. Any other name becomes an
-    extra channel.
+    extra channel. Many ``assets`` are better given as a table of that one column than as a list.
     """
 
     name: str
     formula: Column
-    assets: Collection[str] | None = None
+    assets: list[str] | DataFrame | None = None
 
     def apply(self, samples: DataFrame) -> DataFrame:
         """The samples with this channel filled in."""
         value = self.formula.cast("double")
         if self.assets is not None:
-            value = F.when(F.col("asset").isin(list(self.assets)), value)
+            value = F.when(F.col("asset").isin(self.assets), value)
         if self.name in samples.columns:
             return samples.withColumn(self.name, F.coalesce(self.name, value))
         is_gap = value.isNotNull() & ~F.map_contains_key("extras", self.name)
@@ -43,11 +42,16 @@ def attach_channel(samples: DataFrame, name: str, values: DataFrame) -> DataFram
     return DerivedChannel(name, F.col("value")).apply(joined).select(*samples.columns)
 
 
+def port_temperatures() -> Column:
+    """A sample's exhaust port readings, as an array."""
+    ports = F.map_filter("extras", lambda channel, _: channel.isin(*EXHAUST_PORTS.values()))
+    return F.map_values(ports)
+
+
 def with_cylinder_spread(samples: DataFrame) -> DataFrame:
     """Add ``cyl_spread``: the logged spread, or else the hottest exhaust port minus the coldest."""
-    ports = F.map_filter("extras", lambda channel, _: channel.isin(*EXHAUST_PORTS.values()))
     supplied = samples.withColumn("cyl_spread", F.col("extras")[SUPPLIED_SPREAD])
-    return DerivedChannel("cyl_spread", spread(F.map_values(ports))).apply(supplied)
+    return DerivedChannel("cyl_spread", spread(port_temperatures())).apply(supplied)
 
 
 def with_exhaust_diff(samples: DataFrame) -> DataFrame:

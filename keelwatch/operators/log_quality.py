@@ -39,12 +39,22 @@ def unregistered_logs(logs: DataFrame, registry: DataFrame) -> DataFrame:
     return count_unregistered(deliveries, registry, "logs")
 
 
-def cell_classes(lines: DataFrame, layouts: DataFrame, invalid_texts: Collection[str]) -> DataFrame:
-    """For each mapped column of each log, its empty, invalid, numeric and junk cells."""
+def mapped_cells(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """One row per line and channel other than the time, with its ``cell`` as text."""
     channels = F.filter("mapping", lambda entry: entry.channel != "ts")
     columns = layouts.select(
         *LOG_KEY, F.map_from_arrays(channels.channel, channels.position).alias("place")
     )
+    return (
+        join_lookup(lines, columns, FILE_KEY, salt_by="row_seq")
+        .select("*", F.explode("place").alias("channel", "position"))
+        .withColumn("cell", F.get("cells", F.col("position")))
+        .select("export_id", "file_seq", "row_seq", "asset", "channel", "cell")
+    )
+
+
+def cell_classes(cells: DataFrame, invalid_texts: Collection[str]) -> DataFrame:
+    """For each mapped column of each log, its empty, invalid, numeric and junk cells."""
     cell, number = F.col("cell"), F.col("number")
     kind = (
         F.when(cell.isNull() | (cell == ""), "empty")
@@ -54,10 +64,7 @@ def cell_classes(lines: DataFrame, layouts: DataFrame, invalid_texts: Collection
         .otherwise("junk")
     )
     return (
-        join_lookup(lines, columns, FILE_KEY, salt_by="row_seq")
-        .select(*LOG_KEY, "cells", F.explode("place").alias("channel", "position"))
-        .withColumn("cell", F.get("cells", F.col("position")))
-        .withColumn("number", plain_number(cell))
+        cells.withColumn("number", plain_number(cell))
         .withColumn("kind", kind)
         .groupBy("export_id", "file_seq", "asset", "channel")
         .agg(

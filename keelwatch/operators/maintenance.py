@@ -18,6 +18,7 @@ _COUNTER_COLUMNS = {
     "smh": ("last_smh", "smh_by_day", "target_smh"),
     "total_fuel": ("last_fuel", "fuel_by_day", "target_fuel"),
 }
+_TARGETS = ("target_smh", "target_fuel")
 
 
 class ServiceBook(NamedTuple):
@@ -42,6 +43,29 @@ class ForecastOptions:
     fractional_days: bool = False
 
 
+def cycle_lengths(plans: DataFrame) -> DataFrame:
+    """The ``longest`` intervals of each model's plan. After them the whole plan starts over."""
+    longest = [F.max(schedule.positive(F.col(target))).alias(target) for target in _TARGETS]
+    return plans.groupBy("model").agg(F.struct(*longest).alias("longest"))
+
+
+def last_services(records: DataFrame) -> DataFrame:
+    """Each asset's last service, which is the first that is listed for it, whatever its date."""
+    return first_per_key(records.dropna(subset="asset"), ["asset"], "record_id")
+
+
+def serviced_engines(book: ServiceBook) -> DataFrame:
+    """Each registered asset with its model, its last ``service`` and the ``task_done``'s intervals."""
+    services = last_services(book.records).select(
+        "asset", "task", F.struct("smh", "total_fuel", "service_date").alias("service")
+    )
+    tasks = book.plans.groupBy("model", "task").agg(
+        F.min_by(F.struct(*_TARGETS), "plan_id").alias("task_done")
+    )
+    engines = engine_models(book.registry)
+    return engines.join(services, "asset", "left").join(tasks, ["model", "task"], "left")
+
+
 def _cycle_place(counter: str, shift_by_cycle: bool) -> Column:
     meter_name, rate_name, target = _COUNTER_COLUMNS[counter]
     meter, rate, service = F.col(meter_name), F.col(rate_name), F.col("service")
@@ -68,29 +92,16 @@ def place_in_cycles(profile: DataFrame, book: ServiceBook, shift_by_cycle: bool
     """Each registered asset with its model and usage profile, and its place in its plan's cycle.
 
     That place is a struct for each counter. ``gap`` says why an asset can have no forecast at all.
-    An asset's last service is the first that is listed for it, whatever its date.
     """
-    targets = ["target_smh", "target_fuel"]
-    plans = book.plans.groupBy("model").agg(
-        F.struct(*(F.max(schedule.positive(F.col(t))).alias(t) for t in targets)).alias("longest")
-    )
-    tasks = book.plans.groupBy("model", "task").agg(
-        F.min_by(F.struct(*targets), "plan_id").alias("task_done")
-    )
-    services = first_per_key(book.records, ["asset"], "record_id").select(
-        "asset", "task", F.struct("smh", "total_fuel", "service_date").alias("service")
-    )
     gap = (
         F.when(F.col("last_ts").isNull(), "no_telemetry")
         .when(F.col("longest").isNull(), "no_plan")
         .when(F.coalesce("last_smh", "last_fuel").isNull(), "no_counters")
     )
     return (
-        engine_models(book.registry)
+        serviced_engines(book)
+        .join(cycle_lengths(book.plans), "model", "left")
         .join(profile, "asset", "left")
-        .join(services, "asset", "left")
-        .join(plans, "model", "left")
-        .join(tasks, ["model", "task"], "left")
         .select(
             "model",
             *profile.columns,
@@ -130,24 +141,15 @@ def coverage_gaps(placed: DataFrame) -> DataFrame:
 
 def due_dates(placed: DataFrame, plans: DataFrame, options: ForecastOptions) -> DataFrame:
     """One row per asset and row of its plan, with what remains and the due date by each counter."""
-
-    def due(remaining: str, rate: str) -> Column:
-        last_ts = F.col("last_ts")
-        days = schedule.days_until(F.col(remaining), F.col(rate), last_ts, options.fractional_days)
-        return schedule.plausible_date(day_of(last_ts), days, options.run_date)
-
-    def remaining(counter: str, target: str) -> Column:
-        return schedule.usage_until_service(F.col(counter).cycle_position, F.col(target))
-
-    return (
-        placed.where(F.col("gap").isNull())
-        .join(plans, "model")
-        .withColumn("smh_remaining", remaining("smh", "target_smh"))
-        .withColumn("fuel_remaining", remaining("total_fuel", "target_fuel"))
-        .withColumn("due_by_smh", due("smh_remaining", "smh_by_day"))
-        .withColumn("due_by_fuel", due("fuel_remaining", "fuel_by_day"))
-        .drop("gap", *_COUNTER_COLUMNS)
-    )
+    due = placed.where(F.col("gap").isNull()).join(plans, "model")
+    last_ts = F.col("last_ts")
+    for unit, (counter, (_, rate, target)) in zip(("smh", "fuel"), _COUNTER_COLUMNS.items()):
+        remaining = schedule.usage_until_service(F.col(counter).cycle_position, F.col(target))
+        days = schedule.days_until(remaining, F.col(rate), last_ts, options.fractional_days)
+        due_date = schedule.plausible_date(day_of(last_ts), F.col(f"{unit}_days"), options.run_date)
+        due = due.withColumns({f"{unit}_remaining": remaining, f"{unit}_days": days})
+        due = due.withColumn(f"due_by_{unit}", due_date)
+    return due.drop("gap", *_COUNTER_COLUMNS)
 
 
 def forecast_services(profile: DataFrame, book: ServiceBook, options: ForecastOptions) -> DataFrame:

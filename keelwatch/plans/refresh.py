@@ -10,7 +10,7 @@ from keelwatch.operators.trends import TrendOptions
 from keelwatch.plans.alerts import publish_alerts_from_uploads
 from keelwatch.plans.reports import publish_forecast, publish_trends, service_book
 from keelwatch.plans.telemetry import HistoryOptions, export_history, publish_history_from_uploads
-from keelwatch.schemas import ALERTS, HISTORY
+from keelwatch.schemas import ALERTS, HISTORY, TEXT, TIME, schema_of
 from keelwatch.session import run_together
 from keelwatch.sinks import exports
 from keelwatch.sinks.destination import Destination, Draft, Release
@@ -114,10 +114,10 @@ def refresh(
 
 def export_contents(release: Release) -> DataFrame:
     """For each CSV output and asset, the rows that the files hold and their first and last time."""
-    contents = None
+    contents = empty_table(release.spark, schema_of(output_name=TEXT, asset=TEXT, ts=TIME))
     for name in release.manifest.exports:
         rows = release.export(name).withColumn("output_name", F.lit(name))
-        contents = rows if contents is None else contents.unionByName(rows, allowMissingColumns=True)
+        contents = contents.union(rows.to(contents.schema))
     return contents.groupBy("output_name", "asset").agg(
         F.count("*").alias("n_rows"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )

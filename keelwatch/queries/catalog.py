@@ -17,12 +17,14 @@ from keelwatch.queries import (
     trends,
     uploads,
 )
+from keelwatch.queries.steps import alerting, cleaning, forecasting, merging, trending
 
-_MODULES = (fleet, uploads, logs, history, maintenance, trends, readings, alerts, models, streams)
+_AREAS = (fleet, uploads, logs, history, maintenance, trends, readings, alerts, models, streams)
+_STEPS = (cleaning, merging, alerting, forecasting, trending)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in _MODULES
+    for module in (*_AREAS, *_STEPS)
     for name, function in vars(module).items()
     if inspect.isfunction(function) and inspect.getmodule(function) is module and name[0] != "_"
 }

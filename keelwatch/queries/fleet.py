@@ -8,7 +8,7 @@ from keelwatch.operators.maintenance import ForecastOptions
 from keelwatch.operators.overview import health_overview
 from keelwatch.plans.refresh import RefreshOptions, export_contents, refresh
 from keelwatch.plans.reports import service_book
-from keelwatch.queries.maintenance import RUN_DATE
+from keelwatch.queries.inputs import RUN_DATE
 from keelwatch.sinks.destination import Destination
 from keelwatch.sources.tables import FleetTables
 

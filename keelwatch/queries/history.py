@@ -6,24 +6,18 @@ from pyspark.sql import functions as F
 from keelwatch import scratch
 from keelwatch.operators import history
 from keelwatch.operators.derived import with_exhaust_diff
-from keelwatch.operators.layouts import RawLogs
-from keelwatch.operators.samples import clean_samples
 from keelwatch.plans import telemetry
+from keelwatch.queries import inputs
 from keelwatch.schemas import HISTORY, TELEMETRY
 from keelwatch.sinks.csv_export import with_line_numbers
 from keelwatch.sinks.destination import Destination
 from keelwatch.sources.tables import FleetTables
 
 
-def _new_samples(tables: FleetTables) -> DataFrame:
-    parsed, _ = telemetry.parse_logs(RawLogs.from_rows(tables["log_rows"]), tables)
-    return clean_samples(parsed)
-
-
 def telemetry_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The trimmed stored history and the unpacked logs, as one row per engine and second."""
     tables = FleetTables(spark, folder)
-    logs = RawLogs.from_rows(tables["log_rows"])
+    logs = inputs.raw_logs(tables)
     with Destination(spark, output).publishing() as draft:
         telemetry.publish_history(draft, tables, logs, tables["engine_history"])
     return draft.table("history", HISTORY).drop("extras")
@@ -44,7 +38,7 @@ def replay_exports(spark: SparkSession, folder: str, output: str | None = None)
     tables = FleetTables(spark, folder)
     last_export = tables["log_rows"].select(F.max("export_id")).scalar()
     with Destination(spark, output).publishing() as draft:
-        samples = scratch.stage(_new_samples(tables), "samples")
+        samples = scratch.stage(inputs.clean_samples(tables), "samples")
         replayed = history.replay_backlog(tables["engine_history"], samples, last_export)
         written = draft.write_table("history", replayed.select(*HISTORY.names, "export_id"))
     return written.select(*TELEMETRY.names, "export_id")
@@ -54,7 +48,7 @@ def history_change_feed(spark: SparkSession, folder: str, output: str | None = N
     """What merging the logs inserts, updates and expires. ``history_changes`` has the values too."""
     tables = FleetTables(spark, folder)
     with Destination(spark, output).publishing() as draft:
-        changes = history.history_changes(tables["engine_history"], _new_samples(tables))
+        changes = history.history_changes(tables["engine_history"], inputs.clean_samples(tables))
         written = draft.write_table("history_changes", changes)
     return written.select("asset", "ts", "change", "changed_channels", "n_blanked")
 

@@ -6,38 +6,21 @@ from keelwatch import scratch
 from keelwatch.channels import STANDARD_CHANNELS
 from keelwatch.operators import layouts, log_quality, samples, sensors
 from keelwatch.operators.alerts import unregistered_units
-from keelwatch.operators.layouts import RawLogs
 from keelwatch.operators.registry import invalid_texts
-from keelwatch.plans.telemetry import fleet_layouts, parse_logs
+from keelwatch.queries import inputs
 from keelwatch.sinks.destination import Destination
 from keelwatch.sources.tables import FleetTables
 
 
-def _logs(tables: FleetTables) -> RawLogs:
-    return RawLogs.from_rows(tables["log_rows"])
-
-
-def _layouts(tables: FleetTables) -> DataFrame:
-    return fleet_layouts(_logs(tables), tables)
-
-
-def _parsed(tables: FleetTables) -> DataFrame:
-    return parse_logs(_logs(tables), tables)[0]
-
-
-def _latest(tables: FleetTables) -> DataFrame:
-    return samples.latest_samples(samples.clean_samples(_parsed(tables)))
-
-
 def split_multi_engine_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Each log line once per engine in its file, with that engine's columns."""
     tables = FleetTables(spark, folder)
-    return layouts.split_lines(_logs(tables), tables["asset_rules"])
+    return layouts.split_lines(inputs.raw_logs(tables), tables["asset_rules"])
 
 
 def resolve_log_headers(spark: SparkSession, folder: str) -> DataFrame:
     """The header that feeds each channel of each log, and whether a rename or an alias chose it."""
-    return layouts.mapped_headers(_layouts(FleetTables(spark, folder)))
+    return layouts.mapped_headers(inputs.layouts(FleetTables(spark, folder)))
 
 
 def parse_log_times(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +31,7 @@ def parse_log_times(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_log_samples(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The log lines in one typed schema, without invalid values. The rest is quarantined."""
-    parsed = scratch.stage(_parsed(FleetTables(spark, folder)), "parsed-lines")
+    parsed = scratch.stage(inputs.parsed_lines(FleetTables(spark, folder)), "parsed-lines")
     with Destination(spark, output).publishing() as draft:
         draft.write_table("rejected_lines", samples.rejected_lines(parsed))
     key = ["export_id", "file_seq", "row_seq", "asset"]
@@ -57,7 +40,7 @@ def clean_log_samples(spark: SparkSession, folder: str, output: str | None = Non
 
 def log_row_accounting(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """How many lines of each export are kept, replaced or rejected. The last are quarantined."""
-    lines = _parsed(FleetTables(spark, folder)).drop(*STANDARD_CHANNELS, "extras", "cyl_spread")
+    lines = inputs.parsed_lines(FleetTables(spark, folder)).drop(*STANDARD_CHANNELS, "extras", "cyl_spread")
     parsed = scratch.stage(lines, "parsed-lines")
     with Destination(spark, output).publishing() as draft:
         draft.write_table("rejected_lines", samples.rejected_lines(parsed))
@@ -67,42 +50,39 @@ def log_row_accounting(spark: SparkSession, folder: str, output: str | None = No
 def extra_channel_readings(spark: SparkSession, folder: str) -> DataFrame:
     """The cylinder and electrical readings of the engines set up for them, as a long table."""
     tables = FleetTables(spark, folder)
-    return samples.extra_readings(_latest(tables), tables["header_aliases"])
+    return samples.extra_readings(inputs.latest_samples(tables), tables["header_aliases"])
 
 
 def cylinder_deviation(spark: SparkSession, folder: str) -> DataFrame:
     """Which cylinders run hotter or colder than the rest of their engine, month by month."""
     tables = FleetTables(spark, folder)
-    return sensors.port_deviations(_latest(tables), tables["header_aliases"])
+    return sensors.port_deviations(inputs.latest_samples(tables), tables["header_aliases"])
 
 
 def generator_phase_imbalance(spark: SparkSession, folder: str) -> DataFrame:
     """How unevenly each generator's current and voltage lie on its three phases, day by day."""
     tables = FleetTables(spark, folder)
-    return sensors.daily_phase_imbalance(_latest(tables), tables["header_aliases"])
+    return sensors.daily_phase_imbalance(inputs.latest_samples(tables), tables["header_aliases"])
 
 
 def missing_essential_channels(spark: SparkSession, folder: str) -> DataFrame:
     """The essential channels that each engine's logs lack, so that its rules can be fixed."""
     tables = FleetTables(spark, folder)
-    return log_quality.missing_essentials(_layouts(tables), tables["header_aliases"])
+    return log_quality.missing_essentials(inputs.layouts(tables), tables["header_aliases"])
 
 
 def non_numeric_channels(spark: SparkSession, folder: str) -> DataFrame:
     """For each mapped log column, how many cells are empty, invalid, readings or junk."""
     tables = FleetTables(spark, folder)
-    return log_quality.cell_classes(
-        _logs(tables).lines,
-        scratch.stage(_layouts(tables), "layouts"),
-        invalid_texts(tables["invalid_values"], "reading"),
-    )
+    invalid = invalid_texts(tables["invalid_values"], "reading")
+    return log_quality.cell_classes(inputs.mapped_cells(tables), invalid)
 
 
 def unregistered_assets(spark: SparkSession, folder: str) -> DataFrame:
     """The serials whose logs or alerts are skipped because the registry lacks them."""
     tables = FleetTables(spark, folder)
     registry = tables["asset_registry"]
-    logs = layouts.split_logs(_logs(tables).files, tables["asset_rules"])
+    logs = layouts.split_logs(inputs.raw_logs(tables).files, tables["asset_rules"])
     return log_quality.unregistered_logs(logs, registry).unionByName(
         unregistered_units(tables["alert_rows"], tables["alert_summaries"], registry)
     )
@@ -111,9 +91,9 @@ def unregistered_assets(spark: SparkSession, folder: str) -> DataFrame:
 def unmapped_headers(spark: SparkSession, folder: str) -> DataFrame:
     """The log columns that are dropped, each with the nearest accepted header as a hint."""
     tables = FleetTables(spark, folder)
-    return log_quality.dropped_headers(_layouts(tables), tables["header_aliases"])
+    return log_quality.dropped_headers(inputs.layouts(tables), tables["header_aliases"])
 
 
 def channel_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The channels that appear, vanish or change header from one export of an engine to the next."""
-    return log_quality.layout_changes(_layouts(FleetTables(spark, folder)))
+    return log_quality.layout_changes(inputs.layouts(FleetTables(spark, folder)))

@@ -7,41 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 from keelwatch.operators import maintenance, usage
 from keelwatch.operators.maintenance import ForecastOptions
 from keelwatch.plans.reports import publish_forecast, service_book
+from keelwatch.queries import inputs
+from keelwatch.queries.inputs import RUN_DATE
 from keelwatch.sinks.destination import Destination
 from keelwatch.sources.tables import FleetTables
 
-# The ready-made forecasts are dated, so that the same tables always give the same result.
-RUN_DATE = date(2025, 1, 1)
-
-
-def _daily(tables: FleetTables) -> DataFrame:
-    return usage.daily_usage(tables["engine_history"])
-
-
-def _placed(tables: FleetTables) -> DataFrame:
-    return maintenance.place_in_cycles(usage.usage_profile(_daily(tables)), service_book(tables))
-
-
-def _forecast(tables: FleetTables, options: ForecastOptions) -> DataFrame:
-    profile = usage.usage_profile(_daily(tables))
-    return maintenance.forecast_services(profile, service_book(tables), options)
-
 
 def daily_counter_usage(spark: SparkSession, folder: str) -> DataFrame:
     """The run hours and litres that each engine used on each day."""
-    daily = _daily(FleetTables(spark, folder))
+    daily = inputs.daily_usage(FleetTables(spark, folder))
     return daily.select("asset", "usage_date", "n_samples", "smh_used", "fuel_used")
 
 
 def asset_usage_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Each engine's typical daily hours and litres, beside its current counters."""
-    return usage.usage_profile(_daily(FleetTables(spark, folder)))
+    return usage.usage_profile(inputs.daily_usage(FleetTables(spark, folder)))
 
 
 def fleet_usage_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Run hours and fuel by model and month, with subtotals and a fleet total."""
     tables = FleetTables(spark, folder)
-    return usage.usage_rollup(_daily(tables), tables["asset_registry"])
+    return usage.usage_rollup(inputs.daily_usage(tables), tables["asset_registry"])
 
 
 def usage_rate_backtest(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,12 +47,12 @@ def fuel_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def service_schedule_shift(spark: SparkSession, folder: str) -> DataFrame:
     """Each engine's place in its maintenance cycle, shifted by its last service."""
-    return maintenance.cycle_positions(_placed(FleetTables(spark, folder)))
+    return maintenance.cycle_positions(inputs.placed_engines(FleetTables(spark, folder)))
 
 
 def forecast_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The registered engines that get no forecast, or none for one counter, and why."""
-    return maintenance.coverage_gaps(_placed(FleetTables(spark, folder)))
+    return maintenance.coverage_gaps(inputs.placed_engines(FleetTables(spark, folder)))
 
 
 def maintenance_forecast(
@@ -85,7 +71,7 @@ def maintenance_forecast_corrected(
 ) -> DataFrame:
     """The forecast in which the last service counts in every cycle and parts of days are kept."""
     options = ForecastOptions(run_date, shift_by_cycle=True, fractional_days=True)
-    return _forecast(FleetTables(spark, folder), options).select(
+    return inputs.forecast(FleetTables(spark, folder), options).select(
         "asset", "plan_id", "task", "smh_remaining", "fuel_remaining", "due_by_smh", "due_by_fuel"
     )
 
@@ -100,5 +86,5 @@ def service_workload_calendar(
     spark: SparkSession, folder: str, run_date: date = RUN_DATE
 ) -> DataFrame:
     """The services due in each month to the end of the run's year, for planning parts and crews."""
-    forecast = _forecast(FleetTables(spark, folder), ForecastOptions(run_date))
+    forecast = inputs.forecast(FleetTables(spark, folder), ForecastOptions(run_date))
     return maintenance.workload_calendar(forecast, until=date(run_date.year, 12, 31))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keelwatch.operators.maintenance import ForecastOptions
-from keelwatch.queries.maintenance import RUN_DATE
+from keelwatch.queries.inputs import RUN_DATE
 from keelwatch.schemas import ALERTS, HISTORY
 from keelwatch.sinks.destination import Destination
 from keelwatch.sources.tables import FleetTables

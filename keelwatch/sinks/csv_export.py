@@ -3,7 +3,7 @@
 from itertools import accumulate
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,7 +16,6 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
@@ -29,17 +28,21 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     Each file has a header, and there is one file even without rows. Nulls are empty cells and
     empty texts are ``""``.
     """
-    rows.write.options(**_DIALECT).csv(folder)
+    rows.write.options(**_DIALECT).csv(folder, lineSep="\n")
 
 
-def read_csv(spark: SparkSession, folder: str | None, schema: StructType) -> DataFrame:
-    """Load a folder that ``write_csv`` wrote. A missing folder is an empty table."""
-    if folder is None or not filesystem.exists(spark, folder):
-        return empty_table(spark, schema)
+def csv_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader for files in the dialect of ``write_csv``, which refuses malformed ones."""
     # Spark reads "" as null while the null marker is empty too. Unquoted empty cells are null
     # under any marker, so one that occurs nowhere keeps the two apart.
-    options = _DIALECT | {"nullValue": uuid4().hex, "multiLine": True, "mode": "FAILFAST"}
-    return spark.read.schema(schema).options(**options).csv(folder)
+    return spark.read.options(**_DIALECT, nullValue=uuid4().hex, multiLine=True, mode="FAILFAST")
+
+
+def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Load a folder that ``write_csv`` wrote. A missing folder is an empty table."""
+    if not filesystem.exists(spark, folder):
+        return empty_table(spark, schema)
+    return csv_reader(spark).csv(folder, schema, lineSep="\n")
 
 
 def with_line_numbers(records: DataFrame) -> DataFrame:

@@ -35,6 +35,14 @@ class Manifest:
     exports: dict[str, dict[str, Any]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
+    def folders(self) -> Iterator[str]:
+        """Every folder that an output lies in."""
+        for partitions in self.tables.values():
+            for folders in partitions.values():
+                yield from folders
+        for export in self.exports.values():
+            yield export["folder"]
+
 
 class Release:
     """The outputs of a destination as one run left them. A missing table reads as empty."""
@@ -136,6 +144,20 @@ class Destination:
         text = json.dumps(asdict(manifest), indent=1, sort_keys=True)
         filesystem.create_text(self.spark, self._manifest_path(manifest.number), text)
 
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier runs that hold no current output, for housekeeping to clear.
+
+        Those of the release that the last refresh appended to are kept for a repeat of that run.
+        """
+        current = self.current().manifest
+        base = self.release(current.notes.get("refresh", {}).get("base") or 0).manifest
+        in_use = {folder.split("/")[0] for folder in (*current.folders(), *base.folders())}
+        return [
+            f"{self.root}/{name}"
+            for name in sorted(filesystem.names_in(self.spark, self.root))
+            if "run-" < name < f"run-{current.number + 1:08d}" and name not in in_use
+        ]
+
     def _manifest_path(self, number: int) -> str:
         return f"{self.root}/releases/{number:08d}.json"
 

@@ -7,7 +7,7 @@ from keelwatch.schemas import INPUT_TABLES
 from keelwatch.sources.frames import small_table
 
 # The headers under which loggers export each standard channel, best first. The last of each is
-# the channel's short name, which is also how settings workbooks refer to it.
+# the channel's short name, by which settings workbooks and stored CSV histories refer to it.
 ACCEPTED_HEADERS = {
     "ts": ["Sample Time", "Timestamp"],
     "load_pct": ["Engine Load Factor [%]", "Engine Percent Load At Current Speed [%]", "Load"],
@@ -63,6 +63,8 @@ ACCEPTED_HEADERS = {
     "heading": ["Heading [Degrees]", "Heading"],
 }
 
+CHANNEL_BY_SHORT_NAME = {headers[-1]: channel for channel, headers in ACCEPTED_HEADERS.items()}
+
 # The channels whose absence from a log is reported.
 ESSENTIAL_CHANNELS = (
     "ts",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.schemas import DOUBLE, INPUT_TABLES, TEXT
-from keelwatch.sources.headers import ACCEPTED_HEADERS
+from keelwatch.sources.headers import CHANNEL_BY_SHORT_NAME
 from keelwatch.sources.workbooks import SERVICE_COLUMNS, SERVICE_SHEET, SheetSchema, read_sheet
 
 # For each table, the sheets that feed it: their names, their columns, and values that they imply.
@@ -66,6 +66,8 @@ def read_settings_table(workbooks: DataFrame, name: str) -> DataFrame:
         rows, unreadable = read_sheet(workbooks, sheet, columns)
         if damaged := unreadable.first():
             raise ValueError(f"A settings workbook is unreadable: {damaged.problem}")
+        if implied.get("kind") == "rename":
+            rows = rows.replace(CHANNEL_BY_SHORT_NAME, subset=["target_name"])
         ids = {column: F.col("sheet_row") for column in schema.names if column.endswith("_id")}
         constants = {column: F.lit(value) for column, value in implied.items()}
         sheets.append(rows.withColumns(ids | constants).to(schema))

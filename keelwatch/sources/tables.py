@@ -7,6 +7,7 @@ from keelwatch.schemas import INPUT_TABLES
 from keelwatch.sources.frames import empty_table
 from keelwatch.sources.headers import default_header_aliases
 from keelwatch.sources.settings import SETTINGS_SHEETS, read_settings_table
+from keelwatch.sources.stored import read_stored_csv
 from keelwatch.sources.uploads import read_upload_folder, watch_upload_folder
 
 _STORED_TABLES = ("engine_history", "stored_alerts")
@@ -20,7 +21,7 @@ class FleetTables:
     * ``export_files`` is the folder ``<folder>/uploads``;
     * a hand-kept list comes from the workbooks in ``<folder>/settings``;
     * ``header_aliases`` is the built-in list;
-    * ``engine_history`` and ``stored_alerts`` are empty, as before a fleet's first run.
+    * ``engine_history`` and ``stored_alerts`` are ``<folder>/<name>.csv``, or else empty.
     """
 
     def __init__(self, spark: SparkSession, folder: str, **given: DataFrame) -> None:
@@ -63,6 +64,8 @@ class FleetTables:
             return read_settings_table(read_upload_folder(self.spark, f"{self.folder}/settings"), name)
         if name == "header_aliases":
             return default_header_aliases(self.spark)
+        if name in _STORED_TABLES and self._has(f"{name}.csv"):
+            return read_stored_csv(self.spark, f"{self.folder}/{name}.csv", schema)
         if name in _STORED_TABLES:
             return empty_table(self.spark, schema)
         raise self._missing(name)
