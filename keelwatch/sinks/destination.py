@@ -45,7 +45,7 @@ class Manifest:
 
 
 class Release:
-    """The outputs of a destination as one run left them. A missing table reads as empty."""
+    """The outputs of a destination as one run left them."""
 
     def __init__(self, spark: SparkSession, root: str, manifest: Manifest) -> None:
         self.spark = spark
@@ -58,12 +58,16 @@ class Release:
         wanted = stored if parts is None else parts
         return [f"{self.root}/{folder}" for part in wanted for folder in stored.get(part, [])]
 
-    def table(self, name: str, schema: StructType, parts: Sequence[str] | None = None) -> DataFrame:
-        """A Parquet table, or only the given partitions of it."""
+    def table(
+        self, name: str, schema: StructType | None = None, parts: Sequence[str] | None = None
+    ) -> DataFrame:
+        """A Parquet table, or some of its partitions. Given a schema, a missing table is empty."""
         folders = self.table_folders(name, parts)
+        if not folders and schema is None:
+            raise FileNotFoundError(f"There is no table {name} in {self.root}.")
         if not folders:
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.read.load(folders, "parquet", schema)
 
     def export_folder(self, name: str) -> str | None:
         """Where a CSV export lies."""

@@ -1,10 +1,6 @@
 """The log headers that are accepted when a fleet keeps no ``header_aliases`` table of its own."""
 
-from pyspark.sql import DataFrame, SparkSession
-
 from keelwatch.channels import CYLINDERS, EXHAUST_PORTS, GENERATOR_PHASES, SUPPLIED_SPREAD
-from keelwatch.schemas import INPUT_TABLES
-from keelwatch.sources.frames import small_table
 
 # The headers under which loggers export each standard channel, best first. The last of each is
 # the channel's short name, by which settings workbooks and stored CSV histories refer to it.
@@ -102,8 +98,8 @@ PROFILE_CHANNELS = {
 }
 
 
-def default_header_aliases(spark: SparkSession) -> DataFrame:
-    """The lists above as a ``header_aliases`` table."""
+def default_header_aliases() -> list[tuple]:
+    """The lists above as the rows of a ``header_aliases`` table."""
     standard = [
         (header, channel, priority, channel in ESSENTIAL_CHANNELS, None)
         for channel, headers in ACCEPTED_HEADERS.items()
@@ -114,4 +110,4 @@ def default_header_aliases(spark: SparkSession) -> DataFrame:
         for profile, channels in PROFILE_CHANNELS.items()
         for channel in channels
     ]
-    return small_table(spark, standard + extra, INPUT_TABLES["header_aliases"])
+    return standard + extra

@@ -52,18 +52,19 @@ SETTINGS_SHEETS: dict[str, list[tuple[str, SheetSchema, dict[str, str]]]] = {
     ],
     "service_records": [(SERVICE_SHEET, SERVICE_COLUMNS, {})],
 }
+_OPTIONAL_SHEETS = ("Splits", "Profiles")
 
 
 def read_settings_table(workbooks: DataFrame, name: str) -> DataFrame:
     """One hand-kept table, from whichever of the workbooks has each of its sheets.
 
-    A row's number in its sheet is its id, which gives the order of the list. An unreadable
-    workbook is an error here: a run without its settings would quietly publish wrong results.
+    A row's number in its sheet is its id, which gives the order of the list. A missing sheet or
+    an unreadable workbook is an error: without its settings a run would publish wrong results.
     """
     schema = INPUT_TABLES[name]
     sheets = []
     for sheet, columns, implied in SETTINGS_SHEETS[name]:
-        rows, unreadable = read_sheet(workbooks, sheet, columns)
+        rows, unreadable = read_sheet(workbooks, sheet, columns, sheet not in _OPTIONAL_SHEETS)
         if damaged := unreadable.first():
             raise ValueError(f"A settings workbook is unreadable: {damaged.problem}")
         if implied.get("kind") == "rename":

@@ -1,10 +1,12 @@
 """A fleet's input folder."""
 
+from contextvars import Context
+
 from pyspark.sql import DataFrame, SparkSession
 
 from keelwatch import filesystem
 from keelwatch.schemas import INPUT_TABLES
-from keelwatch.sources.frames import empty_table
+from keelwatch.sources.frames import empty_table, small_table
 from keelwatch.sources.headers import default_header_aliases
 from keelwatch.sources.settings import SETTINGS_SHEETS, read_settings_table
 from keelwatch.sources.stored import read_stored_csv
@@ -34,7 +36,8 @@ class FleetTables:
     def __getitem__(self, name: str) -> DataFrame:
         """A table. Its files are listed once, so all its uses see the same state of it."""
         if name not in self._tables:
-            self._tables[name] = self._read(name)
+            # The table is kept, so whatever it stages must outlast the caller's scratch scope.
+            self._tables[name] = Context().run(self._read, name)
         return self._tables[name]
 
     def require(self, *names: str) -> None:
@@ -63,7 +66,7 @@ class FleetTables:
         if name in SETTINGS_SHEETS and self._has("settings"):
             return read_settings_table(read_upload_folder(self.spark, f"{self.folder}/settings"), name)
         if name == "header_aliases":
-            return default_header_aliases(self.spark)
+            return small_table(self.spark, default_header_aliases(), schema)
         if name in _STORED_TABLES and self._has(f"{name}.csv"):
             return read_stored_csv(self.spark, f"{self.folder}/{name}.csv", schema)
         if name in _STORED_TABLES:

@@ -157,7 +157,8 @@ def _as_text(value: str | float | None) -> str | None:
 def sheet_records(only: str | None, headers: Sequence[str | int], payload: bytes) -> Iterator[tuple]:
     """The filled rows of a workbook, or of ``only`` one sheet, as (sheet, row, texts, numbers).
 
-    Both lists line up with ``headers``: texts of row 1, or column numbers counted from 1.
+    Both lists line up with ``headers``: texts of row 1, or column numbers counted from 1. Row 1
+    itself comes without them, so that even an empty sheet shows that it is there.
     """
     with ZipFile(io.BytesIO(payload)) as book:
         _verify(book)
@@ -166,6 +167,7 @@ def sheet_records(only: str | None, headers: Sequence[str | int], payload: bytes
         for sheet, part in sheets.items():
             if only not in (None, sheet):
                 continue
+            yield sheet, 1, None, None
             columns = headers
             for row_no, cells in _filled_rows(book, part, shared):
                 if row_no == 1:

@@ -51,7 +51,9 @@ def _typed_cell(place: int, kind: DataType) -> Column:
     return time_from_serial(number).cast(kind) if kind in (TIME, DATE) else number.try_cast(kind)
 
 
-def read_sheet(workbooks: DataFrame, sheet: str | None, columns: SheetSchema) -> Scan:
+def read_sheet(
+    workbooks: DataFrame, sheet: str | None, columns: SheetSchema, required: bool = False
+) -> Scan:
     """The filled rows of one named sheet, or of all sheets, of every workbook.
 
     Rows carry their ``file_id``, ``export_id``, ``sheet`` and ``sheet_row``. A missing column is
@@ -59,6 +61,9 @@ def read_sheet(workbooks: DataFrame, sheet: str | None, columns: SheetSchema) ->
     """
     headers = [header for header, _ in columns.values()]
     rows, unreadable = scan_uploads(workbooks, partial(unpack.sheet_records, sheet, headers), _RECORD)
+    if required and rows.isEmpty():
+        raise FileNotFoundError(f"No readable workbook has the sheet {sheet}.")
+    rows = rows.where(F.col("sheet_row") > 1)
     cells = [
         _typed_cell(place, kind).alias(name)
         for place, (name, (_, kind)) in enumerate(columns.items())

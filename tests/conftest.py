@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from keelwatch.session import BROADCAST_ROWS, GROUP_ROWS, build_session
+from tests.awkward import awkward_tables
+from tests.builders import write_fleet
 
 
 @pytest.fixture(scope="session")
@@ -43,3 +45,13 @@ def as_if_huge(spark):
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture(scope="session")
+def awkward_fleet(tmp_path_factory) -> str:
+    return write_fleet(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_fleet(tmp_path_factory) -> str:
+    return write_fleet(tmp_path_factory.mktemp("empty"))
