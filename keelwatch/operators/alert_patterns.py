@@ -1,6 +1,8 @@
 """Patterns in the alert history: episodes, bursts, rankings, sequences and combinations."""
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelwatch import scratch
@@ -43,15 +45,19 @@ def bursts(alerts: DataFrame, min_alerts: int = 5) -> DataFrame:
 def most_frequent_codes(alerts: DataFrame, registry: DataFrame, places: int = 10) -> DataFrame:
     """The most frequent codes of each model and month, with their share of all its alerts."""
     per_asset = timed(alerts).groupBy("asset", month_of("ts").alias("month"), "code").count()
-    chart = Window.partitionBy("model", "month")
-    return (
+    codes = (
         with_model(per_asset, registry)
-        .groupBy("model", "month", "code")
+        .groupBy(F.struct("model", "month").alias("chart"), "code")
         .agg(F.sum("count").alias("n_alerts"), F.count("*").alias("n_assets"))
-        .withColumn("share", F.col("n_alerts") / F.sum("n_alerts").over(chart))
-        .withColumn("place", F.row_number().over(chart.orderBy(F.desc("n_alerts"), "code")))
+    )
+    totals = codes.groupBy("chart").agg(F.sum("n_alerts").alias("total"))
+    place = F.row_number().over(Window.partitionBy("chart").orderBy(F.desc("n_alerts"), "code"))
+    return (
+        codes.withColumn("place", place)
         .where(F.col("place") <= places)
-        .select("model", "month", "place", "code", "n_alerts", "n_assets", "share")
+        .join(totals, "chart")
+        .withColumn("share", F.col("n_alerts") / F.col("total"))
+        .select("chart.*", "place", "code", "n_alerts", "n_assets", "share")
     )
 
 
@@ -127,15 +133,15 @@ def _frequent_code_sets(baskets: DataFrame, min_baskets: int, max_size: int) ->
     A set is only ever grown from a frequent one, and only by a code that was frequent beside the
     same smaller set. That keeps the combinations of a large basket from being listed.
     """
-    growing = baskets.select("*", F.array().cast("array<string>").alias("stem"), F.col("basket").alias("options"))
-    found = None
+    growing = baskets.withColumns({"stem": F.array().cast("array<string>"), "options": F.col("basket")})
+    levels = []
     for _ in range(max_size):
         grown = growing.select("*", F.explode("options").alias("code")).withColumn(
             "codes", F.array_append("stem", F.col("code"))
         )
         counts = grown.groupBy("codes").agg(F.sum("copies").alias("n_baskets"))
         frequent = scratch.stage(counts.where(F.col("n_baskets") >= min_baskets), "code-sets")
-        found = frequent if found is None else found.union(frequent)
+        levels.append(frequent)
         growing = (
             grown.join(frequent, "codes", "left_semi")
             .groupBy("basket_id", "copies", "stem")
@@ -148,7 +154,7 @@ def _frequent_code_sets(baskets: DataFrame, min_baskets: int, max_size: int) ->
                 F.filter("options", lambda other: other > F.col("code")).alias("options"),
             )
         )
-    return found
+    return reduce(DataFrame.union, levels)
 
 
 def association_rules(

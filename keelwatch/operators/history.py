@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
+from keelwatch import scratch
 from keelwatch.channels import STANDARD_CHANNELS
 from keelwatch.functions.clock import DAY, seconds
 from keelwatch.operators.derived import with_exhaust_diff
-from keelwatch.operators.relational import join_lookup
+from keelwatch.operators.relational import fits_broadcast, join_lookup
 from keelwatch.operators.samples import latest_samples
-from keelwatch.operators.timeline import timed
+from keelwatch.operators.timeline import latest_time, timed
 from keelwatch.schemas import TELEMETRY
 
 RETENTION_DAYS = 180
@@ -62,10 +63,15 @@ def union_evolving(first: DataFrame, second: DataFrame) -> DataFrame:
 def merge_samples(stored: DataFrame, samples: DataFrame) -> DataFrame:
     """The stored rows that no staged sample replaces, and the last sample for each key.
 
-    Stored rows are unique already, so they are only probed against the new keys. While those fit
-    a broadcast, the stored history isn't shuffled at all.
+    Stored rows are unique already, so they are only probed against the new keys, and of those only
+    the late ones can match. While they fit a broadcast, the stored history isn't shuffled at all.
     """
-    untouched = join_lookup(stored, samples.select(*SAMPLE_KEY), SAMPLE_KEY, "left_anti")
+    keys = samples.select(*SAMPLE_KEY)
+    if fits_broadcast(keys):
+        untouched = stored.join(F.broadcast(keys), SAMPLE_KEY, "left_anti")
+    else:
+        late_keys = keys.where(F.col("ts") <= latest_time(stored)).distinct()
+        untouched = join_lookup(stored, scratch.stage(late_keys, "late-keys"), SAMPLE_KEY, "left_anti")
     return with_exhaust_diff(union_evolving(untouched, latest_samples(samples)))
 
 
@@ -97,8 +103,8 @@ def history_changes(stored: DataFrame, samples: DataFrame, days: int = RETENTION
         .when(new.isNull(), F.when(F.col("ts") < retention_cutoff(stored, days), "expire"))
         .when(old != new, "update")
     )
-    differing = [F.when(~old[c].eqNullSafe(new[c]), c) for c in sorted(STANDARD_CHANNELS)]
-    blanked = [F.when(new[c].isNull(), old[c]) for c in STANDARD_CHANNELS]
+    differing = [F.expr(f"if(old.{c} <=> new.{c}, NULL, '{c}')") for c in sorted(STANDARD_CHANNELS)]
+    blanked = [F.expr(f"if(new.{c} IS NULL, old.{c}, NULL)") for c in STANDARD_CHANNELS]
     is_update = F.col("change") == "update"
     return (
         pairs.withColumn("change", change)

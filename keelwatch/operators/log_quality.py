@@ -80,22 +80,20 @@ def cell_classes(cells: DataFrame, invalid_texts: Collection[str]) -> DataFrame:
 def line_outcomes(parsed: DataFrame) -> DataFrame:
     """For each export, how many parsed lines were kept, replaced, or rejected for each reason.
 
-    Copies of a sample are counted per export before they are ranked, so a stuck clock that stamps
-    millions of lines with one second leaves only a row per export to compare.
+    Every clean line first counts as replaced, and then one per asset and second moves over to kept.
+    So copies are never ranked, even if a stuck clock stamps millions of lines with one second.
     """
-    is_clean = F.col("reason").isNull()
-    copies = parsed.where(is_clean).groupBy("asset", "ts", "export_id").count()
-    is_last = F.col("export_id") == F.max("export_id").over(Window.partitionBy("asset", "ts"))
-    settled = (
-        copies.withColumn("kept", is_last.cast("long"))
-        .withColumn("replaced", F.col("count") - F.col("kept"))
-        .unpivot("export_id", ["kept", "replaced"], "outcome", "n_rows")
+    lines = parsed.select(
+        "export_id", F.coalesce("reason", F.lit("replaced")).alias("outcome"), F.lit(1).alias("n_rows")
     )
-    rejected = parsed.where(~is_clean).select(
-        "export_id", F.col("reason").alias("outcome"), F.lit(1).alias("n_rows")
+    moves = (
+        parsed.where(F.col("reason").isNull())
+        .groupBy("asset", "ts")
+        .agg(F.max("export_id").alias("export_id"))
+        .selectExpr("export_id", "stack(2, 'kept', 1, 'replaced', -1)")
     )
     return (
-        settled.unionByName(rejected)
+        lines.union(moves)
         .groupBy("export_id", "outcome")
         .agg(F.sum("n_rows").alias("n_rows"))
         .where(F.col("n_rows") > 0)

@@ -54,6 +54,15 @@ def last_services(records: DataFrame) -> DataFrame:
     return first_per_key(records.dropna(subset="asset"), ["asset"], "record_id")
 
 
+def with_uploaded_services(records: DataFrame, uploaded: DataFrame) -> DataFrame:
+    """The service records, headed by each asset's first row in the newest workbook that lists it."""
+    newest = first_per_key(
+        uploaded.dropna(subset="asset"), ["asset"], F.desc("export_id"), F.desc("file_id"), "sheet_row"
+    )
+    ahead_of_all = F.zeroifnull(records.select(F.min("record_id")).scalar()) - 1
+    return newest.withColumn("record_id", ahead_of_all).select(*records.columns).union(records)
+
+
 def serviced_engines(book: ServiceBook) -> DataFrame:
     """Each registered asset with its model, its last ``service`` and the ``task_done``'s intervals."""
     services = last_services(book.records).select(

@@ -29,6 +29,20 @@ def short_list(column: DataFrame) -> list[Any]:
     return sorted(entry[0] for entry in entries)
 
 
+def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal a scan out by ``keys`` if it has too few splits for the costly work that follows.
+
+    A large input has more splits than there are cores, and is left as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() < cores else rows
+
+
+def fits_broadcast(staged: DataFrame) -> bool:
+    """Whether a staged table is within the broadcast limit."""
+    return staged.count() <= size_limit(staged.sparkSession, BROADCAST_ROWS)
+
+
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,
@@ -42,7 +56,7 @@ def join_lookup(
     is joined by a shuffle, in which the ``salt_by`` column of the facts deals each key over
     several tasks; adaptive execution splits any that are still too large.
     """
-    if lookup.count() <= size_limit(facts.sparkSession, BROADCAST_ROWS):
+    if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
     if salt_by:
         facts = facts.withColumn("salt", F.pmod(F.hash(salt_by), F.lit(_SALTS)))

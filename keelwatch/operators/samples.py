@@ -1,4 +1,4 @@
-"""From log lines to typed samples. Nothing here shuffles the lines while the layouts are few."""
+"""From log lines to typed samples, in one join with the layouts and one projection."""
 
 from collections.abc import Collection, Sequence
 
@@ -9,7 +9,13 @@ from keelwatch.channels import STANDARD_CHANNELS
 from keelwatch.functions.parsing import parse_time, time_format_no, valid_reading
 from keelwatch.operators.derived import DerivedChannel, with_cylinder_spread
 from keelwatch.operators.layouts import FILE_KEY, LOG_KEY
-from keelwatch.operators.relational import first_per_key, join_lookup, short_list, with_columns_once
+from keelwatch.operators.relational import (
+    first_per_key,
+    join_lookup,
+    over_all_cores,
+    short_list,
+    with_columns_once,
+)
 
 # The order in which samples arrive. The engines split off a file follow all files of its export.
 ARRIVAL = ("export_id", "is_child", "file_id", "file_seq", "row_seq")
@@ -26,7 +32,7 @@ def _cell_positions(layouts: DataFrame) -> DataFrame:
         "is_registered",
         "file_name",
         place["ts"].alias("time_at"),
-        F.array(*(place[channel] for channel in STANDARD_CHANNELS)).alias("standard_at"),
+        F.transform(F.lit(list(STANDARD_CHANNELS)), lambda name: place[name]).alias("standard_at"),
         F.map_filter(place, lambda name, _: ~name.isin("ts", *STANDARD_CHANNELS)).alias("extra_at"),
     )
 
@@ -47,6 +53,7 @@ def parse_lines(
     def reading(position: Column) -> Column:
         return valid_reading(F.get("cells", position), invalid_texts)
 
+    lines = over_all_cores(lines, *FILE_KEY, "row_seq")
     extras = F.transform_values("extra_at", lambda _, position: reading(position))
     parsed = with_columns_once(
         join_lookup(lines, _cell_positions(layouts), FILE_KEY, salt_by="row_seq"),
@@ -66,7 +73,7 @@ def parse_lines(
         *ARRIVAL,
         "asset",
         "ts",
-        *(F.col("readings")[no].alias(channel) for no, channel in enumerate(STANDARD_CHANNELS)),
+        *(F.expr(f"readings[{no}] AS {channel}") for no, channel in enumerate(STANDARD_CHANNELS)),
         "extras",
         "reason",
         *(F.when(F.col("reason").isNotNull(), F.col(c)).alias(c) for c in ("file_name", "cells")),

@@ -113,7 +113,8 @@ def counter_faults(history: DataFrame, slack_hours: float = 1.0) -> DataFrame:
 
 def fuel_rate_by_counter(history: DataFrame, max_gap: int = HOUR) -> DataFrame:
     """For each sample, as ``value``, the litres per hour by which the fuel counter then rose."""
-    steps = with_next(history.select("asset", "ts", "total_fuel").dropna(), ["asset"], ["total_fuel"], max_gap)
+    metered = history.select("asset", "ts", "total_fuel").dropna()
+    steps = with_next(metered, ["asset"], ["total_fuel"], max_gap)
     rise = F.col("next_total_fuel") - F.col("total_fuel")
     rate = F.try_divide(rise * HOUR, "step_seconds")
     return steps.where(rise >= 0).select("asset", "ts", rate.alias("value"))

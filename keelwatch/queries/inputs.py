@@ -46,6 +46,13 @@ def latest_samples(tables: FleetTables) -> DataFrame:
     return samples.latest_samples(clean_samples(tables))
 
 
+def samples_with_extras(tables: FleetTables) -> DataFrame:
+    """The latest samples of the assets that have a profile. No other has its cells parsed."""
+    profiles = tables["asset_rules"].where("kind = 'profile'")
+    profiled = tables["asset_registry"].join(profiles, "asset", "left_semi")
+    return latest_samples(tables.replacing(asset_registry=profiled))
+
+
 def daily_usage(tables: FleetTables) -> DataFrame:
     """The stored history's counters by asset and day."""
     return usage.daily_usage(tables["engine_history"])

@@ -50,19 +50,19 @@ def log_row_accounting(spark: SparkSession, folder: str, output: str | None = No
 def extra_channel_readings(spark: SparkSession, folder: str) -> DataFrame:
     """The cylinder and electrical readings of the engines set up for them, as a long table."""
     tables = FleetTables(spark, folder)
-    return samples.extra_readings(inputs.latest_samples(tables), tables["header_aliases"])
+    return samples.extra_readings(inputs.samples_with_extras(tables), tables["header_aliases"])
 
 
 def cylinder_deviation(spark: SparkSession, folder: str) -> DataFrame:
     """Which cylinders run hotter or colder than the rest of their engine, month by month."""
     tables = FleetTables(spark, folder)
-    return sensors.port_deviations(inputs.latest_samples(tables), tables["header_aliases"])
+    return sensors.port_deviations(inputs.samples_with_extras(tables), tables["header_aliases"])
 
 
 def generator_phase_imbalance(spark: SparkSession, folder: str) -> DataFrame:
     """How unevenly each generator's current and voltage lie on its three phases, day by day."""
     tables = FleetTables(spark, folder)
-    return sensors.daily_phase_imbalance(inputs.latest_samples(tables), tables["header_aliases"])
+    return sensors.daily_phase_imbalance(inputs.samples_with_extras(tables), tables["header_aliases"])
 
 
 def missing_essential_channels(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,8 +9,10 @@ from keelwatch.operators.maintenance import ForecastOptions
 from keelwatch.plans.reports import publish_forecast, service_book
 from keelwatch.queries import inputs
 from keelwatch.queries.inputs import RUN_DATE
+from keelwatch.schemas import FORECAST
 from keelwatch.sinks.destination import Destination
 from keelwatch.sources.tables import FleetTables
+from keelwatch.sources.workbooks import read_service_workbooks
 
 
 def daily_counter_usage(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,6 +78,17 @@ def maintenance_forecast_corrected(
     )
 
 
+def forecast_after_uploaded_services(
+    spark: SparkSession, folder: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """The forecast as it will be once the uploaded service workbooks are taken into the records."""
+    tables = FleetTables(spark, folder)
+    uploaded = read_service_workbooks(tables["export_files"]).rows
+    records = maintenance.with_uploaded_services(tables["service_records"], uploaded)
+    forecast = inputs.forecast(tables.replacing(service_records=records), ForecastOptions(run_date))
+    return forecast.to(FORECAST)
+
+
 def overdue_services(spark: SparkSession, folder: str) -> DataFrame:
     """The services whose interval has already passed, which the forecast never shows."""
     tables = FleetTables(spark, folder)

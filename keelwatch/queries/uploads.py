@@ -35,7 +35,7 @@ def scan_service_workbooks(spark: SparkSession, folder: str, output: str | None
     uploads = FleetTables(spark, folder)["export_files"]
     rows, unreadable = workbooks.read_service_workbooks(uploads)
     _quarantine("unreadable_service_workbooks", unreadable, uploads, output)
-    return rows
+    return rows.drop("export_id", "sheet")
 
 
 def upload_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keelwatch import filesystem
 
+# Small row groups let many tasks share what a single one wrote, such as a very large archive.
+_ROW_GROUP_BYTES = 8 << 20
+
 _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
 
 
@@ -60,5 +63,5 @@ def stage(rows: DataFrame, label: str, spark: SparkSession | None = None) -> Dat
     """Compute ``rows`` once into a Parquet table and read that back, in ``spark`` if given."""
     spark = spark or rows.sparkSession
     folder = new_folder(spark, label)
-    rows.write.mode("append").parquet(folder)
+    rows.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -40,6 +40,10 @@ class FleetTables:
             self._tables[name] = Context().run(self._read, name)
         return self._tables[name]
 
+    def replacing(self, **given: DataFrame) -> "FleetTables":
+        """The same tables, but for the given ones."""
+        return FleetTables(self.spark, self.folder, **self._tables | given)
+
     def require(self, *names: str) -> None:
         """Open the given tables now, so that a job fails on a missing one before it starts."""
         self._tables |= {name: self[name] for name in names}

@@ -73,8 +73,7 @@ def read_sheet(
 
 def read_service_workbooks(uploads: DataFrame) -> Scan:
     """The services recorded in the uploaded service workbooks."""
-    rows, unreadable = read_sheet(of_kind(uploads, "services"), SERVICE_SHEET, SERVICE_COLUMNS)
-    return Scan(rows.select("file_id", "sheet_row", *SERVICE_COLUMNS), unreadable)
+    return read_sheet(of_kind(uploads, "services"), SERVICE_SHEET, SERVICE_COLUMNS)
 
 
 def read_alert_workbooks(uploads: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -39,10 +39,6 @@ SESSIONS = LiveTable(
 )
 
 
-def _all_rows_of(draft: Draft, table: LiveTable, assets: DataFrame) -> DataFrame:
-    return table.read(draft).join(assets, "asset", "left_semi")
-
-
 def track_latest_readings(
     tables: FleetTables, destination: Destination, options: StreamOptions = StreamOptions()
 ) -> StreamingQuery:
@@ -69,7 +65,7 @@ def track_forecast(
     def fold(draft: Draft, updated: DataFrame) -> None:
         days.replace(draft, updated.select("asset", "usage_date"), updated)
         assets = updated.select("asset").distinct()
-        profile = usage_profile(_all_rows_of(draft, days, assets))
+        profile = usage_profile(days.read_assets(draft, assets))
         LIVE_FORECAST.replace(
             draft, assets, forecast_services(profile, book, forecast or ForecastOptions())
         )
@@ -90,7 +86,7 @@ def track_trend_status(
     def fold(draft: Draft, updated: DataFrame) -> None:
         months.replace(draft, updated.select("asset", "month", "parameter"), updated)
         assets = updated.select("asset").distinct()
-        status = trends.monthly_status(_all_rows_of(draft, months, assets), trend)
+        status = trends.monthly_status(months.read_assets(draft, assets), trend)
         LIVE_STATUS.replace(draft, assets, status)
 
     return publish_batches(totals, destination, fold, options)
@@ -115,7 +111,7 @@ def track_run_sessions(
         pieces = LiveTable("session_pieces", recut.schema.toNullable(), time_column="week")
         pieces.replace(draft, weeks, recut)
         assets = weeks.select("asset").distinct()
-        sessions = activity.sessions_from_pieces(_all_rows_of(draft, pieces, assets))
+        sessions = activity.sessions_from_pieces(pieces.read_assets(draft, assets))
         SESSIONS.replace(draft, assets, sessions)
 
     return publish_batches(samples, destination, fold, options)

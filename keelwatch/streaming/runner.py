@@ -31,7 +31,8 @@ class StreamOptions:
 
     def note_partitioning(self, draft: Draft) -> None:
         """Record the partitioning in a destination that has none yet."""
-        draft.manifest.notes.setdefault("partitioning", [self.period, self.buckets])
+        partitioning = {"period": self.period, "buckets": self.buckets}
+        draft.manifest.notes.setdefault("partitioning", partitioning)
 
 
 def paced_writer(rows: DataFrame, destination: Destination, options: StreamOptions) -> DataStreamWriter:

@@ -28,6 +28,13 @@ class LiveTable:
         """The table, or only some of its partitions."""
         return release.table(self.name, self.schema, parts)
 
+    def read_assets(self, release: Release, assets: DataFrame) -> DataFrame:
+        """All rows of the given assets. The buckets of other assets are not opened."""
+        buckets = {row[0] for row in assets.select(self._bucket(release)).distinct().collect()}
+        stored = release.manifest.tables.get(self.name, {})
+        parts = [part for part in stored if int(part.rpartition("_")[2]) in buckets]
+        return self.read(release, parts).join(assets, "asset", "left_semi")
+
     def parts_of(self, release: Release, rows: DataFrame) -> list[str]:
         """The partitions to which rows belong. The calendar and the buckets bound their number."""
         return [row[0] for row in rows.select(self._part(release)).distinct().collect()]
@@ -55,10 +62,13 @@ class LiveTable:
             written = written.union(self._partitioned(draft, kept))
         draft.write_partitions(self.name, written, replacing=parts)
 
+    def _bucket(self, release: Release) -> Column:
+        return F.pmod(F.hash("asset"), F.lit(release.manifest.notes["partitioning"]["buckets"]))
+
     def _part(self, release: Release) -> Column:
-        period, buckets = release.manifest.notes["partitioning"]
+        period = release.manifest.notes["partitioning"]["period"]
         start = F.trunc(week_of(self.time_column), period) if self.time_column else F.lit(None)
-        return F.concat_ws("_", start.cast("string"), F.pmod(F.hash("asset"), F.lit(buckets)))
+        return F.concat_ws("_", start.cast("string"), self._bucket(release))
 
     def _partitioned(self, release: Release, rows: DataFrame) -> DataFrame:
         return rows.to(self.schema).withColumn("part", self._part(release))

@@ -101,6 +101,10 @@ def _log_rows(draw: random.Random) -> Iterator[tuple]:
             ]
             lines = [line[: draw.choice([0, 5, 16, 17, 17, 17])] for line in lines]
             yield from log_lines(name, headers, *lines, export_id=export_id, file_seq=file_seq)
+    currents = [["10", "11", "15"], ["0", "0", "0"], ["9", None, "9"], ["-1", "4", "4"], ["5"] * 3]
+    lines = [[ts, *amps] for ts, amps in zip(_TIMES[1:], currents)]
+    headers = ["Sample Time", *GENERATOR_PHASES["current"]]
+    yield from log_lines("HOT00001.csv", headers, *lines, export_id=100, file_seq=8)
 
 
 def awkward_tables(seed: int = 7) -> dict[str, list]:

@@ -7,7 +7,8 @@ import pytest
 from keelwatch.operators import maintenance
 from keelwatch.operators.maintenance import ForecastOptions, ServiceBook
 from keelwatch.operators.usage import daily_usage, usage_profile
-from tests.builders import at, rows_of, table
+from keelwatch.queries.maintenance import forecast_after_uploaded_services
+from tests.builders import at, rows_of, table, workbook, write_fleet
 
 PLAN = [
     (1, "V12", "PM1", "Preventive", 250.0, 10_000.0),
@@ -43,22 +44,22 @@ SERVICES = [
     (5, "ahead", "PM1", 1410.0),
     (6, "unplanned", "Paint", 1000.0),
 ]
+SAMPLES = [
+    {"asset": asset, "ts": at(ts), "smh": last + pace * hours, "total_fuel": litres}
+    for asset, (last, pace) in ENGINES.items()
+    for ts, (hours, litres) in METERS.items()
+]
+REGISTRY = [(no, asset, "V12") for no, asset in enumerate([*ENGINES, "silent"])]
 
 
 @pytest.fixture(scope="module")
 def profile_and_book(spark):
-    samples = [
-        {"asset": asset, "ts": at(ts), "smh": last + pace * hours, "total_fuel": litres}
-        for asset, (last, pace) in ENGINES.items()
-        for ts, (hours, litres) in METERS.items()
-    ]
-    registry = [(no, asset, "V12") for no, asset in enumerate([*ENGINES, "silent"])]
     book = ServiceBook(
-        table(spark, "asset_registry", registry),
+        table(spark, "asset_registry", REGISTRY),
         table(spark, "service_plans", PLAN),
         table(spark, "service_records", SERVICES),
     )
-    return usage_profile(daily_usage(table(spark, "engine_history", samples))), book
+    return usage_profile(daily_usage(table(spark, "engine_history", SAMPLES))), book
 
 
 def forecast(profile_and_book, **options):
@@ -97,3 +98,21 @@ def test_gaps_are_explained(profile_and_book):
         ("stopped", "smh", "no_usage"),
         ("unplanned", "smh", "bad_service"),
     ]
+
+
+def test_the_newest_uploaded_service_supersedes_the_records(spark, tmp_path):
+    def upload(export_id, *hours):
+        rows = [["SN", "Maintenance Name", "Run Hours"], *(["ahead", "PM1", h] for h in hours)]
+        return -export_id, export_id, "services", "services.xlsx", workbook({"By SN": rows})
+
+    folder = write_fleet(
+        tmp_path,
+        engine_history=SAMPLES,
+        asset_registry=REGISTRY,
+        service_plans=PLAN,
+        service_records=SERVICES,
+        export_files=[upload(1, 500), upload(2, 1120, 600)],
+    )
+    renewed = forecast_after_uploaded_services(spark, folder).where("task = 'PM1'")
+    due = dict(rows_of(renewed, "asset", "due_by_smh"))
+    assert (due["ahead"], due["serviced"]) == (date(2024, 3, 27), date(2024, 3, 17))
