@@ -17,7 +17,7 @@ from keelwatch.session import build_session
 from keelwatch.sinks.destination import Destination, Release
 from keelwatch.sources.tables import FleetTables
 from keelwatch.streaming import alerts, monitoring, telemetry
-from keelwatch.streaming.runner import StreamOptions
+from keelwatch.streaming.runner import PERIODS, StreamOptions
 
 STREAMS = {
     "log-rows": telemetry.upsert_log_rows,
@@ -110,7 +110,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--interval", help="such as '5 minutes'; default: catch up and end")
     stream.add_argument("--files-per-batch", type=int)
-    stream.add_argument("--period", choices=("month", "week"), default="month")
+    stream.add_argument("--period", choices=PERIODS, default="month")
     stream.add_argument("--buckets", type=int, default=1, help="partitions of assets per period")
 
     outputs = commands.add_parser("outputs", parents=[writes], help="tell where the outputs lie")

@@ -18,11 +18,6 @@ def day_of(ts: Column | str) -> Column:
     return F.to_date(ts)
 
 
-def week_of(ts: Column | str) -> Column:
-    """The Monday of a time's week."""
-    return F.trunc(day_of(ts), "week")
-
-
 def month_of(ts: Column | str) -> Column:
     """The first day of a time's month."""
     return F.trunc(day_of(ts), "month")

@@ -30,7 +30,7 @@ def session_samples(history: DataFrame) -> DataFrame:
 
 
 def session_pieces(samples: DataFrame) -> DataFrame:
-    """The spells of running within each asset's weeks."""
+    """The spells of running within each asset's days."""
     load, fuel = F.col("load_pct"), F.col("total_fuel")
     measured = samples.withColumns(
         {
@@ -114,7 +114,7 @@ def daily_voyages(history: DataFrame, max_gap: int = HOUR) -> DataFrame:
         with_next(fixes, ["asset"], columns, max_gap)
         .dropna(subset="step_seconds")
         .withColumn("km", great_circle_km(*ends))
-        .groupBy("asset", day_of("ts").alias("sample_date"))
+        .groupBy("asset", F.col("day").alias("sample_date"))
         .agg(
             F.count("*").alias("n_legs"),
             F.sum("km").alias("km"),

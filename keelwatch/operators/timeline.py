@@ -1,6 +1,6 @@
 """Order-dependent work on time series, without ever sorting a whole series in one task.
 
-A series has at most one row per second, so a week of it is at most 604,800 rows however much of
+A series has at most one row per second, so a day of it is at most 86,400 rows however much of
 the fleet's data its engine holds. Each operator here sorts slices of that kind on their own, and
 then mends the seams with a few rows per slice. All take rows with a non-null ``ts``.
 """
@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelwatch.functions.clock import epoch_seconds, seconds, seconds_between, week_of
+from keelwatch.functions.clock import day_of, epoch_seconds, seconds, seconds_between
 from keelwatch.operators.relational import named
 
 # For each column, an aggregate that can be applied again to its own results: sum, min or max.
@@ -33,28 +33,29 @@ def _combined(measures: Measures) -> list[Column]:
 
 
 def _lend_to_neighbour(rows: DataFrame, reach: int) -> DataFrame:
-    """Give each row its ``week``, and copy it to the week ``reach`` seconds away if that differs."""
-    own, other = week_of("ts"), week_of(F.col("ts") + seconds(reach))
-    weeks = F.when(own == other, F.array(own)).otherwise(F.array(own, other))
-    return rows.select("*", F.posexplode(weeks).alias("copy_no", "week"))
+    """Give each row its ``day``, and copy it to the day ``reach`` seconds away if that differs."""
+    own, other = day_of("ts"), day_of(F.col("ts") + seconds(reach))
+    days = F.when(own == other, F.array(own)).otherwise(F.array(own, other))
+    return rows.select("*", F.posexplode(days).alias("copy_no", "day"))
 
 
 def with_next(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], max_gap: int
 ) -> DataFrame:
-    """Add ``step_seconds`` and ``next_<column>`` from the next row of each series.
+    """Add ``day``, and ``step_seconds`` and ``next_<column>`` from the next row of the series.
 
-    They are null unless that row follows within ``max_gap`` seconds, which is at most a week.
+    Those are null unless that row follows within ``max_gap`` seconds, which is at most a day.
     """
-    in_week = Window.partitionBy(*keys, "week").orderBy("ts")
-    step = seconds_between(F.col("ts"), F.lead("ts").over(in_week))
-    following = {"step_seconds": step} | {f"next_{c}": F.lead(c).over(in_week) for c in columns}
+    in_day = Window.partitionBy(*keys, "day").orderBy("ts")
+    step = seconds_between(F.col("ts"), F.lead("ts").over(in_day))
+    following = {"step_seconds": step} | {f"next_{c}": F.lead(c).over(in_day) for c in columns}
     is_near = F.col("step_seconds") <= max_gap
     return (
         _lend_to_neighbour(rows, -max_gap)
         .withColumns(following)
         .where(F.col("copy_no") == 0)
-        .select(*rows.columns, *(F.when(is_near, F.col(name)).alias(name) for name in following))
+        .withColumns({name: F.when(is_near, F.col(name)) for name in following})
+        .drop("copy_no")
     )
 
 
@@ -79,21 +80,21 @@ class Runs:
         return self.stitch(self.pieces(rows))
 
     def pieces(self, rows: DataFrame) -> DataFrame:
-        """The runs within each week. Those ``at_edge`` of their week may go on in another."""
-        in_week = Window.partitionBy(*self.keys, "week").orderBy("start_ts")
-        at_edge = F.lag("end_ts").over(in_week).isNull() | F.lead("end_ts").over(in_week).isNull()
+        """The runs within each day. Those ``at_edge`` of their day may go on in another."""
+        in_day = Window.partitionBy(*self.keys, "day").orderBy("start_ts")
+        at_edge = F.lag("end_ts").over(in_day).isNull() | F.lead("end_ts").over(in_day).isNull()
         moments = rows.withColumns(
-            {"week": week_of("ts"), "start_ts": F.col("ts"), "end_ts": F.col("ts")}
+            {"day": day_of("ts"), "start_ts": F.col("ts"), "end_ts": F.col("ts")}
         ).withColumn("at_edge", at_edge)
-        pieces = self._fuse(moments, "week", F.lit(True), F.max("at_edge").alias("at_edge"))
+        pieces = self._fuse(moments, "day", F.lit(True), F.max("at_edge").alias("at_edge"))
         return pieces.where(F.col("at_edge") | F.expr(self.keep))
 
     def stitch(self, pieces: DataFrame) -> DataFrame:
-        """Join pieces across weeks. Only a series' two edge pieces per week meet in one task."""
-        laned = pieces.withColumn("lane", F.when(~F.col("at_edge"), F.col("week")))
+        """Join pieces across days. Only a series' two edge pieces per day meet in one task."""
+        laned = pieces.withColumn("lane", F.when(~F.col("at_edge"), F.col("day")))
         in_lane = Window.partitionBy(*self.keys, "lane").orderBy("start_ts")
-        opens_week = F.lag("week").over(in_lane) != F.col("week")
-        return self._fuse(laned, "lane", opens_week).drop("lane").where(self.keep)
+        opens_day = F.lag("day").over(in_lane) != F.col("day")
+        return self._fuse(laned, "lane", opens_day).drop("lane").where(self.keep)
 
     def _fuse(self, spans: DataFrame, within: str, goes_on: Column, *more: Column) -> DataFrame:
         in_order = Window.partitionBy(*self.keys, within).orderBy("start_ts")
@@ -120,12 +121,12 @@ def as_of(events: DataFrame, samples: DataFrame, columns: Sequence[str], max_age
     and distinct event times are merged in one ordering, so no pairs are formed.
     """
     sample = F.struct(F.col("ts").alias("sample_ts"), *columns).alias("sample")
-    moments = timed(events).select("asset", "ts").distinct().withColumn("week", week_of("ts"))
+    moments = timed(events).select("asset", "ts").distinct().withColumn("day", day_of("ts"))
     merged = _lend_to_neighbour(samples.select("asset", "ts", sample), max_age).unionByName(
         moments, allowMissingColumns=True
     )
     so_far = (
-        Window.partitionBy("asset", "week")
+        Window.partitionBy("asset", "day")
         .orderBy("ts", F.col("copy_no").asc_nulls_last())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

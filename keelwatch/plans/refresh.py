@@ -98,7 +98,9 @@ def refresh(
     fingerprint = _fingerprint(tables["export_files"])
     base = None if options.rebuild else _base_release(destination, fingerprint)
     history, alerts = _stored_tables(base, tables)
-    with destination.publishing(from_scratch=options.rebuild) as draft:
+    with destination.publishing() as draft:
+        if options.rebuild:
+            draft.discard("forecast", "forecast_gaps", "baseline", "monthly", "status")
         run_together(
             draft.spark,
             lambda: _refresh_telemetry(draft, tables, history, options),

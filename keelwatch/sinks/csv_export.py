@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from keelwatch import filesystem
+from keelwatch import filesystem, scratch
 from keelwatch.operators.relational import join_lookup
 from keelwatch.schemas import LONG, TEXT, schema_of
 from keelwatch.sources.frames import empty_table, small_table
@@ -49,11 +49,13 @@ def with_line_numbers(records: DataFrame) -> DataFrame:
     """Put ``line_no``, the position across all the files, before records that ``read_csv`` loaded.
 
     A task reads whole files and numbers their records in order, so one offset per file turns
-    those numbers into global ones without moving a record.
+    those numbers into global ones without a shuffle. They are staged, because another reading
+    might share the files out differently.
     """
     located = records.withColumns(
         {"file": F.col("_metadata.file_name"), "local_no": F.monotonically_increasing_id()}
     )
+    located = scratch.stage(located, "numbered-records")
     files = sorted(located.groupBy("file").agg(F.min("local_no"), F.count("*")).collect())
     first_lines = accumulate((size for _, _, size in files), initial=1)
     offsets = [(name, line - local) for line, (name, local, _) in zip(first_lines, files)]

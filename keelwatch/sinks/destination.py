@@ -9,7 +9,7 @@ therefore never overwrites or deletes a file.
 import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from typing import Any
 from uuid import uuid4
 
@@ -87,6 +87,12 @@ class Draft(Release):
         super().__init__(spark, root, manifest)
         self._folder = f"run-{manifest.number:08d}-{uuid4().hex[:8]}"
 
+    def discard(self, *names: str) -> None:
+        """Leave the tables and exports of these names out of the release."""
+        for name in names:
+            self.manifest.tables.pop(name, None)
+            self.manifest.exports.pop(name, None)
+
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table, and return it as written."""
         self.manifest.tables.pop(name, None)
@@ -136,13 +142,13 @@ class Destination:
         return self._open(self._manifest_path(number) if number else None)
 
     @contextmanager
-    def publishing(self, from_scratch: bool = False) -> Iterator[Draft]:
+    def publishing(self) -> Iterator[Draft]:
         """Draft the next release, and publish it if the block ends without an error.
 
-        Outputs that the block doesn't write carry over, unless ``from_scratch``.
+        Outputs that the block neither writes nor discards carry over. What it stages is removed.
         """
-        latest = self.current().manifest
-        manifest = replace(Manifest() if from_scratch else latest, number=latest.number + 1)
+        manifest = self.current().manifest
+        manifest.number += 1
         with scratch.scope(self.spark):
             yield Draft(self.spark, self.root, manifest)
         text = json.dumps(asdict(manifest), indent=1, sort_keys=True)

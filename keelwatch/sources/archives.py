@@ -1,7 +1,8 @@
 """Engine logs: UTF-16 CSV files, each with headers of its own, as a rule packed in ZIP archives.
 
 Spark's CSV reader lines the files of a folder up by position, which would mix their channels.
-So each log is read under its own header line, and its cells stay an array.
+So each log is read under its own header line, and its cells stay an array. The task that unpacks a
+log hands it over in blocks of lines, which any number of tasks then take apart.
 """
 
 from pyspark.sql import DataFrame
@@ -12,18 +13,20 @@ from keelwatch.schemas import INT, LONG, TEXT, TEXTS, schema_of
 from keelwatch.sources import unpack
 from keelwatch.sources.uploads import of_kind, scan_uploads
 
-_RECORD = schema_of(file_seq=INT, row_seq=LONG, cells=TEXTS, file_name=TEXT, headers=TEXTS)
+_RECORD = schema_of(file_seq=INT, n_lines=LONG, block=TEXT, file_name=TEXT, headers=TEXTS)
 
 
 def read_logs(uploads: DataFrame) -> tuple[RawLogs, DataFrame]:
     """The logs among the uploads, packed or loose, and the files that couldn't be read."""
     loose_name = F.when(F.col("kind") == "loose_log", F.col("upload_name")).alias("loose_name")
     records, unreadable = scan_uploads(
-        of_kind(uploads, "logs", "loose_log"), unpack.log_records, _RECORD, ["payload", loose_name]
+        of_kind(uploads, "logs", "loose_log"), unpack.log_records, _RECORD, loose_name
     )
-    describes_file = F.col("file_name").isNotNull()
-    files = records.where(describes_file).select(
-        *FILE_KEY, "file_name", "headers", F.col("row_seq").alias("n_lines")
+    files = records.where(F.col("file_name").isNotNull())
+    block = F.from_json("block", "array<array<string>>")
+    lines = records.select(*FILE_KEY, "n_lines", F.posexplode(block).alias("place", "cells")).select(
+        *FILE_KEY,
+        (F.col("n_lines") + F.col("place") + 1).alias("row_seq"),
+        F.transform("cells", lambda cell: F.when(cell != "", cell)).alias("cells"),
     )
-    lines = records.where(~describes_file).select(*FILE_KEY, "row_seq", "cells")
-    return RawLogs(files, lines), unreadable
+    return RawLogs(files.select(*FILE_KEY, "file_name", "headers", "n_lines"), lines), unreadable

@@ -20,9 +20,7 @@ def audit_uploads(uploads: DataFrame) -> DataFrame:
         .when(F.col("kind") == "services", SERVICE_SHEET)
         .alias("needed_sheet")
     )
-    parts = unpack_each(
-        containers, unpack.part_count, schema_of(n_parts=INT), ["payload", needed_sheet]
-    )
+    parts = unpack_each(containers, unpack.part_count, schema_of(n_parts=INT), needed_sheet)
     digests = containers.select(
         "file_id",
         "kind",

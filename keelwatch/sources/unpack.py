@@ -7,6 +7,7 @@ from the library and executors need no copy of it.
 
 import csv
 import io
+import json
 import posixpath
 from collections.abc import Callable, Iterator, Sequence
 from itertools import islice
@@ -15,14 +16,15 @@ from zipfile import BadZipFile, ZipFile
 
 import pyarrow as pa
 
-_BATCH_ROWS = 8192
+_BATCH_ROWS = 1024
+_BLOCK_LINES = 256
 _MAX_CELL_LENGTH = 2**31 - 1
 
 
 def record_batches(
     unpack: Callable[..., Iterator[tuple]], schema: pa.Schema, uploads: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Unpack rows of (file_id, export_id, *arguments) into (file_id, export_id, problem, *record).
+    """Unpack each upload, or one share of its parts, into (file_id, export_id, problem, *record).
 
     A file that fails, at whatever point, adds one row that holds only the problem.
     """
@@ -30,9 +32,9 @@ def record_batches(
     def rows() -> Iterator[tuple]:
         for batch in uploads:
             for values in zip(*batch.columns):
-                file_id, export_id, *arguments = (value.as_py() for value in values)
+                file_id, export_id, payload, share, shares, *more = (v.as_py() for v in values)
                 try:
-                    for record in unpack(*arguments):
+                    for record in unpack(payload, slice(share, None, shares), *more):
                         yield file_id, export_id, None, *record
                 except MemoryError:
                     raise
@@ -50,32 +52,33 @@ def _is_log(name: str) -> bool:
 
 
 def _log_file_records(text: io.BufferedIOBase, file_seq: int, name: str) -> Iterator[tuple]:
-    """A log's lines as (file_seq, row_seq, cells, None, None), and then its description.
+    """A log as (file_seq, number of lines before, lines as JSON, None, None) for each block.
 
-    That is (file_seq, number of lines, None, name, headers). A log without lines gives nothing.
+    After them comes (file_seq, number of lines, None, name, headers), unless there were none.
     """
     csv.field_size_limit(_MAX_CELL_LENGTH)
     if text.read(2) != b"\xff\xfe":
         text.seek(0)
-    records = filter(None, csv.reader(io.TextIOWrapper(text, "utf-16-le", newline="")))
-    headers = next(records, None)
-    row_seq = 0
-    for row_seq, cells in enumerate(records, start=1):
-        yield file_seq, row_seq, [cell or None for cell in cells], None, None
-    if row_seq:
-        yield file_seq, row_seq, None, name, headers
+    lines = filter(None, csv.reader(io.TextIOWrapper(text, "utf-16-le", newline="")))
+    headers, n_lines = next(lines, None), 0
+    while block := list(islice(lines, _BLOCK_LINES)):
+        yield file_seq, n_lines, json.dumps(block, separators=(",", ":")), None, None
+        n_lines += len(block)
+    if n_lines:
+        yield file_seq, n_lines, None, name, headers
 
 
-def log_records(payload: bytes, loose_name: str | None) -> Iterator[tuple]:
-    """The records of a loose log of that name, or else of each log of a ZIP archive.
+def log_records(payload: bytes, share: slice, loose_name: str | None) -> Iterator[tuple]:
+    """The records of a loose log of that name, or else of a share of a ZIP archive's members.
 
-    An archive's other members are read only to have their checksums tested.
+    Members that aren't logs are read only to have their checksums tested.
     """
     if loose_name:
-        yield from _log_file_records(io.BytesIO(payload), 1, loose_name)
+        for whole_file in [payload][share]:
+            yield from _log_file_records(io.BytesIO(whole_file), 1, loose_name)
         return
     with ZipFile(io.BytesIO(payload)) as archive:
-        for file_seq, member in enumerate(archive.infolist(), start=1):
+        for file_seq, member in list(enumerate(archive.infolist(), start=1))[share]:
             with archive.open(member) as content:
                 if _is_log(member.filename):
                     yield from _log_file_records(content, file_seq, member.filename)
@@ -154,8 +157,10 @@ def _as_text(value: str | float | None) -> str | None:
     return value
 
 
-def sheet_records(only: str | None, headers: Sequence[str | int], payload: bytes) -> Iterator[tuple]:
-    """The filled rows of a workbook, or of ``only`` one sheet, as (sheet, row, texts, numbers).
+def sheet_records(
+    only: str | None, headers: Sequence[str | int], payload: bytes, share: slice
+) -> Iterator[tuple]:
+    """The filled rows of a share of the sheets, or ``only`` one, as (sheet, row, texts, numbers).
 
     Both lists line up with ``headers``: texts of row 1, or column numbers counted from 1. Row 1
     itself comes without them, so that even an empty sheet shows that it is there.
@@ -164,7 +169,7 @@ def sheet_records(only: str | None, headers: Sequence[str | int], payload: bytes
         _verify(book)
         sheets, string_parts = _workbook_parts(book)
         shared = [_rich_text(item) for part in string_parts for item in _elements(book, part, "si")]
-        for sheet, part in sheets.items():
+        for sheet, part in list(sheets.items())[share]:
             if only not in (None, sheet):
                 continue
             yield sheet, 1, None, None
@@ -184,7 +189,7 @@ def _verify(container: ZipFile) -> None:
         raise BadZipFile(f"Member {damaged} is damaged")
 
 
-def part_count(payload: bytes, needed_sheet: str | None) -> Iterator[tuple]:
+def part_count(payload: bytes, _: slice, needed_sheet: str | None) -> Iterator[tuple]:
     """Verify a whole container and count its logs or, if it needs a certain sheet, its sheets."""
     with ZipFile(io.BytesIO(payload)) as container:
         _verify(container)

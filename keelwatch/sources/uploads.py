@@ -1,6 +1,6 @@
 """Uploaded files, as a table of payloads or as a folder, and their distributed unpacking."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -19,6 +19,10 @@ cloudpickle.register_pickle_by_value(unpack)
 
 _FOLDER_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _UNPACKED_FROM = schema_of(file_id=LONG, export_id=LONG, problem=TEXT)
+_SHARE_BYTES, _MAX_SHARES = 2 << 20, 8
+
+# Takes a payload, a slice of its parts and any further arguments, and gives their records.
+Unpacker = Callable[..., Iterator[tuple]]
 
 
 class Scan(NamedTuple):
@@ -70,33 +74,28 @@ def of_kind(uploads: DataFrame, *kinds: str) -> DataFrame:
 
 
 def unpack_each(
-    uploads: DataFrame,
-    records: Callable[..., Iterator[tuple]],
-    schema: StructType,
-    arguments: Sequence[Column | str] = ("payload",),
+    uploads: DataFrame, records: Unpacker, schema: StructType, *arguments: Column, max_shares: int = 1
 ) -> DataFrame:
     """Apply ``records`` to each upload. A file that fails adds a row with a ``problem``.
 
     Unpacking costs far more than moving the packed bytes, so the files are first dealt over all
-    cores. A task holds one packed file and one batch of its records at a time.
+    cores, and a large one goes to several tasks that each take a share of its logs or sheets.
     """
     tasks = max(uploads.sparkSession.sparkContext.defaultParallelism, uploads.rdd.getNumPartitions())
+    shares = F.least(F.floor(F.length("payload") / _SHARE_BYTES) + 1, F.lit(max_shares))
     output = StructType([*_UNPACKED_FROM, *schema])
     return (
-        uploads.select("file_id", "export_id", *arguments)
-        .repartition(tasks, "file_id")
+        uploads.withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
+        .select("file_id", "export_id", "payload", "share", shares, *arguments)
+        .repartitionById(tasks, F.pmod(F.hash("file_id") + F.col("share"), F.lit(tasks)).cast("int"))
         .mapInArrow(partial(unpack.record_batches, records, to_arrow_schema(output)), output)
     )
 
 
-def scan_uploads(
-    uploads: DataFrame,
-    records: Callable[..., Iterator[tuple]],
-    schema: StructType,
-    arguments: Sequence[Column | str] = ("payload",),
-) -> Scan:
-    """Unpack each upload once. A file that fails part-way loses its earlier records too."""
-    unpacked = scratch.stage(unpack_each(uploads, records, schema, arguments), "unpacked")
+def scan_uploads(uploads: DataFrame, records: Unpacker, schema: StructType, *arguments: Column) -> Scan:
+    """Unpack each upload once. A file that fails part-way loses its other records too."""
+    unpacked = unpack_each(uploads, records, schema, *arguments, max_shares=_MAX_SHARES)
+    unpacked = scratch.stage(unpacked, "unpacked")
     unreadable = unpacked.where(F.col("problem").isNotNull()).select(*_UNPACKED_FROM.names)
     rows = join_lookup(unpacked.drop("problem"), unreadable, ["file_id"], "left_anti")
     return Scan(rows, unreadable)
@@ -104,4 +103,5 @@ def scan_uploads(
 
 def name_unreadable(unreadable: DataFrame, uploads: DataFrame) -> DataFrame:
     """The quarantine entries of unreadable files, with the names under which they came."""
-    return uploads.select("file_id", "kind", "upload_name").join(unreadable, "file_id")
+    problems = unreadable.groupBy("file_id").agg(F.min("problem").alias("problem"))
+    return uploads.drop("payload").join(problems, "file_id")

@@ -57,7 +57,7 @@ def append_new_alerts(
         new = batch.distinct().subtract(known.select(*batch.columns))
         LIVE_ALERTS.append(draft, new.withColumn("added_in", F.lit(draft.manifest.number)))
 
-    return publish_batches(alerts, destination, fold, options)
+    return publish_batches(LIVE_ALERTS.name, alerts, destination, fold, options)
 
 
 def drop_recent_repeats(
@@ -81,7 +81,7 @@ def drop_recent_repeats(
         .dropDuplicatesWithinWatermark(ALERTS.names)
         .drop("event_time")
     )
-    writer = paced_writer(unique, destination, options).format("parquet")
+    writer = paced_writer("recent_alerts", unique, destination, options).format("parquet")
     return writer.start(f"{destination.root}/recent_alerts")
 
 
@@ -99,7 +99,7 @@ def flag_bursts(
         BURSTS.replace(draft, updated.select("asset", "window_start"), updated)
 
     alerts = tables.stream("stored_alerts", options.files_per_batch)
-    return publish_batches(bursts(alerts), destination, fold, options)
+    return publish_batches(BURSTS.name, bursts(alerts), destination, fold, options)
 
 
 def _within_reach(rows: DataFrame) -> DataFrame:
@@ -137,4 +137,4 @@ def match_alerts_with_telemetry(
         CONTEXT.replace(draft, stale, alert_context.conditions_around(stale, conditions))
 
     both = alerts.unionByName(samples.dropna(subset="ts"), allowMissingColumns=True)
-    return publish_batches(both, destination, fold, options)
+    return publish_batches(CONTEXT.name, both, destination, fold, options)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from keelwatch import schemas, scratch
-from keelwatch.functions.clock import week_of
+from keelwatch.functions.clock import day_of
 from keelwatch.operators import activity, trends
 from keelwatch.operators.maintenance import ForecastOptions, forecast_services
 from keelwatch.operators.relational import join_lookup
@@ -48,7 +48,7 @@ def track_latest_readings(
         BOARD.replace(draft, updated.select("asset", "channel"), updated)
 
     samples = tables.stream("engine_history", options.files_per_batch)
-    return publish_batches(latest_readings(samples), destination, fold, options)
+    return publish_batches(BOARD.name, latest_readings(samples), destination, fold, options)
 
 
 def track_forecast(
@@ -70,7 +70,7 @@ def track_forecast(
             draft, assets, forecast_services(profile, book, forecast or ForecastOptions())
         )
 
-    return publish_batches(daily, destination, fold, options)
+    return publish_batches(LIVE_FORECAST.name, daily, destination, fold, options)
 
 
 def track_trend_status(
@@ -89,7 +89,7 @@ def track_trend_status(
         status = trends.monthly_status(months.read_assets(draft, assets), trend)
         LIVE_STATUS.replace(draft, assets, status)
 
-    return publish_batches(totals, destination, fold, options)
+    return publish_batches(LIVE_STATUS.name, totals, destination, fold, options)
 
 
 def track_run_sessions(
@@ -98,20 +98,20 @@ def track_run_sessions(
     """Keep ``run_sessions`` current, open ones included.
 
     A late stop can cut a session in two, which no session window can undo. So the samples are kept,
-    the weeks that a batch touches are cut into pieces again, and their assets' pieces are stitched.
+    the days that a batch touches are cut into pieces again, and their assets' pieces are stitched.
     """
     samples = activity.session_samples(tables.stream("engine_history", options.files_per_batch))
     kept = LiveTable("session_samples", samples.schema, time_column="ts")
 
     def fold(draft: Draft, batch: DataFrame) -> None:
         kept.append(draft, batch)
-        weeks = scratch.stage(batch.select("asset", week_of("ts").alias("week")).distinct(), "weeks")
-        nearby = kept.read(draft, kept.parts_of(draft, batch)).withColumn("week", week_of("ts"))
-        recut = activity.session_pieces(join_lookup(nearby, weeks, weeks.columns, "left_semi"))
-        pieces = LiveTable("session_pieces", recut.schema.toNullable(), time_column="week")
-        pieces.replace(draft, weeks, recut)
-        assets = weeks.select("asset").distinct()
+        days = scratch.stage(batch.select("asset", day_of("ts").alias("day")).distinct(), "days")
+        nearby = kept.read(draft, kept.parts_of(draft, batch)).withColumn("day", day_of("ts"))
+        recut = activity.session_pieces(join_lookup(nearby, days, days.columns, "left_semi"))
+        pieces = LiveTable("session_pieces", recut.schema.toNullable(), time_column="day")
+        pieces.replace(draft, days, recut)
+        assets = days.select("asset").distinct()
         sessions = activity.sessions_from_pieces(pieces.read_assets(draft, assets))
         SESSIONS.replace(draft, assets, sessions)
 
-    return publish_batches(samples, destination, fold, options)
+    return publish_batches(SESSIONS.name, samples, destination, fold, options)

@@ -9,6 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from keelwatch import scratch
 from keelwatch.sinks.destination import Destination, Draft
 
+PERIODS = ("month", "week")
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -26,8 +28,8 @@ class StreamOptions:
     buckets: int = 1
 
     def __post_init__(self) -> None:
-        if self.period not in ("month", "week") or self.buckets < 1:
-            raise ValueError("The period must be 'month' or 'week', and buckets at least 1.")
+        if self.period not in PERIODS or self.buckets < 1:
+            raise ValueError(f"The period must be one of {PERIODS}, and buckets at least 1.")
 
     def note_partitioning(self, draft: Draft) -> None:
         """Record the partitioning in a destination that has none yet."""
@@ -35,14 +37,17 @@ class StreamOptions:
         draft.manifest.notes.setdefault("partitioning", partitioning)
 
 
-def paced_writer(rows: DataFrame, destination: Destination, options: StreamOptions) -> DataStreamWriter:
-    """A writer whose checkpoint lies in the destination, which therefore serves one stream."""
+def paced_writer(
+    name: str, rows: DataFrame, destination: Destination, options: StreamOptions
+) -> DataStreamWriter:
+    """A writer for the stream of that name, whose checkpoint lies beside what it publishes."""
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    checkpoint = f"{destination.root}/checkpoint"
+    checkpoint = f"{destination.root}/checkpoints/{name}"
     return rows.writeStream.trigger(**trigger).option("checkpointLocation", checkpoint)
 
 
 def publish_batches(
+    name: str,
     rows: DataFrame,
     destination: Destination,
     fold: Callable[[Draft, DataFrame], None],
@@ -53,17 +58,18 @@ def publish_batches(
     The release names its batch. If the stream stopped between publishing that and noting it in its
     checkpoint, Spark replays the batch, and it is recognised and not folded in again.
     """
-    spark = destination.spark
+    spark, note = destination.spark, f"last batch of {name}"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         mark = [spark.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id]
-        if destination.current().manifest.notes.get("batch") == mark:
+        if destination.current().manifest.notes.get(note) == mark:
             # Spark rebuilds the state of an aggregate only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
             return
         with destination.publishing() as draft:
             options.note_partitioning(draft)
             fold(draft, scratch.stage(batch, "batch", spark))
-            draft.manifest.notes["batch"] = mark
+            draft.manifest.notes[note] = mark
 
-    return paced_writer(rows, destination, options).outputMode("update").foreachBatch(on_batch).start()
+    writer = paced_writer(name, rows, destination, options)
+    return writer.outputMode("update").foreachBatch(on_batch).start()

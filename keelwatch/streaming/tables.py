@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from keelwatch.functions.clock import week_of
+from keelwatch.functions.clock import day_of
 from keelwatch.operators.relational import join_lookup
 from keelwatch.sinks.destination import Destination, Draft, Release
 from keelwatch.streaming.runner import StreamOptions
@@ -15,10 +15,7 @@ from keelwatch.streaming.runner import StreamOptions
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A table partitioned by asset and, if it has a ``time_column``, by time.
-
-    A week is never divided: it belongs to the month of its Monday.
-    """
+    """A table partitioned by asset and, if it has a ``time_column``, by time."""
 
     name: str
     schema: StructType
@@ -67,7 +64,7 @@ class LiveTable:
 
     def _part(self, release: Release) -> Column:
         period = release.manifest.notes["partitioning"]["period"]
-        start = F.trunc(week_of(self.time_column), period) if self.time_column else F.lit(None)
+        start = F.trunc(day_of(self.time_column), period) if self.time_column else F.lit(None)
         return F.concat_ws("_", start.cast("string"), self._bucket(release))
 
     def _partitioned(self, release: Release, rows: DataFrame) -> DataFrame:

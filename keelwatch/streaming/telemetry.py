@@ -57,7 +57,7 @@ def upsert_log_rows(
     def fold(draft: Draft, batch: DataFrame) -> None:
         _upsert_logs(draft, tables, RawLogs.from_rows(batch))
 
-    return publish_batches(rows, destination, fold, options)
+    return publish_batches("log_rows", rows, destination, fold, options)
 
 
 def ingest_archives(
@@ -74,4 +74,4 @@ def ingest_archives(
             lambda: draft.append_table("unreadable_logs", name_unreadable(unreadable, batch)),
         )
 
-    return publish_batches(uploads, destination, fold, options)
+    return publish_batches("archives", uploads, destination, fold, options)

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import json
 from datetime import date
 from zipfile import ZIP_STORED, ZipFile, is_zipfile
 
@@ -54,8 +55,9 @@ def unpacked_by_hand(export_files):
     st.booleans(),
 )
 def test_any_cells_survive_a_log_file(lines, mark):
-    *records, _ = unpack.log_records(log_file(["Header"], *lines, mark=mark), "log.csv")
-    assert [record[2] for record in records] == [[cell or None for cell in line] for line in lines]
+    payload = log_file(["Header"], *lines, mark=mark)
+    *blocks, _ = unpack.log_records(payload, slice(None), "log.csv")
+    assert [line for block in blocks for line in json.loads(block[2])] == lines
 
 
 def test_each_log_keeps_its_own_headers(spark, tmp_path):
@@ -86,6 +88,15 @@ def test_an_archive_that_fails_anywhere_gives_no_rows_and_is_quarantined(spark,
     assert rows_of(quarantine, "upload_name") == [(f"upload {no}",) for no in (2, 3, 4, 5)]
 
 
+def test_a_large_archive_is_shared_among_tasks_and_still_fails_as_one(spark, tmp_path):
+    lines = [[str(no), "é😀\\" * 100] for no in range(1000)]
+    whole = archive({f"{no}.csv": log_file(["A", "B"], *lines) for no in range(9)}, ZIP_STORED)
+    damaged = whole[:100] + b"made up" + whole[107:]
+    rows = uploads.scan_log_archives(spark, fleet_with_uploads(tmp_path, "logs", whole, damaged))
+    expected = unpacked_by_hand([{"kind": "logs", "export_id": 1, "payload": whole}])
+    assert_same_rows(rows, arrow_table("log_rows", expected))
+
+
 def test_a_fleets_archives_give_the_same_as_their_unpacked_rows(spark, fleet, tmp_path):
     tables = read_fleet(fleet)
     tables["log_rows"] = list(unpacked_by_hand(tables["export_files"]))
