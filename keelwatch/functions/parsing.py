@@ -71,10 +71,9 @@ def parse_time(text: Column) -> Column:
     return from_epoch_seconds(F.unix_seconds(F.coalesce(*attempts)))
 
 
-def plain_number(text: Column) -> Column:
-    """The finite number that the whole text spells, or null."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(rf"\A{PLAIN_NUMBER}\z") & (F.abs(number) < math.inf), number)
+def spelled_number(text: Column) -> Column:
+    """The number that the whole text spells, or null. One that is too large is infinite."""
+    return F.when(text.rlike(rf"\A{PLAIN_NUMBER}\z"), text.cast("double"))
 
 
 def invalid_numbers(invalid_texts: Collection[str]) -> Column:
@@ -83,11 +82,15 @@ def invalid_numbers(invalid_texts: Collection[str]) -> Column:
     return F.lit(numbers).cast("array<double>")
 
 
-def valid_reading(text: Column, invalid_texts: Collection[str]) -> Column:
-    """A cell as a reading: a plain number that is none of the invalid values."""
-    return F.when(
-        ~F.array_contains(invalid_numbers(invalid_texts), plain_number(text)), text.cast("double")
-    )
+def valid_number(number: Column, invalid_texts: Collection[str] = ()) -> Column:
+    """The number if it is finite and none of the invalid values, else null."""
+    is_listed = F.array_contains(invalid_numbers(invalid_texts), number)
+    return F.when((F.abs(number) < math.inf) & ~is_listed, number)
+
+
+def plain_number(text: Column, invalid_texts: Collection[str] = ()) -> Column:
+    """The valid number that the whole text spells, or null."""
+    return valid_number(spelled_number(text), invalid_texts)
 
 
 def blank_listed(text: Column, listed: Collection[str]) -> Column:

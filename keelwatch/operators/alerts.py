@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from keelwatch.functions.clock import whole_second
 from keelwatch.functions.parsing import blank_listed, serial_from_unit_name
 from keelwatch.operators.registry import count_unregistered, invalid_texts, keep_registered
+from keelwatch.operators.relational import join_lookup
 from keelwatch.schemas import ALERT_TEXTS
 
 # The summary row that adds up all the others.
@@ -35,9 +36,12 @@ def selected_sheets(summaries: DataFrame, workbook: str = "export_id") -> DataFr
     return claims.select(workbook, "unit_name").distinct()
 
 
-def in_selected_sheets(alert_rows: DataFrame, summaries: DataFrame) -> DataFrame:
-    """The rows of the sheets that their summary selects."""
-    return alert_rows.join(selected_sheets(summaries), _SHEET_KEY, "left_semi")
+def in_selected_sheets(
+    alert_rows: DataFrame, summaries: DataFrame, workbook: str = "export_id"
+) -> DataFrame:
+    """The rows of the sheets that their workbook's summary selects."""
+    selected = selected_sheets(summaries, workbook)
+    return join_lookup(alert_rows, selected, selected.columns, "left_semi", salt_by="sample_time")
 
 
 def conform_alerts(alert_rows: DataFrame) -> DataFrame:

@@ -67,11 +67,10 @@ def merge_samples(stored: DataFrame, samples: DataFrame) -> DataFrame:
     the late ones can match. While they fit a broadcast, the stored history isn't shuffled at all.
     """
     keys = samples.select(*SAMPLE_KEY)
-    if fits_broadcast(keys):
-        untouched = stored.join(F.broadcast(keys), SAMPLE_KEY, "left_anti")
-    else:
-        late_keys = keys.where(F.col("ts") <= latest_time(stored)).distinct()
-        untouched = join_lookup(stored, scratch.stage(late_keys, "late-keys"), SAMPLE_KEY, "left_anti")
+    if not (fits := fits_broadcast(keys)):
+        keys = scratch.stage(keys.where(F.col("ts") <= latest_time(stored)).distinct(), "late-keys")
+        fits = fits_broadcast(keys)
+    untouched = join_lookup(stored, keys, SAMPLE_KEY, "left_anti", fits=fits)
     return with_exhaust_diff(union_evolving(untouched, latest_samples(samples)))
 
 

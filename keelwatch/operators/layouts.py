@@ -5,6 +5,7 @@ So it is decided once per file, in a table of layouts, and the lines meet that t
 A *log* is one engine's part of a file.
 """
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from keelwatch import scratch
 from keelwatch.functions.parsing import serial_from_file_name
-from keelwatch.operators.relational import join_lookup
+from keelwatch.operators.relational import fits_broadcast, join_lookup
 
 FILE_KEY = ("export_id", "file_id", "file_seq")
 LOG_KEY = (*FILE_KEY, "asset")
@@ -44,7 +45,7 @@ def _rules(rules: DataFrame, kind: str, *needed: str) -> DataFrame:
     return rules.where(F.col("kind") == kind).dropna(subset=["asset", "target_name", *needed])
 
 
-def split_logs(files: DataFrame, rules: DataFrame) -> DataFrame:
+def split_logs(files: DataFrame, rules: DataFrame, rules_fit: bool | None = None) -> DataFrame:
     """One row per log, with ``is_child`` and its ``columns`` as (header, position).
 
     A column goes to the target of the first split rule whose text its header contains, and
@@ -67,9 +68,9 @@ def split_logs(files: DataFrame, rules: DataFrame) -> DataFrame:
         return (column.owner == F.col("asset")) | (column.header == SHARED_HEADER)
 
     engines = F.array_union(F.array("serial"), F.coalesce("splits.target_name", F.array()))
+    files = files.withColumn("serial", serial_from_file_name(F.col("file_name")))
     return (
-        files.withColumn("serial", serial_from_file_name(F.col("file_name")))
-        .join(splits, "serial", "left")
+        join_lookup(files, splits, ["serial"], "left", salt_by="export_id", fits=rules_fit)
         .withColumn("columns", F.transform("headers", owned))
         .withColumn("asset", F.explode(engines))
         .select(
@@ -138,11 +139,11 @@ def log_layouts(
     the one renamed to it by the asset's latest rule, or else its best accepted header. A renamed
     header is never used as an alias. Logs of unregistered assets map nothing.
     """
+    fits = fits_broadcast(registry.select("asset").union(rules.select("asset")))
+    look_up = partial(join_lookup, how="left", salt_by="export_id", fits=fits)
+    logs = look_up(split_logs(files, rules, fits), _allowed_profiles(registry, rules), ["asset"])
     columns = (
-        split_logs(files, rules)
-        .join(_allowed_profiles(registry, rules), "asset", "left")
-        .select("*", F.inline_outer("columns"))
-        .join(_renames(rules), ["asset", "header"], "left")
+        look_up(logs.select("*", F.inline_outer("columns")), _renames(rules), ["asset", "header"])
         .withColumns(
             {
                 "is_registered": F.col("is_registered").isNotNull(),

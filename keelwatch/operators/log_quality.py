@@ -2,13 +2,14 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.functions.parsing import invalid_numbers, plain_number
 from keelwatch.operators.layouts import FILE_KEY, LOG_KEY
 from keelwatch.operators.registry import count_unregistered
 from keelwatch.operators.relational import first_per_key, join_lookup, short_list
+from keelwatch.operators.timeline import with_previous
 
 
 def missing_essentials(layouts: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -120,24 +121,18 @@ def dropped_headers(layouts: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def layout_changes(layouts: DataFrame) -> DataFrame:
-    """The channels that were added, removed or renamed between an asset's successive exports.
-
-    The window holds one row per delivery of an asset, whatever the number of its files and lines.
-    """
+    """The channels that were added, removed or renamed between an asset's successive exports."""
     described = layouts.where("is_registered").select(
-        *LOG_KEY, "is_child", F.map_from_arrays("mapping.channel", "mapping.header").alias("new")
+        *LOG_KEY, "is_child", F.map_from_arrays("mapping.channel", "mapping.header").alias("layout")
     )
     last_logs = first_per_key(
         described, ["asset", "export_id"], F.desc("is_child"), F.desc("file_id"), F.desc("file_seq")
-    )
-    by_export = Window.partitionBy("asset").orderBy("export_id")
-    old, new = F.col("old")[F.col("channel")], F.col("new")[F.col("channel")]
+    ).select("asset", "export_id", "layout")
+    old, new = F.col("prev_layout")[F.col("channel")], F.col("layout")[F.col("channel")]
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").when(old != new, "renamed")
     return (
-        last_logs.withColumns(
-            {"prev_export_id": F.lag("export_id").over(by_export), "old": F.lag("new").over(by_export)}
-        )
-        .withColumn("channel", F.explode(F.array_union(F.map_keys("old"), F.map_keys("new"))))
+        with_previous(last_logs, ["asset"], "export_id", F.floor(F.col("export_id") / 4096))
+        .withColumn("channel", F.explode(F.array_union(F.map_keys("prev_layout"), F.map_keys("layout"))))
         .select(
             "asset",
             "export_id",

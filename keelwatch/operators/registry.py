@@ -1,13 +1,9 @@
-"""Lookups in the hand-kept lists, which may repeat or contradict themselves.
-
-The registry grows with the fleet, so it is never forced into a broadcast: Spark sends it to the
-tasks while its measured size allows that, and joins it by a shuffle beyond.
-"""
+"""Lookups in the hand-kept lists, which may repeat or contradict themselves."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelwatch.operators.relational import short_list
+from keelwatch.operators.relational import join_lookup, short_list
 
 
 def engine_models(registry: DataFrame) -> DataFrame:
@@ -16,14 +12,14 @@ def engine_models(registry: DataFrame) -> DataFrame:
     return listed.groupBy("asset").agg(F.min_by("model", "entry_id").alias("model"))
 
 
-def with_model(rows: DataFrame, registry: DataFrame) -> DataFrame:
-    """Add each asset's model, which is null if it isn't registered."""
-    return rows.join(engine_models(registry), "asset", "left")
+def with_model(totals: DataFrame, registry: DataFrame) -> DataFrame:
+    """Add the model to totals by asset. It is null if the asset isn't registered."""
+    return totals.join(engine_models(registry), "asset", "left")
 
 
 def keep_registered(rows: DataFrame, registry: DataFrame) -> DataFrame:
-    """The rows of registered assets."""
-    return rows.join(registry, "asset", "left_semi")
+    """The samples or alerts of registered assets."""
+    return join_lookup(rows, registry.select("asset"), ["asset"], "left_semi", salt_by="ts")
 
 
 def count_unregistered(deliveries: DataFrame, registry: DataFrame, origin: str) -> DataFrame:

@@ -38,9 +38,9 @@ def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() < cores else rows
 
 
-def fits_broadcast(staged: DataFrame) -> bool:
-    """Whether a staged table is within the broadcast limit."""
-    return staged.count() <= size_limit(staged.sparkSession, BROADCAST_ROWS)
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a table is within the broadcast limit. It is counted, so stage a costly one first."""
+    return rows.count() <= size_limit(rows.sparkSession, BROADCAST_ROWS)
 
 
 def join_lookup(
@@ -49,14 +49,16 @@ def join_lookup(
     on: Sequence[str],
     how: str = "inner",
     salt_by: str | None = None,
+    fits: bool | None = None,
 ) -> DataFrame:
-    """Join a large table to a staged lookup table, by the way that the lookup's size allows.
+    """Join a large table to a lookup table, by the way that the lookup's size allows.
 
-    A lookup within the broadcast limit is sent to the facts, which then don't move. A larger one
-    is joined by a shuffle, in which the ``salt_by`` column of the facts deals each key over
-    several tasks; adaptive execution splits any that are still too large.
+    A lookup that ``fits`` the broadcast limit is sent to the facts, which then don't move; unless
+    the caller knows, it is counted. A larger one is joined by a shuffle, in which the ``salt_by``
+    column of the facts deals each key over several tasks. Adaptive execution splits any of those
+    that is still too large.
     """
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup) if fits is None else fits:
         return facts.join(F.broadcast(lookup), list(on), how)
     if salt_by:
         facts = facts.withColumn("salt", F.pmod(F.hash(salt_by), F.lit(_SALTS)))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.channels import STANDARD_CHANNELS
-from keelwatch.functions.parsing import parse_time, time_format_no, valid_reading
+from keelwatch.functions.parsing import parse_time, spelled_number, time_format_no, valid_number
 from keelwatch.operators.derived import DerivedChannel, with_cylinder_spread
 from keelwatch.operators.layouts import FILE_KEY, LOG_KEY
 from keelwatch.operators.relational import (
@@ -50,16 +50,17 @@ def parse_lines(
     ``file_name`` and raw ``cells``.
     """
 
-    def reading(position: Column) -> Column:
-        return valid_reading(F.get("cells", position), invalid_texts)
+    def readings(positions: Column | str) -> Column:
+        numbers = F.transform(positions, lambda position: spelled_number(F.get("cells", position)))
+        return F.transform(numbers, lambda number: valid_number(number, invalid_texts))
 
     lines = over_all_cores(lines, *FILE_KEY, "row_seq")
-    extras = F.transform_values("extra_at", lambda _, position: reading(position))
+    extras = F.map_from_arrays(F.map_keys("extra_at"), readings(F.map_values("extra_at")))
     parsed = with_columns_once(
         join_lookup(lines, _cell_positions(layouts), FILE_KEY, salt_by="row_seq"),
         {
             "ts": parse_time(F.get("cells", F.col("time_at"))),
-            "readings": F.transform("standard_at", reading),
+            "readings": readings("standard_at"),
             "extras": F.map_filter(extras, lambda _, value: value.isNotNull()),
         },
     )

@@ -59,6 +59,30 @@ def with_next(
     )
 
 
+def with_previous(rows: DataFrame, keys: Sequence[str], order: str, block: Column) -> DataFrame:
+    """Add ``prev_<column>`` from the row before in ``order``, however far back, for all but the keys.
+
+    A ``block`` is a bounded stretch of the order, such as a day. The last row of each is handed on
+    to the next block in which the series has rows.
+    """
+    carried = [name for name in rows.columns if name not in keys]
+    blocked = rows.withColumn("block", block)
+    handed_on = (
+        blocked.groupBy(*keys, "block")
+        .agg(*(F.max_by(name, order).alias(name) for name in carried))
+        .withColumn("block", F.lead("block").over(Window.partitionBy(*keys).orderBy("block")))
+        .where(F.col("block").isNotNull())
+    )
+    in_block = Window.partitionBy(*keys, "block").orderBy(order)
+    return (
+        blocked.withColumn("is_own", F.lit(True))
+        .unionByName(handed_on, allowMissingColumns=True)
+        .withColumns({f"prev_{name}": F.lag(name).over(in_block) for name in carried})
+        .where("is_own")
+        .drop("block", "is_own")
+    )
+
+
 @dataclass(frozen=True)
 class Runs:
     """A way to cut series into runs: successive rows with one ``state`` and no long gap.

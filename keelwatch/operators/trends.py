@@ -13,7 +13,7 @@ from keelwatch.functions.clock import month_of
 from keelwatch.operators.derived import with_exhaust_diff
 from keelwatch.operators.distributions import clip_outliers, describe
 from keelwatch.operators.registry import engine_models
-from keelwatch.operators.relational import aggregate_each
+from keelwatch.operators.relational import aggregate_each, join_lookup
 from keelwatch.operators.timeline import timed
 from keelwatch.schemas import BASELINE, MONTHLY, STATUS
 
@@ -126,5 +126,6 @@ def baseline_ranges(history: DataFrame, accuracy: int = 1_000) -> DataFrame:
 
 def model_limits(history: DataFrame, registry: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """The 1st and 99th percentiles of running engines, by model, parameter and band."""
-    samples = running_samples(history).join(engine_models(registry).dropna(), "asset")
+    models = engine_models(registry).dropna()
+    samples = join_lookup(running_samples(history), models, ["asset"], salt_by="ts")
     return _sketched_percentiles(samples, "model", [1, 99], accuracy)

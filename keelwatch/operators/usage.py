@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from keelwatch.channels import COUNTERS
 from keelwatch.functions.clock import DAY, HOUR, day_of, month_of, seconds_between
 from keelwatch.functions.engine import middle_of
-from keelwatch.operators.lookback import earlier, with_lookback
 from keelwatch.operators.registry import with_model
-from keelwatch.operators.timeline import timed, with_next
+from keelwatch.operators.relational import stack_readings
+from keelwatch.operators.timeline import timed, with_next, with_previous
 
 
 def daily_usage(history: DataFrame) -> DataFrame:
@@ -95,17 +95,13 @@ def backtest_daily_hours(history: DataFrame) -> DataFrame:
 
 def counter_faults(history: DataFrame, slack_hours: float = 1.0) -> DataFrame:
     """Counter readings that fell, and hour readings that rose by more than the time between."""
-    readings = with_lookback(timed(history), ["asset"], COUNTERS, depth=1).selectExpr(
-        "*",
-        "channel AS counter",
-        f"{earlier(1, 'times')} AS prev_ts",
-        f"{earlier(1)} AS prev_reading",
-    )
+    readings = stack_readings(timed(history), ["asset", "ts"], COUNTERS, "counter")
     rise = F.col("reading") - F.col("prev_reading")
     elapsed_hours = seconds_between(F.col("prev_ts"), F.col("ts")) / HOUR
     is_jump = (F.col("counter") == "smh") & (rise > elapsed_hours + slack_hours)
     return (
-        readings.withColumn("anomaly", F.when(rise < 0, "decrease").when(is_jump, "jump"))
+        with_previous(readings, ["asset", "counter"], "ts", day_of("ts"))
+        .withColumn("anomaly", F.when(rise < 0, "decrease").when(is_jump, "jump"))
         .dropna(subset="anomaly")
         .select("asset", "counter", "ts", "anomaly", "reading", "prev_ts", "prev_reading")
     )

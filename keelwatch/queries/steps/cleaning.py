@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelwatch.functions.engine import spread
-from keelwatch.functions.parsing import serial_from_file_name, valid_reading
+from keelwatch.functions.parsing import plain_number, serial_from_file_name
 from keelwatch.operators.derived import DerivedChannel, port_temperatures
 from keelwatch.operators.layouts import split_logs
 from keelwatch.operators.registry import invalid_texts
@@ -58,7 +58,7 @@ def infer_numeric_channels(spark: SparkSession, folder: str) -> DataFrame:
 def null_invalid_values(spark: SparkSession, folder: str) -> DataFrame:
     """Each mapped cell beside its reading, which is null for invalid values and junk."""
     tables = FleetTables(spark, folder)
-    reading = valid_reading(F.col("cell"), invalid_texts(tables["invalid_values"], "reading"))
+    reading = plain_number(F.col("cell"), invalid_texts(tables["invalid_values"], "reading"))
     return inputs.mapped_cells(tables).withColumn("reading", reading)
 
 

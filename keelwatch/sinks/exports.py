@@ -45,9 +45,13 @@ def arranged_history(history: DataFrame) -> DataFrame:
     return history.orderBy("asset", "ts").select("ts", "asset", *named(dict(sorted(columns.items()))))
 
 
-_ALERT_COLUMNS = ("ts", "asset", "code", "description", "severity", "alert_source", "alert_type")
+_ALERT_TEXTS = ("code", "description", "severity", "alert_source", "alert_type")
 
-ALERTS = Export("alerts", StructType([schemas.ALERTS[c] for c in _ALERT_COLUMNS]), ["asset", "ts"])
+ALERTS = Export(
+    "alerts",
+    StructType([schemas.ALERTS[name] for name in ("ts", "asset", *_ALERT_TEXTS)]),
+    ["asset", "ts", *_ALERT_TEXTS],
+)
 FORECAST = Export("forecast", schemas.FORECAST, ["asset", "plan_id"])
 BASELINE = Export("baseline", schemas.BASELINE, ["asset", "parameter", "load_band"])
 MONTHLY = Export("monthly", schemas.MONTHLY, ["asset", "parameter", "month", "load_band"])

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keelwatch import scratch
+from keelwatch.operators.relational import join_lookup
 from keelwatch.schemas import INT, schema_of
 from keelwatch.sources import unpack
 from keelwatch.sources.uploads import unpack_each
@@ -27,9 +29,10 @@ def audit_uploads(uploads: DataFrame) -> DataFrame:
         F.length("payload").cast("long").alias("n_bytes"),
         F.sha2("payload", 256).alias("digest"),
     )
+    digests = scratch.stage(digests, "digests")
     originals = digests.groupBy("digest").agg(F.min("file_id").alias("original"))
     return (
-        digests.join(originals, "digest")
+        join_lookup(digests, originals, ["digest"], salt_by="file_id")
         .join(parts, "file_id")
         .select(
             "file_id",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from keelwatch.functions.parsing import time_from_serial
-from keelwatch.operators.alerts import selected_sheets
+from keelwatch.operators.alerts import in_selected_sheets
 from keelwatch.schemas import ALERT_TEXTS, DATE, DOUBLE, LONG, TEXT, TEXTS, TIME, schema_of
 from keelwatch.sources import unpack
 from keelwatch.sources.uploads import Scan, of_kind, scan_uploads
@@ -82,9 +82,6 @@ def read_alert_workbooks(uploads: DataFrame) -> tuple[DataFrame, DataFrame, Data
     summaries = rows.where(F.col("sheet") == SUMMARY_SHEET).select(
         "file_id", "export_id", *SUMMARY_COLUMNS
     )
-    alerts = (
-        rows.withColumn("unit_name", F.col("sheet"))
-        .join(selected_sheets(summaries, "file_id"), ["file_id", "unit_name"], "left_semi")
-        .select("export_id", "unit_name", "sheet_row", "sample_time", *ALERT_TEXTS)
-    )
+    selected = in_selected_sheets(rows.withColumn("unit_name", F.col("sheet")), summaries, "file_id")
+    alerts = selected.select("export_id", "unit_name", "sheet_row", "sample_time", *ALERT_TEXTS)
     return alerts, summaries.drop("file_id"), unreadable

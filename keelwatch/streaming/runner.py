@@ -52,11 +52,14 @@ def publish_batches(
     destination: Destination,
     fold: Callable[[Draft, DataFrame], None],
     options: StreamOptions,
+    staged: bool = True,
 ) -> StreamingQuery:
     """Start a stream that folds each batch, or an aggregate's updated rows, into a new release.
 
     The release names its batch. If the stream stopped between publishing that and noting it in its
     checkpoint, Spark replays the batch, and it is recognised and not folded in again.
+
+    A batch is ``staged`` so that ``fold`` can use it many times. One of plain files needn't be.
     """
     spark, note = destination.spark, f"last batch of {name}"
 
@@ -68,7 +71,7 @@ def publish_batches(
             return
         with destination.publishing() as draft:
             options.note_partitioning(draft)
-            fold(draft, scratch.stage(batch, "batch", spark))
+            fold(draft, scratch.stage(batch, "batch", spark) if staged else batch)
             draft.manifest.notes[note] = mark
 
     writer = paced_writer(name, rows, destination, options)

@@ -30,7 +30,7 @@ LIVE_HISTORY = LiveTable(
 
 
 def _upsert_logs(draft: Draft, tables: FleetTables, logs: RawLogs) -> None:
-    parsed = scratch.stage(parse_logs(logs, tables)[0], "parsed-lines")
+    parsed = scratch.stage(parse_logs(logs, tables)[0], "parsed-lines", draft.spark)
 
     def upsert_samples() -> None:
         samples = with_exhaust_diff(clean_samples(parsed))
@@ -57,7 +57,7 @@ def upsert_log_rows(
     def fold(draft: Draft, batch: DataFrame) -> None:
         _upsert_logs(draft, tables, RawLogs.from_rows(batch))
 
-    return publish_batches("log_rows", rows, destination, fold, options)
+    return publish_batches("log_rows", rows, destination, fold, options, staged=False)
 
 
 def ingest_archives(
@@ -74,4 +74,4 @@ def ingest_archives(
             lambda: draft.append_table("unreadable_logs", name_unreadable(unreadable, batch)),
         )
 
-    return publish_batches("archives", uploads, destination, fold, options)
+    return publish_batches("archives", uploads, destination, fold, options, staged=False)

@@ -60,7 +60,7 @@ def test_readings_are_plain_valid_numbers(spark):
     numbers = {"1": 1.0, "+2.": 2.0, "-.5": -0.5, "1E3": 1000.0, "-9999.5": -9999.5}
     others = ["-9999", "-9999.0", "-9.999e3", "NaN", "1d", "12,5", " 1", "1\n", "1e999", "0x1p3", "."]
     cases = numbers | dict.fromkeys(others)
-    check(spark, lambda text: parsing.valid_reading(text, ["-9999", "n/a"]), "string", cases)
+    check(spark, lambda text: parsing.plain_number(text, ["-9999", "n/a"]), "string", cases)
 
 
 def test_date_serials(spark):

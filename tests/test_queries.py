@@ -10,11 +10,11 @@ STATED = [name for name in QUERIES if sql.has_statement(name)]
 MAIN_JOBS = ["telemetry_history", "alert_history", "maintenance_forecast", "trend_report"]
 SIZE_CHECKED = [
     "telemetry_history",
+    "alert_history",
     "split_multi_engine_logs",
     "history_csv_export",
     "trend_baseline_stats",
     "clipped_baseline",
-    "counter_anomalies",
     "rolling_spikes",
     "stuck_sensors",
 ]
