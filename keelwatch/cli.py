@@ -48,7 +48,9 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
         history=HistoryOptions(None if args.keep_all else args.retention_days),
         forecast=ForecastOptions(args.run_date, args.shift_by_cycle, args.fractional_days),
     )
-    _print_outputs(refresh(FleetTables(spark, args.input), Destination(spark, args.output), options))
+    _print_outputs(
+        refresh(FleetTables(spark, args.input), Destination(spark, args.output), options)
+    )
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -80,14 +82,18 @@ def _outputs(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="keelwatch", description="Fleet engine telemetry on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="keelwatch", description="Fleet engine telemetry on Spark."
+    )
     commands = parser.add_subparsers(required=True)
     reads = argparse.ArgumentParser(add_help=False)
     reads.add_argument("--input", required=True, help="the fleet's input folder")
     writes = argparse.ArgumentParser(add_help=False)
     writes.add_argument("--output", required=True, help="the folder that is published to")
     dated = argparse.ArgumentParser(add_help=False)
-    dated.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
+    dated.add_argument(
+        "--run-date", type=date.fromisoformat, default=date.today(), help="default: today"
+    )
 
     run = commands.add_parser("refresh", parents=[reads, writes, dated], help="publish all outputs")
     run.set_defaults(command=_refresh)

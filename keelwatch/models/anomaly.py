@@ -42,7 +42,9 @@ def _learn_shapes(samples: DataFrame, channels: Sequence[str], min_samples: int)
             for row in range(column, len(channels))
         }
         pivot = F.sqrt(positive(1 - known.pop(column)))
-        below = {f"factor_{row}_{column}": (_factor(row, column) - known[row]) / pivot for row in known}
+        below = {
+            f"factor_{row}_{column}": (_factor(row, column) - known[row]) / pivot for row in known
+        }
         shapes = shapes.withColumns({f"factor_{column}_{column}": pivot, **below})
     root_determinant = prod(_factor(no, no) for no in range(len(channels)))
     return shapes.withColumn("is_regular", F.pow(root_determinant, 2) >= _MIN_DETERMINANT)
@@ -61,7 +63,9 @@ def anomaly_scores(
     whitened: list[Column] = []
     for row, channel in enumerate(channels):
         standard = F.try_divide(F.col(channel) - F.col(f"mean_{row}"), f"scale_{row}")
-        foreseen = sum((_factor(row, k) * earlier for k, earlier in enumerate(whitened)), F.lit(0.0))
+        foreseen = sum(
+            (_factor(row, k) * earlier for k, earlier in enumerate(whitened)), F.lit(0.0)
+        )
         scored = scored.withColumn(f"white_{row}", (standard - foreseen) / _factor(row, row))
         whitened.append(F.col(f"white_{row}"))
     score = F.when(F.col("is_regular"), sum(value * value for value in whitened))

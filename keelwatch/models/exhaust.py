@@ -50,7 +50,9 @@ class ExhaustModel(NamedTuple):
     @classmethod
     def load(cls, release: Release) -> "ExhaustModel":
         """The model that a release holds."""
-        return cls(release.table("exhaust_weights", WEIGHTS), release.table("exhaust_offsets", _OFFSETS))
+        return cls(
+            release.table("exhaust_weights", WEIGHTS), release.table("exhaust_offsets", _OFFSETS)
+        )
 
     def save(self, draft: Draft) -> None:
         """Keep the model in a release."""

@@ -49,10 +49,12 @@ def fuel_curves(history: DataFrame) -> DataFrame:
 def wear_rates(
     history: DataFrame, origin: str = "2024-01-01", min_readings: int = 30, min_days: int = 7
 ) -> DataFrame:
-    """Each parameter of each running engine as a plane in the days since ``origin`` and the load."""
+    """Each running engine's parameters as planes in the days since ``origin`` and the load."""
     elapsed = seconds_between(F.lit(origin).cast("timestamp_ntz"), F.col("ts"))
     samples = running_samples(history).withColumn("elapsed", elapsed)
-    readings = stack_readings(samples, ["asset", "elapsed", "load_pct"], TREND_PARAMETERS, "parameter")
+    readings = stack_readings(
+        samples, ["asset", "elapsed", "load_pct"], TREND_PARAMETERS, "parameter"
+    )
     days, load, reading = F.col("elapsed") / DAY, F.col("load_pct"), F.col("reading")
 
     var_days, var_load, shared = F.var_pop(days), F.var_pop(load), F.covar_pop(days, load)

@@ -51,7 +51,9 @@ def _cluster_cells(cells: np.ndarray, weights: np.ndarray, modes: int) -> np.nda
             centres = shares @ cells / shares.sum(axis=1, keepdims=True)
         return centres.round(_DECIMALS)
 
-    return min((run() for _ in range(8)), key=lambda centres: weights @ distances(centres).min(axis=1))
+    return min(
+        (run() for _ in range(8)), key=lambda centres: weights @ distances(centres).min(axis=1)
+    )
 
 
 @dataclass(frozen=True)
@@ -67,7 +69,9 @@ class OperatingModes:
         """Learn the scaling and the centres, numbered by rising load."""
         means, scales = samples.agg(
             F.array(*(F.zeroifnull(F.avg(c)) for c in MODE_CHANNELS)),
-            F.array(*(F.when(F.min(c) < F.max(c), F.stddev(c)).otherwise(1.0) for c in MODE_CHANNELS)),
+            F.array(
+                *(F.when(F.min(c) < F.max(c), F.stddev(c)).otherwise(1.0) for c in MODE_CHANNELS)
+            ),
         ).first()
         origin = np.zeros((1, len(MODE_CHANNELS)))
         model = cls([*map(settled, means)], [*map(settled, scales)], origin)
@@ -125,7 +129,9 @@ class OperatingModes:
             has_moved = F.col("mode_no") != (previous or model)._nearest()
             clusters = model.assign(samples).groupBy("mode_no")
             totals = np.array(
-                sorted(clusters.agg(F.count("*"), F.count_if(has_moved), *map(F.avg, point)).collect())
+                sorted(
+                    clusters.agg(F.count("*"), F.count_if(has_moved), *map(F.avg, point)).collect()
+                )
             )
             centres = totals[:, 3:].round(_DECIMALS)
             if len(centres) < modes and (outlier := model._farthest(samples)):

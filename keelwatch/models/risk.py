@@ -30,15 +30,13 @@ _USUAL_VALUES = schema_of(input=TEXT, usual=DOUBLE)
 
 
 def risk_cases(history: DataFrame, alerts: DataFrame) -> DataFrame:
-    """One case per asset and day with samples: ``had_alert``, and inputs known by that day's end."""
+    """One case per asset and day with samples: ``had_alert``, and inputs known by its end."""
     key = ["asset", day_of("ts").alias("sample_date")]
-    readings = trend_samples(history).groupBy(*key).agg(
-        F.count("*").alias("n_samples"),
-        *(F.avg(F.when(is_running(), F.col(symptom))).alias(symptom) for symptom in _SYMPTOMS),
-    )
-    raised = timed(alerts).groupBy(*key).agg(
-        F.count("*").alias("n_alerts"), F.count_if(is_severe()).alias("n_severe")
-    )
+    symptoms = {symptom: F.avg(F.when(is_running(), F.col(symptom))) for symptom in _SYMPTOMS}
+    counts = {"n_alerts": F.count("*"), "n_severe": F.count_if(is_severe())}
+    sampled = trend_samples(history).groupBy(*key)
+    readings = sampled.agg(F.count("*").alias("n_samples"), *named(symptoms))
+    raised = timed(alerts).groupBy(*key).agg(*named(counts))
     by_day = Window.partitionBy("asset").orderBy("day_no")
 
     def total(column: str, first: int, last: int) -> Column:
@@ -84,7 +82,9 @@ class RiskModel(NamedTuple):
     @classmethod
     def load(cls, release: Release) -> "RiskModel":
         """The model that a release holds."""
-        return cls(release.table("risk_weights", WEIGHTS), release.table("risk_inputs", _USUAL_VALUES))
+        return cls(
+            release.table("risk_weights", WEIGHTS), release.table("risk_inputs", _USUAL_VALUES)
+        )
 
     def save(self, draft: Draft) -> None:
         """Keep the model in a release."""

@@ -34,13 +34,16 @@ def _engine_days(
 ) -> DataFrame:
     """One row per asset and day with samples: hours run, mean readings, fault and recency."""
     hours = F.max("smh") - F.min("smh")
-    days = trend_samples(history).groupBy("asset", day_of("ts").alias("day")).agg(
-        F.when(hours <= 24, hours).alias("hours"),
-        *(F.avg(F.when(is_running(), F.col(c))).alias(c) for c in ("load_pct", *WEAR_PARAMETERS)),
+    means = [F.avg(F.when(is_running(), F.col(c))).alias(c) for c in ("load_pct", *WEAR_PARAMETERS)]
+    days = (
+        trend_samples(history)
+        .groupBy("asset", day_of("ts").alias("day"))
+        .agg(F.when(hours <= 24, hours).alias("hours"), *means)
     )
     faults = alerts.where(is_severe()).select("asset", day_of("ts").alias("day")).distinct()
     services = records.select("asset", F.col("service_date").alias("day")).distinct()
-    is_service, day, whole = F.col("is_service").isNotNull(), F.col("day"), Window.partitionBy("asset")
+    is_service, day = F.col("is_service").isNotNull(), F.col("day")
+    whole = Window.partitionBy("asset")
     last_service = F.max(F.when(is_service & (day <= F.col("as_of")), day)).over(whole)
     return (
         days.join(faults.withColumn("faults", F.lit(1)), ["asset", "day"], "left")
@@ -110,13 +113,15 @@ def useful_life(
     rates = engines.groupBy("kind").agg(F.try_divide(F.sum("faults"), F.sum("hours")).alias("rate"))
     by_drift, by_alerts = F.col("hours_by_drift"), F.col("hours_by_alerts")
     remaining = F.least(by_drift, by_alerts)
-    limited_by = F.when(remaining == by_drift, F.col("parameter")).when(remaining == by_alerts, "alerts")
+    cause = F.when(remaining == by_drift, F.col("parameter")).when(remaining == by_alerts, "alerts")
     expected_faults = F.col("recent_faults") + _PRIOR_HOURS * F.col("rate")
     return (
         engines.join(rates, "kind")
         .join(_drift_horizons(days, tolerance), "asset", "left")
         .withColumn("hours_by_drift", F.col("days_by_drift") * F.col("hours_per_day"))
-        .withColumn("hours_by_alerts", F.try_divide(F.col("recent_hours") + _PRIOR_HOURS, expected_faults))
+        .withColumn(
+            "hours_by_alerts", F.try_divide(F.col("recent_hours") + _PRIOR_HOURS, expected_faults)
+        )
         .select(
             "asset",
             "model",
@@ -127,6 +132,6 @@ def useful_life(
             by_alerts,
             remaining.alias("remaining_hours"),
             (remaining / F.col("hours_per_day")).alias("remaining_days"),
-            limited_by.alias("limited_by"),
+            cause.alias("limited_by"),
         )
     )

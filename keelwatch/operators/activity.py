@@ -26,7 +26,8 @@ RUN_SESSIONS = Runs(
 
 def session_samples(history: DataFrame) -> DataFrame:
     """The samples, and the channels of them, that spells of running are made from."""
-    return history.select("asset", "ts", "rpm", "load_pct", "total_fuel").dropna(subset=["ts", "rpm"])
+    known = history.dropna(subset=["ts", "rpm"])
+    return known.select("asset", "ts", "rpm", "load_pct", "total_fuel")
 
 
 def session_pieces(samples: DataFrame) -> DataFrame:
@@ -71,7 +72,9 @@ def time_in_load_bands(history: DataFrame, max_gap: int = HOUR) -> DataFrame:
     return (
         with_next(samples, ["asset"], [], max_gap)
         .where(is_running() & F.col("step_seconds").isNotNull())
-        .groupBy("asset", month_of("ts").alias("month"), band_low(F.col("load_pct")).alias("band_low"))
+        .groupBy(
+            "asset", month_of("ts").alias("month"), band_low(F.col("load_pct")).alias("band_low")
+        )
         .agg(F.sum("step_seconds").alias("seconds"))
         .withColumn("share", F.try_divide("seconds", month_total))
     )

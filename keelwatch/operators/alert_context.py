@@ -51,9 +51,8 @@ def _conditions(events: DataFrame, samples: DataFrame, first: int, last: int) ->
 
 def conditions_before(events: DataFrame, samples: DataFrame, span: int = 6 * HOUR) -> DataFrame:
     """How each engine ran in the ``span`` seconds before each of its distinct events."""
-    return _conditions(events, samples, -span, -1).select(
-        *events.columns, "n_samples", "mean_load", "max_coolant_temp", "min_oil_press", "max_exh_diff"
-    )
+    measures = ["n_samples", "mean_load", "max_coolant_temp", "min_oil_press", "max_exh_diff"]
+    return _conditions(events, samples, -span, -1).select(*events.columns, *measures)
 
 
 def conditions_around(events: DataFrame, samples: DataFrame) -> DataFrame:

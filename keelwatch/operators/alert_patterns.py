@@ -133,7 +133,9 @@ def _frequent_code_sets(baskets: DataFrame, min_baskets: int, max_size: int) ->
     A set is only ever grown from a frequent one, and only by a code that was frequent beside the
     same smaller set. That keeps the combinations of a large basket from being listed.
     """
-    growing = baskets.withColumns({"stem": F.array().cast("array<string>"), "options": F.col("basket")})
+    growing = baskets.withColumns(
+        {"stem": F.array().cast("array<string>"), "options": F.col("basket")}
+    )
     levels = []
     for _ in range(max_size):
         grown = growing.select("*", F.explode("options").alias("code")).withColumn(

@@ -59,7 +59,9 @@ def suppress_alerts(alerts: DataFrame, blocklist: Collection[str]) -> DataFrame:
     return blanked.where(F.col("code").isNotNull())
 
 
-def clean_alerts(alert_rows: DataFrame, registry: DataFrame, invalid_values: DataFrame) -> DataFrame:
+def clean_alerts(
+    alert_rows: DataFrame, registry: DataFrame, invalid_values: DataFrame
+) -> DataFrame:
     """The alerts of registered assets that pass the blocklist, repeats included."""
     registered = keep_registered(conform_alerts(alert_rows), registry)
     return suppress_alerts(registered, invalid_texts(invalid_values, "alert"))
@@ -74,7 +76,9 @@ def _sheet_sizes(alert_rows: DataFrame) -> DataFrame:
     return alert_rows.groupBy(*_SHEET_KEY).agg(F.count("*").alias("n_rows"))
 
 
-def unregistered_units(alert_rows: DataFrame, summaries: DataFrame, registry: DataFrame) -> DataFrame:
+def unregistered_units(
+    alert_rows: DataFrame, summaries: DataFrame, registry: DataFrame
+) -> DataFrame:
     """The serials whose selected sheets are skipped, with how many exports and rows they had."""
     sheets = selected_sheets(summaries).join(_sheet_sizes(alert_rows), _SHEET_KEY, "left")
     deliveries = sheets.withColumns(
@@ -103,12 +107,16 @@ def reconcile_summaries(alert_rows: DataFrame, summaries: DataFrame) -> DataFram
     )
 
 
-def blocklist_hits(alert_rows: DataFrame, stored: DataFrame, invalid_values: DataFrame) -> DataFrame:
-    """For each blocklist entry, the new rows that it drops or blanks and the stored ones it is in."""
+def blocklist_hits(
+    alert_rows: DataFrame, stored: DataFrame, invalid_values: DataFrame
+) -> DataFrame:
+    """For each blocklist entry, the new rows it drops or blanks and the stored ones it is in."""
     blocklist = invalid_texts(invalid_values, "alert")
 
     def hits(rows: DataFrame, texts: Column, effect: Column) -> DataFrame:
-        each = rows.select(F.explode(F.array_distinct(texts)).alias("bad_text"), effect.alias("effect"))
+        each = rows.select(
+            F.explode(F.array_distinct(texts)).alias("bad_text"), effect.alias("effect")
+        )
         return each.where(F.col("bad_text").isin(blocklist))
 
     is_dropped = F.col("code").isin(blocklist)

@@ -143,7 +143,9 @@ def _clip_large(large: DataFrame, columns: Sequence[str], deviations: float) ->
             .withColumn("centre", F.col("mean"))
         )
     n_removed = (F.col("n") - F.col("n_kept")).alias("n_removed")
-    return reduce(DataFrame.union, settled).select(*key, "n_kept", n_removed, "mean", "stddev", "rounds")
+    return reduce(DataFrame.union, settled).select(
+        *key, "n_kept", n_removed, "mean", "stddev", "rounds"
+    )
 
 
 def clip_outliers(

@@ -104,12 +104,9 @@ def compare_with_peers(history: DataFrame, registry: DataFrame) -> DataFrame:
 
 def before_and_after_services(history: DataFrame, records: DataFrame, days: int = 30) -> DataFrame:
     """Each parameter's mean while running, in the days before and after each dated service."""
-    daily = (
-        trend_samples(history)
-        .where(is_running())
-        .groupBy("asset", day_of("ts").alias("day"))
-        .agg(*(F.expr(f"struct(sum({p}) AS total, count({p}) AS n) AS {p}") for p in TREND_PARAMETERS))
-    )
+    sums = [F.expr(f"struct(sum({p}) AS total, count({p}) AS n) AS {p}") for p in TREND_PARAMETERS]
+    running = trend_samples(history).where(is_running())
+    daily = running.groupBy("asset", day_of("ts").alias("day")).agg(*sums)
     key = ["asset", "service_date"]
     nearby_days = (
         records.select(*key)
@@ -128,5 +125,7 @@ def before_and_after_services(history: DataFrame, records: DataFrame, days: int
     return (
         records.select("record_id", *key)
         .join(effects.where(F.col("n_before") + F.col("n_after") > 0), key)
-        .select("record_id", "parameter", "asset", "n_before", "mean_before", "n_after", "mean_after")
+        .select(
+            "record_id", "parameter", "asset", "n_before", "mean_before", "n_after", "mean_after"
+        )
     )

@@ -95,7 +95,9 @@ def history_changes(stored: DataFrame, samples: DataFrame, days: int = RETENTION
     pairs = (
         timed(stored)
         .select(*SAMPLE_KEY, channels.alias("old"))
-        .join(latest_samples(samples).select(*SAMPLE_KEY, channels.alias("new")), SAMPLE_KEY, "full")
+        .join(
+            latest_samples(samples).select(*SAMPLE_KEY, channels.alias("new")), SAMPLE_KEY, "full"
+        )
     )
     change = (
         F.when(old.isNull(), "insert")

@@ -87,7 +87,8 @@ def split_lines(logs: RawLogs, rules: DataFrame) -> DataFrame:
     """Each line once per engine in its file, with only that engine's headers and cells."""
     parts = split_logs(logs.files, rules).where(F.col("asset").isNotNull())
     parts = parts.select(*LOG_KEY, "is_child", "columns.header", "columns.position")
-    return join_lookup(logs.lines, scratch.stage(parts, "logs"), FILE_KEY, salt_by="row_seq").select(
+    lines = join_lookup(logs.lines, scratch.stage(parts, "logs"), FILE_KEY, salt_by="row_seq")
+    return lines.select(
         "export_id",
         "file_seq",
         "row_seq",

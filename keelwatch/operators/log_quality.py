@@ -84,9 +84,7 @@ def line_outcomes(parsed: DataFrame) -> DataFrame:
     Every clean line first counts as replaced, and then one per asset and second moves over to kept.
     So copies are never ranked, even if a stuck clock stamps millions of lines with one second.
     """
-    lines = parsed.select(
-        "export_id", F.coalesce("reason", F.lit("replaced")).alias("outcome"), F.lit(1).alias("n_rows")
-    )
+    lines = parsed.selectExpr("export_id", "coalesce(reason, 'replaced') AS outcome", "1 AS n_rows")
     moves = (
         parsed.where(F.col("reason").isNull())
         .groupBy("asset", "ts")
@@ -132,7 +130,9 @@ def layout_changes(layouts: DataFrame) -> DataFrame:
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").when(old != new, "renamed")
     return (
         with_previous(last_logs, ["asset"], "export_id", F.floor(F.col("export_id") / 4096))
-        .withColumn("channel", F.explode(F.array_union(F.map_keys("prev_layout"), F.map_keys("layout"))))
+        .withColumn(
+            "channel", F.explode(F.array_union(F.map_keys("prev_layout"), F.map_keys("layout")))
+        )
         .select(
             "asset",
             "export_id",

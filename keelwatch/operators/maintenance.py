@@ -55,16 +55,15 @@ def last_services(records: DataFrame) -> DataFrame:
 
 
 def with_uploaded_services(records: DataFrame, uploaded: DataFrame) -> DataFrame:
-    """The service records, headed by each asset's first row in the newest workbook that lists it."""
-    newest = first_per_key(
-        uploaded.dropna(subset="asset"), ["asset"], F.desc("export_id"), F.desc("file_id"), "sheet_row"
-    )
+    """The records, headed by each asset's first row in the newest workbook that lists it."""
+    newest_first = F.desc("export_id"), F.desc("file_id"), "sheet_row"
+    newest = first_per_key(uploaded.dropna(subset="asset"), ["asset"], *newest_first)
     ahead_of_all = F.zeroifnull(records.select(F.min("record_id")).scalar()) - 1
     return newest.withColumn("record_id", ahead_of_all).select(*records.columns).union(records)
 
 
 def serviced_engines(book: ServiceBook) -> DataFrame:
-    """Each registered asset with its model, its last ``service`` and the ``task_done``'s intervals."""
+    """Each registered asset with its model, its last ``service`` and that ``task_done``."""
     services = last_services(book.records).select(
         "asset", "task", F.struct("smh", "total_fuel", "service_date").alias("service")
     )
@@ -97,7 +96,9 @@ def _cycle_place(counter: str, shift_by_cycle: bool) -> Column:
     )
 
 
-def place_in_cycles(profile: DataFrame, book: ServiceBook, shift_by_cycle: bool = False) -> DataFrame:
+def place_in_cycles(
+    profile: DataFrame, book: ServiceBook, shift_by_cycle: bool = False
+) -> DataFrame:
     """Each registered asset with its model and usage profile, and its place in its plan's cycle.
 
     That place is a struct for each counter. ``gap`` says why an asset can have no forecast at all.
@@ -229,5 +230,7 @@ def next_services(forecast: DataFrame) -> DataFrame:
         "due_by",
         "next_due",
     )
-    earliest = first_per_key(dates.dropna(subset="next_due"), ["asset"], "next_due", "plan_id", "due_by")
+    earliest = first_per_key(
+        dates.dropna(subset="next_due"), ["asset"], "next_due", "plan_id", "due_by"
+    )
     return earliest.select("asset", "next_due", "next_task", "due_by")

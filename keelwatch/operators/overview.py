@@ -21,7 +21,8 @@ from keelwatch.operators.usage import daily_usage, usage_profile
 def recent_severe_alerts(alerts: DataFrame, days: int = 30) -> DataFrame:
     """Each asset's number of severe alerts in the last days of the fleet's alert history."""
     is_recent = F.col("ts") > latest_time(alerts) - seconds(days * DAY)
-    return alerts.where(is_severe() & is_recent).groupBy("asset").agg(F.count("*").alias("n_high_alerts"))
+    severe = alerts.where(is_severe() & is_recent)
+    return severe.groupBy("asset").agg(F.count("*").alias("n_high_alerts"))
 
 
 def drifting_now(history: DataFrame) -> DataFrame:

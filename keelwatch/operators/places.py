@@ -73,11 +73,12 @@ def connect_cells(cells: DataFrame) -> DataFrame:
 
 def berths(history: DataFrame, max_speed: float = 1.0, min_stops: int = 3) -> DataFrame:
     """The cells with enough stops, each with its area and that area's cells and visitors."""
-    row, column = (F.floor(F.col(c) * CELLS_PER_DEGREE) + _ORIGIN for c in ("latitude", "longitude"))
-    stops = timed(history).where((F.col("vessel_speed") < max_speed) & has_position())
-    visits = scratch.stage(
-        stops.groupBy((F.shiftleft(row, _AXIS_BITS) + column).alias("cell"), "asset").count(), "visits"
+    row, column = (
+        F.floor(F.col(c) * CELLS_PER_DEGREE) + _ORIGIN for c in ("latitude", "longitude")
     )
+    stops = timed(history).where((F.col("vessel_speed") < max_speed) & has_position())
+    cell = (F.shiftleft(row, _AXIS_BITS) + column).alias("cell")
+    visits = scratch.stage(stops.groupBy(cell, "asset").count(), "visits")
     busy = visits.groupBy("cell").agg(F.sum("count").alias("n_stops"))
     cells = connect_cells(busy.where(F.col("n_stops") >= min_stops))
     areas = (

@@ -33,7 +33,8 @@ def spikes(history: DataFrame, recent: int = 20, deviations: float = 4.0) -> Dat
     readings = with_columns_once(readings, {"recent_mean": total / recent})
     readings = with_columns_once(readings, {"recent_stddev": F.sqrt(squares / (recent - 1))})
     mean, stddev = F.col("recent_mean"), F.col("recent_stddev")
-    return readings.where(F.abs(F.col("reading") - mean) > deviations * stddev + OUTLIER_SLACK).select(
+    is_spike = F.abs(F.col("reading") - mean) > deviations * stddev + OUTLIER_SLACK
+    return readings.where(is_spike).select(
         "asset", "ts", F.col("channel").alias("parameter"), "reading", mean, stddev
     )
 
@@ -62,7 +63,9 @@ def stuck_runs(history: DataFrame, min_readings: int = 12) -> DataFrame:
     )
     measures = {"is_first": F.max, "first_ts": F.min, "n": F.sum}
     runs = Runs(["asset", "channel"], measures, state=["reading"], opener="is_first").find(stuck)
-    return runs.select("asset", "channel", "first_ts", F.col("end_ts").alias("last_ts"), reading, "n")
+    return runs.select(
+        "asset", "channel", "first_ts", F.col("end_ts").alias("last_ts"), reading, "n"
+    )
 
 
 def _extra_reader(aliases: DataFrame) -> Callable[[str], Column]:
@@ -125,7 +128,9 @@ def daily_summary(history: DataFrame) -> DataFrame:
         "latest": "max_by({0}, if({0} IS NULL, NULL, ts))",
     }
     days = timed(history).withColumn("sample_date", day_of("ts"))
-    return aggregate_each(days, ["asset", "sample_date"], channels.STANDARD_CHANNELS, "channel", measures)
+    return aggregate_each(
+        days, ["asset", "sample_date"], channels.STANDARD_CHANNELS, "channel", measures
+    )
 
 
 def latest_readings(history: DataFrame) -> DataFrame:
@@ -156,7 +161,9 @@ def resample(
     return (
         with_next(readings, ["asset", "channel"], ["reading"], max_gap)
         .withColumn("second", epoch_seconds(F.col("ts")))
-        .withColumn("tick", F.explode(F.when(first_tick <= last_tick, F.sequence(first_tick, last_tick))))
+        .withColumn(
+            "tick", F.explode(F.when(first_tick <= last_tick, F.sequence(first_tick, last_tick)))
+        )
         .select(
             "asset",
             "channel",

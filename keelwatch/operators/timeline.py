@@ -2,7 +2,7 @@
 
 A series has at most one row per second, so a day of it is at most 86,400 rows however much of
 the fleet's data its engine holds. Each operator here sorts slices of that kind on their own, and
-then mends the seams with a few rows per slice. All take rows with a non-null ``ts``.
+then mends the seams with a few rows per slice. Samples must have a non-null ``ts``.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -60,7 +60,7 @@ def with_next(
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: str, block: Column) -> DataFrame:
-    """Add ``prev_<column>`` from the row before in ``order``, however far back, for all but the keys.
+    """Add ``prev_<column>`` from the row before in ``order``, however far back that is.
 
     A ``block`` is a bounded stretch of the order, such as a day. The last row of each is handed on
     to the next block in which the series has rows.

@@ -101,7 +101,9 @@ def monthly_status(totals: DataFrame, options: TrendOptions = TrendOptions()) ->
 
 def clipped_statistics(history: DataFrame, deviations: float = 3.0) -> DataFrame:
     """Baselines by asset, parameter and load band that spikes cannot distort."""
-    clipped = clip_outliers(loaded_samples(history), ["asset", "band_low"], TREND_PARAMETERS, deviations)
+    clipped = clip_outliers(
+        loaded_samples(history), ["asset", "band_low"], TREND_PARAMETERS, deviations
+    )
     return clipped.select(
         "asset", "parameter", "band_low", "n_kept", "n_removed", "mean", "stddev", "rounds"
     )

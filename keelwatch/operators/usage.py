@@ -66,7 +66,7 @@ def usage_rollup(daily: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def backtest_daily_hours(history: DataFrame) -> DataFrame:
-    """For each asset and month, the daily run hours that the earlier days foretold, and the real."""
+    """For each asset and month, the daily run hours as the earlier days foretold and as run."""
     days = (
         history.dropna(subset=["ts", "smh"])
         .groupBy("asset", day_of("ts").alias("day"))
@@ -82,7 +82,9 @@ def backtest_daily_hours(history: DataFrame) -> DataFrame:
         F.max("ts").alias("ts"),
     )
     by_month = Window.partitionBy("asset").orderBy("month")
-    earlier = F.collect_list("used_by_day").over(by_month.rowsBetween(Window.unboundedPreceding, -1))
+    earlier = F.collect_list("used_by_day").over(
+        by_month.rowsBetween(Window.unboundedPreceding, -1)
+    )
     elapsed_days = seconds_between(F.lag("ts").over(by_month), F.col("ts")) / DAY
     return months.select(
         "asset",
@@ -120,6 +122,7 @@ def reconcile_fuel(history: DataFrame, max_gap: int = HOUR) -> DataFrame:
     """For each asset and month, the litres by the integrated fuel rate and by the counter."""
     measured = history.select("asset", "ts", "fuel_rate", "total_fuel").dropna()
     hours = F.col("step_seconds") / HOUR
+    mean_rate = (F.col("fuel_rate") + F.col("next_fuel_rate")) / 2
     return (
         with_next(measured, ["asset"], ["fuel_rate", "total_fuel"], max_gap)
         .dropna(subset="step_seconds")
@@ -127,7 +130,7 @@ def reconcile_fuel(history: DataFrame, max_gap: int = HOUR) -> DataFrame:
         .agg(
             F.count("*").alias("n_steps"),
             (F.sum("step_seconds") / HOUR).alias("hours"),
-            F.sum(hours * (F.col("fuel_rate") + F.col("next_fuel_rate")) / 2).alias("litres_by_rate"),
+            F.sum(hours * mean_rate).alias("litres_by_rate"),
             F.sum(F.col("next_total_fuel") - F.col("total_fuel")).alias("litres_by_counter"),
         )
         .withColumn("ratio", F.try_divide("litres_by_counter", "litres_by_rate"))

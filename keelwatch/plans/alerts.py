@@ -11,7 +11,11 @@ from keelwatch.sources.workbooks import read_alert_workbooks
 
 
 def publish_alerts(
-    draft: Draft, tables: FleetTables, selected_rows: DataFrame, summaries: DataFrame, stored: DataFrame
+    draft: Draft,
+    tables: FleetTables,
+    selected_rows: DataFrame,
+    summaries: DataFrame,
+    stored: DataFrame,
 ) -> None:
     """Write the merged ``alerts``, also when nothing is new, and the ``unregistered_units``."""
     registry = tables["asset_registry"]
@@ -21,7 +25,9 @@ def publish_alerts(
         draft.write_table("alerts", merge_alerts(stored, new))
 
     skipped = unregistered_units(selected_rows, summaries, registry)
-    run_together(draft.spark, write_alerts, lambda: draft.write_table("unregistered_units", skipped))
+    run_together(
+        draft.spark, write_alerts, lambda: draft.write_table("unregistered_units", skipped)
+    )
 
 
 def publish_alerts_from_uploads(draft: Draft, tables: FleetTables, stored: DataFrame) -> None:

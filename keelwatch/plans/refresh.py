@@ -30,7 +30,10 @@ _NEEDED_TABLES = (
 
 @dataclass(frozen=True)
 class RefreshOptions:
-    """Whether to ``rebuild`` from the uploads alone, and each job's options. No ``trends`` is off."""
+    """Whether to ``rebuild`` from the uploads alone, and each job's options.
+
+    With ``trends`` set to None, the trend outputs aren't renewed.
+    """
 
     rebuild: bool = False
     trends: TrendOptions | None = TrendOptions()
@@ -74,7 +77,9 @@ def _refresh_telemetry(
     history = draft.table("history", HISTORY)
     jobs = [lambda: export_history(draft, history)]
     if has_new_samples:
-        jobs.append(lambda: publish_forecast(draft, history, service_book(tables), options.forecast))
+        jobs.append(
+            lambda: publish_forecast(draft, history, service_book(tables), options.forecast)
+        )
         if options.trends:
             jobs.append(lambda: publish_trends(draft, history, options.trends))
     run_together(draft.spark, *jobs)

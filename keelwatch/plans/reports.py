@@ -23,7 +23,9 @@ def publish_forecast(
 ) -> None:
     """Write the CSV output ``forecast`` and the table ``forecast_gaps``, from one scan."""
     profile = usage_profile(daily_usage(history))
-    placed = scratch.stage(maintenance.place_in_cycles(profile, book, options.shift_by_cycle), "cycles")
+    placed = scratch.stage(
+        maintenance.place_in_cycles(profile, book, options.shift_by_cycle), "cycles"
+    )
     run_together(
         draft.spark,
         lambda: exports.FORECAST.write(draft, maintenance.due_dates(placed, book.plans, options)),
@@ -31,25 +33,33 @@ def publish_forecast(
     )
 
 
-def publish_baseline(draft: Draft, history: DataFrame, options: TrendOptions = TrendOptions()) -> None:
+def publish_baseline(
+    draft: Draft, history: DataFrame, options: TrendOptions = TrendOptions()
+) -> None:
     """Write ``baseline``. The table comes first, so that sorting the CSV computes nothing twice."""
     baseline = draft.write_table("baseline", trends.baseline_statistics(history, options))
     exports.BASELINE.write(draft, baseline)
 
 
-def publish_monthly(draft: Draft, history: DataFrame, options: TrendOptions = TrendOptions()) -> None:
+def publish_monthly(
+    draft: Draft, history: DataFrame, options: TrendOptions = TrendOptions()
+) -> None:
     """Write ``monthly``, as a table and as CSV."""
     monthly = draft.write_table("monthly", trends.monthly_statistics(history, options))
     exports.MONTHLY.write(draft, monthly)
 
 
-def publish_status(draft: Draft, history: DataFrame, options: TrendOptions = TrendOptions()) -> None:
+def publish_status(
+    draft: Draft, history: DataFrame, options: TrendOptions = TrendOptions()
+) -> None:
     """Write ``status``, as a table and as CSV."""
     status = trends.monthly_status(trends.monthly_totals(history, options), options)
     exports.STATUS.write(draft, draft.write_table("status", status))
 
 
-def publish_trends(draft: Draft, history: DataFrame, options: TrendOptions = TrendOptions()) -> None:
+def publish_trends(
+    draft: Draft, history: DataFrame, options: TrendOptions = TrendOptions()
+) -> None:
     """Write all three trend outputs from the same state of the history."""
     run_together(
         draft.spark,

@@ -69,7 +69,9 @@ def publish_history(
         return run_together(
             draft.spark,
             lambda: not samples.isEmpty(),
-            lambda: draft.write_table("history", merge_samples(kept, samples).select(*HISTORY.names)),
+            lambda: draft.write_table(
+                "history", merge_samples(kept, samples).select(*HISTORY.names)
+            ),
             lambda: draft.write_table("rejected_lines", rejected_lines(parsed)),
         )[0]
 

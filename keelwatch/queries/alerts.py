@@ -47,7 +47,9 @@ def alert_summary_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def blocklist_effect(spark: SparkSession, folder: str) -> DataFrame:
     """What each blocklist entry removes or blanks, and how many stored alerts still carry it."""
     tables = FleetTables(spark, folder)
-    return alerts.blocklist_hits(tables["alert_rows"], tables["stored_alerts"], tables["invalid_values"])
+    return alerts.blocklist_hits(
+        tables["alert_rows"], tables["stored_alerts"], tables["invalid_values"]
+    )
 
 
 def alert_episodes(spark: SparkSession, folder: str) -> DataFrame:

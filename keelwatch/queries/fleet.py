@@ -33,6 +33,5 @@ def fleet_rebuild(
 def fleet_health_overview(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """One line per registered engine: last contact, next service, drift and severe alerts."""
     tables = FleetTables(spark, folder)
-    return health_overview(
-        tables["engine_history"], tables["stored_alerts"], service_book(tables), ForecastOptions(run_date)
-    )
+    history, alerts = tables["engine_history"], tables["stored_alerts"]
+    return health_overview(history, alerts, service_book(tables), ForecastOptions(run_date))

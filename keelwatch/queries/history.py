@@ -45,7 +45,7 @@ def replay_exports(spark: SparkSession, folder: str, output: str | None = None)
 
 
 def history_change_feed(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """What merging the logs inserts, updates and expires. ``history_changes`` has the values too."""
+    """What merging the logs inserts, updates and expires. The output has the values too."""
     tables = FleetTables(spark, folder)
     with Destination(spark, output).publishing() as draft:
         changes = history.history_changes(tables["engine_history"], inputs.clean_samples(tables))

@@ -28,7 +28,9 @@ def layouts(tables: FleetTables) -> DataFrame:
 
 def mapped_cells(tables: FleetTables) -> DataFrame:
     """The cells of the unpacked logs that feed a channel."""
-    return log_quality.mapped_cells(raw_logs(tables).lines, scratch.stage(layouts(tables), "layouts"))
+    return log_quality.mapped_cells(
+        raw_logs(tables).lines, scratch.stage(layouts(tables), "layouts")
+    )
 
 
 def parsed_lines(tables: FleetTables) -> DataFrame:
@@ -60,10 +62,14 @@ def daily_usage(tables: FleetTables) -> DataFrame:
 
 def placed_engines(tables: FleetTables) -> DataFrame:
     """Each registered asset's place in its maintenance cycles."""
-    return maintenance.place_in_cycles(usage.usage_profile(daily_usage(tables)), service_book(tables))
+    return maintenance.place_in_cycles(
+        usage.usage_profile(daily_usage(tables)), service_book(tables)
+    )
 
 
-def forecast(tables: FleetTables, options: ForecastOptions = ForecastOptions(RUN_DATE)) -> DataFrame:
+def forecast(
+    tables: FleetTables, options: ForecastOptions = ForecastOptions(RUN_DATE)
+) -> DataFrame:
     """The forecast from the stored history, with all its working columns."""
     profile = usage.usage_profile(daily_usage(tables))
     return maintenance.forecast_services(profile, service_book(tables), options)

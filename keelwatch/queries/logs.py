@@ -35,13 +35,15 @@ def clean_log_samples(spark: SparkSession, folder: str, output: str | None = Non
     with Destination(spark, output).publishing() as draft:
         draft.write_table("rejected_lines", samples.rejected_lines(parsed))
     key = ["export_id", "file_seq", "row_seq", "asset"]
-    return samples.clean_samples(parsed).select(*key, "is_child", "ts", *STANDARD_CHANNELS, "cyl_spread")
+    return samples.clean_samples(parsed).select(
+        *key, "is_child", "ts", *STANDARD_CHANNELS, "cyl_spread"
+    )
 
 
 def log_row_accounting(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """How many lines of each export are kept, replaced or rejected. The last are quarantined."""
-    lines = inputs.parsed_lines(FleetTables(spark, folder)).drop(*STANDARD_CHANNELS, "extras", "cyl_spread")
-    parsed = scratch.stage(lines, "parsed-lines")
+    lines = inputs.parsed_lines(FleetTables(spark, folder))
+    parsed = scratch.stage(lines.drop(*STANDARD_CHANNELS, "extras", "cyl_spread"), "parsed-lines")
     with Destination(spark, output).publishing() as draft:
         draft.write_table("rejected_lines", samples.rejected_lines(parsed))
     return log_quality.line_outcomes(parsed)
@@ -62,7 +64,9 @@ def cylinder_deviation(spark: SparkSession, folder: str) -> DataFrame:
 def generator_phase_imbalance(spark: SparkSession, folder: str) -> DataFrame:
     """How unevenly each generator's current and voltage lie on its three phases, day by day."""
     tables = FleetTables(spark, folder)
-    return sensors.daily_phase_imbalance(inputs.samples_with_extras(tables), tables["header_aliases"])
+    return sensors.daily_phase_imbalance(
+        inputs.samples_with_extras(tables), tables["header_aliases"]
+    )
 
 
 def missing_essential_channels(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,5 +99,5 @@ def unmapped_headers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def channel_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """The channels that appear, vanish or change header from one export of an engine to the next."""
+    """The channels that appear, vanish or change header between an engine's exports."""
     return log_quality.layout_changes(inputs.layouts(FleetTables(spark, folder)))

@@ -54,7 +54,8 @@ def operating_modes(spark: SparkSession, folder: str, output: str | None = None)
     destination = Destination(spark, output)
     with destination.publishing() as draft:
         OperatingModes.fit(samples).save(draft)
-    return OperatingModes.load(destination.current()).assign(samples).select("asset", "ts", "mode_no")
+    modes = OperatingModes.load(destination.current())
+    return modes.assign(samples).select("asset", "ts", "mode_no")
 
 
 def alert_risk_model(
@@ -69,7 +70,9 @@ def alert_risk_model(
     Training ends early enough for no outcome that it sees to lie in the scored period.
     """
     tables = FleetTables(spark, folder)
-    cases = scratch.stage(risk_cases(tables["engine_history"], tables["stored_alerts"]), "risk-cases")
+    cases = scratch.stage(
+        risk_cases(tables["engine_history"], tables["stored_alerts"]), "risk-cases"
+    )
     day = F.col("sample_date")
     destination = Destination(spark, output)
     with destination.publishing() as draft:

@@ -1,4 +1,6 @@
-WITH items AS (SELECT DISTINCT asset, ts::DATE AS day, code FROM stored_alerts WHERE ts IS NOT NULL),
+WITH items AS (
+    SELECT DISTINCT asset, ts::DATE AS day, code FROM stored_alerts WHERE ts IS NOT NULL
+),
 antecedents AS (
     SELECT *, count(*) OVER (PARTITION BY code_a, code_b) AS n_antecedent
     FROM (

@@ -3,7 +3,8 @@ waits AS (
     SELECT a.asset, a.ts, a.code, b.code AS next_code, min(epoch(b.ts - a.ts)) AS wait
     FROM occurrences a
     JOIN occurrences b
-        ON b.asset = a.asset AND b.code <> a.code AND b.ts > a.ts AND b.ts <= a.ts + INTERVAL 10 MINUTE
+        ON b.asset = a.asset AND b.code <> a.code
+        AND b.ts > a.ts AND b.ts <= a.ts + INTERVAL 10 MINUTE
     GROUP BY ALL
 )
 SELECT code, next_code, count(*) AS n_followed, count(*) / any_value(n) AS share,

@@ -1,4 +1,5 @@
-SELECT export_id, unit_name, claimed, coalesce(n, 0) AS found, coalesce(claimed > 0, false) AS selected,
+SELECT export_id, unit_name, claimed, coalesce(n, 0) AS found,
+       coalesce(claimed > 0, false) AS selected,
        CASE WHEN claimed IS NULL THEN 'unlisted' WHEN claimed = found THEN 'match'
             WHEN found = 0 THEN 'no_sheet' ELSE 'mismatch' END AS verdict
 FROM (SELECT export_id, unit_name, max(claimed) AS claimed FROM {{alert_total}} GROUP BY ALL)

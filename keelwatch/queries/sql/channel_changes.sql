@@ -18,6 +18,7 @@ SELECT steps.asset, steps.export_id, channel, prev_export_id,
        max(header) FILTER (layouts.export_id = prev_export_id) AS old_header,
        max(header) FILTER (layouts.export_id = steps.export_id) AS new_header
 FROM steps
-JOIN layouts ON layouts.asset = steps.asset AND layouts.export_id IN (steps.export_id, prev_export_id)
+JOIN layouts
+    ON layouts.asset = steps.asset AND layouts.export_id IN (steps.export_id, prev_export_id)
 GROUP BY steps.asset, steps.export_id, channel, prev_export_id
 HAVING old_header IS DISTINCT FROM new_header

@@ -7,7 +7,9 @@ meters AS (
     WHERE last_smh IS NOT NULL OR last_fuel IS NOT NULL
 ),
 longest AS (
-    SELECT model, counter, max(target) FILTER (target > 0) AS cycle_length FROM intervals GROUP BY ALL
+    SELECT model, counter, max(target) FILTER (target > 0) AS cycle_length
+    FROM intervals
+    GROUP BY ALL
 ),
 services AS (SELECT DISTINCT ON (asset) * FROM service_records ORDER BY record_id),
 tasks AS (SELECT DISTINCT ON (model, counter, task) * FROM intervals ORDER BY plan_id)

@@ -1,4 +1,5 @@
-SELECT asset, date_trunc('month', ts)::DATE AS month, regexp_extract(channel, '[0-9]+')::INT AS port,
+SELECT asset, date_trunc('month', ts)::DATE AS month,
+       regexp_extract(channel, '[0-9]+')::INT AS port,
        count(*) AS n,
        avg(reading - middle) AS mean_deviation,
        count(*) FILTER (reading = hottest) AS n_hottest,

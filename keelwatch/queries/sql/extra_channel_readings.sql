@@ -1,3 +1,4 @@
 SELECT asset, ts, channel, profile, reading
 FROM (SELECT asset, ts, unnest(readings, recursive := true) FROM {{latest_samples}})
-JOIN (SELECT DISTINCT channel, profile FROM header_aliases WHERE profile IS NOT NULL) USING (channel)
+JOIN (SELECT DISTINCT channel, profile FROM header_aliases WHERE profile IS NOT NULL)
+    USING (channel)

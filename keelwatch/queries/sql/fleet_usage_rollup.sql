@@ -1,4 +1,5 @@
-SELECT ['model_month', 'model', 'month', 'fleet'][grouping(model, month) + 1] AS level, model, month,
+SELECT ['model_month', 'model', 'month', 'fleet'][grouping(model, month) + 1] AS level,
+       model, month,
        count(DISTINCT asset) AS n_assets, count(*) AS n_days,
        sum(smh_used) AS run_hours, sum(fuel_used) AS fuel_litres,
        sum(fuel_used) FILTER (smh_used IS NOT NULL)

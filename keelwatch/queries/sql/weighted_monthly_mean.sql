@@ -1 +1,3 @@
-SELECT asset, month, parameter, avg(reading) AS monthly_mean FROM {{parameter_readings}} GROUP BY ALL
+SELECT asset, month, parameter, avg(reading) AS monthly_mean
+FROM {{parameter_readings}}
+GROUP BY ALL

@@ -53,13 +53,17 @@ def conform_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_registered_assets(spark: SparkSession, folder: str) -> DataFrame:
     """The conformed alerts of registered engines."""
-    return keep_registered(conform_alerts(spark, folder), FleetTables(spark, folder)["asset_registry"])
+    return keep_registered(
+        conform_alerts(spark, folder), FleetTables(spark, folder)["asset_registry"]
+    )
 
 
 def suppress_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """What the blocklist leaves of the alerts of registered engines."""
     tables = FleetTables(spark, folder)
-    return alerts.clean_alerts(_selected_rows(tables), tables["asset_registry"], tables["invalid_values"])
+    return alerts.clean_alerts(
+        _selected_rows(tables), tables["asset_registry"], tables["invalid_values"]
+    )
 
 
 def dedupe_alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -80,7 +80,8 @@ def keep_cylinder_channels(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_generator_channels(spark: SparkSession, folder: str) -> DataFrame:
     """The readings that are kept because their engine has the electrical profile."""
-    return logs.extra_channel_readings(spark, folder).where("profile = 'electrical'").drop("profile")
+    readings = logs.extra_channel_readings(spark, folder)
+    return readings.where("profile = 'electrical'").drop("profile")
 
 
 def cylinder_temp_spread(spark: SparkSession, folder: str) -> DataFrame:

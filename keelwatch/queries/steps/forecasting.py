@@ -78,7 +78,9 @@ def project_due_date(spark: SparkSession, folder: str) -> DataFrame:
 def null_implausible_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each due date was withheld for lying absurdly far from the run date."""
     withheld = [
-        (F.col(f"{unit}_days").isNotNull() & F.col(f"due_by_{unit}").isNull()).alias(f"{unit}_withheld")
+        (F.col(f"{unit}_days").isNotNull() & F.col(f"due_by_{unit}").isNull()).alias(
+            f"{unit}_withheld"
+        )
         for unit in ("smh", "fuel")
     ]
     return project_due_date(spark, folder).select("asset", "plan_id", *withheld)

@@ -66,7 +66,9 @@ def join_month_to_baseline(spark: SparkSession, folder: str) -> DataFrame:
 
 def drift_status(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict on each month, without publishing it."""
-    return trends.monthly_status(trends.monthly_totals(FleetTables(spark, folder)["engine_history"]))
+    return trends.monthly_status(
+        trends.monthly_totals(FleetTables(spark, folder)["engine_history"])
+    )
 
 
 def sort_trend_reports(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,7 +29,9 @@ def _catch_up(
     return destination
 
 
-def stream_telemetry_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_telemetry_upsert(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """The history as log lines stream in. Late and corrected samples replace stored ones."""
     release = _catch_up(telemetry.upsert_log_rows, spark, folder, output).current()
     return telemetry.LIVE_HISTORY.read(release).select(*HISTORY.names, "export_id").drop("extras")
@@ -74,7 +76,9 @@ def stream_alert_context(spark: SparkSession, folder: str, output: str | None =
     return alerts.CONTEXT.read(release)
 
 
-def stream_latest_readings(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_latest_readings(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """A live board of each engine's newest reading on every channel."""
     release = _catch_up(monitoring.track_latest_readings, spark, folder, output).current()
     return monitoring.BOARD.read(release)
@@ -85,8 +89,8 @@ def stream_maintenance_forecast(
 ) -> DataFrame:
     """The maintenance forecast, kept current as telemetry streams in."""
     options = ForecastOptions(RUN_DATE)
-    release = _catch_up(monitoring.track_forecast, spark, folder, output, forecast=options).current()
-    return monitoring.LIVE_FORECAST.read(release)
+    destination = _catch_up(monitoring.track_forecast, spark, folder, output, forecast=options)
+    return monitoring.LIVE_FORECAST.read(destination.current())
 
 
 def stream_trend_status(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

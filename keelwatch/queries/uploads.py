@@ -30,7 +30,9 @@ def scan_alert_workbooks(spark: SparkSession, folder: str, output: str | None =
     return rows
 
 
-def scan_service_workbooks(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def scan_service_workbooks(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """The services recorded in the uploaded service workbooks, as a typed table."""
     uploads = FleetTables(spark, folder)["export_files"]
     rows, unreadable = workbooks.read_service_workbooks(uploads)

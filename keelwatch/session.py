@@ -28,7 +28,9 @@ _SESSION_SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """A session with the recommended settings. Results are the same in any other session."""
     builder = SparkSession.builder.appName("keelwatch")
     if master:

@@ -40,9 +40,10 @@ def arranged_history(history: DataFrame) -> DataFrame:
     """
     columns = {name: F.col(name) for name in history.columns if name not in ("ts", "asset")}
     if columns.pop("extras", None) is not None:
-        extras = short_list(history.select(F.explode(F.map_keys("extras")).alias("extras")).distinct())
-        columns |= {name: F.col("extras")[name] for name in extras}
-    return history.orderBy("asset", "ts").select("ts", "asset", *named(dict(sorted(columns.items()))))
+        occurring = history.select(F.explode(F.map_keys("extras")).alias("extras")).distinct()
+        columns |= {name: F.col("extras")[name] for name in short_list(occurring)}
+    channels = named(dict(sorted(columns.items())))
+    return history.orderBy("asset", "ts").select("ts", "asset", *channels)
 
 
 _ALERT_TEXTS = ("code", "description", "severity", "alert_source", "alert_type")

@@ -24,7 +24,7 @@ def read_logs(uploads: DataFrame) -> tuple[RawLogs, DataFrame]:
     )
     files = records.where(F.col("file_name").isNotNull())
     block = F.from_json("block", "array<array<string>>")
-    lines = records.select(*FILE_KEY, "n_lines", F.posexplode(block).alias("place", "cells")).select(
+    lines = records.select("*", F.posexplode(block).alias("place", "cells")).select(
         *FILE_KEY,
         (F.col("n_lines") + F.col("place") + 1).alias("row_seq"),
         F.transform("cells", lambda cell: F.when(cell != "", cell)).alias("cells"),

@@ -90,7 +90,10 @@ PROFILE_CHANNELS = {
         "Generator Average Line-Neutral AC RMS Voltage [volts]",
         *GENERATOR_PHASES["voltage"],
         "Generator Average Line-Line AC RMS Voltage [volts]",
-        *(f"Generator Phase {pair} Line-Line AC RMS Voltage [volts]" for pair in ("AB", "BC", "CA")),
+        *(
+            f"Generator Phase {pair} Line-Line AC RMS Voltage [volts]"
+            for pair in ("AB", "BC", "CA")
+        ),
         "Generator Average AC RMS Current [amps]",
         *GENERATOR_PHASES["current"],
         "Generator Average AC Frequency [Hz]",

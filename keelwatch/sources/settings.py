@@ -31,7 +31,11 @@ SETTINGS_SHEETS: dict[str, list[tuple[str, SheetSchema, dict[str, str]]]] = {
             },
             {"kind": "split"},
         ),
-        ("Profiles", {"asset": ("SN", TEXT), "target_name": ("Profile", TEXT)}, {"kind": "profile"}),
+        (
+            "Profiles",
+            {"asset": ("SN", TEXT), "target_name": ("Profile", TEXT)},
+            {"kind": "profile"},
+        ),
     ],
     "invalid_values": [
         ("DadosInvalidos", {"bad_text": (1, TEXT)}, {"list_name": "reading"}),

@@ -68,7 +68,9 @@ class FleetTables:
         if name == "export_files" and self._has("uploads"):
             return read_upload_folder(self.spark, f"{self.folder}/uploads")
         if name in SETTINGS_SHEETS and self._has("settings"):
-            return read_settings_table(read_upload_folder(self.spark, f"{self.folder}/settings"), name)
+            return read_settings_table(
+                read_upload_folder(self.spark, f"{self.folder}/settings"), name
+            )
         if name == "header_aliases":
             return small_table(self.spark, default_header_aliases(), schema)
         if name in _STORED_TABLES and self._has(f"{name}.csv"):

@@ -74,25 +74,35 @@ def of_kind(uploads: DataFrame, *kinds: str) -> DataFrame:
 
 
 def unpack_each(
-    uploads: DataFrame, records: Unpacker, schema: StructType, *arguments: Column, max_shares: int = 1
+    uploads: DataFrame,
+    records: Unpacker,
+    schema: StructType,
+    *arguments: Column,
+    max_shares: int = 1,
 ) -> DataFrame:
     """Apply ``records`` to each upload. A file that fails adds a row with a ``problem``.
 
     Unpacking costs far more than moving the packed bytes, so the files are first dealt over all
     cores, and a large one goes to several tasks that each take a share of its logs or sheets.
     """
-    tasks = max(uploads.sparkSession.sparkContext.defaultParallelism, uploads.rdd.getNumPartitions())
+    tasks = max(
+        uploads.sparkSession.sparkContext.defaultParallelism, uploads.rdd.getNumPartitions()
+    )
     shares = F.least(F.floor(F.length("payload") / _SHARE_BYTES) + 1, F.lit(max_shares))
     output = StructType([*_UNPACKED_FROM, *schema])
     return (
         uploads.withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
         .select("file_id", "export_id", "payload", "share", shares, *arguments)
-        .repartitionById(tasks, F.pmod(F.hash("file_id") + F.col("share"), F.lit(tasks)).cast("int"))
+        .repartitionById(
+            tasks, F.pmod(F.hash("file_id") + F.col("share"), F.lit(tasks)).cast("int")
+        )
         .mapInArrow(partial(unpack.record_batches, records, to_arrow_schema(output)), output)
     )
 
 
-def scan_uploads(uploads: DataFrame, records: Unpacker, schema: StructType, *arguments: Column) -> Scan:
+def scan_uploads(
+    uploads: DataFrame, records: Unpacker, schema: StructType, *arguments: Column
+) -> Scan:
     """Unpack each upload once. A file that fails part-way loses its other records too."""
     unpacked = unpack_each(uploads, records, schema, *arguments, max_shares=_MAX_SHARES)
     unpacked = scratch.stage(unpacked, "unpacked")

@@ -60,7 +60,9 @@ def read_sheet(
     null, and so is text where a number, date or time belongs.
     """
     headers = [header for header, _ in columns.values()]
-    rows, unreadable = scan_uploads(workbooks, partial(unpack.sheet_records, sheet, headers), _RECORD)
+    rows, unreadable = scan_uploads(
+        workbooks, partial(unpack.sheet_records, sheet, headers), _RECORD
+    )
     if required and rows.isEmpty():
         raise FileNotFoundError(f"No readable workbook has the sheet {sheet}.")
     rows = rows.where(F.col("sheet_row") > 1)
@@ -82,6 +84,8 @@ def read_alert_workbooks(uploads: DataFrame) -> tuple[DataFrame, DataFrame, Data
     summaries = rows.where(F.col("sheet") == SUMMARY_SHEET).select(
         "file_id", "export_id", *SUMMARY_COLUMNS
     )
-    selected = in_selected_sheets(rows.withColumn("unit_name", F.col("sheet")), summaries, "file_id")
+    selected = in_selected_sheets(
+        rows.withColumn("unit_name", F.col("sheet")), summaries, "file_id"
+    )
     alerts = selected.select("export_id", "unit_name", "sheet_row", "sample_time", *ALERT_TEXTS)
     return alerts, summaries.drop("file_id"), unreadable

@@ -10,7 +10,7 @@ from keelwatch.operators import alert_context
 from keelwatch.operators.alert_patterns import bursts
 from keelwatch.operators.alerts import clean_alerts, in_selected_sheets
 from keelwatch.schemas import ALERTS, DOUBLE, LONG, TELEMETRY, TEXT, TIME, schema_of
-from keelwatch.sinks.destination import Destination, Draft
+from keelwatch.sinks.destination import Destination, Draft, Release
 from keelwatch.sources.tables import FleetTables
 from keelwatch.streaming.runner import StreamOptions, paced_writer, publish_batches
 from keelwatch.streaming.tables import LiveTable
@@ -19,7 +19,9 @@ from keelwatch.streaming.tables import LiveTable
 LIVE_ALERTS = LiveTable("live_alerts", schema_of(ALERTS, added_in=LONG), time_column="ts")
 BURSTS = LiveTable(
     "alert_bursts",
-    schema_of(asset=TEXT, window_start=TIME, n_alerts=LONG, n_high=LONG, first_ts=TIME, last_ts=TIME),
+    schema_of(
+        asset=TEXT, window_start=TIME, n_alerts=LONG, n_high=LONG, first_ts=TIME, last_ts=TIME
+    ),
     time_column="window_start",
 )
 _EXTREMES = dict.fromkeys(("max_load", "max_coolant_temp", "min_oil_press"), DOUBLE)
@@ -102,11 +104,13 @@ def flag_bursts(
     return publish_batches(BURSTS.name, bursts(alerts), destination, fold, options)
 
 
-def _within_reach(rows: DataFrame) -> DataFrame:
-    """Each row's asset at the two ends of the span around its time."""
+def _stored_near(release: Release, table: LiveTable, rows: DataFrame) -> DataFrame:
+    """A table's rows on the days that come within the context span of ``rows`` of their asset."""
     reach = seconds(alert_context.CONTEXT_SECONDS)
-    ends = F.array(F.col("ts") - reach, F.col("ts") + reach)
-    return rows.select("asset", F.explode(ends).alias("ts"))
+    ends = rows.withColumn("ts", F.explode(F.array(F.col("ts") - reach, F.col("ts") + reach)))
+    days = ends.select("asset", day_of("ts").alias("day")).distinct()
+    stored = table.read(release, table.parts_of(release, ends)).withColumn("day", day_of("ts"))
+    return stored.join(days, days.columns, "left_semi").drop("day")
 
 
 def match_alerts_with_telemetry(
@@ -117,22 +121,17 @@ def match_alerts_with_telemetry(
     A join of streams that loses no late row would hold both of them in executor state for ever.
     Instead the samples are kept in a table, and a batch redoes the alerts of the days it touches.
     """
-    alerts = alert_context.severe_occurrences(tables.stream("stored_alerts", options.files_per_batch))
-    samples = tables.stream("engine_history", options.files_per_batch).to(_CONTEXT_SAMPLES.schema)
+    pace = options.files_per_batch
+    alerts = alert_context.severe_occurrences(tables.stream("stored_alerts", pace))
+    samples = tables.stream("engine_history", pace).to(_CONTEXT_SAMPLES.schema)
     is_alert = F.col("code").isNotNull()
 
-    def on_days(rows: DataFrame, moments: DataFrame) -> DataFrame:
-        days = moments.select("asset", day_of("ts").alias("day")).distinct()
-        return rows.withColumn("day", day_of("ts")).join(days, ["asset", "day"], "left_semi").drop("day")
-
     def fold(draft: Draft, batch: DataFrame) -> None:
         _CONTEXT_SAMPLES.append(draft, batch.where(~is_alert))
-        touched = _within_reach(batch)
-        known = on_days(CONTEXT.read(draft, CONTEXT.parts_of(draft, touched)), touched)
-        stale = known.select(*alerts.columns).union(batch.where(is_alert).select(*alerts.columns))
-        stale = scratch.stage(stale.distinct(), "stale-alerts")
-        needed = _within_reach(stale)
-        nearby = on_days(_CONTEXT_SAMPLES.read(draft, _CONTEXT_SAMPLES.parts_of(draft, needed)), needed)
+        known = _stored_near(draft, CONTEXT, batch).select(*alerts.columns)
+        new = batch.where(is_alert).select(*alerts.columns)
+        stale = scratch.stage(known.union(new).distinct(), "stale-alerts")
+        nearby = _stored_near(draft, _CONTEXT_SAMPLES, stale)
         conditions = alert_context.condition_samples(nearby.to(TELEMETRY))
         CONTEXT.replace(draft, stale, alert_context.conditions_around(stale, conditions))
 

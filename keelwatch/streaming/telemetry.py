@@ -52,7 +52,9 @@ def upsert_log_rows(
 ) -> StreamingQuery:
     """Fold arriving ``log_rows`` into ``live_history``, which starts as the stored history."""
     rows = tables.stream("log_rows", options.files_per_batch)
-    LIVE_HISTORY.start_from(destination, with_exhaust_diff(timed(tables["engine_history"])), options)
+    LIVE_HISTORY.start_from(
+        destination, with_exhaust_diff(timed(tables["engine_history"])), options
+    )
 
     def fold(draft: Draft, batch: DataFrame) -> None:
         _upsert_logs(draft, tables, RawLogs.from_rows(batch))

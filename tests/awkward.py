@@ -23,6 +23,7 @@ _BURST_STARTS = [
     "2024-09-01 21:30:00",
 ]
 _STEPS = [1, 1, 2, 30, 59, 60, 60, 300, 599, 600, 601, 900, 1800, 1801, 3600, 3601]
+_HOUR_STEPS = [0, 0.25, 1, 50, -20]
 _CODES = ["E1", "E2", "12", "12.0", "0012", "É3", "BLOCKED"]
 _TIMES = [
     "2024-10-01 10:00:00",
@@ -38,7 +39,22 @@ _TIMES = [
     "10/1/24 10:00\n",
     None,
 ]
-_CELLS = ["1", "2.5", "-0", "1e3", ".5", "7.", "-9999.0", "1e999", "NaN", " 3", "3\n", "n/a", "", None]
+_CELLS = [
+    "1",
+    "2.5",
+    "-0",
+    "1e3",
+    ".5",
+    "7.",
+    "-9999.0",
+    "1e999",
+    "NaN",
+    " 3",
+    "3\n",
+    "n/a",
+    "",
+    None,
+]
 
 
 def _history(draw: random.Random) -> Iterator[dict]:
@@ -56,7 +72,7 @@ def _history(draw: random.Random) -> Iterator[dict]:
                     "exh_l": draw.uniform(300, 400),
                     "crank_press": -1 - ts.month / 8,
                     "batt": sample["batt"] if draw.random() < 0.9 else draw.choice([24.0, 25.0]),
-                    "smh": sample["smh"] + draw.choices([0, 0.25, 1, 50, -20], [30, 30, 3, 1, 1])[0],
+                    "smh": sample["smh"] + draw.choices(_HOUR_STEPS, [30, 30, 3, 1, 1])[0],
                     "total_fuel": sample["total_fuel"] + draw.choice([0, 8, 16, 32, -4]),
                     "latitude": draw.choice([draw.uniform(-0.04, 0.04), 32.0, 31.999, 91.0]),
                     "longitude": draw.choice([draw.uniform(-0.04, 0.04), 180.0, -180.0]),
@@ -65,7 +81,9 @@ def _history(draw: random.Random) -> Iterator[dict]:
                 yield {"asset": asset, "ts": ts} | {
                     channel: value for channel, value in sample.items() if draw.random() > 0.08
                 }
-                ts += timedelta(seconds=draw.choice(_STEPS + [86_400, 86_401] * (draw.random() < 0.1)))
+                ts += timedelta(
+                    seconds=draw.choice(_STEPS + [86_400, 86_401] * (draw.random() < 0.1))
+                )
         yield {"asset": asset, "rpm": 1.0, "smh": 1e9}
     yield {"asset": "UNTIMED1", "smh": 1.0}
     yield {"asset": "LONELY01", "ts": at("2024-05-05 05:15:00")}
@@ -79,7 +97,8 @@ def _alerts(draw: random.Random) -> Iterator[tuple]:
                 severity = draw.choice(["High", "High", "HIGH", "Medium", "Low", None])
                 text = draw.choice(["", " padded ", 'a "b",\r\nc\\', "BLOCKED", None])
                 timed = ts if draw.random() > 0.05 else None
-                yield asset, timed, "Event", draw.choice(["ECM", None]), draw.choice(_CODES), severity, text
+                source, code = draw.choice(["ECM", None]), draw.choice(_CODES)
+                yield asset, timed, "Event", source, code, severity, text
                 ts += timedelta(seconds=draw.choice([0, 0, *_STEPS]))
 
 
@@ -90,7 +109,12 @@ def _log_rows(draw: random.Random) -> Iterator[tuple]:
         *list(EXHAUST_PORTS.values())[:4],
         *GENERATOR_PHASES["current"],
     ]
-    names = [*(f"logs/Boat_{asset}.CSV" for asset in ASSETS), "HOT00001.csv", "NOSUCH01.csv", "x.csv"]
+    names = [
+        *(f"logs/Boat_{asset}.CSV" for asset in ASSETS),
+        "HOT00001.csv",
+        "NOSUCH01.csv",
+        "x.csv",
+    ]
     for export_id in (3, 20, 100):
         for file_seq, name in enumerate(draw.sample(names, 7), start=1):
             headers = draw.sample(pool, 15) + ["Sample Time"] * (draw.random() < 0.8)
@@ -165,7 +189,11 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
         "alert_rows": [*exported, (1, "Totals", None, None, None, "E1"), (1, "tiny")],
         "alert_summaries": [
             *((1, f"Boat - {asset}", 1, None, 2) for asset in ASSETS * 2),
-            *[(2, "Boat - HOT00001", 1, -1), (2, "Boat - ENG00002", None, None, 9), (2, "GONE0001", 1)],
+            *[
+                (2, "Boat - HOT00001", 1, -1),
+                (2, "Boat - ENG00002", None, None, 9),
+                (2, "GONE0001", 1),
+            ],
             *[(1, "Totals", 9), (1, None, 9), (1, "tiny", 1)],
         ],
         "invalid_values": [

@@ -96,7 +96,9 @@ def workbook(sheets: Mapping[str, Sequence[Sequence]], shared: bool = True) -> b
             return "" if value is None else f'<c r="{address}"><v>{value!r}</v></c>'
         if not shared:
             return f'<c r="{address}" t="inlineStr"><is><t>{escape(value)}</t></is></c>'
-        strings.append(f"<si><r><t>{escape(value[:1])}</t></r><r><t>{escape(value[1:])}</t></r></si>")
+        strings.append(
+            f"<si><r><t>{escape(value[:1])}</t></r><r><t>{escape(value[1:])}</t></r></si>"
+        )
         return f'<c r="{address}" t="s"><v>{len(strings) - 1}</v></c>'
 
     members, listed, links = {}, "", ""

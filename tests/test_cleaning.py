@@ -25,7 +25,9 @@ def fleet_with_log(folder, headers, *lines, **tables):
 
 
 def test_a_header_is_chosen_per_file_and_no_other_fills_in(spark, tmp_path):
-    folder = fleet_with_log(tmp_path, ["Load", "Engine Load Factor [%]", "RPM"], [NOON, "55", None, "9"])
+    folder = fleet_with_log(
+        tmp_path, ["Load", "Engine Load Factor [%]", "RPM"], [NOON, "55", None, "9"]
+    )
     assert rows_of(logs.clean_log_samples(spark, folder), "load_pct", "rpm") == [(None, 9)]
 
 
@@ -95,7 +97,9 @@ def test_union_widens_types_and_fills_missing_columns(spark):
 
 def test_delivering_the_last_export_again_changes_nothing(spark, awkward_fleet, tmp_path):
     tables = read_fleet(awkward_fleet)
-    tables["log_rows"] += [r | {"export_id": 101} for r in tables["log_rows"] if r["export_id"] == 100]
+    tables["log_rows"] += [
+        r | {"export_id": 101} for r in tables["log_rows"] if r["export_id"] == 100
+    ]
     twice = history.telemetry_history(spark, write_fleet(tmp_path, **tables))
     assert_same_rows(twice, history.telemetry_history(spark, awkward_fleet))
 

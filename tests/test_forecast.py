@@ -63,7 +63,9 @@ def profile_and_book(spark):
 
 
 def forecast(profile_and_book, **options):
-    rows = maintenance.forecast_services(*profile_and_book, ForecastOptions(date(2024, 3, 4), **options))
+    rows = maintenance.forecast_services(
+        *profile_and_book, ForecastOptions(date(2024, 3, 4), **options)
+    )
     return {(row.asset, row.task): row for row in rows.collect()}
 
 

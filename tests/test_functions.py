@@ -52,13 +52,32 @@ def test_times_at_the_edges(spark):
         "1582-10-10 1:02:03": at("1582-10-10 01:02:03"),
     }
     unreal = ["2/30/24 1:00", "13/1/24 1:00", "3/9/24 24:00", "3/9/24 0:05 AM", "3/9/24 1:00:60"]
-    misshapen = [" 3/9/24 1:00", "3/9/24 1:0", "2024-03-09T17:05:06", "0000-01-01 0:00:00", "", None]
+    misshapen = [
+        " 3/9/24 1:00",
+        "3/9/24 1:0",
+        "2024-03-09T17:05:06",
+        "0000-01-01 0:00:00",
+        "",
+        None,
+    ]
     check(spark, parsing.parse_time, "string", cases | dict.fromkeys(unreal + misshapen))
 
 
 def test_readings_are_plain_valid_numbers(spark):
     numbers = {"1": 1.0, "+2.": 2.0, "-.5": -0.5, "1E3": 1000.0, "-9999.5": -9999.5}
-    others = ["-9999", "-9999.0", "-9.999e3", "NaN", "1d", "12,5", " 1", "1\n", "1e999", "0x1p3", "."]
+    others = [
+        "-9999",
+        "-9999.0",
+        "-9.999e3",
+        "NaN",
+        "1d",
+        "12,5",
+        " 1",
+        "1\n",
+        "1e999",
+        "0x1p3",
+        ".",
+    ]
     cases = numbers | dict.fromkeys(others)
     check(spark, lambda text: parsing.plain_number(text, ["-9999", "n/a"]), "string", cases)
 
@@ -77,7 +96,13 @@ def test_whole_second_cuts_down(spark):
 
 
 def test_load_bands(spark):
-    cases = {0.0: "0.0-10.0", 75.5: "70.0-80.0", 100.0: "100.0-110.0", -5.0: "-10.0-0.0", None: None}
+    cases = {
+        0.0: "0.0-10.0",
+        75.5: "70.0-80.0",
+        100.0: "100.0-110.0",
+        -5.0: "-10.0-0.0",
+        None: None,
+    }
     check(spark, lambda load: engine.band_label(engine.band_low(load)), "double", cases)
 
 
@@ -92,8 +117,9 @@ def test_drift_status(spark, symmetric, negative):
 def test_spread_and_median_of_arrays(spark):
     arrays = [[400.0, None, 460.0], [400.0, None], [None]]
     assert evaluate(spark, engine.spread(F.col("x")), "x array<double>", arrays) == [60, 0, None]
+    median = engine.middle_of(F.col("x"))
     arrays = [[1.0, 2.0], [1.0, 2.0, 9.0], []]
-    assert evaluate(spark, engine.middle_of(F.col("x")), "x array<double>", arrays) == [1.5, 2, None]
+    assert evaluate(spark, median, "x array<double>", arrays) == [1.5, 2, None]
 
 
 def test_distance_of_a_metre_and_of_half_the_globe(spark):

@@ -27,13 +27,17 @@ def running(asset, hour, **channels):
 
 def test_fuel_curves_are_least_squares(spark, awkward_fleet):
     found = {row.asset: row[1:] for row in models.fuel_curve_fit(spark, awkward_fleet).collect()}
-    samples = frame(awkward_fleet, "SELECT asset, ts, load_pct, fuel_rate FROM engine_history WHERE rpm > 0")
+    samples = frame(
+        awkward_fleet, "SELECT asset, ts, load_pct, fuel_rate FROM engine_history WHERE rpm > 0"
+    )
     assert set(found) == set(samples.dropna().asset)
     for asset, rows in samples.dropna().groupby("asset"):
         slope, intercept = np.polyfit(rows.load_pct, rows.fuel_rate, 1)
         error = np.mean((rows.fuel_rate - intercept - slope * rows.load_pct) ** 2)
         r2 = 1 - error / rows.fuel_rate.var(ddof=0)
-        assert found[asset] == pytest.approx((len(rows), intercept, slope, error**0.5, r2), abs=1e-8)
+        assert found[asset] == pytest.approx(
+            (len(rows), intercept, slope, error**0.5, r2), abs=1e-8
+        )
 
 
 def test_wear_rates_are_least_squares(spark, fleet):
@@ -52,11 +56,16 @@ def test_anomaly_scores_are_mahalanobis_distances(spark, fleet):
     found = models.sample_anomaly_scores(spark, fleet).toPandas().set_index(["asset", "ts"]).score
     samples = frame(fleet, "FROM engine_history WHERE rpm > 0 AND ts IS NOT NULL")
     expected = []
-    for _, rows in samples.set_index(["asset", "ts"])[list(SCORED_CHANNELS)].dropna().groupby("asset"):
+    complete = samples.set_index(["asset", "ts"])[list(SCORED_CHANNELS)].dropna()
+    for _, rows in complete.groupby("asset"):
         if len(rows) >= 30:
             centred = rows - rows.mean()
-            expected.append((centred * (centred.to_numpy() @ np.linalg.inv(rows.cov()))).sum(axis=1))
-    assert found.sort_index().to_numpy() == pytest.approx(pd.concat(expected).sort_index().to_numpy())
+            expected.append(
+                (centred * (centred.to_numpy() @ np.linalg.inv(rows.cov()))).sum(axis=1)
+            )
+    assert found.sort_index().to_numpy() == pytest.approx(
+        pd.concat(expected).sort_index().to_numpy()
+    )
 
 
 def test_degenerate_engines_get_nulls_and_exact_lines_no_error(spark, tmp_path):
@@ -67,7 +76,9 @@ def test_degenerate_engines_get_nulls_and_exact_lines_no_error(spark, tmp_path):
         samples += [
             running("steady load", no * 24, **noise | {"load_pct": 0.1}),
             running("steady fuel", no * 24, **noise | {"fuel_rate": 0.1}),
-            running("in step", no * 24, **noise | {"load_pct": no * 0.7, "fuel_rate": 5 + no * 70.0}),
+            running(
+                "in step", no * 24, **noise | {"load_pct": no * 0.7, "fuel_rate": 5 + no * 70.0}
+            ),
         ]
     folder = write_fleet(tmp_path, engine_history=samples)
     curves = {row.asset: row[2:] for row in models.fuel_curve_fit(spark, folder).collect()}
@@ -75,7 +86,9 @@ def test_degenerate_engines_get_nulls_and_exact_lines_no_error(spark, tmp_path):
         "steady fuel": pytest.approx((0.1, 0, 0, None), abs=1e-9),
         "in step": pytest.approx((5, 100, 0, 1), abs=1e-9),
     }
-    rates = models.parameter_wear_rates(spark, folder).where("parameter = 'exh_l' AND per_day IS NULL")
+    rates = models.parameter_wear_rates(spark, folder).where(
+        "parameter = 'exh_l' AND per_day IS NULL"
+    )
     assert rows_of(rates, "asset", "intercept") == [("in step", None), ("steady load", None)]
     assert rows_of(models.sample_anomaly_scores(spark, folder), "score") == [(None,)] * 120
 
@@ -97,19 +110,26 @@ def test_percentiles_keep_their_rank_error(spark, fleet, query, source, error):
     result = query(spark, fleet)
     groups = f"SELECT {', '.join(result.columns[:3])}, list(reading) FROM {source}"
     exact = run_sql(fleet, sql.expand(f"{groups} AND reading IS NOT NULL GROUP BY ALL"))
-    readings = {tuple(key): np.array(values) for *key, values in map(dict.values, exact.to_pylist())}
+    readings = {
+        tuple(key): np.array(values) for *key, values in map(dict.values, exact.to_pylist())
+    }
     for row in result.collect():
         values = readings.pop(row[:3])
         assert row.n == len(values)
         for column in result.columns[4:]:
             fraction, estimate = int(column[1:]) / 100, row[column]
             assert estimate in values
-            assert np.mean(values < estimate) - error <= fraction <= np.mean(values <= estimate) + error
+            assert np.mean(values < estimate) <= fraction + error
+            assert np.mean(values <= estimate) >= fraction - error
     assert not readings
 
 
 def test_alert_reach_counts_each_engine_once(spark, tmp_path):
-    spans = {"2024-01-31": range(20_000), "2024-03-01": range(15_000, 30_000), "2024-04-01": range(3)}
+    spans = {
+        "2024-01-31": range(20_000),
+        "2024-03-01": range(15_000, 30_000),
+        "2024-04-01": range(3),
+    }
     rows = [(f"E{no}", at(day), None, None, "E1") for day, span in spans.items() for no in span]
     folder = write_fleet(tmp_path, stored_alerts=[*rows, ("untimed", None, None, None, "E1")])
     found = [row[2:] for row in rows_of(alerts.approx_engines_per_alert(spark, folder))]
@@ -128,7 +148,8 @@ def test_exhaust_model_beats_the_mean_and_ignores_the_scored_rows(spark, fleet,
         if sample["exh_l"] and sample["ts"] and sample["ts"] >= at("2024-08-01"):
             sample["exh_l"] += 500
     history.append(running("unseen", 6000, load_pct=50.0, inlet_air_temp=30.0, exh_l=0.0))
-    again = models.exhaust_temp_model(spark, write_fleet(tmp_path, engine_history=history)).drop("exh_l")
+    changed = write_fleet(tmp_path, engine_history=history)
+    again = models.exhaust_temp_model(spark, changed).drop("exh_l")
     assert_same_rows(again.where("asset != 'unseen'"), scored.drop("exh_l"))
     assert 250 < again.where("asset = 'unseen'").first().predicted < 500
 
@@ -165,14 +186,16 @@ def test_alert_risk_ranks_held_out_days(spark, fleet):
     outcomes = """
         SELECT DISTINCT asset, ts::DATE AS sample_date, EXISTS (
             FROM stored_alerts a
-            WHERE a.asset = h.asset AND severity = 'High' AND a.ts::DATE - h.ts::DATE BETWEEN 1 AND 7
+            WHERE a.asset = h.asset AND severity = 'High'
+              AND a.ts::DATE - h.ts::DATE BETWEEN 1 AND 7
         ) AS had_alert
         FROM engine_history h WHERE ts::DATE BETWEEN '2024-08-01' AND '2024-09-23'
     """
     assert_same_rows(scored.drop("risk"), run_sql(fleet, outcomes))
     rows = scored.toPandas()
     assert rows.risk.between(0, 1).all()
-    assert np.mean(rows.risk[rows.had_alert].values[:, None] > rows.risk[~rows.had_alert].values) > 0.8
+    with_alert, without = rows.risk[rows.had_alert].values, rows.risk[~rows.had_alert].values
+    assert np.mean(with_alert[:, None] > without) > 0.8
 
 
 def test_risk_inputs_never_see_the_future(spark, awkward_fleet):
@@ -205,7 +228,9 @@ def test_useful_life_foresees_when_a_creep_leaves_its_tolerance(spark, tmp_path)
     folder = write_fleet(
         tmp_path,
         engine_history=history,
-        stored_alerts=[("faulty", START + timedelta(d), None, None, "E1", "High") for d in range(0, 200, 10)],
+        stored_alerts=[
+            ("faulty", START + timedelta(d), None, None, "E1", "High") for d in range(0, 200, 10)
+        ],
         service_records=[(1, "repaired", "Cooler", None, None, (START + timedelta(197)).date())],
         asset_registry=[(no, asset, asset) for no, asset in enumerate(assets)],
     )
@@ -215,5 +240,6 @@ def test_useful_life_foresees_when_a_creep_leaves_its_tolerance(spark, tmp_path)
     fails_on = next(day for day in range(200, 999) if coolant("creeping", day) > 1.1 * baseline)
     assert life["creeping"].limited_by == "coolant_temp"
     assert life["creeping"].remaining_days == pytest.approx(fails_on - 199, abs=1)
-    assert (life["faulty"].limited_by, life["faulty"].remaining_hours) == ("alerts", pytest.approx(100))
+    assert life["faulty"].limited_by == "alerts"
+    assert life["faulty"].remaining_hours == pytest.approx(100)
     assert life["healthy"].remaining_hours is None and life["repaired"].remaining_hours is None

@@ -83,7 +83,9 @@ def test_histories_kept_as_csv_are_taken_over(spark, tmp_path):
     (tmp_path / "engine_history.csv").write_bytes(
         b"Timestamp,Asset,Other [a.b],RPM,Load\r\n2024-03-10 02:30:00,00001234,1,n/a,50\r\n"
     )
-    (tmp_path / "stored_alerts.csv").write_bytes(b'Timestamp,Asset,Code,Description\n,A,0012,"a\nb"\n')
+    (tmp_path / "stored_alerts.csv").write_bytes(
+        b'Timestamp,Asset,Code,Description\n,A,0012,"a\nb"\n'
+    )
     tables = FleetTables(spark, str(tmp_path))
     assert rows_of(tables["engine_history"], "asset", "ts", "load_pct", "rpm", "smh") == [
         ("00001234", at("2024-03-10 02:30"), 50, None, None)
@@ -111,7 +113,11 @@ def test_a_release_appears_whole_or_not_at_all(spark, tmp_path):
 
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     destination = Destination(spark, str(tmp_path))
-    with pytest.raises(FileExistsError), destination.publishing(), destination.publishing() as first:
+    with (
+        pytest.raises(FileExistsError),
+        destination.publishing(),
+        destination.publishing() as first,
+    ):
         first.manifest.notes["writer"] = "first"
     assert destination.current().manifest.notes == {"writer": "first"}
 

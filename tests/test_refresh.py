@@ -64,7 +64,9 @@ def test_all_six_outputs_follow_from_the_new_history(spark, small_fleet, tmp_pat
 
     for output, rows in expected.items():
         assert_same_rows(release.export(output).select(*rows.column_names), rows)
-    counts = Counter((name, a) for name, rows in expected.items() for a in rows["asset"].to_pylist())
+    counts = Counter(
+        (name, a) for name, rows in expected.items() for a in rows["asset"].to_pylist()
+    )
     assert {(name, asset): n for name, asset, n in contents.collect()} == counts
 
 

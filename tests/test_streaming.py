@@ -1,4 +1,4 @@
-"""Streams give the batch result, whatever the order, the batch cuts, the restarts and the replays."""
+"""Streams give the batch result, whatever the order, batch cuts, restarts and replays."""
 
 import random
 
@@ -41,7 +41,9 @@ def shuffled_cuts(rows):
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_shuffled_batches_with_restarts_and_a_replay(spark, awkward_fleet, tmp_path, monkeypatch, name):
+def test_shuffled_batches_with_restarts_and_a_replay(
+    spark, awkward_fleet, tmp_path, monkeypatch, name
+):
     tables = read_fleet(awkward_fleet)
     cuts = {table: shuffled_cuts(tables[table]) for table in STREAMED_TABLES[name]}
     folder = write_fleet(tmp_path / "in", **tables | dict.fromkeys(cuts))
@@ -69,7 +71,9 @@ def test_a_late_stop_splits_a_session_and_a_late_sample_joins_two(spark, tmp_pat
 
     def sessions_after(*samples):
         land(tmp_path / "in", "engine_history", [("A", at(ts), 50.0, rpm) for ts, rpm in samples])
-        monitoring.track_run_sessions(FleetTables(spark, folder), destination, options).awaitTermination()
+        monitoring.track_run_sessions(
+            FleetTables(spark, folder), destination, options
+        ).awaitTermination()
         sessions = monitoring.SESSIONS.read(destination.current()).orderBy("start_ts")
         return [session.n_samples for session in sessions.collect()]
 

@@ -32,7 +32,9 @@ GOOD_LOG = log_file(["A"], ["1"])
 
 
 def fleet_with_uploads(folder, kind, *payloads):
-    files = [(no, no, kind, f"upload {no}", payload) for no, payload in enumerate(payloads, start=1)]
+    files = [
+        (no, no, kind, f"upload {no}", payload) for no, payload in enumerate(payloads, start=1)
+    ]
     return write_fleet(folder, export_files=files)
 
 
@@ -100,7 +102,9 @@ def test_a_large_archive_is_shared_among_tasks_and_still_fails_as_one(spark, tmp
 def test_a_fleets_archives_give_the_same_as_their_unpacked_rows(spark, fleet, tmp_path):
     tables = read_fleet(fleet)
     tables["log_rows"] = list(unpacked_by_hand(tables["export_files"]))
-    assert_same_rows(uploads.scan_log_archives(spark, fleet), arrow_table("log_rows", tables["log_rows"]))
+    assert_same_rows(
+        uploads.scan_log_archives(spark, fleet), arrow_table("log_rows", tables["log_rows"])
+    )
     expected = run_sql(write_fleet(tmp_path, **tables), sql.statement("telemetry_history"))
     assert_same_rows(history.telemetry_history_from_archives(spark, fleet), expected)
 
@@ -117,7 +121,8 @@ def test_a_folder_of_files_serves_as_well_as_a_table(spark, tmp_path):
         path = tmp_path / "uploads" / name
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(content)
-    assert rows_of(uploads.scan_log_archives(spark, str(tmp_path)), "export_id", "headers", "cells") == [
+    lines = uploads.scan_log_archives(spark, str(tmp_path))
+    assert rows_of(lines, "export_id", "headers", "cells") == [
         (7, ["A"], ["1"]),
         (7, ["B"], ["2"]),
         (8, ["C"], ["3"]),
@@ -179,7 +184,9 @@ def test_the_audit_finds_damage_and_copies(spark, tmp_path):
         *[("logs", logs), ("logs", logs), ("logs", logs.replace(b"intact", b"broken"))],
         *[("services", book), ("alerts", book), ("alerts", b""), ("logs", b"")],
     ]
-    rows = [(no, no, kind, "same name", payload) for no, (kind, payload) in enumerate(files, start=1)]
+    rows = [
+        (no, no, kind, "same name", payload) for no, (kind, payload) in enumerate(files, start=1)
+    ]
     assert rows_of(uploads.upload_audit(spark, write_fleet(tmp_path, export_files=rows))) == [
         (1, "logs", len(logs), True, 2, None),
         (2, "logs", len(logs), True, 2, 1),
