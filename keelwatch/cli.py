@@ -32,6 +32,10 @@ STREAMS = {
     "run-sessions": monitoring.track_run_sessions,
 }
 
+# No row is ever too late for the aggregates, so their state is best kept off the executors' heaps.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def _print_outputs(release: Release) -> None:
     print(f"release {release.manifest.number}")
@@ -67,6 +71,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    if spark.conf.get(_STATE_STORE, None) is None:
+        spark.conf.set(_STATE_STORE, _STATE_ON_DISK)
     options = StreamOptions(args.interval, args.files_per_batch, args.period, args.buckets)
     destination = Destination(spark, args.output)
     STREAMS[args.name](FleetTables(spark, args.input), destination, options).awaitTermination()
@@ -75,6 +81,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _outputs(spark: SparkSession, args: argparse.Namespace) -> None:
     destination = Destination(spark, args.output)
+    if args.views_in:
+        destination.current().create_views(args.views_in)
     if args.unused:
         print(*destination.unused_folders(), sep="\n")
     else:
@@ -117,10 +125,11 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--interval", help="such as '5 minutes'; default: catch up and end")
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--period", choices=PERIODS, default="month")
-    stream.add_argument("--buckets", type=int, default=1, help="partitions of assets per period")
+    stream.add_argument("--buckets", type=int, help="partitions of assets per period")
 
     outputs = commands.add_parser("outputs", parents=[writes], help="tell where the outputs lie")
     outputs.set_defaults(command=_outputs)
+    outputs.add_argument("--views-in", metavar="DATABASE", help="point its views at the tables")
     outputs.add_argument("--unused", action="store_true", help="list folders that can be cleared")
 
     commands.add_parser("list", help="list the ready-made queries").set_defaults(command=None)

@@ -18,17 +18,22 @@ def service_book(tables: FleetTables) -> ServiceBook:
     return ServiceBook(tables["asset_registry"], tables["service_plans"], tables["service_records"])
 
 
+def _publish(draft: Draft, export: exports.Export, rows: DataFrame) -> None:
+    """The table comes first, so that sampling for the CSV's sort computes nothing twice."""
+    export.write(draft, draft.write_table(export.name, rows.to(export.schema)))
+
+
 def publish_forecast(
     draft: Draft, history: DataFrame, book: ServiceBook, options: ForecastOptions
 ) -> None:
-    """Write the CSV output ``forecast`` and the table ``forecast_gaps``, from one scan."""
+    """Write ``forecast``, as a table and as CSV, and the ``forecast_gaps``, from one scan."""
     profile = usage_profile(daily_usage(history))
-    placed = scratch.stage(
-        maintenance.place_in_cycles(profile, book, options.shift_by_cycle), "cycles"
-    )
+    placed = maintenance.place_in_cycles(profile, book, options.shift_by_cycle)
+    placed = scratch.stage(placed, "cycles")
+    forecast = maintenance.due_dates(placed, book.plans, options)
     run_together(
         draft.spark,
-        lambda: exports.FORECAST.write(draft, maintenance.due_dates(placed, book.plans, options)),
+        lambda: _publish(draft, exports.FORECAST, forecast),
         lambda: draft.write_table("forecast_gaps", maintenance.coverage_gaps(placed)),
     )
 
@@ -36,17 +41,15 @@ def publish_forecast(
 def publish_baseline(
     draft: Draft, history: DataFrame, options: TrendOptions = TrendOptions()
 ) -> None:
-    """Write ``baseline``. The table comes first, so that sorting the CSV computes nothing twice."""
-    baseline = draft.write_table("baseline", trends.baseline_statistics(history, options))
-    exports.BASELINE.write(draft, baseline)
+    """Write ``baseline``, as a table and as CSV."""
+    _publish(draft, exports.BASELINE, trends.baseline_statistics(history, options))
 
 
 def publish_monthly(
     draft: Draft, history: DataFrame, options: TrendOptions = TrendOptions()
 ) -> None:
     """Write ``monthly``, as a table and as CSV."""
-    monthly = draft.write_table("monthly", trends.monthly_statistics(history, options))
-    exports.MONTHLY.write(draft, monthly)
+    _publish(draft, exports.MONTHLY, trends.monthly_statistics(history, options))
 
 
 def publish_status(
@@ -54,7 +57,7 @@ def publish_status(
 ) -> None:
     """Write ``status``, as a table and as CSV."""
     status = trends.monthly_status(trends.monthly_totals(history, options), options)
-    exports.STATUS.write(draft, draft.write_table("status", status))
+    _publish(draft, exports.STATUS, status)
 
 
 def publish_trends(

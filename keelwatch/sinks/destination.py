@@ -21,6 +21,8 @@ from keelwatch.sinks import csv_export
 from keelwatch.sources.frames import empty_table
 
 _WHOLE_TABLE = "all"
+# A partition that lies in this many folders is written afresh when its table next changes.
+_CROWDED = 32
 
 
 @dataclass
@@ -69,6 +71,11 @@ class Release:
             return empty_table(self.spark, schema)
         return self.spark.read.load(folders, "parquet", schema)
 
+    def crowded_partitions(self, name: str) -> list[str]:
+        """The partitions of a table that have been added to so often that reading them is slow."""
+        stored = self.manifest.tables.get(name, {})
+        return [part for part, folders in stored.items() if len(folders) >= _CROWDED]
+
     def export_folder(self, name: str) -> str | None:
         """Where a CSV export lies."""
         export = self.manifest.exports.get(name)
@@ -79,6 +86,14 @@ class Release:
         schema = StructType.fromDDL(self.manifest.exports[name]["schema"])
         return csv_export.read_csv(self.spark, self.export_folder(name), schema)
 
+    def create_views(self, database: str) -> None:
+        """Point a view at each table, for reporting tools that need names that never change."""
+        for name, partitions in self.manifest.tables.items():
+            if folders := ",".join(folder for part in partitions.values() for folder in part):
+                files = f"{self.root}/{{{folders}}}".replace("`", "``")
+                query = f"SELECT * FROM parquet.`{files}`"
+                self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query}")
+
 
 class Draft(Release):
     """A release being written. It can read its own outputs before anyone else sees them."""
@@ -101,6 +116,9 @@ class Draft(Release):
 
     def append_table(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table that has no partitions."""
+        if self.crowded_partitions(name):
+            rows = self.table(name, rows.schema).union(rows)
+            del self.manifest.tables[name]
         folder = f"{self._folder}/tables/{name}"
         rows.write.parquet(f"{self.root}/{folder}")
         self.manifest.tables.setdefault(name, {}).setdefault(_WHOLE_TABLE, []).append(folder)
@@ -131,7 +149,7 @@ class Destination:
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
-        self.root = root.rstrip("/") if root else scratch.new_folder(spark, "outputs")
+        self.root = filesystem.qualified(spark, root or scratch.new_folder(spark, "outputs"))
 
     def current(self) -> Release:
         """The newest release; an empty one before the first."""

@@ -1,5 +1,6 @@
 """Running a stream so that each of its batches becomes exactly one release of a destination."""
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -17,23 +18,24 @@ class StreamOptions:
     """How a stream is paced, and how finely its tables are partitioned.
 
     With an ``interval`` such as ``"5 minutes"`` it runs until it is stopped. Without, it takes what
-    has arrived and ends. A batch rewrites only the partitions that it touches, each of which holds
-    one ``period`` (``month`` or ``week``) of one of ``buckets`` shares of the assets. A table keeps
-    the partitioning that it was first written with.
+    has arrived and ends. A partition holds one ``period`` of one of ``buckets`` shares of the
+    assets, by default one share for every eight cores. A destination keeps the partitioning that
+    it was first written with.
     """
 
     interval: str | None = None
     files_per_batch: int | None = None
     period: str = "month"
-    buckets: int = 1
+    buckets: int | None = None
 
     def __post_init__(self) -> None:
-        if self.period not in PERIODS or self.buckets < 1:
+        if self.period not in PERIODS or (self.buckets is not None and self.buckets < 1):
             raise ValueError(f"The period must be one of {PERIODS}, and buckets at least 1.")
 
     def note_partitioning(self, draft: Draft) -> None:
         """Record the partitioning in a destination that has none yet."""
-        partitioning = {"period": self.period, "buckets": self.buckets}
+        buckets = self.buckets or math.ceil(draft.spark.sparkContext.defaultParallelism / 8)
+        partitioning = {"period": self.period, "buckets": buckets}
         draft.manifest.notes.setdefault("partitioning", partitioning)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keelwatch.functions.clock import day_of
-from keelwatch.operators.relational import join_lookup
+from keelwatch.operators.relational import fits_broadcast, join_lookup
 from keelwatch.sinks.destination import Destination, Draft, Release
 from keelwatch.streaming.runner import StreamOptions
 
@@ -44,20 +44,31 @@ class LiveTable:
                 self.append(draft, rows)
 
     def append(self, draft: Draft, rows: DataFrame) -> None:
-        """Add rows without rewriting anything."""
-        draft.write_partitions(self.name, self._partitioned(draft, rows).hint("rebalance", "part"))
+        """Add rows. Only partitions that have become crowded with small additions are rewritten."""
+        crowded = draft.crowded_partitions(self.name)
+        self._write(draft, rows, self.read(draft, crowded), crowded)
 
     def replace(self, draft: Draft, keys: DataFrame, rows: DataFrame) -> None:
         """Put ``rows`` in the place of the stored rows that match the staged ``keys``.
 
-        The keys hold the asset and any time column. Stored rows that stay are copied, not shuffled.
+        The keys hold the asset and any time column. A scan of just those columns finds the
+        partitions that lose a row. Only they are rewritten, by a copy and not by a shuffle.
         """
-        parts = self.parts_of(draft, keys)
-        written = self._partitioned(draft, rows).hint("rebalance", "part")
-        if draft.table_folders(self.name, parts):
-            kept = join_lookup(self.read(draft, parts), keys, keys.columns, "left_anti")
-            written = written.union(self._partitioned(draft, kept))
-        draft.write_partitions(self.name, written, replacing=parts)
+        if not draft.table_folders(self.name):
+            self.append(draft, rows)
+            return
+        fits = fits_broadcast(keys)
+        nearby = self.read(draft, self.parts_of(draft, keys))
+        matches = join_lookup(nearby, keys, keys.columns, "left_semi", fits=fits)
+        rewritten = sorted({*self.parts_of(draft, matches), *draft.crowded_partitions(self.name)})
+        kept = join_lookup(self.read(draft, rewritten), keys, keys.columns, "left_anti", fits=fits)
+        self._write(draft, rows, kept, rewritten)
+
+    def _write(self, draft: Draft, new: DataFrame, kept: DataFrame, rewritten: list[str]) -> None:
+        rows = self._partitioned(draft, new).hint("rebalance", "part")
+        if rewritten:
+            rows = rows.union(self._partitioned(draft, kept))
+        draft.write_partitions(self.name, rows, replacing=rewritten)
 
     def _bucket(self, release: Release) -> Column:
         return F.pmod(F.hash("asset"), F.lit(release.manifest.notes["partitioning"]["buckets"]))

@@ -19,7 +19,7 @@ from tests.comparing import assert_same_rows
 
 def csv_files(spark, output, name):
     folder = Destination(spark, str(output)).current().export_folder(name)
-    for path in sorted(Path(folder).glob("*.csv")):
+    for path in sorted(Path(folder.removeprefix("file:")).glob("*.csv")):
         with path.open(newline="", encoding="utf-8") as text:
             yield list(csv.reader(text))
 
@@ -111,6 +111,16 @@ def test_a_release_appears_whole_or_not_at_all(spark, tmp_path):
     assert spark.read.parquet(f"{abandoned}/tables/changed").count() == 2
 
 
+def test_views_follow_the_current_release(spark, tmp_path):
+    destination = Destination(spark, str(tmp_path / "out"))
+    spark.sql(f"CREATE DATABASE reports LOCATION '{tmp_path / 'database'}'")
+    for rows in (2, 4):
+        with destination.publishing() as draft:
+            draft.append_table("numbers", spark.range(2))
+        destination.current().create_views("reports")
+        assert spark.table("reports.numbers").count() == rows
+
+
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     destination = Destination(spark, str(tmp_path))
     with (

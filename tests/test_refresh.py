@@ -120,6 +120,7 @@ def test_the_command_line(spark, site, capsys):
     cli.main(["refresh", *places, "--no-trends", "--run-date", "2024-10-02"])
     cli.main(["query", "upload_audit", *places])
     cli.main(["stream", "latest-readings", *places])
+    spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
     capsys.readouterr()
     cli.main(["outputs", *places[2:]])
     listed = {tuple(line.split("\t")[:2]) for line in capsys.readouterr().out.splitlines()}

@@ -8,11 +8,22 @@ from pyspark.errors import StreamingQueryException
 
 from keelwatch import filesystem
 from keelwatch.queries import sql, streams
+from keelwatch.schemas import TELEMETRY
 from keelwatch.sinks.destination import Destination
 from keelwatch.sources.tables import FleetTables
 from keelwatch.streaming import monitoring
 from keelwatch.streaming.runner import StreamOptions
-from tests.builders import archive, arrow_table, at, log_file, read_fleet, rows_of, write_fleet
+from keelwatch.streaming.tables import LiveTable
+from tests.builders import (
+    archive,
+    arrow_table,
+    at,
+    log_file,
+    read_fleet,
+    rows_of,
+    table,
+    write_fleet,
+)
 from tests.comparing import assert_same_rows, run_sql
 
 STREAMED_TABLES = {
@@ -29,9 +40,9 @@ STREAMED_TABLES = {
 
 def land(folder, name, rows):
     """Add a file to a table."""
-    table = folder / f"{name}.parquet"
-    table.mkdir(exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"{len(list(table.iterdir()))}.parquet")
+    files = folder / f"{name}.parquet"
+    files.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(name, rows), files / f"{len(list(files.iterdir()))}.parquet")
 
 
 def shuffled_cuts(rows):
@@ -45,12 +56,12 @@ def test_shuffled_batches_with_restarts_and_a_replay(
     spark, awkward_fleet, tmp_path, monkeypatch, name
 ):
     tables = read_fleet(awkward_fleet)
-    cuts = {table: shuffled_cuts(tables[table]) for table in STREAMED_TABLES[name]}
+    cuts = {source: shuffled_cuts(tables[source]) for source in STREAMED_TABLES[name]}
     folder = write_fleet(tmp_path / "in", **tables | dict.fromkeys(cuts))
 
     def catch_up(batch):
-        for table, batches in cuts.items():
-            land(tmp_path / "in", table, batches[batch])
+        for source, batches in cuts.items():
+            land(tmp_path / "in", source, batches[batch])
         return getattr(streams, name)(spark, folder, str(tmp_path / "out"))
 
     def publish_and_stop(*arguments, publish=filesystem.create_text):
@@ -82,6 +93,29 @@ def test_a_late_stop_splits_a_session_and_a_late_sample_joins_two(spark, tmp_pat
     assert sessions_after(("2024-03-31 23:30", 0.0)) == [1, 2]
 
 
+def test_only_partitions_that_lose_a_row_or_are_crowded_are_rewritten(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("keelwatch.sinks.destination._CROWDED", 2)
+    live, destination = LiveTable("live", TELEMETRY, "ts"), Destination(spark, str(tmp_path))
+
+    def upsert(load, *days):
+        rows = table(spark, "engine_history", [("A", at(day), load) for day in days])
+        with destination.publishing() as draft:
+            StreamOptions(buckets=1).note_partitioning(draft)
+            live.replace(draft, rows.select("asset", "ts"), rows)
+            draft.append_table("log", rows)
+        return [draft.table_folders("live", [f"2024-0{month}-01_0"]) for month in (1, 2)]
+
+    january, february = upsert(1.0, "2024-01-01", "2024-02-01", "2024-02-02")
+    added_to, rewritten = upsert(2.0, "2024-01-02", "2024-02-02")
+    assert added_to[:-1] == january and not set(rewritten) & set(february)
+    compacted, untouched = upsert(3.0, "2024-03-01")
+    assert len(compacted) == 1 and untouched == rewritten
+
+    release = destination.current()
+    assert [row.load_pct for row in live.read(release).orderBy("ts").collect()] == [1, 2, 1, 2, 3]
+    assert (release.table("log").count(), len(release.table_folders("log"))) == (6, 1)
+
+
 def test_archives_are_folded_in_once_as_they_land(spark, tmp_path):
     folder = write_fleet(tmp_path / "in", export_files=None, asset_registry=[(1, "ENG00001")])
 
