@@ -102,7 +102,7 @@ def followers(alerts: DataFrame, within: int = 600) -> DataFrame:
     )
     questions = (
         occurrences.withColumn("slot", slot)
-        .join(answers.select(*lane).distinct(), ["asset", "slot"])
+        .join(answers.select(*lane).distinct().hint("merge"), ["asset", "slot"])
         .where(F.col("code") != F.col("next_code"))
     )
     later = (

@@ -76,20 +76,26 @@ def describe(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Da
 def _clip_small(small: DataFrame, columns: Sequence[str], deviations: float) -> DataFrame:
     @F.pandas_udf("n_kept long, n_removed long, mean double, stddev double, rounds int")
     def clip(groups: pd.Series) -> pd.DataFrame:
+        # All groups of a batch are clipped together, and each drops out once it has no outlier.
         sizes = groups.map(len).to_numpy()
-        values, owner = np.concatenate(groups.to_numpy()), np.repeat(np.arange(len(sizes)), sizes)
-        passes = np.zeros(len(sizes), "int32")
-        while True:
-            n = np.bincount(owner)
-            mean = np.bincount(owner, values) / n
-            distance = np.abs(values - mean[owner])
-            stddev = np.sqrt(np.bincount(owner, distance**2) / np.where(n > 1, n - 1, np.nan))
-            is_outlier = distance > (deviations * stddev + OUTLIER_SLACK)[owner]
-            if not is_outlier.any():
-                counts = {"n_kept": n, "n_removed": sizes - n}
-                return pd.DataFrame(counts | {"mean": mean, "stddev": stddev, "rounds": passes})
-            passes[np.unique(owner[is_outlier])] += 1
-            values, owner = values[~is_outlier], owner[~is_outlier]
+        values, active = np.concatenate(groups.to_numpy()), np.arange(len(sizes))
+        n, passes = sizes.copy(), np.zeros(len(sizes), "int32")
+        mean, stddev = np.empty((2, len(sizes)))
+        while len(active):
+            counts = n[active]
+            starts = counts.cumsum() - counts
+            mean[active] = np.add.reduceat(values, starts) / counts
+            distance = np.abs(values - mean[active].repeat(counts))
+            freedom = np.where(counts > 1, counts - 1, np.nan)
+            stddev[active] = np.sqrt(np.add.reduceat(distance**2, starts) / freedom)
+            is_outlier = distance > (deviations * stddev[active] + OUTLIER_SLACK).repeat(counts)
+            removed = np.add.reduceat(is_outlier, starts)
+            n[active] -= removed
+            values, active = values[(removed > 0).repeat(counts) & ~is_outlier], active[removed > 0]
+            passes[active] += 1
+        return pd.DataFrame(
+            {"n_kept": n, "n_removed": sizes - n, "mean": mean, "stddev": stddev, "rounds": passes}
+        )
 
     gathered = _gather(small, columns).where(F.size("readings") > 0)
     return gathered.select("group", "parameter", clip("readings").alias("clipped")).select(

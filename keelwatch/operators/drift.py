@@ -114,6 +114,8 @@ def before_and_after_services(history: DataFrame, records: DataFrame, days: int
         .distinct()
         .withColumn("offset", F.explode(F.sequence(F.lit(-days), F.lit(days))))
         .withColumn("day", F.date_add("service_date", "offset"))
+        # Spark's size estimate ignores the explode, and could take this for small.
+        .hint("merge")
     )
     both_sides = {}
     for side, condition in {"before": "offset < 0", "after": "offset > 0"}.items():

@@ -39,25 +39,27 @@ def _gather(rows: DataFrame, keys: list[str], columns: Sequence[str]) -> DataFra
             F.filter("ts", lambda _, no: F.get("cells", no).isNotNull()).alias("times"),
             F.array_compact("cells").alias("readings"),
         )
-        .withColumn("n_own", F.size("readings"))
     )
 
 
 def _gather_by_day(rows: DataFrame, columns: Sequence[str], depth: int) -> DataFrame:
-    """Like ``_gather`` for each day, with up to ``depth`` earlier readings before the day's own."""
+    """Like ``_gather`` for each day, with ``n_old`` earlier readings before the day's own."""
 
     def tail(values: Column) -> Column:
         return F.slice(values, F.greatest(F.size(values) - depth + 1, F.lit(1)), depth)
 
     key = ["group", "day", "channel"]
-    days = _gather(rows.withColumn("day", day_of("ts")), key[:2], columns).where(F.col("n_own") > 0)
+    # As a struct the day is never null, so the join below adds no filter to just one of its sides,
+    # and both can read the same shuffle.
+    days = _gather(rows.withColumn("day", F.struct(day_of("ts"))), key[:2], columns)
+    days = days.where(F.size("readings") > 0)
     before = Window.partitionBy("group", "channel").orderBy("day").rowsBetween(-depth, -1)
     handed_on = days.select(*key, *named({name: tail(F.col(name)) for name in _ARRAYS})).select(
         *key, *named({f"old_{n}": tail(F.flatten(F.collect_list(n).over(before))) for n in _ARRAYS})
     )
     joined = days.join(handed_on.hint("shuffle_hash"), key)
     whole = {name: F.concat(f"old_{name}", name) for name in _ARRAYS}
-    return joined.select("group", "channel", *named(whole), "n_own")
+    return joined.select("group", "channel", *named(whole), F.size("old_times").alias("n_old"))
 
 
 def with_lookback(
@@ -68,7 +70,7 @@ def with_lookback(
     On these rows, ``earlier`` reaches up to ``depth`` steps back, and is null before the start.
     """
     small, large = split_by_group_size(rows, keys, columns)
-    series = _gather(small, ["group"], columns)
+    series = _gather(small, ["group"], columns).withColumn("n_old", F.lit(0))
     if large is not None:
         series = series.unionByName(_gather_by_day(large, columns, depth))
 
@@ -77,8 +79,7 @@ def with_lookback(
         parts = {name: F.slice(name, start - lead + 1, lead + _BLOCK) for name in _ARRAYS}
         return F.struct(lead.alias("lead"), *named(parts))
 
-    size = F.size("readings")
-    starts = F.sequence(size - F.col("n_own"), size, F.lit(_BLOCK))
+    starts = F.sequence("n_old", F.size("readings"), F.lit(_BLOCK))
     return (
         series.select("group.*", "channel", F.inline(F.transform(starts, block)))
         .select("*", F.posexplode("readings").alias("index", "reading"))

@@ -36,10 +36,12 @@ def fleet() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
-@pytest.fixture
-def as_if_huge(spark):
+@pytest.fixture(params=["large engines", "large fleet"])
+def as_if_huge(spark, request):
     """Lower the size limits, so that small data takes the routes meant for large data."""
-    settings = {BROADCAST_ROWS: "0", GROUP_ROWS: "40", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    settings = {GROUP_ROWS: "40"}
+    if request.param == "large fleet":
+        settings |= {BROADCAST_ROWS: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield
