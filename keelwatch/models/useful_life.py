@@ -1,11 +1,14 @@
-"""How many more hours each engine can be expected to run before it needs repair.
+"""How long each engine can be expected to run before it needs repair.
 
 Two horizons are estimated, and the nearer one counts:
 
-* by drift: when the first parameter that is steadily creeping will leave its tolerance;
-* by alerts: the run hours to be expected until the next day with a severe alert.
+* by drift: when the first parameter that has been creeping since the latest service, load allowed
+  for, will leave its tolerance;
+* by alerts: the expected wait for a severe alert, at the risk that the engine's latest readings
+  and alerts imply.
 
-Both look only at the engine's recent days, and never further back than its latest service.
+Both assume that the engine goes on as it is now. They serve to rank the engines that need attention
+soon; a long horizon only means that nothing is amiss yet.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -14,8 +17,7 @@ from pyspark.sql import functions as F
 from keelwatch import scratch
 from keelwatch.functions.clock import day_of
 from keelwatch.functions.engine import DRIFT_TOLERANCE, is_running
-from keelwatch.functions.schedule import positive
-from keelwatch.operators.alerts import is_severe
+from keelwatch.models.risk import HORIZON_DAYS, RiskModel, risk_cases
 from keelwatch.operators.registry import engine_models
 from keelwatch.operators.relational import first_per_key, stack_readings
 from keelwatch.operators.trends import trend_samples
@@ -25,28 +27,20 @@ WEAR_PARAMETERS = ("coolant_temp", "exh_l", "exh_r", "fuel_press", "oil_press",
 
 # A creep counts if it shows on this many days and its slope is this many standard errors.
 _MIN_DAYS, _MIN_T_VALUE = 8, 3.0
-# An engine's fault rate is blended with its model's, as if it had run this long at that rate.
-_PRIOR_HOURS = 100.0
 
 
-def _engine_days(
-    history: DataFrame, alerts: DataFrame, records: DataFrame, recent_days: int
-) -> DataFrame:
-    """One row per asset and day with samples: hours run, mean readings, fault and recency."""
+def _engine_days(history: DataFrame, records: DataFrame, recent_days: int) -> DataFrame:
+    """One row per asset and day with samples: its hours run, mean readings and recency."""
     hours = F.max("smh") - F.min("smh")
     means = [F.avg(F.when(is_running(), F.col(c))).alias(c) for c in ("load_pct", *WEAR_PARAMETERS)]
-    days = (
-        trend_samples(history)
-        .groupBy("asset", day_of("ts").alias("day"))
-        .agg(F.when(hours <= 24, hours).alias("hours"), *means)
-    )
-    faults = alerts.where(is_severe()).select("asset", day_of("ts").alias("day")).distinct()
     services = records.select("asset", F.col("service_date").alias("day")).distinct()
     is_service, day = F.col("is_service").isNotNull(), F.col("day")
     whole = Window.partitionBy("asset")
     last_service = F.max(F.when(is_service & (day <= F.col("as_of")), day)).over(whole)
     return (
-        days.join(faults.withColumn("faults", F.lit(1)), ["asset", "day"], "left")
+        trend_samples(history)
+        .groupBy("asset", day_of("ts").alias("day"))
+        .agg(F.when(hours <= 24, hours).alias("hours"), *means)
         .unionByName(services.withColumn("is_service", F.lit(True)), allowMissingColumns=True)
         .withColumn("as_of", F.max(F.when(~is_service, day)).over(whole))
         .withColumn("last_service", last_service)
@@ -84,6 +78,17 @@ def _drift_horizons(days: DataFrame, tolerance: float) -> DataFrame:
     return first_per_key(horizons, ["asset"], "days_by_drift", "parameter")
 
 
+def _alert_horizons(history: DataFrame, alerts: DataFrame) -> DataFrame:
+    """For each asset, the mean wait for an event that has its latest weekly risk."""
+    cases = scratch.stage(risk_cases(history, alerts), "risk-cases")
+    last_day = cases.select(F.max("sample_date")).scalar()
+    is_decided = F.date_add("sample_date", HORIZON_DAYS) <= last_day
+    latest = first_per_key(cases, ["asset"], F.desc("sample_date"))
+    wait = F.try_divide(F.lit(HORIZON_DAYS), -F.log1p(-F.col("risk")))
+    days = F.when(F.col("risk") < 1, wait).otherwise(0.0).alias("days_by_alerts")
+    return RiskModel.fit(cases.where(is_decided)).predict(latest).select("asset", days)
+
+
 def useful_life(
     history: DataFrame,
     alerts: DataFrame,
@@ -94,44 +99,28 @@ def useful_life(
 ) -> DataFrame:
     """For each registered asset with samples, both horizons, the nearer, and what sets it.
 
-    ``limited_by`` is a parameter or ``alerts``. A horizon is null if nothing points to one.
+    They count from ``as_of``, the asset's last day with samples. ``limited_by`` is a parameter or
+    ``alerts``. A horizon is null if nothing points to one, and hours are null without a meter.
     """
-    days = scratch.stage(_engine_days(history, alerts, records, recent_days), "engine-days")
-    is_recent, metered_fault = F.col("is_recent"), F.when(F.col("hours") >= 0, F.col("faults"))
-    engines = (
+    days = scratch.stage(_engine_days(history, records, recent_days), "engine-days")
+    by_drift, by_alerts = F.col("days_by_drift"), F.col("days_by_alerts")
+    nearer = F.least(by_drift, by_alerts)
+    cause = F.when(nearer == by_drift, F.col("parameter")).when(nearer == by_alerts, "alerts")
+    return (
         days.groupBy("asset", "as_of", "last_service")
-        .agg(
-            positive(F.avg("hours")).alias("hours_per_day"),
-            F.sum("hours").alias("hours"),
-            F.count(metered_fault).alias("faults"),
-            F.zeroifnull(F.sum(F.when(is_recent, F.col("hours")))).alias("recent_hours"),
-            F.count(F.when(is_recent, metered_fault)).alias("recent_faults"),
-        )
+        .agg(F.avg("hours").alias("hours_per_day"))
         .join(engine_models(registry), "asset")
-        .withColumn("kind", F.struct("model"))
-    )
-    rates = engines.groupBy("kind").agg(F.try_divide(F.sum("faults"), F.sum("hours")).alias("rate"))
-    by_drift, by_alerts = F.col("hours_by_drift"), F.col("hours_by_alerts")
-    remaining = F.least(by_drift, by_alerts)
-    cause = F.when(remaining == by_drift, F.col("parameter")).when(remaining == by_alerts, "alerts")
-    expected_faults = F.col("recent_faults") + _PRIOR_HOURS * F.col("rate")
-    return (
-        engines.join(rates, "kind")
+        .join(_alert_horizons(history, alerts), "asset")
         .join(_drift_horizons(days, tolerance), "asset", "left")
-        .withColumn("hours_by_drift", F.col("days_by_drift") * F.col("hours_per_day"))
-        .withColumn(
-            "hours_by_alerts", F.try_divide(F.col("recent_hours") + _PRIOR_HOURS, expected_faults)
-        )
         .select(
             "asset",
             "model",
             "as_of",
             "last_service",
-            "hours_per_day",
             by_drift,
             by_alerts,
-            remaining.alias("remaining_hours"),
-            (remaining / F.col("hours_per_day")).alias("remaining_days"),
+            nearer.alias("remaining_days"),
+            (nearer * F.col("hours_per_day")).alias("remaining_hours"),
             cause.alias("limited_by"),
         )
     )

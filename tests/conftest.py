@@ -36,6 +36,11 @@ def fleet() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def large_fleet() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
 @pytest.fixture(params=["large engines", "large fleet"])
 def as_if_huge(spark, request):
     """Lower the size limits, so that small data takes the routes meant for large data."""

@@ -9,6 +9,7 @@ import pytest
 from keelwatch.models.anomaly import SCORED_CHANNELS
 from keelwatch.models.modes import MODE_CHANNELS
 from keelwatch.models.risk import risk_cases
+from keelwatch.models.useful_life import useful_life
 from keelwatch.queries import alerts, models, sql, trends
 from keelwatch.sources.tables import FleetTables
 from tests.builders import at, read_fleet, rows_of, write_fleet
@@ -241,5 +242,21 @@ def test_useful_life_foresees_when_a_creep_leaves_its_tolerance(spark, tmp_path)
     assert life["creeping"].limited_by == "coolant_temp"
     assert life["creeping"].remaining_days == pytest.approx(fails_on - 199, abs=1)
     assert life["faulty"].limited_by == "alerts"
-    assert life["faulty"].remaining_hours == pytest.approx(100)
-    assert life["healthy"].remaining_hours is None and life["repaired"].remaining_hours is None
+    assert life["faulty"].remaining_hours == pytest.approx(10 * life["faulty"].remaining_days)
+    assert life["faulty"].remaining_days < 20 < life["healthy"].remaining_days
+    assert life["healthy"].days_by_drift is None and life["repaired"].days_by_drift is None
+
+
+def test_engines_with_less_life_left_raise_severe_alerts_sooner(spark, large_fleet):
+    tables = FleetTables(spark, large_fleet)
+    severe = frame(large_fleet, "FROM stored_alerts WHERE severity = 'High'")
+    sooner, later = [], []
+    # Faults come in waves, so the days after any single date may hold too few to judge by.
+    for cut in ("2024-04-15", "2024-05-15", "2024-06-15", "2024-07-10", "2024-08-01", "2024-08-28"):
+        known = f"to_date(ts) < '{cut}'"
+        history, raised = (tables[t].where(known) for t in ("engine_history", "stored_alerts"))
+        life = useful_life(history, raised, tables["service_records"], tables["asset_registry"])
+        failed = set(severe.asset[(severe.ts - at(cut)).dt.days.between(0, 9)])
+        for engine in life.where(f"as_of >= date_sub('{cut}', 12)").collect():
+            (sooner if engine.asset in failed else later).append(engine.remaining_days)
+    assert np.mean(np.less.outer(sooner, later)) > 0.65
