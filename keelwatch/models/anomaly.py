@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from keelwatch import scratch
 from keelwatch.functions.engine import is_running
 from keelwatch.functions.schedule import positive
-from keelwatch.operators.relational import join_lookup, named
+from keelwatch.operators.relational import complete, join_lookup, named
 
 SCORED_CHANNELS = ("load_pct", "coolant_temp", "oil_press", "fuel_rate", "exh_l")
 
@@ -57,7 +57,7 @@ def anomaly_scores(
 
     It is null for an asset with a channel that never varies, or that follows from the others.
     """
-    samples = history.where(is_running()).select("asset", "ts", *channels).dropna()
+    samples = complete(history.where(is_running()), "asset", "ts", *channels)
     shapes = scratch.stage(_learn_shapes(samples, channels, min_samples), "channel-shapes")
     scored = join_lookup(samples, shapes, ["asset"], salt_by="ts")
     whitened: list[Column] = []

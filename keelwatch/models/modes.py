@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from keelwatch.models.linear import settled
+from keelwatch.operators.relational import complete
 from keelwatch.schemas import DOUBLE, TEXT, schema_of
 from keelwatch.sinks.destination import Draft, Release
 from keelwatch.sources.frames import small_table
@@ -30,7 +31,7 @@ _DECIMALS = 9
 
 def mode_samples(history: DataFrame) -> DataFrame:
     """The timed samples that have all the channels by which modes are told apart."""
-    return history.select("asset", "ts", *MODE_CHANNELS).dropna()
+    return complete(history, "asset", "ts", *MODE_CHANNELS)
 
 
 def _cluster_cells(cells: np.ndarray, weights: np.ndarray, modes: int) -> np.ndarray:

@@ -26,7 +26,7 @@ RUN_SESSIONS = Runs(
 
 def session_samples(history: DataFrame) -> DataFrame:
     """The samples, and the channels of them, that spells of running are made from."""
-    known = history.dropna(subset=["ts", "rpm"])
+    known = timed(history).where(F.col("rpm").isNotNull())
     return known.select("asset", "ts", "rpm", "load_pct", "total_fuel")
 
 

@@ -17,6 +17,11 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def complete(rows: DataFrame, *columns: str) -> DataFrame:
+    """Those columns of the rows that have them all. Unlike ``dropna``, this reaches the scan."""
+    return rows.select(*columns).where(" AND ".join(f"{name} IS NOT NULL" for name in columns))
+
+
 def short_list(column: DataFrame) -> list[Any]:
     """The distinct non-null values of a one-column list of settings, for use in expressions.
 

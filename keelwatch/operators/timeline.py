@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelwatch.functions.clock import day_of, epoch_seconds, seconds, seconds_between
+from keelwatch.functions.clock import DAY, day_of, epoch_seconds, seconds, seconds_between
 from keelwatch.operators.relational import named
 
 # For each column, an aggregate that can be applied again to its own results: sum, min or max.
@@ -34,6 +34,8 @@ def _combined(measures: Measures) -> list[Column]:
 
 def _lend_to_neighbour(rows: DataFrame, reach: int) -> DataFrame:
     """Give each row its ``day``, and copy it to the day ``reach`` seconds away if that differs."""
+    if abs(reach) > DAY:
+        raise ValueError("Rows can be matched across at most a day.")
     own, other = day_of("ts"), day_of(F.col("ts") + seconds(reach))
     days = F.when(own == other, F.array(own)).otherwise(F.array(own, other))
     return rows.select("*", F.posexplode(days).alias("copy_no", "day"))

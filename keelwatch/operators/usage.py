@@ -11,7 +11,7 @@ from keelwatch.channels import COUNTERS
 from keelwatch.functions.clock import DAY, HOUR, day_of, month_of, seconds_between
 from keelwatch.functions.engine import middle_of
 from keelwatch.operators.registry import with_model
-from keelwatch.operators.relational import stack_readings
+from keelwatch.operators.relational import complete, stack_readings
 from keelwatch.operators.timeline import timed, with_next, with_previous
 
 
@@ -68,7 +68,7 @@ def usage_rollup(daily: DataFrame, registry: DataFrame) -> DataFrame:
 def backtest_daily_hours(history: DataFrame) -> DataFrame:
     """For each asset and month, the daily run hours as the earlier days foretold and as run."""
     days = (
-        history.dropna(subset=["ts", "smh"])
+        complete(history, "asset", "ts", "smh")
         .groupBy("asset", day_of("ts").alias("day"))
         .agg(
             (F.max("smh") - F.min("smh")).alias("used"),
@@ -111,7 +111,7 @@ def counter_faults(history: DataFrame, slack_hours: float = 1.0) -> DataFrame:
 
 def fuel_rate_by_counter(history: DataFrame, max_gap: int = HOUR) -> DataFrame:
     """For each sample, as ``value``, the litres per hour by which the fuel counter then rose."""
-    metered = history.select("asset", "ts", "total_fuel").dropna()
+    metered = complete(history, "asset", "ts", "total_fuel")
     steps = with_next(metered, ["asset"], ["total_fuel"], max_gap)
     rise = F.col("next_total_fuel") - F.col("total_fuel")
     rate = F.try_divide(rise * HOUR, "step_seconds")
@@ -120,7 +120,7 @@ def fuel_rate_by_counter(history: DataFrame, max_gap: int = HOUR) -> DataFrame:
 
 def reconcile_fuel(history: DataFrame, max_gap: int = HOUR) -> DataFrame:
     """For each asset and month, the litres by the integrated fuel rate and by the counter."""
-    measured = history.select("asset", "ts", "fuel_rate", "total_fuel").dropna()
+    measured = complete(history, "asset", "ts", "fuel_rate", "total_fuel")
     hours = F.col("step_seconds") / HOUR
     mean_rate = (F.col("fuel_rate") + F.col("next_fuel_rate")) / 2
     return (

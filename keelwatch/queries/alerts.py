@@ -11,7 +11,11 @@ from keelwatch.sources.tables import FleetTables
 
 
 def alert_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The stored alerts and the unpacked alert sheets, as one history without duplicates."""
+    """The stored alerts and the unpacked alert sheets, as one history without duplicates.
+
+    New alerts must come from a selected sheet and a registered engine and pass the blocklist;
+    stored ones are taken as they are. Alerts are the same if all seven columns are, to the second.
+    """
     tables = FleetTables(spark, folder)
     summaries = tables["alert_summaries"]
     rows = alerts.in_selected_sheets(tables["alert_rows"], summaries)
@@ -39,13 +43,21 @@ def alert_csv_export(spark: SparkSession, folder: str, output: str | None = None
 
 
 def alert_summary_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Each workbook's summary against its unit sheets, and which sheets the alert job skips."""
+    """Each workbook's summary against its unit sheets, and which sheets the alert job skips.
+
+    ``verdict`` is ``match``, ``mismatch``, ``no_sheet`` for a claim without rows, or ``unlisted``
+    for rows without a claim.
+    """
     tables = FleetTables(spark, folder)
     return alerts.reconcile_summaries(tables["alert_rows"], tables["alert_summaries"])
 
 
 def blocklist_effect(spark: SparkSession, folder: str) -> DataFrame:
-    """What each blocklist entry removes or blanks, and how many stored alerts still carry it."""
+    """What each blocklist entry removes or blanks, and how many stored alerts still carry it.
+
+    An entry drops the exported rows that have it as their code, and blanks it in the other texts of
+    the rows that survive. Entries that match nothing are listed too.
+    """
     tables = FleetTables(spark, folder)
     return alerts.blocklist_hits(
         tables["alert_rows"], tables["stored_alerts"], tables["invalid_values"]
@@ -53,18 +65,28 @@ def blocklist_effect(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alert_episodes(spark: SparkSession, folder: str) -> DataFrame:
-    """Runs of the same alert on one engine, so that a chattering fault counts once."""
+    """Runs of the same alert on one engine, so that a chattering fault counts once.
+
+    An episode ends when its code stays quiet for over half an hour.
+    """
     return alert_patterns.episodes(FleetTables(spark, folder)["stored_alerts"])
 
 
 def alerts_with_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Each alert beside what its engine last reported before it."""
+    """Each alert beside what its engine last reported before it.
+
+    All readings come from one sample, at most an hour old. Without one they are null, and the alert
+    stays.
+    """
     tables = FleetTables(spark, folder)
     return alert_context.with_last_sample(tables["stored_alerts"], tables["engine_history"])
 
 
 def readings_before_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """How each engine was running in the six hours before each of its severe alerts."""
+    """How each engine was running in the six hours before each of its severe alerts.
+
+    The alert's own second is left out. An alert without samples stays, with a count of 0.
+    """
     tables = FleetTables(spark, folder)
     return alert_context.conditions_before(
         alert_context.severe_occurrences(tables["stored_alerts"]),
@@ -73,27 +95,44 @@ def readings_before_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alert_rates(spark: SparkSession, folder: str) -> DataFrame:
-    """Alerts per 100 run hours by month, so that busy and idle engines compare fairly."""
+    """Alerts per 100 run hours by month, so that busy and idle engines compare fairly.
+
+    A month's run hours are the range of its hour counter. Without any, the rate is null.
+    """
     tables = FleetTables(spark, folder)
     return alert_context.alerts_per_run_hour(tables["stored_alerts"], tables["engine_history"])
 
 
 def top_alert_codes(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten most frequent codes of each engine model in each month."""
+    """The ten most frequent codes of each engine model in each month.
+
+    Ties go to the code that sorts first. Unregistered engines form a null model.
+    """
     tables = FleetTables(spark, folder)
     return alert_patterns.most_frequent_codes(tables["stored_alerts"], tables["asset_registry"])
 
 
 def alert_followers(spark: SparkSession, folder: str) -> DataFrame:
-    """Which codes tend to follow which others on the same engine within ten minutes."""
+    """Which codes tend to follow which others on the same engine within ten minutes.
+
+    An occurrence counts once for each other code that follows it, with the wait for that code's
+    first; the same second doesn't count. ``share`` is of all the occurrences of the first code.
+    """
     return alert_patterns.followers(FleetTables(spark, folder)["stored_alerts"])
 
 
 def approx_engines_per_alert(spark: SparkSession, folder: str) -> DataFrame:
-    """How many engines each code reaches, per month and so far, to spot faults that spread."""
+    """How many engines each code reaches, per month and so far, to spot faults that spread.
+
+    The engine counts are estimates, good to about one percent. The alert counts are exact.
+    """
     return alert_patterns.code_reach(FleetTables(spark, folder)["stored_alerts"])
 
 
 def alert_association_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """The codes that tend to come with another code on the same engine and day."""
+    """The codes that tend to come with another code on the same engine and day.
+
+    One or two codes imply a third if it comes on at least half of their days. The combination must
+    occur on three days or more, and on at least one in 500 of all the engine days with alerts.
+    """
     return alert_patterns.association_rules(FleetTables(spark, folder)["stored_alerts"])

@@ -16,7 +16,11 @@ from keelwatch.sources.tables import FleetTables
 def fleet_refresh(
     spark: SparkSession, folder: str, output: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Append the uploads and publish all six outputs. Tells each asset's rows in each output."""
+    """Append the uploads and publish all six outputs. Tells each asset's rows in each output.
+
+    The counts are taken from the written files. Without a clean new sample only the history and the
+    alerts are renewed. Damaged files and rejected lines are quarantined beside the outputs.
+    """
     options = RefreshOptions(forecast=ForecastOptions(run_date))
     release = refresh(FleetTables(spark, folder), Destination(spark, output), options)
     return export_contents(release).drop("first_ts", "last_ts")
@@ -25,13 +29,21 @@ def fleet_refresh(
 def fleet_rebuild(
     spark: SparkSession, folder: str, output: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Publish history, alerts and forecast from the uploads alone, whatever was stored before."""
+    """Publish history, alerts and forecast from the uploads alone, whatever was stored before.
+
+    Nothing is trimmed by age. Tells each asset's rows in each output, with their first and last
+    time; the forecast has no times.
+    """
     options = RefreshOptions(rebuild=True, trends=None, forecast=ForecastOptions(run_date))
     return export_contents(refresh(FleetTables(spark, folder), Destination(spark, output), options))
 
 
 def fleet_health_overview(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
-    """One line per registered engine: last contact, next service, drift and severe alerts."""
+    """One line per registered engine: last contact, next service, drift and severe alerts.
+
+    The next service is the earliest due date by either counter. Drift is that of the engine's
+    latest month, and alerts count if they lie in the last 30 days of the fleet's alert history.
+    """
     tables = FleetTables(spark, folder)
     history, alerts = tables["engine_history"], tables["stored_alerts"]
     return health_overview(history, alerts, service_book(tables), ForecastOptions(run_date))

@@ -15,7 +15,12 @@ from keelwatch.sources.tables import FleetTables
 
 
 def telemetry_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The trimmed stored history and the unpacked logs, as one row per engine and second."""
+    """The trimmed stored history and the unpacked logs, as one row per engine and second.
+
+    Stored rows go if they are over 180 days older than the latest stored one. New samples count
+    however old they are, and the last to arrive replaces the whole row, nulls included. The
+    published table keeps the extra channels too.
+    """
     tables = FleetTables(spark, folder)
     logs = inputs.raw_logs(tables)
     with Destination(spark, output).publishing() as draft:
@@ -26,7 +31,10 @@ def telemetry_history(spark: SparkSession, folder: str, output: str | None = Non
 def telemetry_history_from_archives(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
-    """The same history, with the uploaded archives in place of the unpacked logs."""
+    """The same history, with the uploaded archives in place of the unpacked logs.
+
+    An unreadable archive adds nothing and is quarantined.
+    """
     tables = FleetTables(spark, folder)
     with Destination(spark, output).publishing() as draft:
         telemetry.publish_history_from_uploads(draft, tables, tables["engine_history"])
@@ -34,7 +42,11 @@ def telemetry_history_from_archives(
 
 
 def replay_exports(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The history that one run per export would leave, each run with its own retention cut."""
+    """The history that one run per export would leave, each run with its own retention cut.
+
+    The cutoff moves on as newer samples come in, so this keeps less than one merge of all exports.
+    ``export_id`` is null on the rows that were stored before.
+    """
     tables = FleetTables(spark, folder)
     last_export = tables["log_rows"].select(F.max("export_id")).scalar()
     with Destination(spark, output).publishing() as draft:
@@ -45,7 +57,12 @@ def replay_exports(spark: SparkSession, folder: str, output: str | None = None)
 
 
 def history_change_feed(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """What merging the logs inserts, updates and expires. The output has the values too."""
+    """What merging the logs inserts, updates and expires. The output has the values too.
+
+    An update names the channels that differ and counts those that lost their value. A sample that
+    is delivered again unchanged is no change. ``history.apply_changes`` updates a copy from the
+    feed.
+    """
     tables = FleetTables(spark, folder)
     with Destination(spark, output).publishing() as draft:
         changes = history.history_changes(tables["engine_history"], inputs.clean_samples(tables))
@@ -56,7 +73,11 @@ def history_change_feed(spark: SparkSession, folder: str, output: str | None = N
 def history_retention(
     spark: SparkSession, folder: str, output: str | None = None, days: int = history.RETENTION_DAYS
 ) -> DataFrame:
-    """Publish the stored history's last ``days``, and tell what each engine loses by that."""
+    """Publish the stored history's last ``days``, and tell what each engine loses by that.
+
+    The cutoff counts back from the whole fleet's latest sample, not from today, so a silent engine
+    can lose everything. Rows without a time go too.
+    """
     stored = FleetTables(spark, folder)["engine_history"]
     with Destination(spark, output).publishing() as draft:
         draft.write_table("history", history.retain_recent(stored, days))
@@ -64,7 +85,11 @@ def history_retention(
 
 
 def history_csv_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Publish the stored history as sorted CSV, and load it back with each record's line number."""
+    """Publish the stored history as sorted CSV, and load it back with each record's line number.
+
+    Rows ascend by asset and then by time, a missing time first. The numbers run across all the
+    files.
+    """
     stored = FleetTables(spark, folder)["engine_history"]
     with Destination(spark, output).publishing() as draft:
         telemetry.export_history(draft, with_exhaust_diff(stored))

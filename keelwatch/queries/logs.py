@@ -13,24 +13,40 @@ from keelwatch.sources.tables import FleetTables
 
 
 def split_multi_engine_logs(spark: SparkSession, folder: str) -> DataFrame:
-    """Each log line once per engine in its file, with that engine's columns."""
+    """Each log line once per engine in its file, with that engine's columns.
+
+    Only the sample time is given to all of them. Files without a serial in their name give nothing;
+    whether an engine is registered doesn't matter yet.
+    """
     tables = FleetTables(spark, folder)
     return layouts.split_lines(inputs.raw_logs(tables), tables["asset_rules"])
 
 
 def resolve_log_headers(spark: SparkSession, folder: str) -> DataFrame:
-    """The header that feeds each channel of each log, and whether a rename or an alias chose it."""
+    """The header that feeds each channel of each log, and whether a rename or an alias chose it.
+
+    Only the logs of registered engines count, and extra channels need the engine to have their
+    profile.
+    """
     return layouts.mapped_headers(inputs.layouts(FleetTables(spark, folder)))
 
 
 def parse_log_times(spark: SparkSession, folder: str) -> DataFrame:
-    """Each line's time as written, the number of its format, and the time that it means."""
+    """Each line's time as written, the number of its format, and the time that it means.
+
+    Formats may be mixed within a log. Months come before days, and two-digit years lie in this
+    century. Both results are null for anything but a real date and time.
+    """
     tables = FleetTables(spark, folder)
     return samples.line_times(tables["log_rows"], tables["header_aliases"])
 
 
 def clean_log_samples(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The log lines in one typed schema, without invalid values. The rest is quarantined."""
+    """The log lines in one typed schema, without invalid values. The rest is quarantined.
+
+    A line stays if it has a registered engine, a time and at least one reading. Repeats stay too.
+    ``is_child`` marks the engines that were split off another's file.
+    """
     parsed = scratch.stage(inputs.parsed_lines(FleetTables(spark, folder)), "parsed-lines")
     with Destination(spark, output).publishing() as draft:
         draft.write_table("rejected_lines", samples.rejected_lines(parsed))
@@ -41,7 +57,11 @@ def clean_log_samples(spark: SparkSession, folder: str, output: str | None = Non
 
 
 def log_row_accounting(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """How many lines of each export are kept, replaced or rejected. The last are quarantined."""
+    """How many lines of each export are kept, replaced or rejected. The last are quarantined.
+
+    A line counts once per engine in it. It is ``replaced`` if a later line has the same engine and
+    second. The rejections are ``no_serial``, ``unregistered``, ``empty`` and ``bad_time``.
+    """
     lines = inputs.parsed_lines(FleetTables(spark, folder))
     parsed = scratch.stage(lines.drop(*STANDARD_CHANNELS, "extras", "cyl_spread"), "parsed-lines")
     with Destination(spark, output).publishing() as draft:
@@ -50,19 +70,30 @@ def log_row_accounting(spark: SparkSession, folder: str, output: str | None = No
 
 
 def extra_channel_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """The cylinder and electrical readings of the engines set up for them, as a long table."""
+    """The cylinder and electrical readings of the engines set up for them, as a long table.
+
+    Only the last sample for each engine and second counts, so readings go with a replaced sample.
+    """
     tables = FleetTables(spark, folder)
     return samples.extra_readings(inputs.samples_with_extras(tables), tables["header_aliases"])
 
 
 def cylinder_deviation(spark: SparkSession, folder: str) -> DataFrame:
-    """Which cylinders run hotter or colder than the rest of their engine, month by month."""
+    """Which cylinders run hotter or colder than the rest of their engine, month by month.
+
+    A port is measured against the median of its own sample, which needs two ports or more. Ports
+    that tie for hottest or coldest all count.
+    """
     tables = FleetTables(spark, folder)
     return sensors.port_deviations(inputs.samples_with_extras(tables), tables["header_aliases"])
 
 
 def generator_phase_imbalance(spark: SparkSession, folder: str) -> DataFrame:
-    """How unevenly each generator's current and voltage lie on its three phases, day by day."""
+    """How unevenly each generator's current and voltage lie on its three phases, day by day.
+
+    A sample's imbalance is the furthest that a phase lies from the mean of all three, in percent of
+    that mean. Samples that lack a phase or a positive mean are skipped.
+    """
     tables = FleetTables(spark, folder)
     return sensors.daily_phase_imbalance(
         inputs.samples_with_extras(tables), tables["header_aliases"]
@@ -70,20 +101,31 @@ def generator_phase_imbalance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def missing_essential_channels(spark: SparkSession, folder: str) -> DataFrame:
-    """The essential channels that each engine's logs lack, so that its rules can be fixed."""
+    """The essential channels that each engine's logs lack, so that its rules can be fixed.
+
+    A channel is lacking if no header feeds it. A column that is there but empty doesn't count.
+    """
     tables = FleetTables(spark, folder)
     return log_quality.missing_essentials(inputs.layouts(tables), tables["header_aliases"])
 
 
 def non_numeric_channels(spark: SparkSession, folder: str) -> DataFrame:
-    """For each mapped log column, how many cells are empty, invalid, readings or junk."""
+    """For each mapped log column, how many cells are empty, invalid, readings or junk.
+
+    The four counts add up to the log's lines. ``all_numeric`` disregards empty cells, and holds for
+    numbers that are listed as invalid too.
+    """
     tables = FleetTables(spark, folder)
     invalid = invalid_texts(tables["invalid_values"], "reading")
     return log_quality.cell_classes(inputs.mapped_cells(tables), invalid)
 
 
 def unregistered_assets(spark: SparkSession, folder: str) -> DataFrame:
-    """The serials whose logs or alerts are skipped because the registry lacks them."""
+    """The serials whose logs or alerts are skipped because the registry lacks them.
+
+    ``origin`` is ``logs`` or ``alerts``. A serial in another case or with a stray space is
+    unregistered.
+    """
     tables = FleetTables(spark, folder)
     registry = tables["asset_registry"]
     logs = layouts.split_logs(inputs.raw_logs(tables).files, tables["asset_rules"])
@@ -93,11 +135,18 @@ def unregistered_assets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unmapped_headers(spark: SparkSession, folder: str) -> DataFrame:
-    """The log columns that are dropped, each with the nearest accepted header as a hint."""
+    """The log columns that are dropped, each with the nearest accepted header as a hint.
+
+    An ``edit_distance`` of 0 is an accepted header that lost to a better one, or whose profile the
+    engine lacks.
+    """
     tables = FleetTables(spark, folder)
     return log_quality.dropped_headers(inputs.layouts(tables), tables["header_aliases"])
 
 
 def channel_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """The channels that appear, vanish or change header between an engine's exports."""
+    """The channels that appear, vanish or change header between an engine's exports.
+
+    The engine's last log in each export stands for it. Its first export has nothing to differ from.
+    """
     return log_quality.layout_changes(inputs.layouts(FleetTables(spark, folder)))

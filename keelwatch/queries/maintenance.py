@@ -16,51 +16,88 @@ from keelwatch.sources.workbooks import read_service_workbooks
 
 
 def daily_counter_usage(spark: SparkSession, folder: str) -> DataFrame:
-    """The run hours and litres that each engine used on each day."""
+    """The run hours and litres that each engine used on each day.
+
+    Usage is the day's highest counter minus its lowest. So restarts and jumps aren't corrected, and
+    what is used between two days' samples isn't counted.
+    """
     daily = inputs.daily_usage(FleetTables(spark, folder))
     return daily.select("asset", "usage_date", "n_samples", "smh_used", "fuel_used")
 
 
 def asset_usage_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Each engine's typical daily hours and litres, beside its current counters."""
+    """Each engine's typical daily hours and litres, beside its current counters.
+
+    Typical is the median over the days with readings. Current is the highest, which after a
+    counter's restart is not its latest reading.
+    """
     return usage.usage_profile(inputs.daily_usage(FleetTables(spark, folder)))
 
 
 def fleet_usage_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Run hours and fuel by model and month, with subtotals and a fleet total."""
+    """Run hours and fuel by model and month, with subtotals and a fleet total.
+
+    ``level`` tells a subtotal from the null model of unregistered engines. Litres per hour cover
+    only the days that have both counters.
+    """
     tables = FleetTables(spark, folder)
     return usage.usage_rollup(inputs.daily_usage(tables), tables["asset_registry"])
 
 
 def usage_rate_backtest(spark: SparkSession, folder: str) -> DataFrame:
-    """How well the median daily run hours foretold each month."""
+    """How well the median daily run hours foretold each month.
+
+    The prediction uses only the days before the month. The actual rate runs from the engine's last
+    reading before the month to its last in it.
+    """
     return usage.backtest_daily_hours(FleetTables(spark, folder)["engine_history"])
 
 
 def counter_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    """The counters that ran backwards or jumped, which distorts the forecast."""
+    """The counters that ran backwards or jumped, which distorts the forecast.
+
+    Each reading is compared with the one before, however long ago. Run hours jump if they rise by
+    over an hour more than the time that passed.
+    """
     return usage.counter_faults(FleetTables(spark, folder)["engine_history"])
 
 
 def fuel_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Each engine's fuel counter against its fuel rate added up over time, month by month."""
+    """Each engine's fuel counter against its fuel rate added up over time, month by month.
+
+    Only steps of up to an hour between samples count, each in the month in which it starts. A
+    ``ratio`` far from 1 points to a faulty counter or flow meter.
+    """
     return usage.reconcile_fuel(FleetTables(spark, folder)["engine_history"])
 
 
 def service_schedule_shift(spark: SparkSession, folder: str) -> DataFrame:
-    """Each engine's place in its maintenance cycle, shifted by its last service."""
+    """Each engine's place in its maintenance cycle, shifted by its last service.
+
+    There is a row for each counter. A cycle is the longest interval of the model's plan, and
+    ``cycle_position`` is what the counter has run within the current one, less the shift.
+    """
     return maintenance.cycle_positions(inputs.placed_engines(FleetTables(spark, folder)))
 
 
 def forecast_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """The registered engines that get no forecast, or none for one counter, and why."""
+    """The registered engines that get no forecast, or none for one counter, and why.
+
+    For ``both`` counters the reason is ``no_telemetry``, ``no_plan`` or ``no_counters``. For a
+    single one it is ``no_usage``, ``no_interval`` or ``bad_service``.
+    """
     return maintenance.coverage_gaps(inputs.placed_engines(FleetTables(spark, folder)))
 
 
 def maintenance_forecast(
     spark: SparkSession, folder: str, output: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Publish when each planned service of each engine is next due, by hours and by fuel."""
+    """Publish when each planned service of each engine is next due, by hours and by fuel.
+
+    A date is the engine's last day plus the whole days that what remains will last at its daily
+    rate. It is null for an unusable counter or interval, or if it is implausibly far from
+    ``run_date``.
+    """
     tables = FleetTables(spark, folder)
     book = service_book(tables)
     with Destination(spark, output).publishing() as draft:
@@ -90,7 +127,11 @@ def forecast_after_uploaded_services(
 
 
 def overdue_services(spark: SparkSession, folder: str) -> DataFrame:
-    """The services whose interval has already passed, which the forecast never shows."""
+    """The services whose interval has already passed, which the forecast never shows.
+
+    A task counts from the highest run hours at which it was recorded, and by the shortest interval
+    that the plan has for it.
+    """
     tables = FleetTables(spark, folder)
     return maintenance.overdue(tables["engine_history"], service_book(tables))
 
@@ -98,6 +139,10 @@ def overdue_services(spark: SparkSession, folder: str) -> DataFrame:
 def service_workload_calendar(
     spark: SparkSession, folder: str, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """The services due in each month to the end of the run's year, for planning parts and crews."""
+    """The services due in each month to the end of the run's year, for planning parts and crews.
+
+    A task recurs at its run-hour interval from its forecast date on, at the engine's daily rate.
+    Fuel plays no part.
+    """
     forecast = inputs.forecast(FleetTables(spark, folder), ForecastOptions(run_date))
     return maintenance.workload_calendar(forecast, until=date(run_date.year, 12, 31))

@@ -21,24 +21,39 @@ SCORE_FROM = date(2024, 8, 1)
 
 
 def fuel_curve_fit(spark: SparkSession, folder: str) -> DataFrame:
-    """Each engine's fuel use as a function of load, to compare engines and to budget fuel."""
+    """Each engine's fuel use as a function of load, to compare engines and to budget fuel.
+
+    It is a least-squares line over the running samples. Engines seen at only one load get none.
+    """
     return fits.fuel_curves(FleetTables(spark, folder)["engine_history"])
 
 
 def parameter_wear_rates(spark: SparkSession, folder: str) -> DataFrame:
-    """How fast each parameter of each engine creeps over time, once load is allowed for."""
+    """How fast each parameter of each engine creeps over time, once load is allowed for.
+
+    Days count from the start of 2024. A fit takes 30 running readings that span a week, and is null
+    if load never varies or moves in step with time.
+    """
     return fits.wear_rates(FleetTables(spark, folder)["engine_history"])
 
 
 def sample_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """How unusual each sample's combination of readings is for its engine."""
+    """How unusual each sample's combination of readings is for its engine.
+
+    The score is a squared Mahalanobis distance over five channels, so it averages about 5. Engines
+    with fewer than 30 complete running samples are left out.
+    """
     return anomaly_scores(FleetTables(spark, folder)["engine_history"])
 
 
 def exhaust_temp_model(
     spark: SparkSession, folder: str, output: str | None = None, score_from: date = SCORE_FROM
 ) -> DataFrame:
-    """The measured and the expected exhaust temperature, so that engines running hot stand out."""
+    """The measured and the expected exhaust temperature, so that engines running hot stand out.
+
+    The model learns the left bank from load, speed, inlet air and the engine, on the samples before
+    ``score_from``. The rest are returned.
+    """
     samples = exhaust_samples(FleetTables(spark, folder)["engine_history"])
     is_scored = day_of("ts") >= score_from
     destination = Destination(spark, output)
@@ -49,7 +64,11 @@ def exhaust_temp_model(
 
 
 def operating_modes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Each sample's operating mode, out of five that are learnt from the whole fleet."""
+    """Each sample's operating mode, out of five that are learnt from the whole fleet.
+
+    Modes are clusters of load, speed, fuel rate and exhaust temperature, numbered from 0 by rising
+    load.
+    """
     samples = mode_samples(FleetTables(spark, folder)["engine_history"])
     destination = Destination(spark, output)
     with destination.publishing() as draft:

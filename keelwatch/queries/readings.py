@@ -8,47 +8,80 @@ from keelwatch.sources.tables import FleetTables
 
 
 def rolling_spikes(spark: SparkSession, folder: str) -> DataFrame:
-    """The single readings that leap away from the engine's recent ones at the same load."""
+    """The single readings that leap away from the engine's recent ones at the same load.
+
+    A spike lies over four deviations from the mean of the 20 readings before it in its load band,
+    however old those are.
+    """
     return sensors.spikes(FleetTables(spark, folder)["engine_history"])
 
 
 def stuck_sensors(spark: SparkSession, folder: str) -> DataFrame:
-    """The sensors that kept reporting one value while the engine was running."""
+    """The sensors that kept reporting one value while the engine was running.
+
+    It takes 12 equal readings in a row. Nulls, stops and silences neither count nor end a run.
+    Counters and navigation channels are left out, since they may rest.
+    """
     return sensors.stuck_runs(FleetTables(spark, folder)["engine_history"])
 
 
 def daily_channel_summary(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Publish one row per engine, day and channel, for dashboards and for checking coverage."""
+    """Publish one row per engine, day and channel, for dashboards and for checking coverage.
+
+    A channel without readings on a day with samples keeps its row, with ``n`` at 0.
+    """
     history = FleetTables(spark, folder)["engine_history"]
     with Destination(spark, output).publishing() as draft:
         return draft.write_table("daily_summary", sensors.daily_summary(history))
 
 
 def resample_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Load, speed and fuel rate on a common 15-minute grid, for charting side by side."""
+    """Load, speed and fuel rate on a common 15-minute grid, for charting side by side.
+
+    A grid time takes the reading at that very time, which ``is_measured``, or the straight line
+    between two that are at most an hour apart. Longer gaps stay empty.
+    """
     return sensors.resample(FleetTables(spark, folder)["engine_history"])
 
 
 def load_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Each engine's running time in each load band, month by month."""
+    """Each engine's running time in each load band, month by month.
+
+    A sample lasts until the next, if that comes within an hour. ``share`` is of the engine's month.
+    """
     return activity.time_in_load_bands(FleetTables(spark, folder)["engine_history"])
 
 
 def engine_run_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """Each engine's spells of unbroken running, with their load and fuel."""
+    """Each engine's spells of unbroken running, with their load and fuel.
+
+    A stop or a silence of over an hour ends a spell. Midnight and samples without a speed don't.
+    """
     return activity.run_sessions(FleetTables(spark, folder)["engine_history"])
 
 
 def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """The times when an engine sent nothing for over a day, and how long it ran unseen."""
+    """The times when an engine sent nothing for over a day, and how long it ran unseen.
+
+    An engine that is still silent at the fleet's latest sample has a gap with a null ``gap_end``.
+    """
     return activity.silences(FleetTables(spark, folder)["engine_history"])
 
 
 def daily_distance_and_fuel(spark: SparkSession, folder: str) -> DataFrame:
-    """The distance sailed each day, and the fuel that each engine burnt per kilometre."""
+    """The distance sailed each day, and the fuel that each engine burnt per kilometre.
+
+    A leg joins two valid fixes at most an hour apart, and counts for the day of the first. Fuel
+    covers the legs on which the counter is known and doesn't fall, and needs a kilometre of them
+    for a rate.
+    """
     return activity.daily_voyages(FleetTables(spark, folder)["engine_history"])
 
 
 def berth_areas(spark: SparkSession, folder: str) -> DataFrame:
-    """The harbours and anchorages that the fleet uses."""
+    """The harbours and anchorages that the fleet uses.
+
+    There is a row for each grid cell, of 1/128 degree, with at least three samples below 1 km/h.
+    Cells that touch form an area, which is named after its southernmost, then westernmost, cell.
+    """
     return places.berths(FleetTables(spark, folder)["engine_history"])

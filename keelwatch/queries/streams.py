@@ -32,13 +32,20 @@ def _catch_up(
 def stream_telemetry_upsert(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
-    """The history as log lines stream in. Late and corrected samples replace stored ones."""
+    """The history as log lines stream in. Late and corrected samples replace stored ones.
+
+    It starts as the stored history and is never trimmed. The order of exports decides between
+    samples, not that of batches. ``export_id`` is null on stored rows.
+    """
     release = _catch_up(telemetry.upsert_log_rows, spark, folder, output).current()
     return telemetry.LIVE_HISTORY.read(release).select(*HISTORY.names, "export_id").drop("extras")
 
 
 def stream_archive_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """What each export contributes to a history into which arriving archives are folded."""
+    """What each export contributes to a history into which arriving archives are folded.
+
+    The history starts empty. There is a row for each engine and export whose samples still stand.
+    """
     release = _catch_up(telemetry.ingest_archives, spark, folder, output).current()
     return (
         telemetry.LIVE_HISTORY.read(release)
@@ -61,17 +68,26 @@ def stream_alert_dedupe(spark: SparkSession, folder: str, output: str | None = N
 def stream_alert_dedupe_bounded(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
-    """The streamed alerts without repeats, in bounded memory, at the price of very late ones."""
+    """The streamed alerts without repeats, in bounded memory, at the price of very late ones.
+
+    Alerts are remembered for 45 days behind the newest one. Older ones are dropped.
+    """
     return alerts.read_recent_alerts(_catch_up(alerts.drop_recent_repeats, spark, folder, output))
 
 
 def stream_alert_bursts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The sliding hours in which an engine raised five or more alerts."""
+    """The sliding hours in which an engine raised five or more alerts.
+
+    An hour starts at every quarter of the clock, so one burst shows in several rows.
+    """
     return alerts.BURSTS.read(_catch_up(alerts.flag_bursts, spark, folder, output).current())
 
 
 def stream_alert_context(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """How each engine ran around each severe alert, from the alert and the telemetry stream."""
+    """How each engine ran around each severe alert, from the alert and the telemetry stream.
+
+    Samples count from 15 minutes before the alert to 15 after. An alert without any stays.
+    """
     release = _catch_up(alerts.match_alerts_with_telemetry, spark, folder, output).current()
     return alerts.CONTEXT.read(release)
 
@@ -79,7 +95,10 @@ def stream_alert_context(spark: SparkSession, folder: str, output: str | None =
 def stream_latest_readings(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
-    """A live board of each engine's newest reading on every channel."""
+    """A live board of each engine's newest reading on every channel.
+
+    Each channel has its own time, and neither a null nor a late sample displaces a reading.
+    """
     release = _catch_up(monitoring.track_latest_readings, spark, folder, output).current()
     return monitoring.BOARD.read(release)
 

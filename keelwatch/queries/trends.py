@@ -10,7 +10,11 @@ from keelwatch.sources.tables import FleetTables
 
 
 def trend_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Publish all three trend tables, and tell which months strayed over 10% from the baseline."""
+    """Publish all three trend tables, and tell which months strayed over 10% from the baseline.
+
+    There is a row for each engine, month with samples and parameter. The baseline is the mean over
+    all months. ``status`` is ``above``, ``below``, ``within`` or ``no_data``.
+    """
     history = FleetTables(spark, folder)["engine_history"]
     with Destination(spark, output).publishing() as draft:
         reports.publish_trends(draft, history)
@@ -18,7 +22,11 @@ def trend_report(spark: SparkSession, folder: str, output: str | None = None) ->
 
 
 def trend_baseline_stats(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Publish each engine's mean, median, deviation and count of each parameter, by load band."""
+    """Publish each engine's mean, median, deviation and count of each parameter, by load band.
+
+    Bands are ten points of load wide, and samples without a load form a null band. Medians are
+    exact. A parameter without readings keeps its row, with a count of 0.
+    """
     history = FleetTables(spark, folder)["engine_history"]
     with Destination(spark, output).publishing() as draft:
         reports.publish_baseline(draft, history)
@@ -34,44 +42,71 @@ def trend_monthly_stats(spark: SparkSession, folder: str, output: str | None = N
 
 
 def clipped_baseline(spark: SparkSession, folder: str) -> DataFrame:
-    """Baselines that spikes cannot distort: outliers are removed until none is left."""
+    """Baselines that spikes cannot distort: outliers are removed until none is left.
+
+    An outlier lies over three deviations from the mean of what remains. ``rounds`` counts the
+    passes that removed any.
+    """
     return trends.clipped_statistics(FleetTables(spark, folder)["engine_history"])
 
 
 def approx_baseline_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Baseline medians and normal ranges, in one pass and in bounded memory."""
+    """Baseline medians and normal ranges, in one pass and in bounded memory.
+
+    Each percentile is one of the readings, and its rank is off by at most a thousandth of them.
+    """
     return trends.baseline_ranges(FleetTables(spark, folder)["engine_history"])
 
 
 def approx_model_limits(spark: SparkSession, folder: str) -> DataFrame:
-    """The normal range of each parameter by model and load band, as a basis for alarm limits."""
+    """The normal range of each parameter by model and load band, as a basis for alarm limits.
+
+    It is the 1st to the 99th percentile over all the model's running engines.
+    """
     tables = FleetTables(spark, folder)
     return trends.model_limits(tables["engine_history"], tables["asset_registry"])
 
 
 def load_adjusted_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly drift at like loads, so that a change of duty is not taken for wear."""
+    """Monthly drift at like loads, so that a change of duty is not taken for wear.
+
+    ``expected_mean`` is what the month would have read had each sample been at the engine's mean
+    for its load band. The tolerance is 10% of that to either side.
+    """
     return drift.drift_at_same_load(FleetTables(spark, folder)["engine_history"])
 
 
 def trailing_baseline_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """Each month against the six before it, so that a fault cannot pull its baseline along."""
+    """Each month against the six before it, so that a fault cannot pull its baseline along.
+
+    The six are calendar months, with or without readings. If none has any, the status is
+    ``no_baseline``. Later months never change a verdict.
+    """
     return drift.drift_from_trailing_baseline(FleetTables(spark, folder)["engine_history"])
 
 
 def drift_streaks(spark: SparkSession, folder: str) -> DataFrame:
-    """The parameters that stayed above or below their baseline for two or more months running."""
+    """The parameters that stayed above or below their baseline for two or more months running.
+
+    A month without samples ends a streak. One that reaches the engine's latest month ``is_open``.
+    """
     history = FleetTables(spark, folder)["engine_history"]
     return drift.streaks(trends.monthly_status(trends.monthly_totals(history)))
 
 
 def model_peer_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    """Each engine beside the other engines of its model at the same load."""
+    """Each engine beside the other engines of its model at the same load.
+
+    Every peer weighs the same, however many samples it has, and an engine isn't its own peer.
+    """
     tables = FleetTables(spark, folder)
     return drift.compare_with_peers(tables["engine_history"], tables["asset_registry"])
 
 
 def service_effect(spark: SparkSession, folder: str) -> DataFrame:
-    """How readings changed from the 30 days before each recorded service to the 30 days after."""
+    """How readings changed from the 30 days before each recorded service to the 30 days after.
+
+    Only samples of a running engine count, and the day of the service is on neither side.
+    """
     tables = FleetTables(spark, folder)
     return drift.before_and_after_services(tables["engine_history"], tables["service_records"])

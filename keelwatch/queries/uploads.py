@@ -15,7 +15,11 @@ def _quarantine(name: str, unreadable: DataFrame, uploads: DataFrame, output: st
 
 
 def scan_log_archives(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The raw lines of all uploaded logs, each with the headers of its own file."""
+    """The raw lines of all uploaded logs, each with the headers of its own file.
+
+    ``file_seq`` is the log's place among all the members of its archive. Cells are untrimmed, and
+    null if empty. An archive that can't be read to its end gives no rows and is quarantined.
+    """
     uploads = FleetTables(spark, folder)["export_files"]
     logs, unreadable = archives.read_logs(uploads)
     _quarantine("unreadable_logs", unreadable, uploads, output)
@@ -23,7 +27,11 @@ def scan_log_archives(spark: SparkSession, folder: str, output: str | None = Non
 
 
 def scan_alert_workbooks(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The rows of every unit sheet that its workbook's summary shows to have alerts."""
+    """The rows of every unit sheet that its workbook's summary shows to have alerts.
+
+    Columns are found by their headers. Times are kept to the millisecond, and a code stored as a
+    number becomes its digits. An unreadable workbook gives no rows and is quarantined.
+    """
     uploads = FleetTables(spark, folder)["export_files"]
     rows, _, unreadable = workbooks.read_alert_workbooks(uploads)
     _quarantine("unreadable_workbooks", unreadable, uploads, output)
@@ -33,7 +41,10 @@ def scan_alert_workbooks(spark: SparkSession, folder: str, output: str | None =
 def scan_service_workbooks(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
-    """The services recorded in the uploaded service workbooks, as a typed table."""
+    """The services recorded in the uploaded service workbooks, as a typed table.
+
+    Blank rows are skipped, and text where a number or date belongs is null.
+    """
     uploads = FleetTables(spark, folder)["export_files"]
     rows, unreadable = workbooks.read_service_workbooks(uploads)
     _quarantine("unreadable_service_workbooks", unreadable, uploads, output)
@@ -41,5 +52,9 @@ def scan_service_workbooks(
 
 
 def upload_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Which uploads are damaged or repeated, to be checked before a run."""
+    """Which uploads are damaged or repeated, to be checked before a run.
+
+    ``n_parts`` is the number of logs or sheets of a readable file. ``copy_of`` is the first upload
+    with the same bytes, and null for that one itself.
+    """
     return audit_uploads(FleetTables(spark, folder)["export_files"])

@@ -96,7 +96,7 @@ class Release:
 
 
 class Draft(Release):
-    """A release being written. It can read its own outputs before anyone else sees them."""
+    """A release being written, each output at most once. It can read what it has written."""
 
     def __init__(self, spark: SparkSession, root: str, manifest: Manifest) -> None:
         super().__init__(spark, root, manifest)

@@ -41,6 +41,14 @@ def large_fleet() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
 
 
+@pytest.fixture
+def uncoalesced(spark):
+    """Keep a shuffle's partitions apart however small they are, as they would be at scale."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.fixture(params=["large engines", "large fleet"])
 def as_if_huge(spark, request):
     """Lower the size limits, so that small data takes the routes meant for large data."""

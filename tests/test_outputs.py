@@ -24,15 +24,8 @@ def csv_files(spark, output, name):
             yield list(csv.reader(text))
 
 
-@pytest.fixture
-def many_files(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-
-
 def test_history_files_are_sorted_and_numbered_in_name_order(
-    spark, awkward_fleet, tmp_path, many_files
+    spark, awkward_fleet, tmp_path, uncoalesced
 ):
     loaded = history.history_csv_export(spark, awkward_fleet, str(tmp_path))
     files = list(csv_files(spark, tmp_path, "history"))
@@ -44,7 +37,7 @@ def test_history_files_are_sorted_and_numbered_in_name_order(
     assert numbered == dict(enumerate(written, start=1))
 
 
-def test_trend_files_sort_bands_as_text(spark, awkward_fleet, tmp_path, many_files):
+def test_trend_files_sort_bands_as_text(spark, awkward_fleet, tmp_path, uncoalesced):
     trends.trend_report(spark, awkward_fleet, str(tmp_path))
     for name in ("baseline", "monthly", "status"):
         keys = [
