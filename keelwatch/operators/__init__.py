@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. None reads an input or publishes an output."""
+"""Transformations from DataFrames to DataFrames.
+
+None reads an input or publishes an output. Those that choose their route by a table's size run a
+count, or stage an intermediate result, at the time that they are called.
+"""

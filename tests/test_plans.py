@@ -83,3 +83,14 @@ def test_one_engine_is_joined_by_many_tasks_when_the_lookup_is_too_large(one_eng
     assert "Broadcast" not in plan_of(joined)
     sizes = rows_per_task(joined)
     assert sizes.total() == 100_000 and max(sizes.values()) < 40_000
+
+
+def test_adaptive_execution_can_split_a_salted_share_further(spark, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    facts = session.range(0, 100_000, 1, 8).withColumn("asset", F.signum(F.col("id") + 1))
+    joined = join_lookup(facts, facts.groupBy("asset").count(), ["asset"], salt_by="id", fits=False)
+    assert joined.toArrow().num_rows == 100_000
+    assert "skew=true" in plan_of(joined)
