@@ -5,6 +5,7 @@ quickest way. A larger one is never gathered: it goes through aggregates that co
 side, in as many passes as an exact answer takes.
 """
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -42,8 +43,8 @@ def _describe_small(small: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _describe_large(large: DataFrame, columns: Sequence[str]) -> DataFrame:
     """A sketch brackets the median, and a second pass finds it exactly.
 
-    Clamping readings to a bracket around the median doesn't move it, and leaves the exact
-    aggregate only the distinct values inside: under a thousandth of the group.
+    Readings outside a bracket around the median can be moved to infinity without moving it. That
+    leaves the exact aggregate only the distinct values inside: under a thousandth of the group.
     """
     margin = 3 / _SKETCH_ACCURACY
     bracket = f"percentile_approx({{0}}, array({0.5 - margin}, {0.5 + margin}), {_SKETCH_ACCURACY})"
@@ -53,13 +54,19 @@ def _describe_large(large: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     key = ["group", "parameter"]
     readings = stack_readings(large, ["group", "ts"], columns, "parameter")
-    clamped = F.greatest(F.col("bracket")[0], F.least(F.col("bracket")[1], "reading"))
+    narrowed = (
+        F.when(F.col("reading") < F.col("bracket")[0], -math.inf)
+        .when(F.col("reading") > F.col("bracket")[1], math.inf)
+        .otherwise(F.col("reading"))
+    )
+    median = F.percentile("reading", 0.5, F.col("count"))
+    missed = F.raise_error("A sketch broke its error bound, so a median would not be exact.")
     medians = (
         join_lookup(readings, moments.select(*key, "bracket"), key, salt_by="ts")
-        .groupBy(*key, clamped.alias("reading"))
+        .groupBy(*key, narrowed.alias("reading"))
         .count()
         .groupBy(*key)
-        .agg(F.percentile("reading", 0.5, F.col("count")).alias("median"))
+        .agg(F.when(F.abs(median) < math.inf, median).otherwise(missed).alias("median"))
     )
     return moments.drop("bracket").join(medians, key, "left")
 

@@ -14,6 +14,7 @@ from keelwatch import scratch
 from keelwatch.operators.relational import join_lookup
 from keelwatch.schemas import LONG, TEXT, schema_of
 from keelwatch.sources import unpack
+from keelwatch.sources.frames import small_table
 
 cloudpickle.register_pickle_by_value(unpack)
 
@@ -50,20 +51,31 @@ def _as_uploads(files: DataFrame) -> DataFrame:
     ).where(F.col("kind").isNotNull())
 
 
+def _with_empty_files(files: DataFrame) -> DataFrame:
+    """Add the files of zero bytes, which Spark lists but never scans, so that they are reported."""
+    listed = [(url,) for url in files.inputFiles()]
+    if len(listed) == files.count():
+        return files
+    urls = small_table(files.sparkSession, listed, schema_of(url=TEXT))
+    empty = urls.subtract(files.select(F.input_file_name())).selectExpr(
+        "url_decode(replace(url, '+', '%2B'))", "timestamp_seconds(0)", "0L", "X''"
+    )
+    return files.union(scratch.stage(empty.toDF(*files.columns), "empty-files"))
+
+
 def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files under a folder, in the shape of the ``export_files`` table.
 
     ``.zip`` files are log archives, ``.csv`` files single logs, names that end in ``services.xlsx``
     service workbooks and other ``.xlsx`` files alert workbooks. A file's place in the order of
     arrival is given by an enclosing folder ``export_id=N``, or else by its modification time.
-    Spark doesn't list files of zero bytes.
     """
     reader = spark.read.format("binaryFile").schema(_FOLDER_SCHEMA)
-    return _as_uploads(reader.load(folder, recursiveFileLookup=True))
+    return _as_uploads(_with_empty_files(reader.load(folder, recursiveFileLookup=True)))
 
 
 def watch_upload_folder(spark: SparkSession, folder: str, **options: int) -> DataFrame:
-    """Like ``read_upload_folder``, as a stream of the files that land there."""
+    """Like ``read_upload_folder``, as a stream of the files that land there and aren't empty."""
     reader = spark.readStream.format("binaryFile").schema(_FOLDER_SCHEMA)
     return _as_uploads(reader.load(folder, recursiveFileLookup=True, **options))
 

@@ -1,6 +1,7 @@
 """The whole run, through the library and through the command line."""
 
 from collections import Counter
+from datetime import date
 
 import pytest
 
@@ -107,6 +108,24 @@ def test_without_a_clean_sample_only_the_histories_are_written(spark, site):
     assert Destination(spark, str(site / "out")).current().table("unreadable_logs").count() == 1
 
 
+def test_a_fleet_that_has_only_files_and_no_tables(spark, tmp_path):
+    (tmp_path / "in/uploads").mkdir(parents=True)
+    (tmp_path / "in/settings").mkdir()
+    deliver(tmp_path, 1, "2024-10-01")
+    settings = {
+        "ASSET_LIST": [["Serial", "Model"], ["ENG00001", "V12"]],
+        "By Model": [["Model", "Maintenance Name", "Target SMH"], ["V12", "Oil", 250]],
+        **dict.fromkeys(("ListaParm", "DadosInvalidos", "AlertasDelete", "By SN"), ()),
+    }
+    (tmp_path / "in/settings/all.xlsx").write_bytes(workbook(settings))
+    stored = "Timestamp,Asset,SMH\n2024-10-01 01:00:00,ENG00001,95.0\n"
+    (tmp_path / "in/engine_history.csv").write_text(stored)
+
+    assert run(spark, tmp_path)["history", "ENG00001"] == 2
+    forecast = Destination(spark, str(tmp_path / "out")).current().export("forecast")
+    assert rows_of(forecast, "task", "smh_by_day", "due_by_smh") == [("Oil", 5, date(2024, 10, 31))]
+
+
 def test_a_missing_input_is_refused_before_anything_is_written(spark, tmp_path):
     folder = write_fleet(tmp_path / "in", service_plans=None)
     with pytest.raises(SystemExit, match="service_plans is missing"):

@@ -112,10 +112,11 @@ def test_a_fleets_archives_give_the_same_as_their_unpacked_rows(spark, fleet, tm
 def test_a_folder_of_files_serves_as_well_as_a_table(spark, tmp_path):
     files = {
         "export_id=7/logs.ZIP": archive({"A.csv": GOOD_LOG}),
-        "export_id=7/more.zip": archive({"B.csv": log_file(["B"], ["2"])}),
+        "export_id=7/more é+.zip": archive({"B.csv": log_file(["B"], ["2"])}),
         "export_id=8/C.csv": log_file(["C"], ["3"]),
         "export_id=8/services.xlsx": workbook({"By SN": [["SN"], ["ENG00001"]]}),
         "export_id=8/notes.txt": b"ignored",
+        "export_id=9/só 100%+.zip": b"",
     }
     for name, content in files.items():
         path = tmp_path / "uploads" / name
@@ -128,6 +129,21 @@ def test_a_folder_of_files_serves_as_well_as_a_table(spark, tmp_path):
         (8, ["C"], ["3"]),
     ]
     assert rows_of(uploads.scan_service_workbooks(spark, str(tmp_path)), "asset") == [("ENG00001",)]
+    (empty,) = FleetTables(spark, str(tmp_path))["export_files"].where("export_id = 9").collect()
+    assert empty.upload_name.endswith("/só 100%+.zip") and not empty.payload
+
+
+@pytest.mark.parametrize(
+    "job", [history.telemetry_history_from_archives, alerts.alert_history_from_workbooks]
+)
+def test_the_jobs_give_the_same_from_a_folder_as_from_the_table(spark, small_fleet, tmp_path, job):
+    tables = read_fleet(small_fleet)
+    for upload in tables["export_files"]:
+        path = tmp_path / f"uploads/export_id={upload['export_id']}" / upload["upload_name"]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(upload["payload"])
+    as_files = write_fleet(tmp_path, **tables | {"export_files": None})
+    assert_same_rows(job(spark, as_files), job(spark, small_fleet))
 
 
 @pytest.mark.parametrize("shared", [True, False])
