@@ -1,5 +1,6 @@
 """Patterns in the alert history: episodes, bursts, rankings, sequences and combinations."""
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -127,34 +128,26 @@ def followers(alerts: DataFrame, within: int = 600) -> DataFrame:
     )
 
 
-def _frequent_code_sets(baskets: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
-    """The sorted sets of ``codes`` that enough baskets hold, by Apriori.
+def _frequent_code_sets(items: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
+    """The sorted sets of ``codes`` that enough baskets (asset, day) hold, by Apriori.
 
     A set is only ever grown from a frequent one, and only by a code that was frequent beside the
-    same smaller set. That keeps the combinations of a large basket from being listed.
+    same ``stem``. So a basket's rare codes are neither gathered nor combined, however many it has.
     """
-    growing = baskets.withColumns(
-        {"stem": F.array().cast("array<string>"), "options": F.col("basket")}
-    )
+    grown = items.withColumn("stem", F.array().cast("array<string>"))
     levels = []
     for _ in range(max_size):
-        grown = growing.select("*", F.explode("options").alias("code")).withColumn(
-            "codes", F.array_append("stem", F.col("code"))
-        )
-        counts = grown.groupBy("codes").agg(F.sum("copies").alias("n_baskets"))
+        grown = grown.withColumn("codes", F.array_append("stem", F.col("code")))
+        counts = grown.groupBy("codes").agg(F.count("*").alias("n_baskets"))
         frequent = scratch.stage(counts.where(F.col("n_baskets") >= min_baskets), "code-sets")
         levels.append(frequent)
-        growing = (
+        grown = (
             grown.join(frequent, "codes", "left_semi")
-            .groupBy("basket_id", "copies", "stem")
+            .groupBy("asset", "day", "stem")
             .agg(F.collect_list("code").alias("options"))
-            .select("*", F.explode("options").alias("code"))
-            .select(
-                "basket_id",
-                "copies",
-                F.array_append("stem", F.col("code")).alias("stem"),
-                F.filter("options", lambda other: other > F.col("code")).alias("options"),
-            )
+            .withColumn("last", F.explode("options"))
+            .withColumn("stem", F.array_append("stem", F.col("last")))
+            .withColumn("code", F.explode(F.filter("options", lambda code: code > F.col("last"))))
         )
     return reduce(DataFrame.union, levels)
 
@@ -166,16 +159,10 @@ def association_rules(
 
     A rule needs ``min_baskets`` such days, and at least one in ``one_in`` of all of them.
     """
-    days = timed(alerts).groupBy("asset", day_of("ts").alias("day"))
-    baskets = scratch.stage(
-        days.agg(F.sort_array(F.collect_set("code")).alias("basket"))
-        .groupBy("basket")
-        .agg(F.count("*").alias("copies"))
-        .withColumn("basket_id", F.monotonically_increasing_id()),
-        "baskets",
-    )
-    total = baskets.agg(F.zeroifnull(F.sum("copies"))).first()[0]
-    code_sets = _frequent_code_sets(baskets, max(min_baskets, -(-total // one_in)), max_size=3)
+    items = timed(alerts).select("asset", day_of("ts").alias("day"), "code").distinct()
+    items = scratch.stage(items, "basket-items")
+    total = items.select("asset", "day").distinct().count()
+    code_sets = _frequent_code_sets(items, max(min_baskets, math.ceil(total / one_in)), max_size=3)
     singles = code_sets.where(F.size("codes") == 1).select(F.col("codes")[0], "n_baskets")
     return (
         code_sets.select("*", F.explode("codes").alias("consequent"))

@@ -41,7 +41,10 @@ def arranged_history(history: DataFrame) -> DataFrame:
     columns = {name: F.col(name) for name in history.columns if name not in ("ts", "asset")}
     if columns.pop("extras", None) is not None:
         occurring = history.select(F.explode(F.map_keys("extras")).alias("extras")).distinct()
-        columns |= {name: F.col("extras")[name] for name in short_list(occurring)}
+        # A lambda takes the projection out of whole-stage code generation, in which a row this wide
+        # becomes one method that is too long for the JVM to compile.
+        readings = F.map_filter("extras", lambda _, reading: reading.isNotNull())
+        columns |= {name: readings[name] for name in short_list(occurring)}
     channels = named(dict(sorted(columns.items())))
     return history.orderBy("asset", "ts").select("ts", "asset", *channels)
 
