@@ -47,13 +47,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
+def create(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small new file, which appears whole or not at all."""
     files, location = resolve(spark, path)
     pending = location.suffix(f".{uuid4().hex}.pending")
     stream = files.create(pending, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if files.exists(location) or not files.rename(pending, location):

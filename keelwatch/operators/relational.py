@@ -7,9 +7,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelwatch import scratch
-from keelwatch.session import BROADCAST_ROWS, GROUP_ROWS, LIST_ENTRIES, size_limit
+from keelwatch.session import GROUP_ROWS, LIST_ENTRIES, broadcast_limit, size_limit
 
 _SALTS = 8
+# What a row takes in a hash table, apart from its fields.
+_ROW_BYTES = 48
 
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
@@ -44,8 +46,19 @@ def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a table is within the broadcast limit. It is counted, so stage a costly one first."""
-    return rows.count() <= size_limit(rows.sparkSession, BROADCAST_ROWS)
+    """Whether a table's bytes in memory are within the broadcast limit.
+
+    It is read to find out, so stage a costly one first. The size of its files would not do, since
+    repeated values compress to almost nothing.
+    """
+    sizes = [str(_ROW_BYTES + 8 * len(rows.columns))]
+    for name, kind in rows.dtypes:
+        if kind in ("string", "binary"):
+            sizes.append(f"coalesce(octet_length(`{name}`), 0L)")
+        elif "<" in kind:
+            sizes.append(f"coalesce(2L * octet_length(to_json(`{name}`)), 0L)")
+    total = rows.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0
+    return total <= broadcast_limit(rows.sparkSession)
 
 
 def join_lookup(
@@ -59,7 +72,7 @@ def join_lookup(
     """Join a large table to a lookup table, by the way that the lookup's size allows.
 
     A lookup that ``fits`` the broadcast limit is sent to the facts, which then don't move; unless
-    the caller knows, it is counted. A larger one is joined by a shuffle, in which the ``salt_by``
+    the caller knows, it is measured. A larger one is joined by a shuffle, in which the ``salt_by``
     column of the facts deals each key over several tasks. Adaptive execution splits any of those
     that is still too large.
     """

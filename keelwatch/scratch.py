@@ -1,12 +1,11 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 A staged table outlives any executor, cuts the lineage, and has a size that can be checked before
-it is joined. Each lies in a newly made folder with a random name. Those folders are the only
-things that the library ever removes.
+it is joined. Each lies in a newly made folder with a random name, under the warehouse if the
+session names no checkpoint folder. Only folders made here are removed here.
 """
 
-import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -22,14 +21,8 @@ _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", def
 
 
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="keelwatch-"))
-    return context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -59,9 +52,19 @@ def scope(spark: SparkSession) -> Iterator[None]:
             files.delete(location, True)
 
 
+def _write(rows: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
+    rows.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def stage(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table and read that back, in ``spark`` if given."""
     spark = spark or rows.sparkSession
+    return _write(rows, new_folder(spark, label), spark)
+
+
+def stage_outcome(spark: SparkSession, label: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``build`` returns, and remove the tables that it staged on the way."""
     folder = new_folder(spark, label)
-    rows.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    with scope(spark):
+        return _write(build(), folder, spark)

@@ -1,21 +1,22 @@
 """The Spark session, the library's size limits, and running independent actions side by side."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# The most rows that a lookup table may have to be broadcast.
-BROADCAST_ROWS = "spark.keelwatch.broadcastRows"
+# The most bytes that a lookup table may take in memory to be broadcast.
+BROADCAST_BYTES = "spark.keelwatch.broadcastBytes"
 # The most rows that a group may have to be worked on as one array.
 GROUP_ROWS = "spark.keelwatch.groupRows"
 # The most entries that a hand-kept list may have to become part of an expression.
 LIST_ENTRIES = "spark.keelwatch.listEntries"
 
-_DEFAULT_LIMITS = {BROADCAST_ROWS: 250_000, GROUP_ROWS: 100_000, LIST_ENTRIES: 10_000}
+_DEFAULT_LIMITS = {GROUP_ROWS: 100_000, LIST_ENTRIES: 10_000}
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -40,11 +41,29 @@ def build_session(
     return builder.config(map=_SESSION_SETTINGS | (settings or {})).getOrCreate()
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's limit on the bytes of a broadcast."""
+    return int(spark.conf.get(BROADCAST_BYTES, str(32 << 20)))
+
+
 def size_limit(spark: SparkSession, name: str) -> int:
     """The session's value for one of the size limits above."""
     return int(spark.conf.get(name, str(_DEFAULT_LIMITS[name])))
 
 
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give the session these settings for the length of the block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that small ones fill the gaps of large ones.
 

@@ -170,7 +170,7 @@ class Destination:
         with scratch.scope(self.spark):
             yield Draft(self.spark, self.root, manifest)
         text = json.dumps(asdict(manifest), indent=1, sort_keys=True)
-        filesystem.create_text(self.spark, self._manifest_path(manifest.number), text)
+        filesystem.create(self.spark, self._manifest_path(manifest.number), text.encode())
 
     def unused_folders(self) -> list[str]:
         """The folders of earlier runs that hold no current output, for housekeeping to clear.

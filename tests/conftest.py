@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from keelwatch.session import BROADCAST_ROWS, GROUP_ROWS, build_session
+from keelwatch.session import BROADCAST_BYTES, GROUP_ROWS, build_session
 from tests.awkward import awkward_tables
 from tests.builders import write_fleet
 
@@ -55,7 +55,7 @@ def as_if_huge(spark, request):
     """Lower the size limits, so that small data takes the routes meant for large data."""
     settings = {GROUP_ROWS: "40"}
     if request.param == "large fleet":
-        settings |= {BROADCAST_ROWS: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+        settings |= {BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield

@@ -64,13 +64,13 @@ def test_shuffled_batches_with_restarts_and_a_replay(
             land(tmp_path / "in", source, batches[batch])
         return getattr(streams, name)(spark, folder, str(tmp_path / "out"))
 
-    def publish_and_stop(*arguments, publish=filesystem.create_text):
+    def publish_and_stop(*arguments, publish=filesystem.create):
         publish(*arguments)
         raise InterruptedError
 
     catch_up(0)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(filesystem, "create_text", publish_and_stop)
+        patch.setattr(filesystem, "create", publish_and_stop)
         catch_up(1)
     assert_same_rows(catch_up(2), run_sql(awkward_fleet, sql.statement(name)))
 
