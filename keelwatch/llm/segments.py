@@ -7,6 +7,9 @@ from typing import NamedTuple, Self
 
 import numpy as np
 
+# A segment is significant if a harmless text of the same length has fewer than so many as good.
+MAX_E_VALUE = 0.01
+
 
 class Segment(NamedTuple):
     """The positions from ``start`` up to ``end``, and the sum of their scores."""
@@ -67,5 +70,6 @@ class ExtremeValueLaw:
         return self.decay * (score - self.floor) - math.log(self.rate * words)
 
     def evidence(self, scores: Sequence[float], words: int) -> float:
-        """The summed surprise of the segments that chance would yield less than once."""
-        return sum((max(self.surprise(score, words), 0.0) for score in scores), 0.0)
+        """The surprise of all significant segments, beyond what it takes to be significant."""
+        margins = (self.surprise(score, words) + math.log(MAX_E_VALUE) for score in scores)
+        return sum((margin for margin in margins if margin > 0), 0.0)

@@ -4,28 +4,29 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from keelwatch import scratch
 from keelwatch.llm.arrays import offsets_of, owners, ranges
-from keelwatch.llm.segments import ExtremeValueLaw, Segment, maximal_segments
+from keelwatch.llm.segments import MAX_E_VALUE, ExtremeValueLaw, Segment, maximal_segments
 from keelwatch.llm.tasks import Columns, map_texts, text_function
 from keelwatch.llm.words import split_words, whole_text
+from keelwatch.operators.relational import named
 
-# A token also counts by its first letters, so that unseen inflections of a toxic stem are caught.
-_STEM_LENGTHS = (4, 5)
-# A feature is toxic if its log-odds and their z-score reach these. All others share one score.
+# Tokens are also pooled by their first letters, so that unseen forms of a toxic stem are caught.
+_STEM_LENGTHS = range(3, 8)
+# A token or stem is toxic if its log-odds and their z-score reach these.
 _MIN_LOG_ODDS = 1.0
 _MIN_Z = 4.0
 _FOLDS = 5
 
-_COUNTS = "feature string, fold long, toxic long, uses long"
 _VERDICT = (
     "struct<score: double, evidence: double,"
     " passages: array<struct<start: long, end: long, log_odds: double, e_value: double>>>"
@@ -40,29 +41,48 @@ def _tokens(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return tokens, pc.list_parent_indices(lists).to_numpy()[filled]
 
 
-def _features(tokens: pa.Array) -> list[pa.Array]:
-    stems = (pc.utf8_slice_codeunits(tokens, 0, length) for length in _STEM_LENGTHS)
-    return [tokens, *(pc.binary_join_element_wise(stem, "*", "") for stem in stems)]
+def _look_up(keys: pa.Array, listed: pa.Table, default: np.ndarray | float) -> np.ndarray:
+    entries = pc.index_in(keys, listed["feature"]).fill_null(-1).to_numpy()
+    return np.where(entries >= 0, np.append(listed["log_odds"], 0.0)[entries], default)
+
+
+def _by_worst_stem(tokens: pa.Array, stems: pa.Table, default: float) -> np.ndarray:
+    starts = (pc.utf8_slice_codeunits(tokens, 0, length) for length in _STEM_LENGTHS)
+    return np.max([_look_up(start, stems, default) for start in starts], axis=0)
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The log-odds of toxic tokens and stems, and the negative ones of any other word."""
+    """The log-odds of listed tokens, else of toxic stems, and else the negative ones of the rest."""
 
-    features: pa.Array
-    log_odds: np.ndarray
+    tokens: pa.Table
+    stems: pa.Table
     background: float
 
+    @classmethod
+    def from_counts(cls, tokens: pa.Table, stems: pa.Table, stem_prior: float) -> Self:
+        """A token that isn't toxic by itself has a Dirichlet prior centred on its worst stem."""
+        names = ("bad", "good", "all_bad", "share", "log_odds")
+        bad, good, all_bad, share, own = (tokens[name].to_numpy() for name in names)
+        usual = np.log(share / (1 - share))
+        inherited = _by_worst_stem(tokens["feature"], stems, 0.0)
+        pseudo_bad = stem_prior * _logistic(usual + inherited)
+        refined = np.log((bad + pseudo_bad) / (good + stem_prior - pseudo_bad)) - usual
+        log_odds = np.where(inherited > own, refined, own)
+        is_toxic = log_odds >= _MIN_LOG_ODDS
+        # Other words are rarer in toxic texts by the share that the toxic ones take there.
+        background = math.log1p(-(bad[is_toxic].sum() + 1) / (all_bad.max(initial=0) + 2))
+        scored = {"feature": tokens["feature"], "log_odds": np.where(is_toxic, log_odds, background)}
+        return cls(pa.table(scored), stems.select(["feature", "log_odds"]), background)
+
     def segments(self, texts: pa.Array) -> Iterator[tuple[list[Segment], int]]:
-        """Each text's maximal segments and number of words. A word counts by its worst feature."""
+        """Each text's maximal segments and number of words. A word counts by its worst token."""
         words, offsets = split_words(texts)
         coded = words.dictionary_encode()
         tokens, word_of = _tokens(coded.dictionary)
+        unseen = _by_worst_stem(tokens, self.stems, self.background)
         by_word = np.full(len(coded.dictionary), self.background)
-        for features in _features(tokens):
-            entries = pc.index_in(features, self.features).fill_null(-1).to_numpy()
-            listed = entries >= 0
-            np.maximum.at(by_word, word_of[listed], self.log_odds[entries[listed]])
+        np.maximum.at(by_word, word_of, _look_up(tokens, self.tokens, unseen))
         scores = by_word[coded.indices.to_numpy()]
         for start, end in pairwise(offsets.tolist()):
             yield maximal_segments(scores[start:end]), end - start
@@ -77,19 +97,19 @@ class ToxicityModel:
     intercept: float
     slope: float
 
-    def verdict(self, spark: SparkSession, max_e_value: float = 0.01) -> Column:
+    def verdict(self, spark: SparkSession) -> Column:
         """For the ``text`` column, a struct of ``score``, ``evidence`` and ``passages``.
 
         The score is the probability of being labelled toxic; a text without words gets the lowest
-        there is. Passages run from word ``start`` up to ``end``, and are listed if a harmless text
-        of that length would have no more than ``max_e_value`` as bad.
+        there is. The significant passages run from word ``start`` up to ``end``. Their ``e_value``
+        is how many as bad a harmless text of that length would have.
         """
 
         def judge(segments: list[Segment], words: int) -> tuple:
             evidence = self.law.evidence([segment.score for segment in segments], words)
-            score = _logistic(self.intercept + self.slope * math.log1p(evidence))
+            score = _logistic(self.intercept + self.slope * math.sqrt(evidence))
             rated = [(*s, math.exp(-self.law.surprise(s.score, words))) for s in segments]
-            return score, evidence, [passage for passage in rated if passage[-1] <= max_e_value]
+            return score, evidence, [passage for passage in rated if passage[-1] < MAX_E_VALUE]
 
         def judge_all(texts: pa.Array) -> list[tuple]:
             return [judge(*found) for found in self.lexicon.segments(texts)]
@@ -127,65 +147,70 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     return kept.select("text", "toxic", fold)
 
 
-def _count_features(batch: pa.RecordBatch) -> Columns:
-    """Uses of each feature by fold and label. A token is used once per text that has it."""
+def _count_tokens(batch: pa.RecordBatch) -> Columns:
+    """The number of texts that use each token, by fold and label."""
     words, offsets = split_words(batch["text"])
     coded = words.dictionary_encode()
     tokens, word_of = _tokens(coded.dictionary)
     tokens, indices = tokens.dictionary_encode(), coded.indices.to_numpy()
     per_word = np.bincount(word_of, minlength=len(coded.dictionary))
     used = tokens.indices.to_numpy()[ranges(offsets_of(per_word)[indices], per_word[indices])]
-    pairs = np.unique(np.repeat(owners(np.diff(offsets)), per_word[indices]) << 32 | used)
-    texts = pa.table(batch.select(["fold", "toxic"])).take(pairs >> 32)
-    uses = pa.concat_tables(
-        texts.append_column("feature", features.take(pairs & 0xFFFFFFFF))
-        for features in _features(tokens.dictionary)
-    )
-    keys = ["feature", "fold", "toxic"]
-    counts = uses.group_by(keys, use_threads=False).aggregate([([], "count_all")])
-    columns = {name: counts[name].combine_chunks() for name in keys}
-    return columns | {"uses": counts["count_all"].combine_chunks()}
-
-
-def _learn_lexicons(examples: DataFrame, prior: float, max_features: int) -> list[Lexicon]:
+    pairs = np.sort(np.repeat(owners(np.diff(offsets)), per_word[indices]) << 32 | used)
+    texts, used = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)
+    kinds = (batch["fold"].to_numpy() * 2 + batch["toxic"].to_numpy())[texts]
+    uses = np.bincount(used * 2 * _FOLDS + kinds, minlength=len(tokens.dictionary) * 2 * _FOLDS)
+    token, fold, toxic = np.nonzero(uses.reshape(-1, _FOLDS, 2))
+    feature = tokens.dictionary.take(token)
+    return {"feature": feature, "fold": fold, "toxic": toxic, "uses": uses[uses > 0]}
+
+
+def _rate(counts: DataFrame, totals: Row, prior: float) -> DataFrame:
+    """A row per feature and held-out fold, with its ``log_odds`` if it is toxic and else 0."""
+
+    def outside(fold: int) -> str:
+        bad, good = totals[f"bad_{fold}"] or 0, totals[f"good_{fold}"] or 0
+        sums = f"{bad}L AS all_bad, {(bad + 1) / (bad + good + 2)}D AS share"
+        return f"struct({fold} AS fold, bad_{fold} AS bad, good_{fold} AS good, {sums})"
+
+    folds = f"inline(array({', '.join(map(outside, range(_FOLDS + 1)))}))"
+    log_odds = F.expr(f"log1p(bad / share / {prior}) - log1p(good / (1 - share) / {prior})")
+    z = F.expr("try_divide(bad - (bad + good) * share, sqrt((bad + good) * share * (1 - share)))")
+    toxic = F.when((z >= _MIN_Z) & (log_odds >= _MIN_LOG_ODDS), log_odds).otherwise(0.0)
+    return counts.selectExpr("feature", folds).where("bad + good > 0").withColumn("log_odds", toxic)
+
+
+def _learn_lexicons(
+    examples: DataFrame, prior: float, stem_prior: float, max_features: int
+) -> list[Lexicon]:
     """For each fold the lexicon of all other folds, and last that of all examples."""
-    held_out = F.explode(F.sequence(F.lit(0), F.lit(_FOLDS))).alias("held_out")
-
-    def outside_fold(label: int) -> Column:
-        counted = f"IF(t.toxic = {label} AND t.fold != held_out, t.uses, 0)"
-        return F.expr(f"aggregate(tallies, 0L, (sum, t) -> sum + {counted})")
-
-    tallies = map_texts(examples, _count_features, _COUNTS).groupBy("feature", "fold", "toxic")
-    tallies = tallies.agg(F.sum("uses").alias("uses")).groupBy("feature")
-    tallies = tallies.agg(F.collect_list(F.struct("fold", "toxic", "uses")).alias("tallies"))
-    counts = scratch.stage(tallies, "feature-counts").select("*", held_out)
-    counts = counts.withColumns({"bad": outside_fold(1), "good": outside_fold(0)})
-    bad, good = F.col("bad"), F.col("good")
-
-    totals = counts.groupBy("held_out").agg(
-        F.sum(bad).alias("all_bad"), F.try_divide(F.sum(bad), F.sum(bad + good)).alias("share")
-    )
-    counts = counts.join(F.broadcast(totals.where("share > 0 AND share < 1")), "held_out")
-    share = F.col("share")
-    log_odds = F.log1p(bad / (prior * share)) - F.log1p(good / (prior * (1 - share)))
-    is_significant = bad - (bad + good) * share >= _MIN_Z * F.sqrt((bad + good) * share * (1 - share))
-    strongest = Window.partitionBy("held_out").orderBy(F.desc("log_odds"), "feature")
-    listed = (
-        counts.withColumn("log_odds", log_odds)
-        .where(is_significant & (F.col("log_odds") >= _MIN_LOG_ODDS))
-        .select("held_out", "feature", "log_odds", "bad", "all_bad")
-        .withColumn("rank", F.row_number().over(strongest))
-        .where(F.col("rank") <= max_features)
-        .toArrow()
-    )
-
-    def lexicon(entries: pa.Table) -> Lexicon:
-        # Other words are rarer in toxic texts by the share that the listed ones take there.
-        taken = entries["bad"].to_numpy().sum() / (entries["all_bad"].to_numpy().max(initial=0) + 1)
-        features = entries["feature"].combine_chunks().cast(pa.string())
-        return Lexicon(features, entries["log_odds"].to_numpy(), math.log1p(-taken))
-
-    return [lexicon(listed.filter(pc.field("held_out") == fold)) for fold in range(_FOLDS + 1)]
+
+    def foremost(rated: DataFrame) -> DataFrame:
+        order = F.desc("log_odds"), F.expr("bad + good").desc(), "feature"
+        rank = F.row_number().over(Window.partitionBy("fold").orderBy(*order))
+        return rated.withColumn("rank", rank).where(F.col("rank") <= max_features)
+
+    uses = map_texts(examples, _count_tokens, "feature string, fold long, toxic long, uses long")
+    counts = {
+        f"{name}_{fold}": F.expr(f"sum(IF(toxic = {label} AND fold != {fold}, uses, 0))")
+        for fold in range(_FOLDS + 1)
+        for label, name in enumerate(("good", "bad"))
+    }
+    tokens = scratch.stage(uses.groupBy("feature").agg(*named(counts)), "token-counts")
+    sums = named({name: F.sum(name) for name in counts})
+    totals = tokens.agg(*sums).first()
+
+    starts = F.array(*(F.left("feature", F.lit(length)) for length in _STEM_LENGTHS))
+    stems = tokens.withColumn("feature", F.explode(F.array_distinct(starts))).groupBy("feature")
+    stems = _rate(stems.agg(*sums), totals, prior).where("log_odds > 0")
+    stems = scratch.stage(foremost(stems), "toxic-stems")
+    root = F.left("feature", F.lit(_STEM_LENGTHS[0])).alias("root")
+    roots = F.broadcast(stems.select(root, F.lit(True).alias("is_suspect")).distinct())
+    tokens = _rate(tokens, totals, prior).select("*", root).join(roots, "root", "left")
+    listed = foremost(tokens.where("log_odds > 0 OR is_suspect")).toArrow(), stems.toArrow()
+    return [
+        Lexicon.from_counts(*(rows.filter(pc.field("fold") == fold) for rows in listed), stem_prior)
+        for fold in range(_FOLDS + 1)
+    ]
 
 
 def _out_of_fold_segments(examples: DataFrame, lexicons: list[Lexicon]) -> DataFrame:
@@ -204,20 +229,18 @@ def _out_of_fold_segments(examples: DataFrame, lexicons: list[Lexicon]) -> DataF
 
 
 def _fit_odds(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Platt's scaling of the evidence. Its softened labels keep separable data from diverging."""
+    """The log-odds of the label as a line in the root of the evidence, by ridge regression."""
     bad, good = toxic.sum(), len(toxic) - toxic.sum()
     if not bad:
         return -math.inf, 0.0
-    targets = np.where(toxic, (bad + 1) / (bad + 2), 1 / (good + 2))
-    inputs = np.column_stack([np.ones(len(toxic)), np.log1p(evidence)])
-    weights = np.zeros(2)
-    while True:
-        # Weights from a quadratic bound on the loss make every step an improvement.
-        margins = np.maximum(np.abs(inputs @ weights), 1e-9)
-        curvature = (inputs.T * np.tanh(margins / 2) / (2 * margins)) @ inputs + np.diag([0, 0.1])
-        weights, before = np.linalg.solve(curvature, inputs.T @ (targets - 0.5)), weights
-        if np.abs(weights - before).max() < 1e-4:
-            break
+    inputs = np.column_stack([np.ones(len(toxic)), np.sqrt(evidence)])
+    ridge = np.diag([0.01, 1.0])
+    weights, step = np.zeros(2), np.ones(2)
+    while np.abs(step).max() > 1e-6:
+        chances = _logistic(inputs @ weights)
+        gradient = inputs.T @ (chances - toxic) + ridge @ weights
+        step = np.linalg.solve((inputs.T * chances * (1 - chances)) @ inputs + ridge, gradient)
+        weights -= step / (1 + math.sqrt(gradient @ step))
     if weights[1] <= 0:
         return math.log(bad / (good + 1)), 0.0
     return float(weights[0]), float(weights[1])
@@ -227,21 +250,23 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 50_000,
-    max_features: int = 200_000,
+    max_features: int = 100_000,
     prior: float = 20.0,
+    stem_prior: float = 4.0,
 ) -> ToxicityModel:
     """Learn a model from the texts that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
-    At most ``max_examples`` labelled ids are used, chosen by hash, and the ``max_features`` most
-    toxic features are kept. A Dirichlet prior adds ``prior`` uses to each feature, shared between
-    the labels as all uses are. The extreme-value law and the probabilities are fitted on segments
-    found by lexicons that haven't seen the text. Null ids and labels are passed over, toxic wins
-    among conflicting labels, and without a toxic example every score is 0.
+    At most ``max_examples`` labelled ids are used, chosen by hash, and the lexicon lists at most
+    ``max_features`` tokens and as many stems, the most toxic first. A Dirichlet prior adds
+    ``prior`` uses to each, shared between the labels as all uses are; a token with a toxic stem
+    gets ``stem_prior`` uses shared as the stem's are. The extreme-value law and the probabilities
+    are fitted on segments found by lexicons that haven't seen the text. Null ids and labels are
+    passed over, toxic wins among conflicting labels, and without a toxic example every score is 0.
     """
     spark = docs.sparkSession
     with scratch.scope(spark):
         examples = _examples(docs, labels, max_examples)
-        lexicons = _learn_lexicons(examples, prior, max_features)
+        lexicons = _learn_lexicons(examples, prior, stem_prior, max_features)
         found = _out_of_fold_segments(examples, lexicons)
         # Decimals add up to the same in any order.
         total = F.expr("CAST(aggregate(scores, 0D, (sum, score) -> sum + score) AS DECIMAL(20, 6))")
