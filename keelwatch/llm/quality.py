@@ -1,7 +1,8 @@
 """Judging texts by rules that vote, weighed without labels, with DataFrame functions alone."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -39,7 +40,7 @@ RULES = (
     Rule("symbols", "n_symbols > 0.2 * n_words", "n_symbols < 0.05 * n_words"),
     Rule("letters", "n_non_letters > 0.25 * word_chars", "n_non_letters < 0.1 * word_chars"),
     Rule("real_words", "n_letterless_words > 0.3 * n_words", "n_letterless_words < 0.1 * n_words"),
-    Rule("tidy_words", "n_littered_words > 0.25 * n_words", "n_littered_words < 0.05 * n_words"),
+    Rule("ornaments", "n_ornaments > 0.25 * n_words", "n_ornaments < 0.05 * n_words"),
     Rule("capitals", "n_capitals > 0.4 * word_chars", "n_capitals < 0.1 * word_chars"),
     Rule(
         "sentences",
@@ -48,42 +49,52 @@ RULES = (
     ),
     Rule("repeated_lines", "n_dup_lines > 0.5 * n_lines", "n_dup_lines < 0.2 * n_lines"),
     Rule("repeated_phrases", "n_repeat_words > 0.3 * n_words", "n_repeat_words < 0.1 * n_words"),
-    Rule("vocabulary", "n_distinct_words < 2 * sqrt(n_words)", "n_distinct_words > 4 * sqrt(n_words)"),
+    Rule("stutter", "n_stutters > 0.3 * n_words", "n_stutters < 0.1 * n_words"),
+    Rule("vocabulary", "vocabulary < 2 * sqrt(n_words)", "vocabulary > 4 * sqrt(n_words)"),
 )
 
 
+def _chained(value: Column, *steps: Callable[[Column], Column]) -> Column:
+    """Apply the steps in turn. Each input is computed once, not for every element that uses it."""
+    return reduce(F.transform, steps, F.array(value))[0]
+
+
+def _with_later(gap: int, combine: Callable[[Column, Column], Column]) -> Callable:
+    """A step that combines each element with the one ``gap`` on, or with null if there is none."""
+    return lambda values: F.zip_with(values, F.slice(values, gap + 1, F.size(values)), combine)
+
+
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a window that the text has more than once."""
-    starts = F.sequence(F.lit(1), F.size(words) - _REPEAT_WINDOW + 1)
 
-    def window(start: Column) -> Column:
-        return F.slice(words, start, _REPEAT_WINDOW)
+    def windows_in_order(starts: Column) -> Column:
+        def entry(start: Column) -> Column:
+            text = F.concat_ws(" ", *(words[start + n] for n in range(_REPEAT_WINDOW)))
+            return F.struct(text.alias("text"), start.alias("start"))
+
+        return F.sort_array(F.transform(starts, entry))
 
     def repeated_starts(windows: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
-            return entry["text"].isin(F.get(windows, at - 1)["text"], F.get(windows, at + 1)["text"])
+            return entry.text.isin(F.get(windows, at - 1).text, F.get(windows, at + 1).text)
 
-        return F.sort_array(F.filter(windows, has_twin)["start"])
+        return F.sort_array(F.filter(windows, has_twin).start)
 
-    def covered(repeated: Column) -> Column:
+    def covered(starts: Column) -> Column:
         def added(start: Column, at: Column) -> Column:
-            return F.least(start - F.get(repeated, at - 1), F.lit(_REPEAT_WINDOW))
+            return F.least(start - F.get(starts, at - 1), F.lit(_REPEAT_WINDOW))
 
-        return F.aggregate(F.transform(repeated, added), F.lit(0), lambda total, n: total + n)
+        return F.aggregate(F.transform(starts, added), F.lit(0), lambda total, n: total + n)
 
-    def entry(start: Column) -> Column:
-        return F.struct(F.array_join(window(start), " ").alias("text"), start.alias("start"))
+    def doubled(width: int) -> Callable:
+        return _with_later(width, lambda a, b: F.shiftleft(a, width).bitwiseXOR(b))
 
-    # Passing a value as an array of one has it computed once, not for every element that uses it.
-    in_order = F.array(F.sort_array(F.transform(starts, entry)))
-    exact = F.transform(F.transform(in_order, repeated_starts), covered)[0]
     # Hashes clear most texts cheaply; only the others have their windows compared.
-    hashes = F.array_distinct(F.transform(starts, lambda start: F.xxhash64(window(start))))
-    return (
-        F.when(F.size(words) <= _REPEAT_WINDOW, 0)
-        .when(F.size(hashes) == F.size(words) - _REPEAT_WINDOW + 1, 0)
-        .otherwise(exact)
-    )
+    count = F.size(words) - _REPEAT_WINDOW + 1
+    hashes = _chained(F.transform(words, lambda word: F.xxhash64(word)), *map(doubled, (1, 2, 4)))
+    exact = _chained(F.sequence(F.lit(0), count - 1), windows_in_order, repeated_starts, covered)
+    all_differ = F.size(F.array_distinct(F.slice(hashes, 1, count))) == count
+    return F.when(count < 2, 0).when(all_differ, 0).otherwise(exact)
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
@@ -94,12 +105,10 @@ def text_measures(docs: DataFrame) -> DataFrame:
     """
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
 
-    def characters(members: str) -> Column:
-        return F.length(F.regexp_replace(text, f"[^{members}]+", ""))
-
-    def words_matching(pattern: str) -> Column:
-        return F.size(F.filter(words, lambda word: word.rlike(pattern)))
+    def matches(pattern: str) -> Column:
+        return F.regexp_count(text, F.lit(pattern))
 
+    echoes = _with_later(1, lambda word, following: word == following)(words)
     parts = docs.select("doc_id", whole_text().alias("text")).select(
         "*",
         words_of(text).alias("words"),
@@ -108,16 +117,17 @@ def text_measures(docs: DataFrame) -> DataFrame:
     measures = {
         "n_words": F.size(words),
         "word_chars": F.length(F.array_join(words, "")),
-        "n_symbols": characters(r"#*$%\&|<>"),
+        "n_symbols": matches("[#*$%&|<>]"),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _repeated_words(words),
         "n_lines": F.size(lines),
-        "n_distinct_words": F.size(F.array_distinct(words)),
-        "n_letterless_words": words_matching(r"^\P{L}+\z"),
-        "n_littered_words": words_matching(r"[#*$%&|<>~^]|[!?]{2}"),
-        "n_non_letters": F.length(F.regexp_replace(text, r"[\p{L}\p{M}\s]+", "")),
-        "n_capitals": characters(r"\p{Lu}"),
-        "n_stops": characters(".!?。"),
+        "vocabulary": F.size(F.array_distinct(words)),
+        "n_stutters": F.size(F.filter(echoes, lambda is_echo: is_echo)),
+        "n_letterless_words": matches(r"[^\s\p{L}](?<!\S\S)[^\s\p{L}]*+(?!\S)"),
+        "n_ornaments": matches("[#*$%&|<>~^]+|[!?]{2,}"),
+        "n_non_letters": matches(r"[^\p{L}\p{M}\s]"),
+        "n_capitals": matches(r"\p{Lu}"),
+        "n_stops": matches("[.!?。]"),
     }
     return parts.select("doc_id", *named({n: c.cast("long") for n, c in measures.items()}))
 
