@@ -38,14 +38,14 @@ def _queues(sizes: DataFrame, weights: DataFrame, budget: float, max_epochs: int
     )
     sources = sources.where("source_size IS NOT NULL")
     size, weight = F.col("source_size"), F.col("weight")
-    limit = size * max_epochs
+    limit = F.when(weight > 0, size * max_epochs).otherwise(0)
     ordered = totals_before(
         sources, [F.try_divide(size, weight), "source"], queue_start=limit, weight_before=weight
     )
     ordered = scratch.stage(ordered, "sources")
-    all_weight, idle = ordered.agg(F.sum(weight), F.sum(F.when(weight == 0, limit))).first()
-    words_left = budget + (idle or 0) - F.col("queue_start")
-    weight_left = F.greatest(weight, (all_weight or 0) - F.col("weight_before"))
+    all_weight = ordered.agg(F.sum(weight)).first()[0] or 0.0
+    words_left = budget - F.col("queue_start")
+    weight_left = F.greatest(weight, all_weight - F.col("weight_before"))
     level = ordered.where(weight > 0).agg(F.max(words_left / weight_left)).first()[0] or 0.0
     target = F.least(limit.cast("double"), weight * level)
     return ordered.select(
