@@ -165,9 +165,9 @@ def _stream(probes: DataFrame, automata: DataFrame, window: int, shard_words: in
     busy = scratch.stage(probes.groupBy("shard").agg(lanes).where("lanes > 1"), "busy-shards")
     lanes = F.coalesce("lanes", F.lit(1))
     probes = join_lookup(probes, busy, ["shard"], "left", salt_by="doc_id")
-    probes = probes.withColumn("lane", F.pmod(F.xxhash64("doc_id", "start"), lanes))
+    probes = probes.withColumn("lane", F.pmod(F.xxhash64("doc_id", "start"), lanes)).drop("lanes")
     copies = automata.join(busy, "shard", "left")
-    copies = copies.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    copies = copies.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1))).drop("lanes")
     result = arrow_schema(_FINDINGS)
 
     def match_lane(lane: pa.Table, copy: pa.Table) -> pa.Table:
