@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from keelwatch import scratch
 from keelwatch.models.linear import settled
 from keelwatch.operators.relational import complete
 from keelwatch.schemas import DOUBLE, TEXT, schema_of
@@ -25,7 +26,6 @@ _SAVED = schema_of(channel=TEXT, mean=DOUBLE, scale=DOUBLE, centres=ArrayType(DO
 _CELLS_PER_DEVIATION, _OUTERMOST_CELL = 2, 8
 # The modes are settled when moving the centres to their means changes no more rows than this.
 _SETTLED_SHARE = 0.005
-_MAX_PASSES = 100
 _DECIMALS = 9
 
 
@@ -68,6 +68,7 @@ class OperatingModes:
     @classmethod
     def fit(cls, samples: DataFrame, modes: int = 5) -> "OperatingModes":
         """Learn the scaling and the centres, numbered by rising load."""
+        samples = scratch.stage(samples.select(*MODE_CHANNELS), "mode-points")
         means, scales = samples.agg(
             F.array(*(F.zeroifnull(F.avg(c)) for c in MODE_CHANNELS)),
             F.array(
@@ -126,7 +127,7 @@ class OperatingModes:
     def _refine(self, samples: DataFrame, modes: int) -> "OperatingModes":
         """Lloyd's passes over all the rows, each a single aggregate."""
         point, model, previous = self._point(), self, None
-        for _ in range(_MAX_PASSES):
+        while True:
             has_moved = F.col("mode_no") != (previous or model)._nearest()
             clusters = model.assign(samples).groupBy("mode_no")
             totals = np.array(
@@ -143,7 +144,6 @@ class OperatingModes:
                 return replace(model, centres=previous.centres[by_load])
             else:
                 model, previous = replace(model, centres=centres), model
-        raise RuntimeError(f"The operating modes didn't settle in {_MAX_PASSES} passes.")
 
     def _farthest(self, samples: DataFrame) -> list[float] | None:
         """The point to start an unused mode from; none if every row lies on a centre."""
