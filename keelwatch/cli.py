@@ -10,14 +10,16 @@ from pyspark.sql import SparkSession
 from keelwatch.operators.history import RETENTION_DAYS
 from keelwatch.operators.maintenance import ForecastOptions
 from keelwatch.operators.trends import TrendOptions
+from keelwatch.plans.fleets import refresh_fleets
 from keelwatch.plans.refresh import RefreshOptions, refresh
 from keelwatch.plans.telemetry import HistoryOptions
 from keelwatch.queries.catalog import QUERIES
 from keelwatch.session import build_session
 from keelwatch.sinks.destination import Destination, Release
+from keelwatch.sinks.partitioned import PERIODS
 from keelwatch.sources.tables import FleetTables
 from keelwatch.streaming import alerts, monitoring, telemetry
-from keelwatch.streaming.runner import PERIODS, StreamOptions
+from keelwatch.streaming.runner import StreamOptions
 
 STREAMS = {
     "log-rows": telemetry.upsert_log_rows,
@@ -32,9 +34,9 @@ STREAMS = {
     "run-sessions": monitoring.track_run_sessions,
 }
 
-# No row is ever too late for the aggregates, so their state is best kept off the executors' heaps.
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+def _tables(spark: SparkSession, args: argparse.Namespace) -> FleetTables:
+    return FleetTables(spark, args.input, {pattern: kind for kind, pattern in args.kind})
 
 
 def _print_outputs(release: Release) -> None:
@@ -52,9 +54,8 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
         history=HistoryOptions(None if args.keep_all else args.retention_days),
         forecast=ForecastOptions(args.run_date, args.shift_by_cycle, args.fractional_days),
     )
-    _print_outputs(
-        refresh(FleetTables(spark, args.input), Destination(spark, args.output), options)
-    )
+    job = refresh_fleets if args.each_fleet else refresh
+    _print_outputs(job(_tables(spark, args), Destination(spark, args.output), options))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -71,11 +72,11 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    if spark.conf.get(_STATE_STORE, None) is None:
-        spark.conf.set(_STATE_STORE, _STATE_ON_DISK)
-    options = StreamOptions(args.interval, args.files_per_batch, args.period, args.buckets)
+    options = StreamOptions(
+        args.interval, args.files_per_batch, args.period, args.buckets, args.prune
+    )
     destination = Destination(spark, args.output)
-    STREAMS[args.name](FleetTables(spark, args.input), destination, options).awaitTermination()
+    STREAMS[args.name](_tables(spark, args), destination, options).awaitTermination()
     _print_outputs(destination.current())
 
 
@@ -103,9 +104,20 @@ def _parser() -> argparse.ArgumentParser:
         "--run-date", type=date.fromisoformat, default=date.today(), help="default: today"
     )
 
-    run = commands.add_parser("refresh", parents=[reads, writes, dated], help="publish all outputs")
+    loads = argparse.ArgumentParser(add_help=False, parents=[reads, writes])
+    loads.add_argument(
+        "--kind",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("KIND", "PATTERN"),
+        help="take the uploads whose names match for that kind, whatever they hold",
+    )
+
+    run = commands.add_parser("refresh", parents=[loads, dated], help="publish all outputs")
     run.set_defaults(command=_refresh)
     run.add_argument("--rebuild", action="store_true", help="start over from the uploads alone")
+    run.add_argument("--each-fleet", action="store_true", help="by each fleet's own settings")
     run.add_argument("--no-trends", action="store_true", help="skip the three trend outputs")
     run.add_argument("--retention-days", type=int, default=RETENTION_DAYS)
     run.add_argument("--keep-all", action="store_true", help="never trim the stored history")
@@ -119,12 +131,13 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="publish the result here instead of showing it")
     query.add_argument("--rows", type=int, default=20, help="how many rows to show")
 
-    stream = commands.add_parser("stream", parents=[reads, writes], help="run a streaming job")
+    stream = commands.add_parser("stream", parents=[loads], help="run a streaming job")
     stream.set_defaults(command=_stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--interval", help="such as '5 minutes'; default: catch up and end")
     stream.add_argument("--files-per-batch", type=int)
-    stream.add_argument("--period", choices=PERIODS, default="month")
+    stream.add_argument("--period", choices=PERIODS, help="default: day, on one machine month")
+    stream.add_argument("--prune", action="store_true", help="remove what its batches supersede")
     stream.add_argument("--buckets", type=int, help="partitions of assets per period")
 
     outputs = commands.add_parser("outputs", parents=[writes], help="tell where the outputs lie")

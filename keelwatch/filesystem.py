@@ -1,5 +1,8 @@
 """Small file operations on any file system that Spark itself can read."""
 
+import os
+import posixpath
+from collections.abc import Iterator
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -30,6 +33,29 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in files.listStatus(location)]
 
 
+def count_files(spark: SparkSession, folder: str) -> int:
+    """How many files lie under a folder."""
+    files, location = resolve(spark, folder)
+    return files.getContentSummary(location).getFileCount()
+
+
+def count_bytes(spark: SparkSession, folder: str) -> int:
+    """How large the files under a folder are together."""
+    files, location = resolve(spark, folder)
+    return files.getContentSummary(location).getLength()
+
+
+def walk(spark: SparkSession, folder: str, below: str = "") -> Iterator[tuple[str, int, int]]:
+    """The relative path, the length and the modification time of each file under a folder."""
+    files, location = resolve(spark, f"{folder}/{below}")
+    for entry in files.listStatus(location):
+        name = below + entry.getPath().getName()
+        if entry.isDirectory():
+            yield from walk(spark, folder, f"{name}/")
+        else:
+            yield name, entry.getLen(), entry.getModificationTime()
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The last path in name order that matches a glob pattern."""
     files, location = resolve(spark, pattern)
@@ -58,3 +84,32 @@ def create(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
     if files.exists(location) or not files.rename(pending, location):
         raise FileExistsError(path)
+
+
+def point(spark: SparkSession, path: str, target: str) -> None:
+    """Make ``path`` lead to a folder given relative to it, in one step.
+
+    Where the file system has symbolic links it is one. Elsewhere it is a small ``.txt`` file that
+    holds the folder's full path. Only the pointer changes; no data is removed.
+    """
+    files, location = resolve(spark, path)
+    files.mkdirs(location.getParent())
+    if files.getUri().getScheme() == "file":
+        link = location.toUri().getPath()
+        if os.path.exists(link) and not os.path.islink(link):
+            raise FileExistsError(path)
+        pending = os.path.join(os.path.dirname(link), f".{uuid4().hex}.pending")
+        os.symlink(target, pending)
+        os.replace(pending, link)
+        return
+    folder = resolve(spark, posixpath.join(posixpath.dirname(path), target))[1]
+    stream = files.create(location.suffix(".txt"), True)
+    try:
+        stream.write(folder.toString().encode())
+    finally:
+        stream.close()
+
+
+def follow(spark: SparkSession, path: str) -> str:
+    """A path by which to read the folder that ``point`` made ``path`` lead to."""
+    return read_text(spark, f"{path}.txt") if exists(spark, f"{path}.txt") else path

@@ -2,7 +2,6 @@
 
 import math
 import re
-from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -76,26 +75,14 @@ def spelled_number(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{PLAIN_NUMBER}\z"), text.cast("double"))
 
 
-def invalid_numbers(invalid_texts: Collection[str]) -> Column:
-    """The numbers among the invalid values, as an array: ``-9999`` also rules out ``-9999.0``."""
-    numbers = [float(text) for text in invalid_texts if re.fullmatch(PLAIN_NUMBER, text)]
-    return F.lit(numbers).cast("array<double>")
+def finite(number: Column) -> Column:
+    """The number if it is finite, else null."""
+    return F.when(F.abs(number) < math.inf, number)
 
 
-def valid_number(number: Column, invalid_texts: Collection[str] = ()) -> Column:
-    """The number if it is finite and none of the invalid values, else null."""
-    is_listed = F.array_contains(invalid_numbers(invalid_texts), number)
-    return F.when((F.abs(number) < math.inf) & ~is_listed, number)
-
-
-def plain_number(text: Column, invalid_texts: Collection[str] = ()) -> Column:
-    """The valid number that the whole text spells, or null."""
-    return valid_number(spelled_number(text), invalid_texts)
-
-
-def blank_listed(text: Column, listed: Collection[str]) -> Column:
-    """The text, or null if it is exactly one of ``listed``."""
-    return F.when(~text.isin(list(listed)), text)
+def plain_number(text: Column) -> Column:
+    """The finite number that the whole text spells, or null."""
+    return finite(spelled_number(text))
 
 
 def time_from_serial(serial: Column) -> Column:

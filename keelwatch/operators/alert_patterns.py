@@ -12,6 +12,9 @@ from keelwatch.operators.alerts import SEVERITIES, is_severe
 from keelwatch.operators.registry import with_model
 from keelwatch.operators.timeline import Runs, timed
 
+# So many alerts within an hour are a burst.
+BURST_ALERTS = 5
+
 
 def episodes(alerts: DataFrame, max_gap: int = 1800) -> DataFrame:
     """The runs of one code on one asset in which no alert waits more than ``max_gap`` seconds."""
@@ -27,8 +30,8 @@ def episodes(alerts: DataFrame, max_gap: int = 1800) -> DataFrame:
     return runs.find(by_second).withColumn("worst_severity", worst).drop("rank")
 
 
-def bursts(alerts: DataFrame, min_alerts: int = 5) -> DataFrame:
-    """The sliding hours in which an asset raised many alerts. Works on a stream too."""
+def sliding_hours(alerts: DataFrame) -> DataFrame:
+    """Each asset's alerts in the hours that start at every quarter of the clock."""
     return (
         alerts.groupBy("asset", F.window("ts", "1 hour", "15 minutes"))
         .agg(
@@ -37,12 +40,18 @@ def bursts(alerts: DataFrame, min_alerts: int = 5) -> DataFrame:
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
         )
-        .where(F.col("n_alerts") >= min_alerts)
         .withColumn("window_start", F.col("window.start"))
         .select("asset", "window_start", "n_alerts", "n_high", "first_ts", "last_ts")
     )
 
 
+def added_up_hours(hours: DataFrame) -> DataFrame:
+    """The ``sliding_hours`` of all alerts, from those of parts of them."""
+    totals = {"n_alerts": F.sum, "n_high": F.sum, "first_ts": F.min, "last_ts": F.max}
+    by_hour = hours.groupBy("asset", "window_start")
+    return by_hour.agg(*(combine(name).alias(name) for name, combine in totals.items()))
+
+
 def most_frequent_codes(alerts: DataFrame, registry: DataFrame, places: int = 10) -> DataFrame:
     """The most frequent codes of each model and month, with their share of all its alerts."""
     per_asset = timed(alerts).groupBy("asset", month_of("ts").alias("month"), "code").count()

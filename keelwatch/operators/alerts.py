@@ -1,13 +1,16 @@
 """From exported alert sheets to one alert history, and reports on what that leaves out."""
 
-from collections.abc import Collection
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.functions.clock import whole_second
-from keelwatch.functions.parsing import blank_listed, serial_from_unit_name
-from keelwatch.operators.registry import count_unregistered, invalid_texts, keep_registered
+from keelwatch.functions.parsing import serial_from_unit_name
+from keelwatch.operators.registry import (
+    Blocklist,
+    count_unregistered,
+    keep_registered,
+    unless_listed,
+)
 from keelwatch.operators.relational import join_lookup
 from keelwatch.schemas import ALERT_TEXTS
 
@@ -53,10 +56,11 @@ def conform_alerts(alert_rows: DataFrame) -> DataFrame:
     )
 
 
-def suppress_alerts(alerts: DataFrame, blocklist: Collection[str]) -> DataFrame:
+def suppress_alerts(alerts: DataFrame, blocklist: Blocklist) -> DataFrame:
     """Blank the blocklisted texts, and drop the alerts that this leaves without a code."""
-    blanked = alerts.withColumns({c: blank_listed(F.col(c), blocklist) for c in ALERT_TEXTS})
-    return blanked.where(F.col("code").isNotNull())
+    looked_up = blocklist.look_up(alerts, F.array(*ALERT_TEXTS))
+    blanked = looked_up.withColumns({text: unless_listed(F.col(text)) for text in ALERT_TEXTS})
+    return blanked.where(F.col("code").isNotNull()).select(*alerts.columns)
 
 
 def clean_alerts(
@@ -64,7 +68,7 @@ def clean_alerts(
 ) -> DataFrame:
     """The alerts of registered assets that pass the blocklist, repeats included."""
     registered = keep_registered(conform_alerts(alert_rows), registry)
-    return suppress_alerts(registered, invalid_texts(invalid_values, "alert"))
+    return suppress_alerts(registered, Blocklist.named(invalid_values, "alert"))
 
 
 def merge_alerts(stored: DataFrame, alerts: DataFrame) -> DataFrame:
@@ -111,24 +115,22 @@ def blocklist_hits(
     alert_rows: DataFrame, stored: DataFrame, invalid_values: DataFrame
 ) -> DataFrame:
     """For each blocklist entry, the new rows it drops or blanks and the stored ones it is in."""
-    blocklist = invalid_texts(invalid_values, "alert")
+    blocklist = Blocklist.named(invalid_values, "alert")
 
     def hits(rows: DataFrame, texts: Column, effect: Column) -> DataFrame:
-        each = rows.select(
+        return blocklist.look_up(rows, F.array(*ALERT_TEXTS)).select(
             F.explode(F.array_distinct(texts)).alias("bad_text"), effect.alias("effect")
         )
-        return each.where(F.col("bad_text").isin(blocklist))
 
-    is_dropped = F.col("code").isin(blocklist)
-    all_texts = F.array(*ALERT_TEXTS)
+    is_dropped = F.array_contains("listed", F.col("code"))
     new_hits = hits(
         alert_rows.dropna(subset="code"),
-        F.when(is_dropped, F.array("code")).otherwise(all_texts),
+        F.when(is_dropped, F.array("code")).otherwise(F.col("listed")),
         F.when(is_dropped, "dropped").otherwise("blanked"),
     )
     entries = invalid_values.where(F.col("list_name") == "alert").select("bad_text").dropna()
     return (
-        new_hits.union(hits(stored, all_texts, F.lit("stored")))
+        new_hits.union(hits(stored, F.col("listed"), F.lit("stored")))
         .unionByName(entries, allowMissingColumns=True)
         .groupBy("bad_text")
         .agg(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from keelwatch.channels import EXHAUST_PORTS, SUPPLIED_SPREAD
 from keelwatch.functions.engine import exhaust_bank_diff, spread
+from keelwatch.operators.relational import join_lookup
 
 
 @dataclass(frozen=True)
@@ -23,6 +24,11 @@ class DerivedChannel:
 
     def apply(self, samples: DataFrame) -> DataFrame:
         """The samples with this channel filled in."""
+        if isinstance(self.assets, DataFrame):
+            listed = self.assets.toDF("asset").distinct().withColumn("is_listed", F.lit(True))
+            flagged = join_lookup(samples, listed, ["asset"], "left", salt_by="ts")
+            everywhere = DerivedChannel(self.name, F.when(F.col("is_listed"), self.formula))
+            return everywhere.apply(flagged).select(*samples.columns)
         value = self.formula.cast("double")
         if self.assets is not None:
             value = F.when(F.col("asset").isin(self.assets), value)

@@ -1,8 +1,7 @@
 """Exact statistics that need all of a group's readings: medians, and clipping of outliers.
 
-Groups are counted first. One within the group limit is gathered into an array, which is by far the
-quickest way. A larger one is never gathered: it goes through aggregates that combine on the map
-side, in as many passes as an exact answer takes.
+No group is ever gathered. Aggregates that combine on the map side sum most of it up, and only the
+few readings that decide the answer are kept: those around the median, or those in the tails.
 """
 
 import math
@@ -11,164 +10,150 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelwatch import scratch
-from keelwatch.functions.engine import middle_of
-from keelwatch.operators.relational import (
-    aggregate_each,
-    join_lookup,
-    split_by_group_size,
-    stack_readings,
-)
-
-_MOMENTS = {"n": "count({0})", "mean": "avg({0})", "stddev": "stddev_samp({0})"}
-_SKETCH_ACCURACY = 10_000
+from keelwatch.operators.relational import aggregate_each, join_lookup, stack_readings
+
 # Keeps equal readings, whose deviation is zero but for rounding, from counting as outliers.
 OUTLIER_SLACK = 1e-6
 
-
-def _gather(small: DataFrame, columns: Sequence[str], **measures: str) -> DataFrame:
-    """The ``readings`` of each group and column. Lists gain nothing from a map-side combine."""
-    measures["readings"] = "sort_array(collect_list({0}))"
-    return aggregate_each(small.repartition("group"), ["group"], columns, "parameter", measures)
-
-
-def _describe_small(small: DataFrame, columns: Sequence[str]) -> DataFrame:
-    gathered = _gather(small, columns, **_MOMENTS)
-    return gathered.withColumn("median", middle_of(F.col("readings"))).drop("readings")
+# The sketch errs by a thousandth of a group's rows at most, so the median lies between these.
+_BRACKET = "percentile_approx({0}, array(0.497, 0.503), 1000)"
+# How many distinct readings at each end of a group are clipped in one pass.
+_TAIL = 500
 
 
-def _describe_large(large: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """A sketch brackets the median, and a second pass finds it exactly.
+def describe(rows: DataFrame, grains: Sequence[Sequence[str]], columns: Sequence[str]) -> DataFrame:
+    """The mean, exact median, sample deviation, count and total of each column, in two scans.
 
-    Readings outside a bracket around the median can be moved to infinity without moving it. That
-    leaves the exact aggregate only the distinct values inside: under a thousandth of the group.
+    Rows are grouped by the keys of each grain; keys that a grain lacks are null. The first scan
+    brackets each median. The second counts the readings up to the bracket and keeps those strictly
+    inside it, which are under a hundredth of the group however many readings are equal.
     """
-    margin = 3 / _SKETCH_ACCURACY
-    bracket = f"percentile_approx({{0}}, array({0.5 - margin}, {0.5 + margin}), {_SKETCH_ACCURACY})"
-    moments = scratch.stage(
-        aggregate_each(large, ["group"], columns, "parameter", _MOMENTS | {"bracket": bracket}),
-        "median-brackets",
-    )
-    key = ["group", "parameter"]
-    readings = stack_readings(large, ["group", "ts"], columns, "parameter")
-    narrowed = (
-        F.when(F.col("reading") < F.col("bracket")[0], -math.inf)
-        .when(F.col("reading") > F.col("bracket")[1], math.inf)
-        .otherwise(F.col("reading"))
-    )
-    median = F.percentile("reading", 0.5, F.col("count"))
-    missed = F.raise_error("A sketch broke its error bound, so a median would not be exact.")
-    medians = (
-        join_lookup(readings, moments.select(*key, "bracket"), key, salt_by="ts")
-        .groupBy(*key, narrowed.alias("reading"))
-        .count()
-        .groupBy(*key)
-        .agg(F.when(F.abs(median) < math.inf, median).otherwise(missed).alias("median"))
+    keys = list(dict.fromkeys(key for grain in grains for key in grain))
+
+    def group(number: int, grain: Sequence[str]) -> str:
+        fields = (f"if({key in grain}, {key}, NULL) AS {key}" for key in keys)
+        return f"struct({number} AS grain, {', '.join(fields)})"
+
+    groups = ", ".join(group(*numbered) for numbered in enumerate(grains))
+    grouped = rows.selectExpr(f"explode(array({groups})) AS group", "ts", *columns)
+    sketches = (F.expr(f"{_BRACKET.format(name)} AS {name}_bracket") for name in columns)
+    brackets = scratch.stage(grouped.groupBy("group").agg(*sketches), "median-brackets")
+    measures = {
+        "n": "count({0})",
+        "total": "sum({0})",
+        "stddev": "stddev_samp({0})",
+        "bracket": "first({0}_bracket)",
+        "n_low": "count_if({0} <= {0}_bracket[0])",
+        "inside": "collect_list(if({0} > {0}_bracket[0] AND {0} < {0}_bracket[1], {0}, NULL))",
+    }
+    bracketed = join_lookup(grouped, brackets, ["group"], salt_by="ts")
+
+    def ranked(rank: str) -> Column:
+        place = F.expr(f"int({rank} - n_low)")
+        beyond = F.coalesce(F.get(F.sort_array("inside"), place), F.col("bracket")[1])
+        return F.when(place < 0, F.col("bracket")[0]).otherwise(beyond)
+
+    return aggregate_each(bracketed, ["group"], columns, "parameter", measures).select(
+        *(f"group.{key}" for key in keys),
+        F.try_divide("total", "n").alias("mean"),
+        (ranked("(n - 1) div 2") / 2 + ranked("n div 2") / 2).alias("median"),
+        "stddev",
+        "n",
+        "total",
+        "parameter",
     )
-    return moments.drop("bracket").join(medians, key, "left")
-
-
-def describe(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The mean, exact median, sample deviation and count of each column in each group."""
-    small, large = split_by_group_size(rows, keys, columns)
-    described = _describe_small(small, columns)
-    if large is not None:
-        described = described.unionByName(_describe_large(large, columns))
-    return described.select("group.*", "mean", "median", "stddev", "n", "parameter")
-
-
-def _clip_small(small: DataFrame, columns: Sequence[str], deviations: float) -> DataFrame:
-    @F.pandas_udf("n_kept long, n_removed long, mean double, stddev double, rounds int")
-    def clip(groups: pd.Series) -> pd.DataFrame:
-        # All groups of a batch are clipped together, and each drops out once it has no outlier.
-        sizes = groups.map(len).to_numpy()
-        values, active = np.concatenate(groups.to_numpy()), np.arange(len(sizes))
-        n, passes = sizes.copy(), np.zeros(len(sizes), "int32")
-        mean, stddev = np.empty((2, len(sizes)))
-        while len(active):
-            counts = n[active]
-            starts = counts.cumsum() - counts
-            mean[active] = np.add.reduceat(values, starts) / counts
-            distance = np.abs(values - mean[active].repeat(counts))
-            freedom = np.where(counts > 1, counts - 1, np.nan)
-            stddev[active] = np.sqrt(np.add.reduceat(distance**2, starts) / freedom)
-            is_outlier = distance > (deviations * stddev[active] + OUTLIER_SLACK).repeat(counts)
-            removed = np.add.reduceat(is_outlier, starts)
-            n[active] -= removed
-            values, active = values[(removed > 0).repeat(counts) & ~is_outlier], active[removed > 0]
-            passes[active] += 1
-        return pd.DataFrame(
-            {"n_kept": n, "n_removed": sizes - n, "mean": mean, "stddev": stddev, "rounds": passes}
-        )
 
-    gathered = _gather(small, columns).where(F.size("readings") > 0)
-    return gathered.select("group", "parameter", clip("readings").alias("clipped")).select(
-        "group", "parameter", "clipped.*"
-    )
 
+def _tails_and_core(tally: DataFrame, key: list[str]) -> DataFrame:
+    """Each group's outermost distinct readings, and the moments and ends of all between them."""
+
+    def tail(order: Column) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*key).orderBy(order))
+        return tally.withColumn("place", place).where(F.col("place") <= _TAIL)
 
-def _weighted_moments(tally: DataFrame, key: list[str]) -> DataFrame:
-    """Moments of tallied readings, summed as distances from ``centre`` to keep their precision."""
-    weight, distance = F.col("count"), F.col("reading") - F.col("centre")
+    outermost = F.sort_array(F.collect_set(F.struct("reading", "count"))).alias("tails")
+    tails = tail(F.asc("reading")).union(tail(F.desc("reading"))).groupBy(*key, "rounds", "n")
+    tails = scratch.stage(tails.agg(outermost), "tails")
+    gaps = tails.where(F.size("tails") == 2 * _TAIL).selectExpr(
+        *key, f"tails[{_TAIL - 1}].reading AS above", f"tails[{_TAIL}].reading AS below"
+    )
+    core = join_lookup(tally, gaps, key, salt_by="reading")
+    core = core.where("reading > above AND reading < below")
+    # Sums of distances from the core's middle keep their precision.
+    middle = (F.col("above") + F.col("below")) / 2
+    weight, distance = F.col("count"), F.col("reading") - middle
     n, first, second = F.sum(weight), F.sum(weight * distance), F.sum(weight * distance * distance)
     squares = F.greatest(second - first * first / n, F.lit(0.0))
-    return tally.groupBy(*key, "n").agg(
-        n.alias("n_kept"),
-        (F.max("centre") + first / n).alias("mean"),
-        F.sqrt(F.try_divide(squares, n - 1)).alias("stddev"),
-        F.min("reading").alias("lowest"),
-        F.max("reading").alias("highest"),
-    )
+    summary = F.array(n, F.max(middle) + first / n, squares, F.min("reading"), F.max("reading"))
+    return tails.join(core.groupBy(*key).agg(summary.alias("core")), key, "left")
 
 
-def _clip_large(large: DataFrame, columns: Sequence[str], deviations: float) -> DataFrame:
-    """Each pass is one aggregate over a tally of distinct readings, for the groups not yet settled.
+def _clip_tails(groups: DataFrame, deviations: float) -> DataFrame:
+    """Clip each group until it is settled, or until the next round would cut into its core.
 
-    Clipping only ever cuts tails, so what remains of a group is told by its lowest and highest.
+    Clipping only ever cuts tails, so the readings from ``lowest`` to ``highest`` are what remains.
     """
 
-    def is_outlier(reading: str) -> Column:
-        reach = deviations * F.zeroifnull("stddev") + OUTLIER_SLACK
-        return F.abs(F.col(reading) - F.col("mean")) > reach
-
-    key = ["group", "parameter"]
-    readings = stack_readings(large, ["group"], columns, "parameter")
-    tally = scratch.stage(readings.groupBy(*key, "reading").count(), "reading-tally")
-    centres = tally.groupBy(*key).agg(
-        F.sum("count").alias("n"),
-        (F.sum(F.col("count") * F.col("reading")) / F.sum("count")).alias("centre"),
-    )
-    remaining = join_lookup(tally, scratch.stage(centres, "centres"), key, salt_by="reading")
-    is_open = is_outlier("lowest") | is_outlier("highest")
-    settled: list[DataFrame] = []
-    while True:
-        groups = scratch.stage(_weighted_moments(remaining, key), "clipping-pass")
-        settled.append(groups.where(~is_open).withColumn("rounds", F.lit(len(settled))))
-        if groups.where(is_open).isEmpty():
-            break
-        remaining = (
-            join_lookup(tally, groups.where(is_open), key, salt_by="reading")
-            .where(F.col("reading").between(F.col("lowest"), F.col("highest")))
-            .where(~is_outlier("reading"))
-            .withColumn("centre", F.col("mean"))
-        )
-    n_removed = (F.col("n") - F.col("n_kept")).alias("n_removed")
-    return reduce(DataFrame.union, settled).select(
-        *key, "n_kept", n_removed, "mean", "stddev", "rounds"
+    def clip(values: np.ndarray, counts: np.ndarray, core: np.ndarray | None) -> tuple:
+        core_n, core_mean, core_squares, *core_ends = (0, 0.0, 0.0) if core is None else core
+        all_n, rounds = counts.sum() + core_n, 0
+        # The core's ends stand among the values without weight, to show when it is reached.
+        values, counts = np.append(values, core_ends), np.append(counts, [0] * len(core_ends))
+        while True:
+            n = counts.sum() + core_n
+            mean = (counts @ values + core_n * core_mean) / n
+            squares = counts @ (values - mean) ** 2
+            squares += core_squares + core_n * (core_mean - mean) ** 2
+            stddev = math.sqrt(squares / (n - 1)) if n > 1 else math.nan
+            is_outlier = np.abs(values - mean) > deviations * stddev + OUTLIER_SLACK
+            if not is_outlier.any() or not counts[is_outlier].all():
+                ends = values.min(), values.max()
+                return int(n), int(all_n), mean, stddev, rounds, *ends, is_outlier.any()
+            values, counts, rounds = values[~is_outlier], counts[~is_outlier], rounds + 1
+
+    @F.pandas_udf(
+        "n_kept long, n_before long, mean double, stddev double, new_rounds int,"
+        " lowest double, highest double, is_open boolean"
     )
+    def clip_each(values: pd.Series, counts: pd.Series, cores: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(clip, values, counts, cores))
+
+    clipped = groups.withColumn("clipped", clip_each("tails.reading", "tails.count", "core"))
+    totals = {"n": F.coalesce("n", "n_before"), "rounds": F.expr("rounds + new_rounds")}
+    return clipped.select("group", "parameter", "rounds", "n", "clipped.*").withColumns(totals)
 
 
 def clip_outliers(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], deviations: float = 3.0
 ) -> DataFrame:
-    """The moments of each column in each group, after removing outliers until none is left."""
+    """The moments of each column in each group, after removing outliers until none is left.
+
+    One pass settles a group unless it loses a whole tail. Only such groups go on to another pass.
+    """
     if deviations < 1:
         raise ValueError("Clipping at less than one deviation could remove every reading.")
-    small, large = split_by_group_size(rows, keys, columns)
-    clipped = _clip_small(small, columns, deviations)
-    if large is not None:
-        clipped = clipped.unionByName(_clip_large(large, columns, deviations))
-    return clipped.select("group.*", *clipped.columns[1:])
+    key = ["group", "parameter"]
+    grouped = rows.select(F.struct(*keys).alias("group"), *columns)
+    tally = stack_readings(grouped, ["group"], columns, "parameter").groupBy(*key, "reading")
+    tally = tally.count().selectExpr("*", "0 AS rounds", "bigint(NULL) AS n")
+    reach = deviations * F.col("stddev") + OUTLIER_SLACK
+    settled = []
+    while True:
+        tally = scratch.stage(tally, "reading-tally")
+        groups = scratch.stage(_clip_tails(_tails_and_core(tally, key), deviations), "clipped")
+        settled.append(groups.where("NOT is_open"))
+        if (unsettled := groups.where("is_open")).isEmpty():
+            break
+        inliers = (
+            join_lookup(tally.drop("rounds", "n"), unsettled, key, salt_by="reading")
+            .where("reading BETWEEN lowest AND highest")
+            .where(F.abs(F.col("reading") - F.col("mean")) <= reach)
+        )
+        tally = inliers.selectExpr(*key, "reading", "count", "rounds + 1 AS rounds", "n")
+    return reduce(DataFrame.union, settled).selectExpr(
+        "group.*", "parameter", "n_kept", "n - n_kept AS n_removed", "mean", "stddev", "rounds"
+    )

@@ -8,14 +8,15 @@ A *log* is one engine's part of a file.
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelwatch import scratch
 from keelwatch.functions.parsing import serial_from_file_name
 from keelwatch.operators.relational import fits_broadcast, join_lookup
 
-FILE_KEY = ("export_id", "file_id", "file_seq")
+# ``upload`` names the uploaded file that a log came in, and orders those of one export.
+FILE_KEY = ("export_id", "upload", "file_seq")
 LOG_KEY = (*FILE_KEY, "asset")
 
 # The one column that every engine of a shared file gets.
@@ -31,21 +32,32 @@ class RawLogs(NamedTuple):
     @classmethod
     def from_rows(cls, log_rows: DataFrame) -> "RawLogs":
         """Take apart unpacked rows, which repeat their file's name and headers."""
-        rows = log_rows.withColumn("file_id", F.lit(0).cast("long"))
+        rows = log_rows.withColumn("upload", F.lit(""))
         files = rows.groupBy(*FILE_KEY, "file_name", "headers").agg(F.count("*").alias("n_lines"))
         return cls(files, rows.select(*FILE_KEY, "row_seq", "cells"))
 
     def to_rows(self) -> DataFrame:
-        """Each line with its file's name and headers, in the shape of the ``log_rows`` table."""
-        rows = join_lookup(self.lines, self.files, FILE_KEY, salt_by="row_seq")
-        return rows.select("export_id", "file_seq", "file_name", "row_seq", "headers", "cells")
+        """Each line with its file's name and headers, in the shape of the ``log_rows`` table.
+
+        If an export has several uploads, ``file_seq`` counts on from the last log of each.
+        """
+        # Each upload's last file adds its place to those of all later uploads.
+        last = F.max("file_seq").over(Window.partitionBy("export_id", "upload"))
+        earlier = Window.partitionBy("export_id").orderBy("upload", "file_seq")
+        before = F.sum("carry").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+        files = self.files.withColumn("carry", F.when(F.col("file_seq") == last, last))
+        files = files.withColumn("place", (F.col("file_seq") + F.zeroifnull(before)).cast("int"))
+        fits = fits_broadcast(self.files)
+        return join_lookup(self.lines, files, FILE_KEY, salt_by="row_seq", fits=fits).selectExpr(
+            "export_id", "place AS file_seq", "file_name", "row_seq", "headers", "cells"
+        )
 
 
 def _rules(rules: DataFrame, kind: str, *needed: str) -> DataFrame:
     return rules.where(F.col("kind") == kind).dropna(subset=["asset", "target_name", *needed])
 
 
-def split_logs(files: DataFrame, rules: DataFrame, rules_fit: bool | None = None) -> DataFrame:
+def split_logs(files: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per log, with ``is_child`` and its ``columns`` as (header, position).
 
     A column goes to the target of the first split rule whose text its header contains, and
@@ -70,7 +82,7 @@ def split_logs(files: DataFrame, rules: DataFrame, rules_fit: bool | None = None
     engines = F.array_union(F.array("serial"), F.coalesce("splits.target_name", F.array()))
     files = files.withColumn("serial", serial_from_file_name(F.col("file_name")))
     return (
-        join_lookup(files, splits, ["serial"], "left", salt_by="export_id", fits=rules_fit)
+        join_lookup(files, splits, ["serial"], "left", salt_by="export_id")
         .withColumn("columns", F.transform("headers", owned))
         .withColumn("asset", F.explode(engines))
         .select(
@@ -132,17 +144,17 @@ def _vocabulary(aliases: DataFrame) -> DataFrame:
 
 
 def log_layouts(
-    files: DataFrame, registry: DataFrame, rules: DataFrame, aliases: DataFrame
+    logs: DataFrame, registry: DataFrame, rules: DataFrame, aliases: DataFrame
 ) -> DataFrame:
-    """One row per log, with ``is_registered``, its ``headers`` and its ``mapping``.
+    """Each of the split logs, with ``is_registered``, its ``headers`` and its ``mapping``.
 
     The mapping has a (channel, header, position, matched_by) for each channel that gets a column:
     the one renamed to it by the asset's latest rule, or else its best accepted header. A renamed
     header is never used as an alias. Logs of unregistered assets map nothing.
     """
-    fits = fits_broadcast(registry.select("asset").union(rules.select("asset")))
+    fits = fits_broadcast(rules.unionByName(registry.select("asset"), allowMissingColumns=True))
     look_up = partial(join_lookup, how="left", salt_by="export_id", fits=fits)
-    logs = look_up(split_logs(files, rules, fits), _allowed_profiles(registry, rules), ["asset"])
+    logs = look_up(logs, _allowed_profiles(registry, rules), ["asset"])
     columns = (
         look_up(logs.select("*", F.inline_outer("columns")), _renames(rules), ["asset", "header"])
         .withColumns(

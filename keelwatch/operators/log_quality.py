@@ -1,28 +1,27 @@
 """Reports on what the logs lack or lose, for those who keep the registry and the header rules."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelwatch.functions.parsing import invalid_numbers, plain_number
+from keelwatch.functions.parsing import plain_number
 from keelwatch.operators.layouts import FILE_KEY, LOG_KEY
-from keelwatch.operators.registry import count_unregistered
-from keelwatch.operators.relational import first_per_key, join_lookup, short_list
+from keelwatch.operators.registry import Blocklist, count_unregistered
+from keelwatch.operators.relational import as_array, first_per_key, join_lookup
 from keelwatch.operators.timeline import with_previous
 
 
 def missing_essentials(layouts: DataFrame, aliases: DataFrame) -> DataFrame:
     """For each asset, the essential channels that some of its logs have no header for."""
-    essential = short_list(aliases.where("essential").select("channel"))
+    essential = as_array(aliases.where("essential").select("channel"))
     lacks = ~F.array_contains("mapped", F.col("channel"))
     return (
         layouts.where("is_registered")
+        .withColumn("essential", essential)
         .select(
             "asset",
             "export_id",
             F.col("mapping.channel").alias("mapped"),
-            F.explode(F.lit(essential).cast("array<string>")).alias("channel"),
+            F.explode("essential").alias("channel"),
         )
         .groupBy("asset", "channel")
         .agg(
@@ -54,18 +53,19 @@ def mapped_cells(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     )
 
 
-def cell_classes(cells: DataFrame, invalid_texts: Collection[str]) -> DataFrame:
+def cell_classes(cells: DataFrame, invalid: Blocklist) -> DataFrame:
     """For each mapped column of each log, its empty, invalid, numeric and junk cells."""
     cell, number = F.col("cell"), F.col("number")
     kind = (
         F.when(cell.isNull() | (cell == ""), "empty")
-        .when(cell.isin(list(invalid_texts)), "invalid")
-        .when(F.array_contains(invalid_numbers(invalid_texts), number), "invalid")
+        .when(F.size("listed_text") + F.size("listed") > 0, "invalid")
         .when(number.isNotNull(), "readings")
         .otherwise("junk")
     )
+    cells = invalid.look_up(cells, F.array(cell)).withColumnRenamed("listed", "listed_text")
     return (
-        cells.withColumn("number", plain_number(cell))
+        invalid.numbers()
+        .look_up(cells.withColumn("number", plain_number(cell)), F.array(number))
         .withColumn("kind", kind)
         .groupBy("export_id", "file_seq", "asset", "channel")
         .agg(
@@ -101,9 +101,8 @@ def line_outcomes(parsed: DataFrame) -> DataFrame:
 
 def dropped_headers(layouts: DataFrame, aliases: DataFrame) -> DataFrame:
     """The headers that feed no channel, each with the accepted header most like it."""
-    accepted = F.lit(short_list(aliases.select("header"))).cast("array<string>")
     distances = F.transform(
-        accepted,
+        "accepted",
         lambda other: F.struct(
             F.levenshtein("header", other).alias("edit_distance"), other.alias("nearest_header")
         ),
@@ -113,6 +112,7 @@ def dropped_headers(layouts: DataFrame, aliases: DataFrame) -> DataFrame:
         .select("asset", F.explode(F.array_except("headers", "mapping.header")).alias("header"))
         .groupBy("header")
         .agg(F.count("*").alias("n_logs"), F.count_distinct("asset").alias("n_assets"))
+        .withColumn("accepted", as_array(aliases.select("header")))
         .withColumn("hint", F.array_min(distances))
         .select("header", "n_logs", "n_assets", "hint.nearest_header", "hint.edit_distance")
     )
@@ -124,7 +124,7 @@ def layout_changes(layouts: DataFrame) -> DataFrame:
         *LOG_KEY, "is_child", F.map_from_arrays("mapping.channel", "mapping.header").alias("layout")
     )
     last_logs = first_per_key(
-        described, ["asset", "export_id"], F.desc("is_child"), F.desc("file_id"), F.desc("file_seq")
+        described, ["asset", "export_id"], F.desc("is_child"), F.desc("upload"), F.desc("file_seq")
     ).select("asset", "export_id", "layout")
     old, new = F.col("prev_layout")[F.col("channel")], F.col("layout")[F.col("channel")]
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").when(old != new, "renamed")

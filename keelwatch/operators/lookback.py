@@ -2,8 +2,8 @@
 
 Channels have their nulls in different rows, so a window would have to sort one row per reading.
 Here the samples are sorted once for all channels, and a channel's readings become an array in which
-looking back is an index. A series over the group limit is gathered a day at a time, which is at
-most 86,400 rows, and each day is handed the last readings of the days before.
+looking back is an index. A series is gathered a day at a time, which is at most 86,400 rows, and
+each day is handed the last readings of the days before.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelwatch.functions.clock import day_of
-from keelwatch.operators.relational import named, split_by_group_size
+from keelwatch.operators.relational import named
 
 _ARRAYS = ("times", "readings")
 # A reading's row refers to a block of this many, rather than to its whole series.
@@ -69,10 +69,9 @@ def with_lookback(
 
     On these rows, ``earlier`` reaches up to ``depth`` steps back, and is null before the start.
     """
-    small, large = split_by_group_size(rows, keys, columns)
-    series = _gather(small, ["group"], columns).withColumn("n_old", F.lit(0))
-    if large is not None:
-        series = series.unionByName(_gather_by_day(large, columns, depth))
+    # In a struct, null keys join as equals.
+    grouped = rows.select(F.struct(*keys).alias("group"), "ts", *columns)
+    series = _gather_by_day(grouped, columns, depth)
 
     def block(start: Column) -> Column:
         lead = F.least(start, F.lit(depth))

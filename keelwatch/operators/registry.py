@@ -1,9 +1,13 @@
 """Lookups in the hand-kept lists, which may repeat or contradict themselves."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass, replace
+from typing import Self
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelwatch.operators.relational import join_lookup, short_list
+from keelwatch.functions.parsing import spelled_number
+from keelwatch.operators.relational import join_lookup, with_listed
 
 
 def engine_models(registry: DataFrame) -> DataFrame:
@@ -31,6 +35,38 @@ def count_unregistered(deliveries: DataFrame, registry: DataFrame, origin: str)
     )
 
 
-def invalid_texts(invalid_values: DataFrame, list_name: str) -> list[str]:
-    """The entries of the ``reading`` or the ``alert`` list of values to blank."""
-    return short_list(invalid_values.where(F.col("list_name") == list_name).select("bad_text"))
+@dataclass(frozen=True)
+class Blocklist:
+    """Values to blank, in the column ``entry``.
+
+    If a ``fleet`` expression tells a row's fleet, an entry counts only for its own ``fleet_id``.
+    """
+
+    entries: DataFrame
+    fleet: Column | None = None
+
+    @classmethod
+    def named(cls, invalid_values: DataFrame, list_name: str, fleet: Column | None = None) -> Self:
+        """The ``reading`` or the ``alert`` list."""
+        entries = invalid_values.where(F.col("list_name") == list_name)
+        return cls(entries.withColumnRenamed("bad_text", "entry"), fleet)
+
+    def numbers(self) -> Self:
+        """The entries that spell numbers, by value: ``-9999`` also rules out ``-9999.0``."""
+        number = spelled_number(F.col("entry"))
+        return replace(self, entries=self.entries.withColumn("entry", number))
+
+    def look_up(self, rows: DataFrame, values: Column) -> DataFrame:
+        """Add ``listed``: those of each row's array of ``values`` that are entries."""
+        if self.fleet is None:
+            return with_listed(rows, values, self.entries.select("entry"))
+        fleet = self.fleet.alias("fleet_id")
+        paired = F.transform(values, lambda value: F.struct(fleet, value.alias("entry")))
+        entries = self.entries.dropna(subset="entry").select(F.struct("fleet_id", "entry"))
+        found = with_listed(rows, paired, entries)
+        return found.withColumn("listed", F.col("listed.entry"))
+
+
+def unless_listed(value: Column) -> Column:
+    """The value, or null if ``Blocklist.look_up`` found it."""
+    return F.when(~F.array_contains("listed", value), value)

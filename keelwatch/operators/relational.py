@@ -1,15 +1,14 @@
 """Joins, reshaping and deduplication that stay balanced when one key holds much of the data."""
 
 from collections.abc import Mapping, Sequence
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelwatch import scratch
-from keelwatch.session import GROUP_ROWS, LIST_ENTRIES, broadcast_limit, size_limit
+from keelwatch.session import broadcast_limit
 
 _SALTS = 8
+_LIST_BUCKETS = 1024
 # What a row takes in a hash table, apart from its fields.
 _ROW_BYTES = 48
 
@@ -24,16 +23,9 @@ def complete(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.select(*columns).where(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 
-def short_list(column: DataFrame) -> list[Any]:
-    """The distinct non-null values of a one-column list of settings, for use in expressions.
-
-    Such lists don't grow with the fleet. One that is over the limit is refused, never cut.
-    """
-    limit = size_limit(column.sparkSession, LIST_ENTRIES)
-    entries = column.dropna().coalesce(1).distinct().take(limit + 1)
-    if len(entries) > limit:
-        raise ValueError(f"The list of {column.columns[0]} is longer than {LIST_ENTRIES}={limit}.")
-    return sorted(entry[0] for entry in entries)
+def as_array(entries: DataFrame) -> Column:
+    """The distinct non-null values of a one-column table in order, as a subquery."""
+    return entries.agg(F.sort_array(F.collect_set(entries.columns[0]))).scalar()
 
 
 def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
@@ -85,23 +77,34 @@ def join_lookup(
     return facts.join(lookup.hint("merge"), list(on), how).drop("salt")
 
 
-def split_by_group_size(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str]
-) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups within the limit, and those of larger groups if there are any.
+def with_listed(rows: DataFrame, values: Column, entries: DataFrame) -> DataFrame:
+    """Add ``listed``: those of a row's array of ``values`` that a one-column table has.
 
-    The keys become one struct, ``group``, in which nulls join as equals.
+    A list that fits a broadcast becomes a hash table in a subquery, so the rows stay where they
+    are and a long list costs them no more than a short one. A larger list is joined.
     """
-    packed = rows.select(F.struct(*keys).alias("group"), "ts", *columns)
-    sizes = rows.groupBy(*keys).count()
-    oversized = sizes.where(F.col("count") > size_limit(rows.sparkSession, GROUP_ROWS))
-    if oversized.isEmpty():
-        return packed, None
-    large = scratch.stage(oversized.select(F.struct(*keys).alias("group")), "large-groups")
-    return (
-        join_lookup(packed, large, ["group"], "left_anti", salt_by="ts"),
-        join_lookup(packed, large, ["group"], "left_semi", salt_by="ts"),
+    entries = entries.toDF("entry").where(F.col("entry").isNotNull())
+    if not fits_broadcast(entries):
+        rows = rows.withColumn("sought", values)
+        hits = rows.select("sought").distinct().withColumn("entry", F.explode("sought"))
+        hits = hits.join(entries.hint("merge"), "entry", "left_semi").groupBy("sought")
+        hits = hits.agg(F.collect_list("entry").alias("listed"))
+        joined = rows.join(hits.hint("merge"), "sought", "left").drop("sought")
+        return joined.withColumn("listed", F.coalesce("listed", F.array()))
+
+    def bucket(value: Column) -> Column:
+        return F.pmod(F.hash(value), F.lit(_LIST_BUCKETS))
+
+    buckets = (
+        entries.withColumn("id", bucket(F.col("entry")))
+        .unionByName(rows.sparkSession.range(_LIST_BUCKETS), allowMissingColumns=True)
+        .coalesce(1)
+        .groupBy("id")
+        .agg(F.collect_set("entry").alias("entries"))
     )
+    table = buckets.agg(F.sort_array(F.collect_list(F.struct("id", "entries"))).entries).scalar()
+    found = F.filter(values, lambda value: F.array_contains(F.get("listed", bucket(value)), value))
+    return rows.withColumn("listed", table).withColumn("listed", found)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:

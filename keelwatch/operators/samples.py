@@ -1,24 +1,25 @@
 """From log lines to typed samples, in one join with the layouts and one projection."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.channels import STANDARD_CHANNELS
-from keelwatch.functions.parsing import parse_time, spelled_number, time_format_no, valid_number
+from keelwatch.functions.parsing import finite, parse_time, spelled_number, time_format_no
 from keelwatch.operators.derived import DerivedChannel, with_cylinder_spread
 from keelwatch.operators.layouts import FILE_KEY, LOG_KEY
+from keelwatch.operators.registry import Blocklist, unless_listed
 from keelwatch.operators.relational import (
+    as_array,
     first_per_key,
     join_lookup,
     over_all_cores,
-    short_list,
     with_columns_once,
 )
 
 # The order in which samples arrive. The engines split off a file follow all files of its export.
-ARRIVAL = ("export_id", "is_child", "file_id", "file_seq", "row_seq")
+ARRIVAL = ("export_id", "is_child", "upload", "file_seq", "row_seq")
 
 
 def _cell_positions(layouts: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def _cell_positions(layouts: DataFrame) -> DataFrame:
 def parse_lines(
     lines: DataFrame,
     layouts: DataFrame,
-    invalid_texts: Collection[str],
+    invalid: Blocklist,
     derived: Sequence[DerivedChannel] = (),
 ) -> DataFrame:
     """One typed row per line and engine in it, given the staged layouts of the lines' files.
@@ -50,18 +51,25 @@ def parse_lines(
     ``file_name`` and raw ``cells``.
     """
 
-    def readings(positions: Column | str) -> Column:
-        numbers = F.transform(positions, lambda position: spelled_number(F.get("cells", position)))
-        return F.transform(numbers, lambda number: valid_number(number, invalid_texts))
+    def numbers(positions: Column | str) -> Column:
+        spelled = F.transform(positions, lambda position: spelled_number(F.get("cells", position)))
+        return F.transform(spelled, finite)
 
     lines = over_all_cores(lines, *FILE_KEY, "row_seq")
-    extras = F.map_from_arrays(F.map_keys("extra_at"), readings(F.map_values("extra_at")))
-    parsed = with_columns_once(
+    spelled = with_columns_once(
         join_lookup(lines, _cell_positions(layouts), FILE_KEY, salt_by="row_seq"),
         {
             "ts": parse_time(F.get("cells", F.col("time_at"))),
-            "readings": readings("standard_at"),
-            "extras": F.map_filter(extras, lambda _, value: value.isNotNull()),
+            "standard": numbers("standard_at"),
+            "extra": numbers(F.map_values("extra_at")),
+        },
+    )
+    extras = F.map_from_arrays(F.map_keys("extra_at"), "extra")
+    parsed = with_columns_once(
+        invalid.numbers().look_up(spelled, F.concat("standard", "extra")),
+        {
+            "readings": F.transform("standard", unless_listed),
+            "extras": F.map_filter(extras, lambda _, value: unless_listed(value).isNotNull()),
         },
     )
     reason = (
@@ -118,8 +126,8 @@ def extra_readings(history: DataFrame, aliases: DataFrame) -> DataFrame:
 def line_times(log_rows: DataFrame, aliases: DataFrame) -> DataFrame:
     """Each line's time cell, the format that it is written in, and the time that it means."""
     ranked = aliases.where(F.col("channel") == "ts").select(F.struct("priority", "header"))
-    places = [F.nullif(F.array_position("headers", h), F.lit(0)) for _, h in short_list(ranked)]
-    place = F.coalesce(*places, F.lit(0)).cast("int")
+    best = F.get(F.array_intersect(as_array(ranked.toDF("alias"))["header"], "headers"), 0)
+    place = F.array_position("headers", best).cast("int")
     cells = log_rows.select(
         "export_id", "file_seq", "row_seq", F.get("cells", place - 1).alias("time_text")
     )

@@ -12,7 +12,7 @@ from keelwatch.operators.distributions import OUTLIER_SLACK
 from keelwatch.operators.lookback import earlier, with_lookback
 from keelwatch.operators.relational import (
     aggregate_each,
-    short_list,
+    as_array,
     stack_readings,
     with_columns_once,
 )
@@ -70,8 +70,8 @@ def stuck_runs(history: DataFrame, min_readings: int = 12) -> DataFrame:
 
 def _extra_reader(aliases: DataFrame) -> Callable[[str], Column]:
     """Reads a sample's extra channel by name. A channel that no profile lists reads as null."""
-    listed = short_list(extra_profiles(aliases).select("channel"))
-    return lambda channel: F.when(F.lit(channel in listed), F.col("extras")[channel])
+    listed = as_array(extra_profiles(aliases).select("channel"))
+    return lambda channel: F.when(F.array_contains(listed, channel), F.col("extras")[channel])
 
 
 def port_deviations(samples: DataFrame, aliases: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ from keelwatch.operators.relational import aggregate_each, join_lookup
 from keelwatch.operators.timeline import timed
 from keelwatch.schemas import BASELINE, MONTHLY, STATUS
 
+BY_ASSET, BY_MONTH = ("asset",), ("asset", "month")
+
 
 @dataclass(frozen=True)
 class TrendOptions:
@@ -58,32 +60,35 @@ def pooled_mean(over: WindowSpec) -> Column:
     return F.try_divide(F.sum("total").over(over), F.sum("n").over(over))
 
 
-def _band_statistics(history: DataFrame, keys: list[str], options: TrendOptions) -> DataFrame:
+def band_statistics(
+    history: DataFrame, grains: Sequence[Sequence[str]], options: TrendOptions = TrendOptions()
+) -> DataFrame:
+    """The statistics of each parameter by load band, within the keys of each of ``grains``."""
     samples = trend_samples(history, options.band_width)
+    described = describe(samples, [[*keys, "band_low"] for keys in grains], options.parameters)
     label = engine.band_label(F.col("band_low"), options.band_width)
-    return describe(samples, [*keys, "band_low"], options.parameters).withColumn("load_band", label)
+    return described.withColumn("load_band", label)
 
 
 def baseline_statistics(history: DataFrame, options: TrendOptions = TrendOptions()) -> DataFrame:
     """The mean, median, deviation and count of each parameter, by asset and load band."""
-    return _band_statistics(history, ["asset"], options).select(*BASELINE.names)
+    return band_statistics(history, [BY_ASSET], options).select(*BASELINE.names)
 
 
 def monthly_statistics(history: DataFrame, options: TrendOptions = TrendOptions()) -> DataFrame:
     """The same statistics, by month as well."""
-    return _band_statistics(history, ["asset", "month"], options).select(*MONTHLY.names)
+    return band_statistics(history, [BY_MONTH], options).select(*MONTHLY.names)
 
 
 def monthly_totals(history: DataFrame, options: TrendOptions = TrendOptions()) -> DataFrame:
     """The parameter totals of each asset and month."""
-    return parameter_totals(trend_samples(history), ["asset", "month"], options.parameters)
+    return parameter_totals(trend_samples(history), BY_MONTH, options.parameters)
 
 
-def totals_across_bands(statistics: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Parameter totals from band statistics, each band's mean weighing as much as its count."""
-    return statistics.groupBy(*keys, "parameter").agg(
-        F.sum(F.col("mean") * F.col("n")).alias("total"), F.sum("n").alias("n")
-    )
+def added_up_by_month(parts: DataFrame) -> DataFrame:
+    """The monthly totals, from those of parts of the months, such as load bands or batches."""
+    sums = F.sum("total").alias("total"), F.sum("n").alias("n")
+    return parts.groupBy(*BY_MONTH, "parameter").agg(*sums)
 
 
 def monthly_status(totals: DataFrame, options: TrendOptions = TrendOptions()) -> DataFrame:

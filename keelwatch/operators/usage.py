@@ -15,22 +15,35 @@ from keelwatch.operators.relational import complete, stack_readings
 from keelwatch.operators.timeline import timed, with_next, with_previous
 
 
-def daily_usage(history: DataFrame) -> DataFrame:
-    """For each asset and day, the range and the top of each counter. Works on a stream too."""
-    return (
-        timed(history)
-        .groupBy("asset", day_of("ts").alias("usage_date"))
-        .agg(
-            F.count("*").alias("n_samples"),
-            (F.max("smh") - F.min("smh")).alias("smh_used"),
-            (F.max("total_fuel") - F.min("total_fuel")).alias("fuel_used"),
-            F.max("smh").alias("last_smh"),
-            F.max("total_fuel").alias("last_fuel"),
-            F.max("ts").alias("last_ts"),
-        )
+def counter_ranges(history: DataFrame) -> DataFrame:
+    """For each asset and day, its samples, its last time, and both ends of each counter."""
+    ends = {"smh": "smh", "fuel": "total_fuel"}
+    ranges = {f"{end}_{name}": F.col(ends[name]) for name in ends for end in ("first", "last")}
+    own = {"usage_date": day_of("ts"), "n_samples": F.lit(1), "last_ts": F.col("ts")}
+    return joined_ranges(timed(history).withColumns(own | ranges))
+
+
+def joined_ranges(ranges: DataFrame) -> DataFrame:
+    """The ``counter_ranges`` of whole days, from those of parts of them."""
+    return ranges.groupBy("asset", "usage_date").agg(
+        F.sum("n_samples").alias("n_samples"),
+        *(F.min(name).alias(name) for name in ("first_smh", "first_fuel")),
+        *(F.max(name).alias(name) for name in ("last_smh", "last_fuel", "last_ts")),
     )
 
 
+def usage_in_ranges(ranges: DataFrame) -> DataFrame:
+    """For each asset and day, the range and the top of each counter."""
+    used = "last_smh - first_smh AS smh_used", "last_fuel - first_fuel AS fuel_used"
+    tops = "last_smh", "last_fuel", "last_ts"
+    return ranges.selectExpr("asset", "usage_date", "n_samples", *used, *tops)
+
+
+def daily_usage(history: DataFrame) -> DataFrame:
+    """The same from the samples."""
+    return usage_in_ranges(counter_ranges(history))
+
+
 def usage_profile(daily: DataFrame) -> DataFrame:
     """Each asset's median daily usage, beside its highest counters and its latest time."""
     return daily.groupBy("asset").agg(

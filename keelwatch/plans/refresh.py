@@ -1,15 +1,24 @@
 """The whole run: a fleet's uploads in, all of its outputs published together."""
 
-from dataclasses import dataclass, field
+import hashlib
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keelwatch import filesystem
 from keelwatch.operators.maintenance import ForecastOptions
 from keelwatch.operators.trends import TrendOptions
 from keelwatch.plans.alerts import publish_alerts_from_uploads
 from keelwatch.plans.reports import publish_forecast, publish_trends, service_book
-from keelwatch.plans.telemetry import HistoryOptions, export_history, publish_history_from_uploads
+from keelwatch.plans.telemetry import (
+    HistoryOptions,
+    export_history,
+    extra_columns,
+    publish_history_from_uploads,
+)
 from keelwatch.schemas import ALERTS, HISTORY, TEXT, TIME, schema_of
 from keelwatch.session import run_together
 from keelwatch.sinks import exports
@@ -32,50 +41,59 @@ _NEEDED_TABLES = (
 class RefreshOptions:
     """Whether to ``rebuild`` from the uploads alone, and each job's options.
 
-    With ``trends`` set to None, the trend outputs aren't renewed.
+    With ``trends`` set to None, the trend outputs aren't renewed. With ``prune``, the run ends
+    with ``Destination.prune``.
     """
 
     rebuild: bool = False
     trends: TrendOptions | None = TrendOptions()
     history: HistoryOptions = HistoryOptions()
     forecast: ForecastOptions = field(default_factory=ForecastOptions)
+    prune: bool = False
 
 
-def _fingerprint(uploads: DataFrame) -> str:
-    digests = F.xxhash64("export_id", "kind", "payload").cast("decimal(38, 0)")
-    return str(uploads.agg(F.sum(digests)).first()[0])
+@contextmanager
+def noting_run(
+    draft: Draft, history: str, uploads: DataFrame, options: RefreshOptions
+) -> Iterator[RefreshOptions]:
+    """Give the options to run with, and afterwards note what the table ``history`` came from.
 
+    If it is still as a run with these very uploads left it, this run is a repeat and trims nothing.
+    Merging the same samples again is harmless, but they would have moved the retention cutoff.
+    """
+    digests = F.xxhash64("file_id", "export_id", "kind", "upload_name").cast("decimal(38, 0)")
+    inputs = uploads.agg(F.sum(digests)).first()[0], options.history.retention_days
 
-def _base_release(destination: Destination, fingerprint: str) -> Release | None:
-    """The release to append to; none if there is nothing to append to.
+    def state() -> str:
+        folders = sorted(draft.manifest.tables.get(history, {}).items())
+        return hashlib.sha256(repr((inputs, folders)).encode()).hexdigest()
 
-    If the newest release came from these very uploads, the run is a repeat and starts where that
-    one did. Appending to its result would move the retention cutoff and change the outputs.
-    """
-    current = destination.current()
-    last_run = current.manifest.notes.get("refresh", {})
-    if (last_run.get("release"), last_run.get("uploads")) != (current.manifest.number, fingerprint):
-        return current
-    return None if last_run["base"] is None else destination.release(last_run["base"])
-
-
-def _stored_tables(base: Release | None, tables: FleetTables) -> tuple[DataFrame, DataFrame]:
-    """The history and the alerts of a release, or the input's own until the release has them."""
-    if base is None:
-        return empty_table(tables.spark, HISTORY), empty_table(tables.spark, ALERTS)
-    published = base.manifest.tables
-    return (
-        base.table("history", HISTORY) if "history" in published else tables["engine_history"],
-        base.table("alerts", ALERTS) if "alerts" in published else tables["stored_alerts"],
-    )
+    note = f"last refresh of {history}"
+    is_repeat = draft.manifest.notes.get(note) == state()
+    untrimmed = replace(options, history=replace(options.history, retention_days=None))
+    yield untrimmed if is_repeat else options
+    draft.manifest.notes[note] = state()
+
+
+def _stored_tables(
+    draft: Draft, tables: FleetTables, rebuild: bool
+) -> tuple[DataFrame | None, DataFrame]:
+    """The history to take over, unless the published one can be merged into, and the alerts."""
+    if rebuild:
+        return empty_table(draft.spark, HISTORY), empty_table(draft.spark, ALERTS)
+    published = draft.manifest.tables
+    alerts = draft.table("alerts", ALERTS) if "alerts" in published else tables["stored_alerts"]
+    if "history" not in published:
+        return tables["engine_history"], alerts
+    return None if draft.is_partitioned("history") else draft.table("history", HISTORY), alerts
 
 
 def _refresh_telemetry(
-    draft: Draft, tables: FleetTables, stored: DataFrame, options: RefreshOptions
+    draft: Draft, tables: FleetTables, stored: DataFrame | None, options: RefreshOptions
 ) -> None:
     has_new_samples = publish_history_from_uploads(draft, tables, stored, options.history)
     history = draft.table("history", HISTORY)
-    jobs = [lambda: export_history(draft, history)]
+    jobs = [lambda: export_history(draft, history, extra_columns(tables, options.history))]
     if has_new_samples:
         jobs.append(
             lambda: publish_forecast(draft, history, service_book(tables), options.forecast)
@@ -100,31 +118,41 @@ def refresh(
     """
     options = options or RefreshOptions()
     tables.require(*_NEEDED_TABLES)
-    fingerprint = _fingerprint(tables["export_files"])
-    base = None if options.rebuild else _base_release(destination, fingerprint)
-    history, alerts = _stored_tables(base, tables)
-    with destination.publishing() as draft:
+    with (
+        destination.publishing() as draft,
+        noting_run(draft, "history", tables["export_files"], options) as effective,
+    ):
+        history, alerts = _stored_tables(draft, tables, options.rebuild)
         if options.rebuild:
             draft.discard("forecast", "forecast_gaps", "baseline", "monthly", "status")
         run_together(
             draft.spark,
-            lambda: _refresh_telemetry(draft, tables, history, options),
+            lambda: _refresh_telemetry(draft, tables, history, effective),
             lambda: _refresh_alerts(draft, tables, alerts),
         )
-        draft.manifest.notes["refresh"] = {
-            "release": draft.manifest.number,
-            "uploads": fingerprint,
-            "base": base and base.manifest.number,
-        }
+    if options.prune:
+        destination.prune()
     return destination.current()
 
 
-def export_contents(release: Release) -> DataFrame:
-    """For each CSV output and asset, the rows that the files hold and their first and last time."""
+def _contents(release: Release, outputs: dict[str, DataFrame]) -> DataFrame:
     contents = empty_table(release.spark, schema_of(output_name=TEXT, asset=TEXT, ts=TIME))
-    for name in release.manifest.exports:
-        rows = release.export(name).withColumn("output_name", F.lit(name))
-        contents = contents.union(rows.to(contents.schema))
+    for name, rows in outputs.items():
+        contents = contents.union(rows.withColumn("output_name", F.lit(name)).to(contents.schema))
     return contents.groupBy("output_name", "asset").agg(
         F.count("*").alias("n_rows"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )
+
+
+def export_contents(release: Release) -> DataFrame:
+    """For each asset in each CSV output that a run wrote: its rows, first and last time."""
+    return _contents(release, {name: release.export(name) for name in release.renewed_exports()})
+
+
+def fixed_path_contents(destination: Destination) -> DataFrame:
+    """The same for what a reporting tool now finds at each ``csv_path`` below the destination."""
+    release = destination.current()
+    paths = {name: destination.fixed_path(name) for name in release.manifest.exports}
+    found = {n: release.export(n, filesystem.follow(release.spark, p)) for n, p in paths.items()}
+    below = destination.fixed_path("").removeprefix(f"{destination.root}/")
+    return _contents(release, found).withColumn("csv_path", F.concat(F.lit(below), "output_name"))

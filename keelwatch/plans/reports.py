@@ -1,5 +1,7 @@
 """The jobs that report on a history: the maintenance forecast and the trend tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from keelwatch import scratch
@@ -52,21 +54,23 @@ def publish_monthly(
     _publish(draft, exports.MONTHLY, trends.monthly_statistics(history, options))
 
 
-def publish_status(
-    draft: Draft, history: DataFrame, options: TrendOptions = TrendOptions()
-) -> None:
-    """Write ``status``, as a table and as CSV."""
-    status = trends.monthly_status(trends.monthly_totals(history, options), options)
-    _publish(draft, exports.STATUS, status)
+def trend_tables(
+    history: DataFrame, options: TrendOptions
+) -> list[tuple[exports.Export, DataFrame]]:
+    """The rows of all three trend outputs, from two scans of the history."""
+    described = trends.band_statistics(history, [trends.BY_ASSET, trends.BY_MONTH], options)
+    described = scratch.stage(described, "band-statistics")
+    monthly = described.where("month IS NOT NULL")
+    return [
+        (exports.BASELINE, described.where("month IS NULL")),
+        (exports.MONTHLY, monthly),
+        (exports.STATUS, trends.monthly_status(trends.added_up_by_month(monthly), options)),
+    ]
 
 
 def publish_trends(
     draft: Draft, history: DataFrame, options: TrendOptions = TrendOptions()
 ) -> None:
     """Write all three trend outputs from the same state of the history."""
-    run_together(
-        draft.spark,
-        lambda: publish_baseline(draft, history, options),
-        lambda: publish_monthly(draft, history, options),
-        lambda: publish_status(draft, history, options),
-    )
+    outputs = trend_tables(history, options)
+    run_together(draft.spark, *(partial(_publish, draft, *output) for output in outputs))

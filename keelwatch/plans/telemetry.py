@@ -7,19 +7,28 @@ from pyspark.sql import DataFrame
 
 from keelwatch import scratch
 from keelwatch.operators import log_quality
-from keelwatch.operators.derived import DerivedChannel
-from keelwatch.operators.history import RETENTION_DAYS, merge_samples, retain_recent
-from keelwatch.operators.layouts import RawLogs, log_layouts
-from keelwatch.operators.registry import invalid_texts
-from keelwatch.operators.samples import clean_samples, parse_lines, rejected_lines
+from keelwatch.operators.derived import DerivedChannel, with_exhaust_diff
+from keelwatch.operators.history import RETENTION_DAYS, SAMPLE_KEY, merge_samples, retain_recent
+from keelwatch.operators.layouts import RawLogs, log_layouts, split_logs
+from keelwatch.operators.registry import Blocklist
+from keelwatch.operators.samples import (
+    clean_samples,
+    extra_profiles,
+    latest_samples,
+    parse_lines,
+    rejected_lines,
+)
 from keelwatch.schemas import HISTORY
 from keelwatch.session import run_together
 from keelwatch.sinks import exports
 from keelwatch.sinks.destination import Draft
+from keelwatch.sinks.partitioned import LiveTable, note_partitioning
 from keelwatch.sources.archives import read_logs
 from keelwatch.sources.tables import FleetTables
 from keelwatch.sources.uploads import name_unreadable
 
+HISTORY_TABLE = LiveTable("history", HISTORY, time_column="ts")
+
 
 @dataclass(frozen=True)
 class HistoryOptions:
@@ -31,47 +40,53 @@ class HistoryOptions:
 
 def fleet_layouts(logs: RawLogs, tables: FleetTables) -> DataFrame:
     """The layouts of the logs under the fleet's settings."""
-    return log_layouts(
-        logs.files, tables["asset_registry"], tables["asset_rules"], tables["header_aliases"]
-    )
+    rules, aliases = tables["asset_rules"], tables["header_aliases"]
+    return log_layouts(split_logs(logs.files, rules), tables["asset_registry"], rules, aliases)
 
 
 def parse_logs(
     logs: RawLogs, tables: FleetTables, derived: Sequence[DerivedChannel] = ()
 ) -> tuple[DataFrame, DataFrame]:
     """The logs' lines parsed under the fleet's settings, and their staged layouts."""
-    layouts, invalid = run_together(
-        tables.spark,
-        lambda: scratch.stage(fleet_layouts(logs, tables), "layouts"),
-        lambda: invalid_texts(tables["invalid_values"], "reading"),
-    )
+    layouts = scratch.stage(fleet_layouts(logs, tables), "layouts")
+    invalid = Blocklist.named(tables["invalid_values"], "reading")
     return parse_lines(logs.lines, layouts, invalid, derived), layouts
 
 
+def _write_history(
+    draft: Draft, stored: DataFrame | None, samples: DataFrame, retention_days: int | None
+) -> None:
+    note_partitioning(draft)
+    if stored is None:
+        new = with_exhaust_diff(latest_samples(samples))
+        HISTORY_TABLE.replace(draft, samples.select(*SAMPLE_KEY), new, retention_days)
+    else:
+        draft.manifest.tables.pop(HISTORY_TABLE.name, None)
+        HISTORY_TABLE.append(draft, merge_samples(retain_recent(stored, retention_days), samples))
+
+
 def publish_history(
     draft: Draft,
     tables: FleetTables,
     logs: RawLogs,
-    stored: DataFrame,
+    stored: DataFrame | None,
     options: HistoryOptions = HistoryOptions(),
 ) -> bool:
     """Write the merged ``history``, and tell whether the logs had any clean sample.
 
-    Beside it go ``rejected_lines``, ``unregistered_logs`` and ``missing_channels``. The lines are
-    parsed once for all of these.
+    A ``stored`` history is taken over as a whole. Without one, the samples are merged into the
+    history that the draft has, and only its partitions that lose a row are rewritten. Beside it go
+    ``rejected_lines``, ``unregistered_logs`` and ``missing_channels``, all from one parse.
     """
     lines, layouts = parse_logs(logs, tables, options.derived)
 
     def write_samples() -> bool:
         parsed = scratch.stage(lines, "parsed-lines")
         samples = clean_samples(parsed)
-        kept = retain_recent(stored, options.retention_days)
         return run_together(
             draft.spark,
             lambda: not samples.isEmpty(),
-            lambda: draft.write_table(
-                "history", merge_samples(kept, samples).select(*HISTORY.names)
-            ),
+            lambda: _write_history(draft, stored, samples, options.retention_days),
             lambda: draft.write_table("rejected_lines", rejected_lines(parsed)),
         )[0]
 
@@ -84,7 +99,10 @@ def publish_history(
 
 
 def publish_history_from_uploads(
-    draft: Draft, tables: FleetTables, stored: DataFrame, options: HistoryOptions = HistoryOptions()
+    draft: Draft,
+    tables: FleetTables,
+    stored: DataFrame | None,
+    options: HistoryOptions = HistoryOptions(),
 ) -> bool:
     """Like ``publish_history`` for the uploaded logs, and list the ``unreadable_logs`` too."""
     uploads = tables["export_files"]
@@ -96,6 +114,12 @@ def publish_history_from_uploads(
     )[0]
 
 
-def export_history(draft: Draft, history: DataFrame) -> None:
+def extra_columns(tables: FleetTables, options: HistoryOptions) -> list[str]:
+    """The extra channels that the settings allow, so that the CSV's header stays the same."""
+    accepted = extra_profiles(tables["header_aliases"]).collect()
+    return [*(row.channel for row in accepted), *(channel.name for channel in options.derived)]
+
+
+def export_history(draft: Draft, history: DataFrame, extras: Sequence[str] = ()) -> None:
     """Write a history as the CSV output ``history``."""
-    draft.write_export("history", exports.arranged_history(history))
+    draft.write_export("history", exports.arranged_history(history, extras))

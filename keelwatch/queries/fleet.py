@@ -1,11 +1,15 @@
 """The fleet as a whole: the complete run, and its state at a glance."""
 
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from keelwatch.channels import STANDARD_CHANNELS
 from keelwatch.operators.maintenance import ForecastOptions
 from keelwatch.operators.overview import health_overview
+from keelwatch.plans.fleets import PREFIX, refresh_fleets
 from keelwatch.plans.refresh import RefreshOptions, export_contents, refresh
 from keelwatch.plans.reports import service_book
 from keelwatch.queries.inputs import RUN_DATE
@@ -38,6 +42,38 @@ def fleet_rebuild(
     return export_contents(refresh(FleetTables(spark, folder), Destination(spark, output), options))
 
 
+def refresh_each_fleet(
+    spark: SparkSession, folder: str, output: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Publish the six outputs for every fleet, each by its own settings workbooks, in one run.
+
+    Tells each asset's rows in each fleet's files, with the number of standard readings in its
+    history and the earliest date in its forecast. An engine that two fleets register is in both.
+    """
+    options = RefreshOptions(forecast=ForecastOptions(run_date))
+    release = refresh_fleets(FleetTables(spark, folder), Destination(spark, output), options)
+    details = {
+        "history": [f"size(array_compact(array({', '.join(STANDARD_CHANNELS)}))) AS readings"],
+        "forecast": ["least(due_by_smh, due_by_fuel) AS due"],
+    }
+
+    def records(export: str) -> DataFrame:
+        name = export.removeprefix(PREFIX)
+        columns = "fleet_id", f"'{name}' AS output_name", "asset", *details.get(name, [])
+        return release.export(export).selectExpr(*columns)
+
+    outputs = map(records, release.renewed_exports())
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), outputs)
+        .groupBy("fleet_id", "output_name", "asset")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.sum("readings").alias("n_readings"),
+            F.min("due").alias("next_due"),
+        )
+    )
+
+
 def fleet_health_overview(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """One line per registered engine: last contact, next service, drift and severe alerts.
 

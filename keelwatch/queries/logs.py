@@ -6,7 +6,7 @@ from keelwatch import scratch
 from keelwatch.channels import STANDARD_CHANNELS
 from keelwatch.operators import layouts, log_quality, samples, sensors
 from keelwatch.operators.alerts import unregistered_units
-from keelwatch.operators.registry import invalid_texts
+from keelwatch.operators.registry import Blocklist
 from keelwatch.queries import inputs
 from keelwatch.sinks.destination import Destination
 from keelwatch.sources.tables import FleetTables
@@ -116,7 +116,7 @@ def non_numeric_channels(spark: SparkSession, folder: str) -> DataFrame:
     numbers that are listed as invalid too.
     """
     tables = FleetTables(spark, folder)
-    invalid = invalid_texts(tables["invalid_values"], "reading")
+    invalid = Blocklist.named(tables["invalid_values"], "reading")
     return log_quality.cell_classes(inputs.mapped_cells(tables), invalid)
 
 

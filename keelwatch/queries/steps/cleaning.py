@@ -7,7 +7,7 @@ from keelwatch.functions.engine import spread
 from keelwatch.functions.parsing import plain_number, serial_from_file_name
 from keelwatch.operators.derived import DerivedChannel, port_temperatures
 from keelwatch.operators.layouts import split_logs
-from keelwatch.operators.registry import invalid_texts
+from keelwatch.operators.registry import Blocklist, unless_listed
 from keelwatch.queries import inputs, logs
 from keelwatch.sources.tables import FleetTables
 
@@ -58,8 +58,10 @@ def infer_numeric_channels(spark: SparkSession, folder: str) -> DataFrame:
 def null_invalid_values(spark: SparkSession, folder: str) -> DataFrame:
     """Each mapped cell beside its reading, which is null for invalid values and junk."""
     tables = FleetTables(spark, folder)
-    reading = plain_number(F.col("cell"), invalid_texts(tables["invalid_values"], "reading"))
-    return inputs.mapped_cells(tables).withColumn("reading", reading)
+    cells = inputs.mapped_cells(tables).withColumn("reading", plain_number(F.col("cell")))
+    invalid = Blocklist.named(tables["invalid_values"], "reading").numbers()
+    looked_up = invalid.look_up(cells, F.array("reading"))
+    return looked_up.withColumn("reading", unless_listed(F.col("reading"))).select(*cells.columns)
 
 
 def drop_empty_samples(spark: SparkSession, folder: str) -> DataFrame:

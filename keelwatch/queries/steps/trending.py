@@ -49,13 +49,13 @@ def monthly_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def weighted_baseline_mean(spark: SparkSession, folder: str) -> DataFrame:
     """Each parameter's baseline: the means of its load bands, weighted by their counts."""
-    totals = trends.totals_across_bands(baseline_stats(spark, folder), ["asset"])
+    totals = trends.parameter_totals(_samples(spark, folder), trends.BY_ASSET)
     return totals.select("asset", "parameter", F.try_divide("total", "n").alias("baseline_mean"))
 
 
 def weighted_monthly_mean(spark: SparkSession, folder: str) -> DataFrame:
     """The same weighted mean for each month."""
-    totals = trends.totals_across_bands(monthly_stats(spark, folder), ["asset", "month"])
+    totals = trends.parameter_totals(_samples(spark, folder), trends.BY_MONTH)
     return totals.withColumn("monthly_mean", F.try_divide("total", "n")).drop("total", "n")
 
 

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from keelwatch.operators.derived import DerivedChannel, port_temperatures
 from keelwatch.operators.maintenance import ForecastOptions
 from keelwatch.queries.inputs import RUN_DATE
-from keelwatch.schemas import ALERTS, HISTORY
+from keelwatch.schemas import ALERTS, HISTORY, TELEMETRY
 from keelwatch.sinks.destination import Destination
+from keelwatch.sources.frames import empty_table
 from keelwatch.sources.tables import FleetTables
 from keelwatch.streaming import alerts, monitoring, telemetry
 
@@ -41,6 +43,33 @@ def stream_telemetry_upsert(
     return telemetry.LIVE_HISTORY.read(release).select(*HISTORY.names, "export_id").drop("extras")
 
 
+def stream_derived_channels(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """Two rules for derived channels, applied as log lines stream into an empty history.
+
+    On engines with the cylinder profile, a missing left exhaust temperature becomes the mean of the
+    exhaust ports. Those with the electrical profile get ``fuel_per_load`` while under load.
+    """
+    tables = FleetTables(spark, folder, engine_history=empty_table(spark, TELEMETRY))
+    profiles = tables["asset_rules"].where("kind = 'profile'")
+
+    def having(profile: str) -> DataFrame:
+        return profiles.where(F.col("target_name") == profile).select("asset")
+
+    ports = port_temperatures()
+    port_mean = F.try_divide(F.aggregate(ports, F.lit(0.0), lambda a, b: a + b), F.size(ports))
+    per_load = F.expr("if(load_pct > 0, fuel_rate / load_pct, NULL)")
+    rules = [
+        DerivedChannel("exh_l", port_mean, having("cylinder")),
+        DerivedChannel("fuel_per_load", per_load, having("electrical")),
+    ]
+    destination = Destination(spark, output)
+    telemetry.upsert_log_rows(tables, destination, derived=rules).awaitTermination()
+    history = telemetry.LIVE_HISTORY.read(destination.current())
+    return history.selectExpr("asset", "ts", "exh_l", "extras['fuel_per_load'] AS fuel_per_load")
+
+
 def stream_archive_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """What each export contributes to a history into which arriving archives are folded.
 
@@ -72,7 +101,8 @@ def stream_alert_dedupe_bounded(
 
     Alerts are remembered for 45 days behind the newest one. Older ones are dropped.
     """
-    return alerts.read_recent_alerts(_catch_up(alerts.drop_recent_repeats, spark, folder, output))
+    release = _catch_up(alerts.drop_recent_repeats, spark, folder, output).current()
+    return alerts.RECENT_ALERTS.read(release)
 
 
 def stream_alert_bursts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

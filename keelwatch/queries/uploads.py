@@ -1,12 +1,17 @@
 """What the uploaded archives and workbooks hold."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from keelwatch import scratch
 from keelwatch.sinks.destination import Destination
-from keelwatch.sources import archives, workbooks
+from keelwatch.sources import archives, settings, workbooks
 from keelwatch.sources.audit import audit_uploads
+from keelwatch.sources.identify import identify
 from keelwatch.sources.tables import FleetTables
-from keelwatch.sources.uploads import name_unreadable
+from keelwatch.sources.uploads import name_unreadable, stated_problem
 
 
 def _quarantine(name: str, unreadable: DataFrame, uploads: DataFrame, output: str | None) -> None:
@@ -51,6 +56,36 @@ def scan_service_workbooks(
     return rows.drop("export_id", "sheet")
 
 
+def scan_settings_workbooks(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """The registry, rename rules, invalid values and plans in every fleet's settings workbooks.
+
+    Old versions and repeats are included. Blank rows, and rows with only a remark, are not. A file
+    that is no readable workbook gives no rows and is quarantined.
+    """
+    rows, unreadable = settings.read_settings(FleetTables(spark, folder)["settings_files"])
+    with Destination(spark, output).publishing() as draft:
+        draft.write_table("unreadable_settings", unreadable)
+    return settings.filled(rows)
+
+
+def identify_uploads(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """What each export and settings file is and offers, by its content and never by its name.
+
+    Files that are damaged or offer nothing are listed in ``unusable_uploads``, with the reason.
+    """
+    verdicts = []
+    for origin, files in FleetTables(spark, folder).inboxes().items():
+        named = files.select("file_id", "upload_name", "kind").join(identify(files), "file_id")
+        verdicts.append(named.withColumns({"origin": F.lit(origin), "problem": stated_problem()}))
+    verdicts = scratch.stage(reduce(DataFrame.union, verdicts).drop("kind"), "verdicts")
+    verdicts = verdicts.withColumnRenamed("file_id", "upload_id")
+    with Destination(spark, output).publishing() as draft:
+        draft.write_table("unusable_uploads", verdicts.where("problem IS NOT NULL"))
+    return verdicts.select("origin", "upload_id", "container", "contents")
+
+
 def upload_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Which uploads are damaged or repeated, to be checked before a run.
 

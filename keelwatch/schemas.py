@@ -48,6 +48,9 @@ INPUT_TABLES = {
     "export_files": schema_of(
         file_id=LONG, export_id=LONG, kind=TEXT, upload_name=TEXT, payload=BinaryType()
     ),
+    "settings_files": schema_of(
+        workbook_id=LONG, fleet_id=LONG, upload_name=TEXT, payload=BinaryType()
+    ),
     "log_rows": schema_of(
         export_id=LONG, file_seq=INT, file_name=TEXT, row_seq=LONG, headers=TEXTS, cells=TEXTS
     ),

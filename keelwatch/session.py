@@ -1,4 +1,4 @@
-"""The Spark session, the library's size limits, and running independent actions side by side."""
+"""The Spark session, its broadcast limit, and running independent actions side by side."""
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -11,12 +11,6 @@ from pyspark.sql import SparkSession
 
 # The most bytes that a lookup table may take in memory to be broadcast.
 BROADCAST_BYTES = "spark.keelwatch.broadcastBytes"
-# The most rows that a group may have to be worked on as one array.
-GROUP_ROWS = "spark.keelwatch.groupRows"
-# The most entries that a hand-kept list may have to become part of an expression.
-LIST_ENTRIES = "spark.keelwatch.listEntries"
-
-_DEFAULT_LIMITS = {GROUP_ROWS: 100_000, LIST_ENTRIES: 10_000}
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -46,11 +40,6 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(32 << 20)))
 
 
-def size_limit(spark: SparkSession, name: str) -> int:
-    """The session's value for one of the size limits above."""
-    return int(spark.conf.get(name, str(_DEFAULT_LIMITS[name])))
-
-
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Give the session these settings for the length of the block."""

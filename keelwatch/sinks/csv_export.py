@@ -1,16 +1,17 @@
 """CSV folders for reporting tools, written so that they load back without loss."""
 
-from itertools import accumulate
+from collections.abc import Iterator
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keelwatch import filesystem, scratch
 from keelwatch.operators.relational import join_lookup
-from keelwatch.schemas import LONG, TEXT, schema_of
-from keelwatch.sources.frames import empty_table, small_table
+from keelwatch.sources.frames import empty_table
 
 _DIALECT = {
     "header": True,
@@ -22,13 +23,25 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
+def widen_file_numbers(spark: SparkSession, folder: str) -> None:
+    """Pad the numbers of just written files to one width, if they outgrew Spark's five digits."""
+    if filesystem.last_match(spark, f"{folder}/part-{'[0-9]' * 6}*"):
+        files, pattern = filesystem.resolve(spark, f"{folder}/part-*")
+        for entry in files.globStatus(pattern):
+            parent, _, name = entry.getPath().toString().rpartition("/")
+            _, number, rest = name.split("-", 2)
+            widened = filesystem.resolve(spark, f"{parent}/part-{int(number):010d}-{rest}")[1]
+            files.rename(entry.getPath(), widened)
+
+
+def write_csv(rows: DataFrame, folder: str, *split_by: str) -> None:
     """Write a new folder of CSV files. Taken in name order, they keep the order of the rows.
 
     Each file has a header, and there is one file even without rows. Nulls are empty cells and
     empty texts are ``""``.
     """
-    rows.write.options(**_DIALECT).csv(folder, lineSep="\n")
+    rows.write.partitionBy(list(split_by)).options(**_DIALECT).csv(folder, lineSep="\n")
+    widen_file_numbers(rows.sparkSession, folder + "/*" * len(split_by))
 
 
 def csv_reader(spark: SparkSession) -> DataFrameReader:
@@ -48,18 +61,24 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
 def with_line_numbers(records: DataFrame) -> DataFrame:
     """Put ``line_no``, the position across all the files, before records that ``read_csv`` loaded.
 
-    A task reads whole files and numbers their records in order, so one offset per file turns
-    those numbers into global ones without a shuffle. They are staged, because another reading
-    might share the files out differently.
+    A task reads whole files in order, so it can number their records, and one offset per file turns
+    those numbers into global ones. The records are neither shuffled nor copied.
     """
-    located = records.withColumns(
-        {"file": F.col("_metadata.file_name"), "local_no": F.monotonically_increasing_id()}
-    )
-    located = scratch.stage(located, "numbered-records")
-    files = sorted(located.groupBy("file").agg(F.min("local_no"), F.count("*")).collect())
-    first_lines = accumulate((size for _, _, size in files), initial=1)
-    offsets = [(name, line - local) for line, (name, local, _) in zip(first_lines, files)]
-    lookup = small_table(records.sparkSession, offsets, schema_of(file=TEXT, offset=LONG))
-    numbered = join_lookup(located, lookup, ["file"], salt_by="local_no")
-    line_no = (F.col("local_no") + F.col("offset")).alias("line_no")
-    return numbered.select(line_no, "*").drop("file", "local_no", "offset")
+
+    @F.arrow_udf("long")
+    def places_in_file(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last_file, seen = -1, 0
+        for batch in batches:
+            files, rows = batch.to_numpy(), np.arange(len(batch))
+            starts = np.where(np.diff(files, prepend=last_file) != 0, rows, -seen)
+            places = rows - np.maximum.accumulate(starts) + 1
+            last_file, seen = files[-1], places[-1]
+            yield pa.array(places)
+
+    located = records.withColumn("file", F.col("_metadata.file_name"))
+    before = F.sum("count").over(Window.orderBy("file")) - F.col("count")
+    offsets = located.groupBy("file").count().select("file", before.alias("offset"))
+    place = places_in_file.asNondeterministic()(F.xxhash64("file"))
+    offsets = scratch.stage(offsets, "offsets")
+    numbered = join_lookup(located.withColumn("place", place), offsets, ["file"], "left", "place")
+    return numbered.selectExpr("offset + place AS line_no", "*").drop("file", "place", "offset")

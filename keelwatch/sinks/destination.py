@@ -3,13 +3,16 @@
 A run writes its Parquet tables and CSV exports into a folder of its own. Its last act is to add a
 small manifest that says where each output now lies. Readers go by the newest manifest, so they see
 all of a run or none of it, and a run that stops early has changed nothing. Replacing an output
-therefore never overwrites or deletes a file.
+therefore never overwrites or deletes a file. Tools that need a fixed path find each CSV export
+under ``current``.
 """
 
 import json
-from collections.abc import Iterator, Sequence
+import posixpath
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from itertools import accumulate
 from typing import Any
 from uuid import uuid4
 
@@ -21,7 +24,7 @@ from keelwatch.sinks import csv_export
 from keelwatch.sources.frames import empty_table
 
 _WHOLE_TABLE = "all"
-# A partition that lies in this many folders is written afresh when its table next changes.
+# A partition that lies in this many folders has its small ones merged when its table next changes.
 _CROWDED = 32
 
 
@@ -71,20 +74,24 @@ class Release:
             return empty_table(self.spark, schema)
         return self.spark.read.load(folders, "parquet", schema)
 
-    def crowded_partitions(self, name: str) -> list[str]:
-        """The partitions of a table that have been added to so often that reading them is slow."""
-        stored = self.manifest.tables.get(name, {})
-        return [part for part, folders in stored.items() if len(folders) >= _CROWDED]
+    def is_partitioned(self, name: str) -> bool:
+        """Whether there is such a table, and it was written by partitions."""
+        return _WHOLE_TABLE not in self.manifest.tables.get(name, [_WHOLE_TABLE])
+
+    def renewed_exports(self) -> list[str]:
+        """The CSV exports that this release's own run wrote."""
+        run = f"run-{self.manifest.number:08d}-"
+        return [name for name, at in self.manifest.exports.items() if at["folder"].startswith(run)]
 
     def export_folder(self, name: str) -> str | None:
         """Where a CSV export lies."""
         export = self.manifest.exports.get(name)
         return export and f"{self.root}/{export['folder']}"
 
-    def export(self, name: str) -> DataFrame:
-        """A CSV export, loaded again by the schema that it was written with."""
+    def export(self, name: str, folder: str | None = None) -> DataFrame:
+        """A CSV export, from its own or the given folder, by the schema it was written with."""
         schema = StructType.fromDDL(self.manifest.exports[name]["schema"])
-        return csv_export.read_csv(self.spark, self.export_folder(name), schema)
+        return csv_export.read_csv(self.spark, folder or self.export_folder(name), schema)
 
     def create_views(self, database: str) -> None:
         """Point a view at each table, for reporting tools that need names that never change."""
@@ -100,7 +107,7 @@ class Draft(Release):
 
     def __init__(self, spark: SparkSession, root: str, manifest: Manifest) -> None:
         super().__init__(spark, root, manifest)
-        self._folder = f"run-{manifest.number:08d}-{uuid4().hex[:8]}"
+        self.folder = f"run-{manifest.number:08d}-{uuid4().hex[:8]}"
 
     def discard(self, *names: str) -> None:
         """Leave the tables and exports of these names out of the release."""
@@ -116,31 +123,55 @@ class Draft(Release):
 
     def append_table(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table that has no partitions."""
-        if self.crowded_partitions(name):
-            rows = self.table(name, rows.schema).union(rows)
-            del self.manifest.tables[name]
-        folder = f"{self._folder}/tables/{name}"
+        if (small := self.take_small_additions(name, rows.schema)) is not None:
+            rows = small.union(rows)
+        folder = f"{self.folder}/tables/{name}"
         rows.write.parquet(f"{self.root}/{folder}")
         self.manifest.tables.setdefault(name, {}).setdefault(_WHOLE_TABLE, []).append(folder)
 
-    def write_partitions(self, name: str, rows: DataFrame, replacing: Sequence[str] = ()) -> None:
-        """Add rows to the partitions named in their ``part`` column, after emptying some."""
-        folder = f"{self._folder}/tables/{name}"
+    def take_small_additions(self, name: str, schema: StructType) -> DataFrame | None:
+        """Take the latest additions out of crowded partitions, to be written again as one.
+
+        An older folder goes along only while it is no larger than the newer ones together, so the
+        bulk of a partition stays where it is.
+        """
+        taken = []
+        for folders in self.manifest.tables.get(name, {}).values():
+            if len(folders) >= _CROWDED:
+                sizes = [filesystem.count_bytes(self.spark, f"{self.root}/{f}") for f in folders]
+                first = len(folders) - _CROWDED // 2
+                while first and sizes[first - 1] <= sum(sizes[first:]):
+                    first -= 1
+                taken += [f"{self.root}/{folder}" for folder in folders[first:]]
+                del folders[first:]
+        return self.spark.read.load(taken, "parquet", schema) if taken else None
+
+    def drop_partitions(self, name: str, parts: Sequence[str]) -> None:
+        """Leave some partitions of a table out of the release."""
+        for part in parts:
+            self.manifest.tables[name].pop(part, None)
+
+    def write_partitions(self, name: str, rows: DataFrame) -> None:
+        """Add rows to the partitions named in their ``part`` column."""
+        folder = f"{self.folder}/tables/{name}"
         rows.write.partitionBy("part").parquet(f"{self.root}/{folder}")
         stored = self.manifest.tables.setdefault(name, {})
-        for part in replacing:
-            stored.pop(part, None)
         for child in filesystem.names_in(self.spark, f"{self.root}/{folder}"):
             if child.startswith("part="):
                 stored.setdefault(child.removeprefix("part="), []).append(f"{folder}/{child}")
 
-    def write_export(self, name: str, rows: DataFrame) -> None:
-        """Replace a CSV export."""
-        folder = f"{self._folder}/csv/{name}"
-        csv_export.write_csv(rows, f"{self.root}/{folder}")
+    def write_export(self, name: str, rows: DataFrame, *split_by: str) -> None:
+        """Replace a CSV export, with a subfolder for each value of any ``split_by`` columns."""
+        folder = f"{self.folder}/csv/{name}"
+        csv_export.write_csv(rows, f"{self.root}/{folder}", *split_by)
         self.manifest.exports[name] = {"folder": folder, "schema": rows.schema.toDDL()}
 
 
+def _with_parents(folders: Iterable[str]) -> set[str]:
+    """Relative folders, and all that they lie in."""
+    return {path for folder in folders for path in accumulate(folder.split("/"), posixpath.join)}
+
+
 class Destination:
     """A folder of releases, with one writer at a time and any number of readers.
 
@@ -150,6 +181,12 @@ class Destination:
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = filesystem.qualified(spark, root or scratch.new_folder(spark, "outputs"))
+        # The folders made through this object. Their names are random, so they are no one else's.
+        self._made: set[str] = set()
+
+    def fixed_path(self, name: str) -> str:
+        """The path that always leads to one whole version of a CSV export, as a rule the newest."""
+        return f"{self.root}/current/{name}"
 
     def current(self) -> Release:
         """The newest release; an empty one before the first."""
@@ -167,24 +204,50 @@ class Destination:
         """
         manifest = self.current().manifest
         manifest.number += 1
+        draft, earlier_exports = Draft(self.spark, self.root, manifest), list(manifest.exports)
+        self._made.add(draft.folder)
         with scratch.scope(self.spark):
-            yield Draft(self.spark, self.root, manifest)
+            yield draft
+        self._made |= _with_parents(f for f in manifest.folders() if f.startswith(draft.folder))
         text = json.dumps(asdict(manifest), indent=1, sort_keys=True)
         filesystem.create(self.spark, self._manifest_path(manifest.number), text.encode())
+        self._point_at(manifest, earlier_exports)
 
-    def unused_folders(self) -> list[str]:
-        """The folders of earlier runs that hold no current output, for housekeeping to clear.
+    def prune(self) -> None:
+        """Remove what was written through this very object and is in no current output.
 
-        Those of the release that the last refresh appended to are kept for a repeat of that run.
+        What another process wrote is never removed, but only listed by ``unused_folders``.
         """
         current = self.current().manifest
-        base = self.release(current.notes.get("refresh", {}).get("base") or 0).manifest
-        in_use = {folder.split("/")[0] for folder in (*current.folders(), *base.folders())}
-        return [
-            f"{self.root}/{name}"
-            for name in sorted(filesystem.names_in(self.spark, self.root))
-            if "run-" < name < f"run-{current.number + 1:08d}" and name not in in_use
-        ]
+        # A stop just after a release may have left a fixed path at the one before.
+        self._point_at(current)
+        in_use = _with_parents(current.folders())
+        for folder in sorted(self._made - in_use):
+            files, location = filesystem.resolve(self.spark, f"{self.root}/{folder}")
+            files.delete(location, True)
+        self._made &= in_use
+
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier runs that hold no current output, for housekeeping to clear."""
+        current = self.current().manifest
+        in_use = set(current.folders())
+        parents = _with_parents(in_use) - in_use
+
+        def unused(folder: str) -> Iterator[str]:
+            if folder in parents:
+                for name in sorted(filesystem.names_in(self.spark, f"{self.root}/{folder}")):
+                    yield from () if name == "_SUCCESS" else unused(f"{folder}/{name}")
+            elif folder not in in_use:
+                yield f"{self.root}/{folder}"
+
+        names = sorted(filesystem.names_in(self.spark, self.root))
+        runs = [name for name in names if "run-" < name < f"run-{current.number + 1:08d}"]
+        return [folder for run in runs for folder in unused(run)]
+
+    def _point_at(self, manifest: Manifest, earlier_exports: Sequence[str] = ()) -> None:
+        for name in {*earlier_exports, *manifest.exports}:
+            folder = manifest.exports.get(name, {}).get("folder", "discarded")
+            filesystem.point(self.spark, self.fixed_path(name), f"../{folder}")
 
     def _manifest_path(self, number: int) -> str:
         return f"{self.root}/releases/{number:08d}.json"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keelwatch import schemas
-from keelwatch.operators.relational import named, short_list
+from keelwatch.operators.relational import named
 from keelwatch.sinks.destination import Draft
 
 
@@ -20,33 +20,32 @@ class Export:
     schema: StructType
     order: Sequence[str]
 
-    def arranged(self, rows: DataFrame) -> DataFrame:
-        """The rows as the files hold them.
+    def arranged(self, rows: DataFrame, *within: str) -> DataFrame:
+        """The rows as the files hold them, apart for each value of the columns ``within``.
 
         The sort is by ranges of all of ``order``, so a large engine spreads over many tasks.
         """
-        return rows.orderBy(*self.order).to(self.schema)
+        schema = StructType([*self.schema, *(rows.schema[name] for name in within)])
+        return rows.orderBy(*within, *self.order).to(schema)
 
     def write(self, draft: Draft, rows: DataFrame) -> None:
         """Replace this output in a release."""
         draft.write_export(self.name, self.arranged(rows))
 
 
-def arranged_history(history: DataFrame) -> DataFrame:
+def arranged_history(history: DataFrame, extras: Sequence[str] = (), *within: str) -> DataFrame:
     """A history as its CSV holds it: time and asset first, then the channels by name.
 
-    Each extra channel that occurs gets a column of its own, as reporting tools need. That is done
-    after the sort, so the mostly empty columns are never shuffled.
+    Each of the ``extras`` gets a column of its own, as reporting tools need. That is done after the
+    sort, so the mostly empty columns are never shuffled.
     """
-    columns = {name: F.col(name) for name in history.columns if name not in ("ts", "asset")}
-    if columns.pop("extras", None) is not None:
-        occurring = history.select(F.explode(F.map_keys("extras")).alias("extras")).distinct()
-        # A lambda takes the projection out of whole-stage code generation, in which a row this wide
-        # becomes one method that is too long for the JVM to compile.
-        readings = F.map_filter("extras", lambda _, reading: reading.isNotNull())
-        columns |= {name: readings[name] for name in short_list(occurring)}
-    channels = named(dict(sorted(columns.items())))
-    return history.orderBy("asset", "ts").select("ts", "asset", *channels)
+    placed = ("ts", "asset", "extras", *within)
+    columns = {name: F.col(name) for name in history.columns if name not in placed}
+    # A lambda takes the projection out of whole-stage code generation, in which a row this wide
+    # becomes one method that is too long for the JVM to compile.
+    readings = F.map_filter("extras", lambda _, reading: reading.isNotNull())
+    channels = named(dict(sorted(({name: readings[name] for name in extras} | columns).items())))
+    return history.orderBy(*within, "asset", "ts").select("ts", "asset", *channels, *within)
 
 
 _ALERT_TEXTS = ("code", "description", "severity", "alert_source", "alert_type")

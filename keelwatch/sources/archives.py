@@ -13,15 +13,17 @@ from keelwatch.schemas import INT, LONG, TEXT, TEXTS, schema_of
 from keelwatch.sources import unpack
 from keelwatch.sources.uploads import of_kind, scan_uploads
 
-_RECORD = schema_of(file_seq=INT, n_lines=LONG, block=TEXT, file_name=TEXT, headers=TEXTS)
+_RECORD = schema_of(
+    upload=TEXT, file_seq=INT, n_lines=LONG, block=TEXT, file_name=TEXT, headers=TEXTS
+)
 
 
 def read_logs(uploads: DataFrame) -> tuple[RawLogs, DataFrame]:
     """The logs among the uploads, packed or loose, and the files that couldn't be read."""
     loose_name = F.when(F.col("kind") == "loose_log", F.col("upload_name")).alias("loose_name")
-    records, unreadable = scan_uploads(
-        of_kind(uploads, "logs", "loose_log"), unpack.log_records, _RECORD, loose_name
-    )
+    upload = F.concat_ws(" #", "upload_name", "file_id").alias("upload")
+    logs, read = of_kind(uploads, "logs", "loose_log"), unpack.labelled_log_records
+    records, unreadable = scan_uploads(logs, read, _RECORD, loose_name, upload)
     files = records.where(F.col("file_name").isNotNull())
     block = F.from_json("block", "array<array<string>>")
     lines = records.select("*", F.posexplode(block).alias("place", "cells")).select(

@@ -7,7 +7,7 @@ from keelwatch import scratch
 from keelwatch.operators.relational import join_lookup
 from keelwatch.schemas import INT, schema_of
 from keelwatch.sources import unpack
-from keelwatch.sources.uploads import unpack_each
+from keelwatch.sources.uploads import of_kind, unpack_each
 from keelwatch.sources.workbooks import SERVICE_SHEET, SUMMARY_SHEET
 
 
@@ -17,14 +17,22 @@ def audit_uploads(uploads: DataFrame) -> DataFrame:
     Copies are found by digest, so the payloads themselves are never compared or grouped.
     """
     containers = uploads.where(F.col("kind") != "loose_log")
+    # A workbook in a folder may be of two kinds, and is audited as each.
+    containers = containers.withColumn("export_id", F.xxhash64("kind"))
     needed_sheet = (
         F.when(F.col("kind") == "alerts", SUMMARY_SHEET)
         .when(F.col("kind") == "services", SERVICE_SHEET)
         .alias("needed_sheet")
     )
-    parts = unpack_each(containers, unpack.part_count, schema_of(n_parts=INT), needed_sheet)
+    parts = unpack_each(
+        of_kind(containers, "logs", "alerts", "services"),
+        unpack.part_count,
+        schema_of(n_parts=INT),
+        needed_sheet,
+    )
     digests = containers.select(
         "file_id",
+        "export_id",
         "kind",
         F.length("payload").cast("long").alias("n_bytes"),
         F.sha2("payload", 256).alias("digest"),
@@ -33,7 +41,7 @@ def audit_uploads(uploads: DataFrame) -> DataFrame:
     originals = digests.groupBy("digest").agg(F.min("file_id").alias("original"))
     return (
         join_lookup(digests, originals, ["digest"], salt_by="file_id")
-        .join(parts, "file_id")
+        .join(parts, ["file_id", "export_id"])
         .select(
             "file_id",
             "kind",

@@ -2,12 +2,13 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelwatch.schemas import DOUBLE, INPUT_TABLES, TEXT
 from keelwatch.sources.headers import CHANNEL_BY_SHORT_NAME
-from keelwatch.sources.workbooks import SERVICE_COLUMNS, SERVICE_SHEET, SheetSchema, read_sheet
+from keelwatch.sources.uploads import Scan
+from keelwatch.sources.workbooks import SERVICE_COLUMNS, SERVICE_SHEET, SheetSchema, read_sheets
 
 # For each table, the sheets that feed it: their names, their columns, and values that they imply.
 SETTINGS_SHEETS: dict[str, list[tuple[str, SheetSchema, dict[str, str]]]] = {
@@ -58,22 +59,78 @@ SETTINGS_SHEETS: dict[str, list[tuple[str, SheetSchema, dict[str, str]]]] = {
 }
 _OPTIONAL_SHEETS = ("Splits", "Profiles")
 
+# The lists that each fleet keeps for itself, and the sheets that hold them.
+SHEET_BY_SETTING = {
+    "registry": "ASSET_LIST",
+    "renames": "ListaParm",
+    "invalid_readings": "DadosInvalidos",
+    "alert_blocklist": "AlertasDelete",
+    "plans": "By Model",
+}
+# More than the rows that a sheet can have.
+_IDS_PER_SHEET = 10_000_000
+
+
+def _read(files: DataFrame, sheets: list[str]) -> Scan:
+    """Those sheets of all ``settings_files``, and the files that are no readable workbook."""
+    known = {sheet: columns for feeds in SETTINGS_SHEETS.values() for sheet, columns, _ in feeds}
+    workbooks = files.selectExpr("workbook_id AS file_id", "fleet_id AS export_id", "payload")
+    rows, unreadable = read_sheets(workbooks, {sheet: known[sheet] for sheet in sheets})
+    problems = unreadable.groupBy(F.col("file_id").alias("workbook_id"))
+    return Scan(
+        rows.withColumnsRenamed({"file_id": "workbook_id", "export_id": "fleet_id"}),
+        files.drop("payload").join(problems.agg(F.min("problem").alias("problem")), "workbook_id"),
+    )
+
+
+def read_settings(files: DataFrame) -> Scan:
+    """The rows of every ``setting`` in all ``settings_files``, with a row 1 for each sheet."""
+    rows, unreadable = _read(files, list(SHEET_BY_SETTING.values()))
+    setting = F.coalesce(*(F.when(rows.sheet == s, name) for name, s in SHEET_BY_SETTING.items()))
+    named = rows.withColumn("sheet", setting).withColumnRenamed("sheet", "setting")
+    return Scan(named, unreadable)
+
+
+def filled(settings: DataFrame) -> DataFrame:
+    """The rows that have a value, and not just headers or a remark."""
+    return settings.where("has_cells").drop("has_cells")
+
+
+def latest(settings: DataFrame) -> DataFrame:
+    """Each fleet's last version of each setting. A sheet without rows is a version too."""
+    versions = settings.where("sheet_row = 1").groupBy("fleet_id", "setting")
+    versions = versions.agg(F.max("workbook_id").alias("workbook_id"))
+    return settings.join(versions, ["workbook_id", "setting"], "left_semi")
+
+
+def missing(settings: DataFrame, files: DataFrame) -> DataFrame:
+    """Each ``fleet_id`` of the files with each ``setting`` that none of its workbooks has."""
+    wanted = files.select("fleet_id", F.explode(F.lit(list(SHEET_BY_SETTING))).alias("setting"))
+    return wanted.subtract(settings.where("sheet_row = 1").select(*wanted.columns))
+
 
-def read_settings_table(workbooks: DataFrame, name: str) -> DataFrame:
-    """One hand-kept table, from whichever of the workbooks has each of its sheets.
+def read_settings_table(files: DataFrame, name: str) -> DataFrame:
+    """One hand-kept input table, from all of the ``settings_files`` that have its sheets.
 
-    A row's number in its sheet is its id, which gives the order of the list. A missing sheet or
-    an unreadable workbook is an error: without its settings a run would publish wrong results.
+    Ids are unique and follow the order of the workbooks, then that of their rows. A missing sheet
+    or an unreadable ``.xlsx`` file is an error: without them a run would publish wrong results.
     """
-    schema = INPUT_TABLES[name]
-    sheets = []
-    for sheet, columns, implied in SETTINGS_SHEETS[name]:
-        rows, unreadable = read_sheet(workbooks, sheet, columns, sheet not in _OPTIONAL_SHEETS)
-        if damaged := unreadable.first():
-            raise ValueError(f"A settings workbook is unreadable: {damaged.problem}")
+    schema, feeds = INPUT_TABLES[name], SETTINGS_SHEETS[name]
+    rows, unreadable = _read(files, [sheet for sheet, _, _ in feeds])
+    if damaged := unreadable.where(F.col("upload_name").ilike("%.xlsx")).first():
+        raise ValueError(f"The workbook {damaged.upload_name} is unreadable: {damaged.problem}")
+    sheet_no = F.row_number().over(Window.orderBy("workbook_id", "sheet")).cast("long") - 1
+    numbers = rows.where("sheet_row = 1").select("workbook_id", "sheet", sheet_no.alias("sheet_no"))
+    row_id = F.col("sheet_no") * _IDS_PER_SHEET + F.col("sheet_row")
+    ids = {column: row_id for column in schema.names if column.endswith("_id")}
+    parts = []
+    for sheet, _, implied in feeds:
+        part = rows.where(F.col("sheet") == sheet)
+        if sheet not in _OPTIONAL_SHEETS and part.isEmpty():
+            raise FileNotFoundError(f"No readable workbook has the sheet {sheet}.")
         if implied.get("kind") == "rename":
-            rows = rows.replace(CHANNEL_BY_SHORT_NAME, subset=["target_name"])
-        ids = {column: F.col("sheet_row") for column in schema.names if column.endswith("_id")}
+            part = part.replace(CHANNEL_BY_SHORT_NAME, subset=["target_name"])
         constants = {column: F.lit(value) for column, value in implied.items()}
-        sheets.append(rows.withColumns(ids | constants).to(schema))
-    return reduce(DataFrame.unionByName, sheets)
+        part = filled(part).join(numbers, ["workbook_id", "sheet"])
+        parts.append(part.withColumns(ids | constants).to(schema))
+    return reduce(DataFrame.unionByName, parts)

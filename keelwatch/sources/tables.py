@@ -1,16 +1,17 @@
 """A fleet's input folder."""
 
+from collections.abc import Mapping
 from contextvars import Context
 
 from pyspark.sql import DataFrame, SparkSession
 
 from keelwatch import filesystem
 from keelwatch.schemas import INPUT_TABLES
+from keelwatch.sources.folders import UploadFolder
 from keelwatch.sources.frames import empty_table, small_table
 from keelwatch.sources.headers import default_header_aliases
 from keelwatch.sources.settings import SETTINGS_SHEETS, read_settings_table
 from keelwatch.sources.stored import read_stored_csv
-from keelwatch.sources.uploads import read_upload_folder, watch_upload_folder
 
 _STORED_TABLES = ("engine_history", "stored_alerts")
 
@@ -20,17 +21,25 @@ class FleetTables:
 
     A table is a DataFrame passed by its name, or ``<folder>/<name>.parquet``. Failing both:
 
-    * ``export_files`` is the folder ``<folder>/uploads``;
-    * a hand-kept list comes from the workbooks in ``<folder>/settings``;
+    * ``export_files`` is the folder ``<folder>/uploads``, in which a file's kind is found from
+      its content unless ``upload_kinds`` gives one for a pattern that its name matches;
+    * ``settings_files`` is the folder ``<folder>/settings``, whose workbooks also hold the lists;
     * ``header_aliases`` is the built-in list;
     * ``engine_history`` and ``stored_alerts`` are ``<folder>/<name>.csv``, or else empty.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, **given: DataFrame) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        upload_kinds: Mapping[str, str] | None = None,
+        **given: DataFrame,
+    ) -> None:
         if not filesystem.exists(spark, folder):
             raise FileNotFoundError(f"There is no input folder {folder}.")
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self._upload_kinds = upload_kinds or {}
         self._tables = {name: rows.to(INPUT_TABLES[name]) for name, rows in given.items()}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -42,7 +51,29 @@ class FleetTables:
 
     def replacing(self, **given: DataFrame) -> "FleetTables":
         """The same tables, but for the given ones."""
-        return FleetTables(self.spark, self.folder, **self._tables | given)
+        return FleetTables(self.spark, self.folder, self._upload_kinds, **self._tables | given)
+
+    def as_of_now(self, name: str) -> DataFrame:
+        """A table with its files listed anew."""
+        return self._read(name)
+
+    def upload_folder(self) -> UploadFolder | None:
+        """The folder that stands for ``export_files``, if there is no such table."""
+        if self._has("export_files.parquet") or not self._has("uploads"):
+            return None
+        return UploadFolder(self.spark, f"{self.folder}/uploads", self._upload_kinds)
+
+    def inboxes(self) -> dict[str, DataFrame]:
+        """Whichever there are of the ``exports`` and ``settings`` files, each once, as uploads."""
+        found = {}
+        if uploads := self.upload_folder():
+            found["exports"] = uploads.files()
+        elif self._has("export_files.parquet"):
+            found["exports"] = self["export_files"]
+        if self._has("settings_files.parquet") or self._has("settings") or not found:
+            ids = "workbook_id AS file_id", "fleet_id AS export_id", "string(NULL) AS kind"
+            found["settings"] = self["settings_files"].selectExpr(*ids, "upload_name", "payload")
+        return found
 
     def require(self, *names: str) -> None:
         """Open the given tables now, so that a job fails on a missing one before it starts."""
@@ -57,20 +88,19 @@ class FleetTables:
             reader = self.spark.readStream.schema(INPUT_TABLES[name]).options(**options)
             # As a pattern, the path may be a single file as well as a folder.
             return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
-        if name == "export_files" and self._has("uploads"):
-            return watch_upload_folder(self.spark, f"{self.folder}/uploads", **options)
+        if name == "export_files" and (uploads := self.upload_folder()):
+            return uploads.watch(**options)
         raise self._missing(name)
 
     def _read(self, name: str) -> DataFrame:
         schema = INPUT_TABLES[name]
         if self._has(f"{name}.parquet"):
             return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
-        if name == "export_files" and self._has("uploads"):
-            return read_upload_folder(self.spark, f"{self.folder}/uploads")
-        if name in SETTINGS_SHEETS and self._has("settings"):
-            return read_settings_table(
-                read_upload_folder(self.spark, f"{self.folder}/settings"), name
-            )
+        if name == "export_files" and (uploads := self.upload_folder()):
+            return uploads.read()
+        if name in ("settings_files", *SETTINGS_SHEETS) and self._has("settings"):
+            files = UploadFolder(self.spark, f"{self.folder}/settings").as_settings_files()
+            return files if name == "settings_files" else read_settings_table(files, name)
         if name == "header_aliases":
             return small_table(self.spark, default_header_aliases(), schema)
         if name in _STORED_TABLES and self._has(f"{name}.csv"):

@@ -9,7 +9,9 @@ import csv
 import io
 import json
 import posixpath
-from collections.abc import Callable, Iterator, Sequence
+import re
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from decimal import Decimal
 from itertools import islice
 from xml.etree import ElementTree
 from zipfile import BadZipFile, ZipFile
@@ -19,6 +21,10 @@ import pyarrow as pa
 _BATCH_ROWS = 1024
 _BLOCK_LINES = 256
 _MAX_CELL_LENGTH = 2**31 - 1
+_ESCAPE = re.compile("_x([0-9A-Fa-f]{4})_")
+
+# Columns by their texts in row 1 or their numbers from 1; None stands for one that is always empty.
+Headers = Sequence[str | int | None]
 
 
 def record_batches(
@@ -87,6 +93,13 @@ def log_records(payload: bytes, share: slice, loose_name: str | None) -> Iterato
                         pass
 
 
+def labelled_log_records(
+    payload: bytes, share: slice, loose_name: str | None, label: str
+) -> Iterator[tuple]:
+    """The same, each with a label in front."""
+    return ((label, *record) for record in log_records(payload, share, loose_name))
+
+
 def _elements(book: ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
     ending = "}" + tag
     with book.open(part) as xml:
@@ -96,7 +109,7 @@ def _elements(book: ZipFile, part: str, tag: str) -> Iterator[ElementTree.Elemen
                 element.clear()
 
 
-def _workbook_parts(book: ZipFile) -> tuple[dict[str, str], list[str]]:
+def _workbook_parts(book: ZipFile, needed_sheet: str | None) -> tuple[dict[str, str], list[str]]:
     """The member that holds each sheet, and the members that hold shared strings."""
     targets, string_parts, sheets = {}, [], {}
     for link in _elements(book, "xl/_rels/workbook.xml.rels", "Relationship"):
@@ -106,14 +119,22 @@ def _workbook_parts(book: ZipFile) -> tuple[dict[str, str], list[str]]:
             string_parts.append(target)
     for sheet in _elements(book, "xl/workbook.xml", "sheet"):
         link_id = next(value for key, value in sheet.items() if key.endswith("}id"))
-        sheets[sheet.get("name")] = targets[link_id]
+        sheets[_unescaped(sheet.get("name"))] = targets[link_id]
+    if needed_sheet not in (None, *sheets):
+        raise LookupError(f"The workbook has no sheet {needed_sheet}")
     return sheets, string_parts
 
 
+def _unescaped(text: str) -> str:
+    """The text with each ``_xHHHH_`` as the UTF-16 code unit that it stands for."""
+    units, escapes = _ESCAPE.subn(lambda match: chr(int(match[1], 16)), text)
+    return units.encode("utf-16", "surrogatepass").decode("utf-16", "replace") if escapes else text
+
+
 def _rich_text(item: ElementTree.Element) -> str:
     """The text of a string item, which is either plain or a row of formatted runs."""
     return "".join(
-        (part.text or "") if part.tag.endswith("}t") else _rich_text(part)
+        _unescaped(part.text or "") if part.tag.endswith("}t") else _rich_text(part)
         for part in item
         if part.tag.endswith(("}t", "}r"))
     )
@@ -127,7 +148,7 @@ def _cell_value(cell: ElementTree.Element, shared: Sequence[str]) -> str | float
         if content.tag.endswith("}v") and content.text:
             if kind == "s":
                 return shared[int(content.text)] or None
-            return float(content.text) if kind == "n" else content.text
+            return float(content.text) if kind == "n" else _unescaped(content.text)
     return None
 
 
@@ -153,49 +174,82 @@ def _filled_rows(book: ZipFile, part: str, shared: Sequence[str]) -> Iterator[tu
 
 def _as_text(value: str | float | None) -> str | None:
     if isinstance(value, float):
-        return str(int(value) if value.is_integer() else value)
+        return format(Decimal(repr(value + 0.0)).normalize(), "f")
     return value
 
 
-def sheet_records(
-    only: str | None, headers: Sequence[str | int], payload: bytes, share: slice
-) -> Iterator[tuple]:
-    """The filled rows of a share of the sheets, or ``only`` one, as (sheet, row, texts, numbers).
+def _verify(container: ZipFile) -> None:
+    if damaged := container.testzip():
+        raise BadZipFile(f"Member {damaged} is damaged")
 
-    Both lists line up with ``headers``: texts of row 1, or column numbers counted from 1. Row 1
-    itself comes without them, so that even an empty sheet shows that it is there.
+
+def _sheet_reader(payload: bytes, share: slice, needed_sheet: str | None) -> Callable:
+    """Open a workbook, for reading any sheet's filled rows as (sheet, row, texts, numbers).
+
+    Both lists line up with the headers. Row 1 itself comes without them, so that even an empty
+    sheet shows that it is there. The first share verifies the container for all.
     """
-    with ZipFile(io.BytesIO(payload)) as book:
+    book = ZipFile(io.BytesIO(payload))
+    if not share.start:
         _verify(book)
-        sheets, string_parts = _workbook_parts(book)
-        shared = [_rich_text(item) for part in string_parts for item in _elements(book, part, "si")]
-        for sheet, part in list(sheets.items())[share]:
-            if only not in (None, sheet):
+    sheets, string_parts = _workbook_parts(book, needed_sheet)
+    shared = [_rich_text(item) for part in string_parts for item in _elements(book, part, "si")]
+
+    def records(sheet: str, headers: Headers) -> Iterator[tuple]:
+        if sheet not in sheets:
+            return
+        yield sheet, 1, None, None
+        columns = headers
+        for row_no, cells in _filled_rows(book, sheets[sheet], shared):
+            if row_no == 1:
+                places = {header: no for no, header in reversed(cells.items())}
+                columns = [h if isinstance(h, int) else places.get(h) for h in headers]
                 continue
-            yield sheet, 1, None, None
-            columns = headers
-            for row_no, cells in _filled_rows(book, part, shared):
-                if row_no == 1:
-                    places = {header: no for no, header in reversed(cells.items())}
-                    columns = [h if isinstance(h, int) else places.get(h) for h in headers]
-                    continue
-                values = [cells.get(column) for column in columns]
-                numbers = [value if isinstance(value, float) else None for value in values]
-                yield sheet, row_no, [_as_text(value) for value in values], numbers
+            values = [cells.get(column) for column in columns]
+            numbers = [value if isinstance(value, float) else None for value in values]
+            yield sheet, row_no, [_as_text(value) for value in values], numbers
 
+    return records
 
-def _verify(container: ZipFile) -> None:
-    if damaged := container.testzip():
-        raise BadZipFile(f"Member {damaged} is damaged")
+
+def sheet_records(
+    wanted: Mapping[str, Headers], needed_sheet: str | None, payload: bytes, share: slice
+) -> Iterator[tuple]:
+    """The records of a share of the wanted sheets."""
+    records = _sheet_reader(payload, share, needed_sheet)
+    for sheet, headers in list(wanted.items())[share]:
+        yield from records(sheet, headers)
+
+
+def indexed_records(
+    index: str, index_headers: Headers, but: str, headers: Headers, payload: bytes, share: slice
+) -> Iterator[tuple]:
+    """The records of an index sheet, and of a share of the sheets that it names with any count.
+
+    The first of the index's columns has the names, and the others the counts.
+    """
+    records = _sheet_reader(payload, share, index)
+    entries = list(records(index, index_headers))
+    yield from () if share.start else entries
+    named = {texts[0] for _, _, texts, numbers in entries[1:] if sum(filter(None, numbers[1:])) > 0}
+    for sheet in sorted(named - {None, but, index})[share]:
+        yield from records(sheet, headers)
 
 
 def part_count(payload: bytes, _: slice, needed_sheet: str | None) -> Iterator[tuple]:
     """Verify a whole container and count its logs or, if it needs a certain sheet, its sheets."""
     with ZipFile(io.BytesIO(payload)) as container:
         _verify(container)
-        if needed_sheet is None:
-            yield (sum(map(_is_log, container.namelist())),)
-        elif needed_sheet in (sheets := _workbook_parts(container)[0]):
-            yield (len(sheets),)
-        else:
-            raise LookupError(f"The workbook has no sheet {needed_sheet}")
+        logs = sum(map(_is_log, container.namelist()))
+        yield (len(_workbook_parts(container, needed_sheet)[0]) if needed_sheet else logs,)
+
+
+def table_of_contents(verify: bool, payload: bytes, _: slice) -> Iterator[tuple]:
+    """The sheets of a container that is a workbook, and else whether it has logs."""
+    with ZipFile(io.BytesIO(payload)) as container:
+        if verify:
+            _verify(container)
+        try:
+            yield list(_workbook_parts(container, None)[0]), False
+        except (KeyError, ElementTree.ParseError):
+            yield None, any(map(_is_log, container.namelist()))

@@ -1,11 +1,11 @@
-"""Uploaded files, as a table of payloads or as a folder, and their distributed unpacking."""
+"""The distributed unpacking of uploaded files."""
 
 from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,11 +14,17 @@ from keelwatch import scratch
 from keelwatch.operators.relational import join_lookup
 from keelwatch.schemas import LONG, TEXT, schema_of
 from keelwatch.sources import unpack
-from keelwatch.sources.frames import small_table
 
 cloudpickle.register_pickle_by_value(unpack)
 
-_FOLDER_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# The kinds of files that no job can use, and why. Every scan quarantines them.
+UNUSABLE_KINDS = {
+    "unreadable": "It is empty, cut off, or no archive, workbook or log.",
+    "unrecognised": "It has no logs, alerts or services.",
+    "hidden": "Spark doesn't read a path with a part that starts with _ or a dot. Rename it.",
+    "oversized": "It is larger than Spark can read as one value. Split it.",
+}
+
 _UNPACKED_FROM = schema_of(file_id=LONG, export_id=LONG, problem=TEXT)
 _SHARE_BYTES, _MAX_SHARES = 2 << 20, 8
 
@@ -33,56 +39,11 @@ class Scan(NamedTuple):
     unreadable: DataFrame
 
 
-def _as_uploads(files: DataFrame) -> DataFrame:
-    path = F.col("path")
-    numbered = F.regexp_extract(path, "/export_id=([0-9]+)/", 1).try_cast("long")
-    kind = (
-        F.when(path.rlike(r"(?i)[.]zip\z"), "logs")
-        .when(path.rlike(r"(?i)[.]csv\z"), "loose_log")
-        .when(path.rlike(r"(?i)services[.]xlsx\z"), "services")
-        .when(path.rlike(r"(?i)[.]xlsx\z"), "alerts")
-    )
-    return files.select(
-        F.xxhash64(path).alias("file_id"),
-        F.coalesce(numbered, F.unix_millis("modificationTime")).alias("export_id"),
-        kind.alias("kind"),
-        path.alias("upload_name"),
-        F.col("content").alias("payload"),
-    ).where(F.col("kind").isNotNull())
-
-
-def _with_empty_files(files: DataFrame) -> DataFrame:
-    """Add the files of zero bytes, which Spark lists but never scans, so that they are reported."""
-    listed = [(url,) for url in files.inputFiles()]
-    if len(listed) == files.count():
-        return files
-    urls = small_table(files.sparkSession, listed, schema_of(url=TEXT))
-    empty = urls.subtract(files.select(F.input_file_name())).selectExpr(
-        "url_decode(replace(url, '+', '%2B'))", "timestamp_seconds(0)", "0L", "X''"
-    )
-    return files.union(scratch.stage(empty.toDF(*files.columns), "empty-files"))
-
-
-def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files under a folder, in the shape of the ``export_files`` table.
-
-    ``.zip`` files are log archives, ``.csv`` files single logs, names that end in ``services.xlsx``
-    service workbooks and other ``.xlsx`` files alert workbooks. A file's place in the order of
-    arrival is given by an enclosing folder ``export_id=N``, or else by its modification time.
-    """
-    reader = spark.read.format("binaryFile").schema(_FOLDER_SCHEMA)
-    return _as_uploads(_with_empty_files(reader.load(folder, recursiveFileLookup=True)))
-
-
-def watch_upload_folder(spark: SparkSession, folder: str, **options: int) -> DataFrame:
-    """Like ``read_upload_folder``, as a stream of the files that land there and aren't empty."""
-    reader = spark.readStream.format("binaryFile").schema(_FOLDER_SCHEMA)
-    return _as_uploads(reader.load(folder, recursiveFileLookup=True, **options))
-
-
 def of_kind(uploads: DataFrame, *kinds: str) -> DataFrame:
-    """The uploads of the given kinds."""
-    return uploads.where(F.col("kind").isin(*kinds))
+    """The uploads of the given kinds, and the unusable ones, which may have been meant as such."""
+    is_wanted = F.col("kind").isin(*kinds)
+    payload = F.when(is_wanted, F.col("payload")).otherwise(F.lit(b""))
+    return uploads.where(F.col("kind").isin(*kinds, *UNUSABLE_KINDS)).withColumn("payload", payload)
 
 
 def unpack_each(
@@ -123,7 +84,13 @@ def scan_uploads(
     return Scan(rows, unreadable)
 
 
+def stated_problem() -> Column:
+    """Why a file is of an unusable ``kind``, or else its ``problem`` as found on opening it."""
+    reasons = [F.when(F.col("kind") == kind, reason) for kind, reason in UNUSABLE_KINDS.items()]
+    return F.coalesce(*reasons, "problem")
+
+
 def name_unreadable(unreadable: DataFrame, uploads: DataFrame) -> DataFrame:
     """The quarantine entries of unreadable files, with the names under which they came."""
     problems = unreadable.groupBy("file_id").agg(F.min("problem").alias("problem"))
-    return uploads.drop("payload").join(problems, "file_id")
+    return uploads.drop("payload").join(problems, "file_id").withColumn("problem", stated_problem())

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from keelwatch.functions.parsing import time_from_serial
-from keelwatch.operators.alerts import in_selected_sheets
-from keelwatch.schemas import ALERT_TEXTS, DATE, DOUBLE, LONG, TEXT, TEXTS, TIME, schema_of
+from keelwatch.operators.alerts import TOTALS_ROW
+from keelwatch.schemas import DATE, DOUBLE, LONG, TEXT, TEXTS, TIME, schema_of
 from keelwatch.sources import unpack
 from keelwatch.sources.uploads import Scan, of_kind, scan_uploads
 
@@ -51,26 +51,40 @@ def _typed_cell(place: int, kind: DataType) -> Column:
     return time_from_serial(number).cast(kind) if kind in (TIME, DATE) else number.try_cast(kind)
 
 
-def read_sheet(
-    workbooks: DataFrame, sheet: str | None, columns: SheetSchema, required: bool = False
+def _typed_rows(records: DataFrame, kinds: Mapping[str, DataType]) -> DataFrame:
+    cells = [_typed_cell(place, kinds[name]).alias(name) for place, name in enumerate(kinds)]
+    has_cells = F.array_max("texts").isNotNull().alias("has_cells")
+    return records.select("file_id", "export_id", "sheet", "sheet_row", *cells, has_cells)
+
+
+def _headers(columns: SheetSchema) -> dict[str, str | int]:
+    return {name: header for name, (header, _) in columns.items()}
+
+
+def _kinds(*sheets: SheetSchema) -> dict[str, DataType]:
+    return {name: kind for columns in sheets for name, (_, kind) in columns.items()}
+
+
+def read_sheets(
+    workbooks: DataFrame, sheets: Mapping[str, SheetSchema], needed: str | None = None
 ) -> Scan:
-    """The filled rows of one named sheet, or of all sheets, of every workbook.
+    """The filled rows of the named sheets of every workbook, with the columns of them all.
 
-    Rows carry their ``file_id``, ``export_id``, ``sheet`` and ``sheet_row``. A missing column is
-    null, and so is text where a number, date or time belongs.
+    Rows carry their ``file_id``, ``export_id``, ``sheet`` and ``sheet_row``. Each sheet that is
+    there has a row 1 of nulls. A missing column is null, and so is text where a number, date or
+    time belongs; ``has_cells`` tells whether any of the columns was filled at all. A workbook
+    without the ``needed`` sheet counts as unreadable.
     """
-    headers = [header for header, _ in columns.values()]
-    rows, unreadable = scan_uploads(
-        workbooks, partial(unpack.sheet_records, sheet, headers), _RECORD
-    )
-    if required and rows.isEmpty():
-        raise FileNotFoundError(f"No readable workbook has the sheet {sheet}.")
-    rows = rows.where(F.col("sheet_row") > 1)
-    cells = [
-        _typed_cell(place, kind).alias(name)
-        for place, (name, (_, kind)) in enumerate(columns.items())
-    ]
-    return Scan(rows.select("file_id", "export_id", "sheet", "sheet_row", *cells), unreadable)
+    kinds = _kinds(*sheets.values())
+    wanted = {sheet: [*map(_headers(columns).get, kinds)] for sheet, columns in sheets.items()}
+    scan = scan_uploads(workbooks, partial(unpack.sheet_records, wanted, needed), _RECORD)
+    return Scan(_typed_rows(scan.rows, kinds), scan.unreadable)
+
+
+def read_sheet(workbooks: DataFrame, sheet: str, columns: SheetSchema) -> Scan:
+    """Like ``read_sheets`` for the rows below row 1 of one sheet, which each workbook must have."""
+    rows, unreadable = read_sheets(workbooks, {sheet: columns}, sheet)
+    return Scan(rows.where("sheet_row > 1").drop("has_cells"), unreadable)
 
 
 def read_service_workbooks(uploads: DataFrame) -> Scan:
@@ -79,13 +93,18 @@ def read_service_workbooks(uploads: DataFrame) -> Scan:
 
 
 def read_alert_workbooks(uploads: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The rows of the sheets that each summary selects, the summaries, and the unreadable files."""
-    rows, unreadable = read_sheet(of_kind(uploads, "alerts"), None, SUMMARY_COLUMNS | ALERT_COLUMNS)
-    summaries = rows.where(F.col("sheet") == SUMMARY_SHEET).select(
-        "file_id", "export_id", *SUMMARY_COLUMNS
-    )
-    selected = in_selected_sheets(
-        rows.withColumn("unit_name", F.col("sheet")), summaries, "file_id"
+    """The rows of the sheets that each summary selects, the summaries, and the unreadable files.
+
+    No other sheet is opened.
+    """
+    summary, unit = ([*_headers(columns).values()] for columns in (SUMMARY_COLUMNS, ALERT_COLUMNS))
+    read = partial(unpack.indexed_records, SUMMARY_SHEET, summary, TOTALS_ROW, unit)
+    records, unreadable = scan_uploads(of_kind(uploads, "alerts"), read, _RECORD)
+    records, is_summary = records.where("sheet_row > 1"), F.col("sheet") == SUMMARY_SHEET
+    summaries = _typed_rows(records.where(is_summary), _kinds(SUMMARY_COLUMNS))
+    alerts = _typed_rows(records.where(~is_summary), _kinds(ALERT_COLUMNS))
+    return (
+        alerts.withColumnRenamed("sheet", "unit_name").drop("file_id", "has_cells"),
+        summaries.select("export_id", *SUMMARY_COLUMNS),
+        unreadable,
     )
-    alerts = selected.select("export_id", "unit_name", "sheet_row", "sample_time", *ALERT_TEXTS)
-    return alerts, summaries.drop("file_id"), unreadable

@@ -1,22 +1,27 @@
 """Streams of alerts: without repeats, in bursts, and beside the telemetry around them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keelwatch import scratch
-from keelwatch.functions.clock import day_of, epoch_seconds, seconds
+from keelwatch.functions.clock import DAY, day_of, epoch_seconds, seconds
 from keelwatch.operators import alert_context
-from keelwatch.operators.alert_patterns import bursts
+from keelwatch.operators.alert_patterns import BURST_ALERTS, added_up_hours, sliding_hours
 from keelwatch.operators.alerts import clean_alerts, in_selected_sheets
+from keelwatch.operators.relational import join_lookup
 from keelwatch.schemas import ALERTS, DOUBLE, LONG, TELEMETRY, TEXT, TIME, schema_of
+from keelwatch.session import run_together
 from keelwatch.sinks.destination import Destination, Draft, Release
+from keelwatch.sinks.partitioned import LiveTable
 from keelwatch.sources.tables import FleetTables
-from keelwatch.streaming.runner import StreamOptions, paced_writer, publish_batches
-from keelwatch.streaming.tables import LiveTable
+from keelwatch.streaming.runner import StreamOptions, publish_batches, start_table
 
 # ``added_in`` is the release that brought an alert, and null for those that were stored before.
 LIVE_ALERTS = LiveTable("live_alerts", schema_of(ALERTS, added_in=LONG), time_column="ts")
+RECENT_ALERTS = LiveTable("recent_alerts", ALERTS, time_column="ts")
 BURSTS = LiveTable(
     "alert_bursts",
     schema_of(
@@ -24,6 +29,7 @@ BURSTS = LiveTable(
     ),
     time_column="window_start",
 )
+_HOURS = LiveTable("alert_hours", BURSTS.schema, BURSTS.time_column)
 _EXTREMES = dict.fromkeys(("max_load", "max_coolant_temp", "min_oil_press"), DOUBLE)
 CONTEXT = LiveTable(
     "alert_context",
@@ -37,10 +43,47 @@ _CONTEXT_SAMPLES = LiveTable(
 )
 
 
-def _clean_stream(tables: FleetTables, options: StreamOptions) -> DataFrame:
-    rows = tables.stream("alert_rows", options.files_per_batch)
-    selected = in_selected_sheets(rows, tables["alert_summaries"])
-    return clean_alerts(selected, tables["asset_registry"], tables["invalid_values"])
+def _fold_clean_alerts(
+    name: str,
+    tables: FleetTables,
+    destination: Destination,
+    fold: Callable[[Draft, DataFrame], None],
+    options: StreamOptions,
+) -> StreamingQuery:
+    """Hand each batch's clean alerts to ``fold``, staged.
+
+    Rows wait in a table until their export has a summary. Summaries are read anew for each batch,
+    and are streamed only so that one that lands late starts a batch.
+    """
+    rows, waiting = tables.stream("alert_rows", options.files_per_batch), f"{name}_waiting"
+    both = rows.unionByName(tables.stream("alert_summaries").select("export_id"), True)
+
+    def sort_out(draft: Draft, batch: DataFrame) -> None:
+        summaries = tables.as_of_now("alert_summaries")
+        pending = draft.table(waiting, rows.schema).union(batch.where("unit_name IS NOT NULL"))
+
+        def fold_selected() -> None:
+            selected = in_selected_sheets(pending, summaries)
+            alerts = clean_alerts(selected, tables["asset_registry"], tables["invalid_values"])
+            fold(draft, scratch.stage(alerts.distinct(), "clean-alerts"))
+
+        def hold_back() -> None:
+            known = summaries.select("export_id")
+            early = join_lookup(pending, known, ["export_id"], "left_anti", "sample_time")
+            draft.write_table(waiting, early)
+
+        run_together(draft.spark, fold_selected, hold_back)
+
+    return publish_batches(name, both, destination, sort_out, options, staged=False)
+
+
+def _unseen(release: Release, table: LiveTable, alerts: DataFrame) -> DataFrame:
+    """The alerts that a table lacks. Only stored ones of the same asset, code and day move."""
+    # In a struct, a missing day equals a missing day.
+    near = F.struct("asset", "code", day_of("ts").alias("day")).alias("near")
+    stored = table.read(release, table.parts_of(release, alerts)).select(near, *alerts.columns)
+    known = join_lookup(stored, alerts.select(near).distinct(), ["near"], "left_semi", "ts")
+    return alerts.subtract(known.drop("near"))
 
 
 def append_new_alerts(
@@ -51,57 +94,61 @@ def append_new_alerts(
     The table itself is the memory, and only the partitions that a batch falls in are consulted.
     So an alert of any age is recognised without any state growing in the executors.
     """
-    alerts = _clean_stream(tables, options)
-    LIVE_ALERTS.start_from(destination, tables["stored_alerts"], options)
+    start_table(LIVE_ALERTS, destination, tables["stored_alerts"], options)
 
-    def fold(draft: Draft, batch: DataFrame) -> None:
-        known = LIVE_ALERTS.read(draft, LIVE_ALERTS.parts_of(draft, batch))
-        new = batch.distinct().subtract(known.select(*batch.columns))
+    def fold(draft: Draft, alerts: DataFrame) -> None:
+        new = _unseen(draft, LIVE_ALERTS, alerts)
         LIVE_ALERTS.append(draft, new.withColumn("added_in", F.lit(draft.manifest.number)))
 
-    return publish_batches(LIVE_ALERTS.name, alerts, destination, fold, options)
+    return _fold_clean_alerts(LIVE_ALERTS.name, tables, destination, fold, options)
 
 
 def drop_recent_repeats(
     tables: FleetTables,
     destination: Destination,
     options: StreamOptions = StreamOptions(),
-    horizon: str = "45 days",
+    horizon_days: int = 45,
 ) -> StreamingQuery:
-    """Write each alert once to the folder ``recent_alerts``, remembering only the last ``horizon``.
+    """Write each alert once to ``recent_alerts``, never looking back further than the horizon.
 
-    An alert further than that behind the newest of an earlier batch is lost. One without a time is
-    never lost, but can come again in a later batch. A clock that is set to the future moves the
-    horizon no further than the present.
+    An alert further than that behind the newest of an earlier batch is lost. Alerts without a time,
+    or dated over a day ahead of the clock, are written once too, but don't move the horizon. That
+    is why it is kept with the release: Spark's own watermark would follow any time that it saw.
     """
-    raised = F.timestamp_seconds(epoch_seconds(F.col("ts")))
-    now = F.current_timestamp()
-    unique = (
-        _clean_stream(tables, options)
-        .withColumn("event_time", F.when(raised > now, now).otherwise(raised))
-        .withWatermark("event_time", horizon)
-        .dropDuplicatesWithinWatermark(ALERTS.names)
-        .drop("event_time")
-    )
-    writer = paced_writer("recent_alerts", unique, destination, options).format("parquet")
-    return writer.start(f"{destination.root}/recent_alerts")
+    second, note = epoch_seconds(F.col("ts")), f"horizon of {RECENT_ALERTS.name}"
 
+    def fold(draft: Draft, alerts: DataFrame) -> None:
+        horizon = F.lit(draft.manifest.notes.get(note)).cast("long")
+        timely = alerts.where(~(second < horizon).eqNullSafe(True))
+        RECENT_ALERTS.append(draft, _unseen(draft, RECENT_ALERTS, timely))
+        newest = F.max(F.when(second <= F.unix_timestamp() + DAY, second))
+        moved = F.greatest(horizon, newest - horizon_days * DAY)
+        draft.manifest.notes[note] = alerts.agg(moved).first()[0]
 
-def read_recent_alerts(destination: Destination) -> DataFrame:
-    """What ``drop_recent_repeats`` has written so far."""
-    return destination.spark.read.schema(ALERTS).parquet(f"{destination.root}/recent_alerts")
+    return _fold_clean_alerts(RECENT_ALERTS.name, tables, destination, fold, options)
 
 
 def flag_bursts(
     tables: FleetTables, destination: Destination, options: StreamOptions = StreamOptions()
 ) -> StreamingQuery:
-    """Keep ``alert_bursts`` current. A count only ever rises, so no flag has to be taken back."""
+    """Keep ``alert_bursts`` current. A count only ever rises, so no flag has to be taken back.
 
-    def fold(draft: Draft, updated: DataFrame) -> None:
-        BURSTS.replace(draft, updated.select("asset", "window_start"), updated)
+    Each batch's counts are added to a table of all hours, so the executors keep no state.
+    """
+    key = ["asset", "window_start"]
+
+    def added_up(counts: DataFrame) -> DataFrame:
+        return scratch.stage(added_up_hours(counts), "hour-totals")
+
+    def fold(draft: Draft, batch: DataFrame) -> None:
+        counts = scratch.stage(sliding_hours(batch), "hour-counts", draft.spark)
+        totals = _HOURS.merge(draft, counts, key, added_up)
+        flagged = totals.where(F.col("n_alerts") >= BURST_ALERTS)
+        BURSTS.replace(draft, flagged.select(*key), flagged)
 
     alerts = tables.stream("stored_alerts", options.files_per_batch)
-    return publish_batches(BURSTS.name, bursts(alerts), destination, fold, options)
+    alerts = alerts.select("asset", "ts", "severity")
+    return publish_batches(BURSTS.name, alerts, destination, fold, options, staged=False)
 
 
 def _stored_near(release: Release, table: LiveTable, rows: DataFrame) -> DataFrame:

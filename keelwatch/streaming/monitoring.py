@@ -1,26 +1,28 @@
 """Streams that keep reports current as samples are added to ``engine_history``, however late.
 
-The sums, extremes and latest values that the reports rest on are streaming aggregates, with one
-entry per asset and day, month or channel. A batch renews the reports of only the assets in it.
+The sums and extremes that the reports rest on are tables, by asset and day or month, into which
+each batch folds its own. A batch renews the reports of only the assets in it. The only state in
+the executors is the latest reading of each asset and channel, which doesn't grow with time.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keelwatch import schemas, scratch
-from keelwatch.functions.clock import day_of
-from keelwatch.operators import activity, trends
+from keelwatch.channels import COUNTERS
+from keelwatch.functions.clock import DAY, day_of, seconds
+from keelwatch.operators import activity, trends, usage
 from keelwatch.operators.maintenance import ForecastOptions, forecast_services
 from keelwatch.operators.relational import join_lookup
 from keelwatch.operators.sensors import latest_readings
 from keelwatch.operators.trends import TrendOptions
-from keelwatch.operators.usage import daily_usage, usage_profile
 from keelwatch.plans.reports import service_book
 from keelwatch.schemas import DOUBLE, LONG, TEXT, TIME, schema_of
 from keelwatch.sinks.destination import Destination, Draft
+from keelwatch.sinks.partitioned import LiveTable
 from keelwatch.sources.tables import FleetTables
 from keelwatch.streaming.runner import StreamOptions, publish_batches
-from keelwatch.streaming.tables import LiveTable
 
 BOARD = LiveTable("latest_readings", schema_of(asset=TEXT, channel=TEXT, ts=TIME, reading=DOUBLE))
 LIVE_FORECAST = LiveTable("live_forecast", schemas.FORECAST)
@@ -36,6 +38,7 @@ SESSIONS = LiveTable(
         max_load=DOUBLE,
         fuel_used=DOUBLE,
     ),
+    time_column="end_ts",
 )
 
 
@@ -58,19 +61,21 @@ def track_forecast(
     forecast: ForecastOptions | None = None,
 ) -> StreamingQuery:
     """Keep ``live_forecast`` current. By default each batch is dated the day on which it runs."""
-    daily = daily_usage(tables.stream("engine_history", options.files_per_batch))
-    days = LiveTable("daily_usage", daily.schema.toNullable(), time_column="usage_date")
+    samples = tables.stream("engine_history", options.files_per_batch)
     book = service_book(tables)
 
-    def fold(draft: Draft, updated: DataFrame) -> None:
-        days.replace(draft, updated.select("asset", "usage_date"), updated)
-        assets = updated.select("asset").distinct()
-        profile = usage_profile(days.read_assets(draft, assets))
+    def fold(draft: Draft, batch: DataFrame) -> None:
+        ranges = scratch.stage(usage.counter_ranges(batch), "counter-ranges", draft.spark)
+        days = LiveTable("counter_ranges", ranges.schema, time_column="usage_date")
+        days.merge(draft, ranges, ["asset", "usage_date"], usage.joined_ranges)
+        assets = ranges.select("asset").distinct()
+        profile = usage.usage_profile(usage.usage_in_ranges(days.read_assets(draft, assets)))
         LIVE_FORECAST.replace(
             draft, assets, forecast_services(profile, book, forecast or ForecastOptions())
         )
 
-    return publish_batches(LIVE_FORECAST.name, daily, destination, fold, options)
+    counters = samples.select("asset", "ts", *COUNTERS)
+    return publish_batches(LIVE_FORECAST.name, counters, destination, fold, options, staged=False)
 
 
 def track_trend_status(
@@ -80,16 +85,34 @@ def track_trend_status(
     trend: TrendOptions = TrendOptions(),
 ) -> StreamingQuery:
     """Keep ``live_status`` current. As a baseline moves, earlier months are judged again."""
-    totals = trends.monthly_totals(tables.stream("engine_history", options.files_per_batch), trend)
-    months = LiveTable("monthly_totals", totals.schema.toNullable(), time_column="month")
 
-    def fold(draft: Draft, updated: DataFrame) -> None:
-        months.replace(draft, updated.select("asset", "month", "parameter"), updated)
-        assets = updated.select("asset").distinct()
+    def fold(draft: Draft, batch: DataFrame) -> None:
+        totals = scratch.stage(trends.monthly_totals(batch, trend), "totals", draft.spark)
+        months = LiveTable("monthly_totals", totals.schema, time_column="month")
+        months.merge(draft, totals, [*trends.BY_MONTH, "parameter"], trends.added_up_by_month)
+        assets = totals.select("asset").distinct()
         status = trends.monthly_status(months.read_assets(draft, assets), trend)
         LIVE_STATUS.replace(draft, assets, status)
 
-    return publish_batches(LIVE_STATUS.name, totals, destination, fold, options)
+    samples = tables.stream("engine_history", options.files_per_batch)
+    return publish_batches(LIVE_STATUS.name, samples, destination, fold, options, staged=False)
+
+
+def _restitch(draft: Draft, pieces: LiveTable, days: DataFrame) -> None:
+    """Renew the sessions that come within a gap of the span of each asset's changed days."""
+    midnight, gap = F.col("day").cast(TIME), activity.RUN_SESSIONS.max_gap
+    changed = days.groupBy("asset").agg(
+        (F.min(midnight) - seconds(gap)).alias("since"),
+        (F.max(midnight) + seconds(DAY + gap)).alias("until"),
+    )
+    stored = SESSIONS.read_onwards(draft, changed.withColumn("end_ts", F.col("since")))
+    touched = stored.join(changed, "asset").where("end_ts >= since AND start_ts <= until")
+    touched = scratch.stage(touched.select("asset", "start_ts", "end_ts"), "touched-sessions")
+    spans = changed.union(touched).groupBy("asset")
+    spans = spans.agg(F.min("since").alias("since"), F.max("until").alias("until"))
+    nearby = pieces.read_onwards(draft, spans.withColumn("day", day_of("since")))
+    inside = nearby.join(spans, "asset").where("start_ts >= since AND end_ts <= until")
+    SESSIONS.replace(draft, touched, activity.sessions_from_pieces(inside))
 
 
 def track_run_sessions(
@@ -98,7 +121,7 @@ def track_run_sessions(
     """Keep ``run_sessions`` current, open ones included.
 
     A late stop can cut a session in two, which no session window can undo. So the samples are kept,
-    the days that a batch touches are cut into pieces again, and their assets' pieces are stitched.
+    the days that a batch touches are cut into pieces again, and the sessions around are stitched.
     """
     samples = activity.session_samples(tables.stream("engine_history", options.files_per_batch))
     kept = LiveTable("session_samples", samples.schema, time_column="ts")
@@ -110,8 +133,6 @@ def track_run_sessions(
         recut = activity.session_pieces(join_lookup(nearby, days, days.columns, "left_semi"))
         pieces = LiveTable("session_pieces", recut.schema.toNullable(), time_column="day")
         pieces.replace(draft, days, recut)
-        assets = days.select("asset").distinct()
-        sessions = activity.sessions_from_pieces(pieces.read_assets(draft, assets))
-        SESSIONS.replace(draft, assets, sessions)
+        _restitch(draft, pieces, days)
 
     return publish_batches(SESSIONS.name, samples, destination, fold, options)

@@ -1,6 +1,5 @@
 """Running a stream so that each of its batches becomes exactly one release of a destination."""
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,8 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from keelwatch import scratch
 from keelwatch.sinks.destination import Destination, Draft
-
-PERIODS = ("month", "week")
+from keelwatch.sinks.partitioned import PERIODS, LiveTable, note_partitioning
 
 
 @dataclass(frozen=True)
@@ -19,24 +17,28 @@ class StreamOptions:
 
     With an ``interval`` such as ``"5 minutes"`` it runs until it is stopped. Without, it takes what
     has arrived and ends. A partition holds one ``period`` of one of ``buckets`` shares of the
-    assets, by default one share for every eight cores. A destination keeps the partitioning that
-    it was first written with.
+    assets; see ``note_partitioning``. With ``prune``, each batch ends with ``Destination.prune``.
     """
 
     interval: str | None = None
     files_per_batch: int | None = None
-    period: str = "month"
+    period: str | None = None
     buckets: int | None = None
+    prune: bool = False
 
     def __post_init__(self) -> None:
-        if self.period not in PERIODS or (self.buckets is not None and self.buckets < 1):
+        if self.period not in (None, *PERIODS) or (self.buckets is not None and self.buckets < 1):
             raise ValueError(f"The period must be one of {PERIODS}, and buckets at least 1.")
 
-    def note_partitioning(self, draft: Draft) -> None:
-        """Record the partitioning in a destination that has none yet."""
-        buckets = self.buckets or math.ceil(draft.spark.sparkContext.defaultParallelism / 8)
-        partitioning = {"period": self.period, "buckets": buckets}
-        draft.manifest.notes.setdefault("partitioning", partitioning)
+
+def start_table(
+    table: LiveTable, destination: Destination, rows: DataFrame, options: StreamOptions
+) -> None:
+    """Publish a table's first rows, unless the destination has the table already."""
+    if table.name not in destination.current().manifest.tables:
+        with destination.publishing() as draft:
+            note_partitioning(draft, options.period, options.buckets)
+            table.append(draft, rows)
 
 
 def paced_writer(
@@ -72,9 +74,11 @@ def publish_batches(
             batch.write.format("noop").mode("append").save()
             return
         with destination.publishing() as draft:
-            options.note_partitioning(draft)
+            note_partitioning(draft, options.period, options.buckets)
             fold(draft, scratch.stage(batch, "batch", spark) if staged else batch)
             draft.manifest.notes[note] = mark
+        if options.prune:
+            destination.prune()
 
     writer = paced_writer(name, rows, destination, options)
     return writer.outputMode("update").foreachBatch(on_batch).start()

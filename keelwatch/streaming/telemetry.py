@@ -1,79 +1,97 @@
 """Streams that keep the history current. No sample is too late, and nothing is trimmed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keelwatch import scratch
-from keelwatch.operators.derived import with_exhaust_diff
+from keelwatch.operators.derived import DerivedChannel, with_exhaust_diff
 from keelwatch.operators.history import SAMPLE_KEY
 from keelwatch.operators.layouts import RawLogs
-from keelwatch.operators.relational import join_lookup
 from keelwatch.operators.samples import clean_samples, latest_samples, rejected_lines
 from keelwatch.operators.timeline import timed
 from keelwatch.plans.telemetry import parse_logs
-from keelwatch.schemas import FLAG, HISTORY, INT, LONG, schema_of
+from keelwatch.schemas import FLAG, HISTORY, INT, LONG, TEXT, schema_of
 from keelwatch.session import run_together
-from keelwatch.sinks.destination import Destination, Draft
+from keelwatch.sinks.destination import Destination, Draft, Release
+from keelwatch.sinks.partitioned import LiveTable
 from keelwatch.sources.archives import read_logs
+from keelwatch.sources.folders import UploadFolder
 from keelwatch.sources.tables import FleetTables
-from keelwatch.sources.uploads import name_unreadable, of_kind
-from keelwatch.streaming.runner import StreamOptions, publish_batches
-from keelwatch.streaming.tables import LiveTable
+from keelwatch.sources.uploads import name_unreadable
+from keelwatch.streaming.runner import StreamOptions, publish_batches, start_table
 
 # Each row keeps its place in the order of arrival, so an older sample in a later batch loses.
 LIVE_HISTORY = LiveTable(
     "live_history",
-    schema_of(HISTORY, export_id=LONG, is_child=FLAG, file_id=LONG, file_seq=INT, row_seq=LONG),
+    schema_of(HISTORY, export_id=LONG, is_child=FLAG, upload=TEXT, file_seq=INT, row_seq=LONG),
     time_column="ts",
 )
 
 
-def _upsert_logs(draft: Draft, tables: FleetTables, logs: RawLogs) -> None:
-    parsed = scratch.stage(parse_logs(logs, tables)[0], "parsed-lines", draft.spark)
-
-    def upsert_samples() -> None:
-        samples = with_exhaust_diff(clean_samples(parsed))
-        keys = samples.select(*SAMPLE_KEY)
-        stored = LIVE_HISTORY.read(draft, LIVE_HISTORY.parts_of(draft, keys))
-        streamed = stored.where(F.col("export_id").isNotNull())
-        rivals = join_lookup(streamed, keys, SAMPLE_KEY, "left_semi")
-        LIVE_HISTORY.replace(draft, keys, latest_samples(samples.unionByName(rivals)))
-
+def _upsert_logs(
+    draft: Draft, tables: FleetTables, logs: RawLogs, derived: Sequence[DerivedChannel]
+) -> None:
+    parsed = scratch.stage(parse_logs(logs, tables, derived)[0], "parsed-lines", draft.spark)
+    samples = with_exhaust_diff(clean_samples(parsed))
     run_together(
         draft.spark,
-        upsert_samples,
+        lambda: LIVE_HISTORY.merge(draft, samples, SAMPLE_KEY, latest_samples),
         lambda: draft.append_table("rejected_lines", rejected_lines(parsed)),
     )
 
 
 def upsert_log_rows(
-    tables: FleetTables, destination: Destination, options: StreamOptions = StreamOptions()
+    tables: FleetTables,
+    destination: Destination,
+    options: StreamOptions = StreamOptions(),
+    derived: Sequence[DerivedChannel] = (),
 ) -> StreamingQuery:
     """Fold arriving ``log_rows`` into ``live_history``, which starts as the stored history."""
     rows = tables.stream("log_rows", options.files_per_batch)
-    LIVE_HISTORY.start_from(
-        destination, with_exhaust_diff(timed(tables["engine_history"])), options
-    )
+    stored = with_exhaust_diff(timed(tables["engine_history"]))
+    start_table(LIVE_HISTORY, destination, stored, options)
 
     def fold(draft: Draft, batch: DataFrame) -> None:
-        _upsert_logs(draft, tables, RawLogs.from_rows(batch))
+        _upsert_logs(draft, tables, RawLogs.from_rows(batch), derived)
 
     return publish_batches("log_rows", rows, destination, fold, options, staged=False)
 
 
+def _newly_passed_over(release: Release, folder: UploadFolder) -> DataFrame:
+    """The quarantine entries, not yet made, of the files that no batch will ever bring."""
+    files = folder.passed_over()
+    entries = name_unreadable(files.withColumn("problem", F.col("kind")), files)
+    return entries.subtract(release.table("unreadable_logs", entries.schema))
+
+
 def ingest_archives(
-    tables: FleetTables, destination: Destination, options: StreamOptions = StreamOptions()
+    tables: FleetTables,
+    destination: Destination,
+    options: StreamOptions = StreamOptions(),
+    derived: Sequence[DerivedChannel] = (),
 ) -> StreamingQuery:
-    """Fold each uploaded log archive into ``live_history`` once; list the ``unreadable_logs``."""
-    uploads = of_kind(tables.stream("export_files", options.files_per_batch), "logs", "loose_log")
+    """Fold each uploaded log archive into ``live_history`` once; list the ``unreadable_logs``.
+
+    Files that Spark doesn't stream are looked for at the start and with every batch.
+    """
+    uploads, folder = tables.stream("export_files", options.files_per_batch), tables.upload_folder()
+    if folder and not (entries := _newly_passed_over(destination.current(), folder)).isEmpty():
+        with destination.publishing() as draft:
+            draft.append_table("unreadable_logs", entries)
 
     def fold(draft: Draft, batch: DataFrame) -> None:
+        batch = folder.with_kinds(batch) if folder else batch
         logs, unreadable = read_logs(batch)
+        entries = name_unreadable(unreadable, batch)
+        if folder:
+            entries = entries.union(_newly_passed_over(draft, folder))
         run_together(
             draft.spark,
-            lambda: _upsert_logs(draft, tables, logs),
-            lambda: draft.append_table("unreadable_logs", name_unreadable(unreadable, batch)),
+            lambda: _upsert_logs(draft, tables, logs, derived),
+            lambda: draft.append_table("unreadable_logs", entries),
         )
 
     return publish_batches("archives", uploads, destination, fold, options, staged=False)

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from keelwatch.session import BROADCAST_BYTES, GROUP_ROWS, build_session
+from keelwatch.session import BROADCAST_BYTES, build_session
 from tests.awkward import awkward_tables
 from tests.builders import write_fleet
 
@@ -50,12 +50,10 @@ def uncoalesced(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
-@pytest.fixture(params=["large engines", "large fleet"])
-def as_if_huge(spark, request):
-    """Lower the size limits, so that small data takes the routes meant for large data."""
-    settings = {GROUP_ROWS: "40"}
-    if request.param == "large fleet":
-        settings |= {BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+@pytest.fixture
+def as_if_huge(spark):
+    """Forbid broadcasts, so that small data is joined the way that large data is."""
+    settings = {BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from keelwatch.channels import EXHAUST_PORTS, SUPPLIED_SPREAD
 from keelwatch.operators.derived import DerivedChannel
 from keelwatch.operators.history import apply_changes, retain_recent, union_evolving
-from keelwatch.operators.relational import short_list
 from keelwatch.plans.telemetry import parse_logs
 from keelwatch.queries import alerts, history, inputs, logs
 from keelwatch.schemas import TELEMETRY
@@ -131,6 +130,18 @@ def test_the_built_in_aliases_are_those_that_fleets_use(spark, small_fleet, empt
     assert_same_rows(built_in, used)
 
 
-def test_an_overlong_list_is_refused_rather_than_cut(spark):
-    with pytest.raises(ValueError, match="longer than"):
-        short_list(spark.range(10_001))
+def test_lists_of_twenty_thousand_invalid_values_are_applied_in_full(spark, tmp_path):
+    sheet = (1, "ENG00001", None, None, None)
+    folder = fleet_with_log(
+        tmp_path,
+        ["Load", "RPM"],
+        [NOON, "19999.0", "20000"],
+        [NOON, "0.5", "-0"],
+        alert_rows=[(*sheet, "19999"), (*sheet, "20000", "0", "7.0")],
+        alert_summaries=[(1, "ENG00001", 1)],
+        invalid_values=[(name, str(n)) for name in ("reading", "alert") for n in range(20_000)],
+    )
+    samples = logs.clean_log_samples(spark, folder)
+    assert rows_of(samples, "load_pct", "rpm") == [(0.5, None), (None, 20_000)]
+    kept = rows_of(alerts.alert_history(spark, folder), "code", "severity", "description")
+    assert kept == [("20000", None, "7.0")]

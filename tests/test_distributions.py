@@ -1,4 +1,4 @@
-"""Exact statistics of groups that are really over the group limit, against NumPy."""
+"""Exact statistics of large groups, against NumPy."""
 
 import numpy as np
 import pytest
@@ -21,7 +21,8 @@ def one_group(spark):
 
 
 def test_medians_are_exact(one_group):
-    found = {row.parameter: row for row in describe(one_group, ["asset"], list(SHAPES)).collect()}
+    described = describe(one_group, [["asset"]], list(SHAPES))
+    found = {row.parameter: row for row in described.collect()}
     for name, values in one_group.select(*SHAPES).toArrow().to_pandas().items():
         assert (found[name].median, found[name].n) == (values.median(), values.count())
 

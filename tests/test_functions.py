@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from keelwatch.functions import clock, engine, parsing
-from tests.builders import at, evaluate
+from keelwatch.operators.registry import Blocklist, unless_listed
+from tests.builders import at, evaluate, table
 
 
 def check(spark, function, kind, cases):
@@ -79,7 +80,11 @@ def test_readings_are_plain_valid_numbers(spark):
         ".",
     ]
     cases = numbers | dict.fromkeys(others)
-    check(spark, lambda text: parsing.plain_number(text, ["-9999", "n/a"]), "string", cases)
+    listed = table(spark, "invalid_values", [("reading", "-9999"), ("reading", "n/a")])
+    number = parsing.plain_number(F.col("text"))
+    texts = spark.createDataFrame([(text,) for text in cases], "text string")
+    looked_up = Blocklist.named(listed, "reading").numbers().look_up(texts, F.array(number))
+    assert dict(looked_up.select("text", unless_listed(number)).collect()) == cases
 
 
 def test_date_serials(spark):

@@ -10,7 +10,8 @@ import pytest
 from keelwatch import scratch
 from keelwatch.queries import alerts, history, trends
 from keelwatch.schemas import ALERTS
-from keelwatch.sinks.csv_export import read_csv
+from keelwatch.session import overriding
+from keelwatch.sinks.csv_export import read_csv, widen_file_numbers, with_line_numbers, write_csv
 from keelwatch.sinks.destination import Destination
 from keelwatch.sources.tables import FleetTables
 from tests.builders import arrow_table, at, rows_of, write_fleet
@@ -37,6 +38,34 @@ def test_history_files_are_sorted_and_numbered_in_name_order(
     assert numbered == dict(enumerate(written, start=1))
 
 
+def test_file_names_keep_their_order_beyond_five_digits(spark, tmp_path):
+    for number in (2, 10_001, 99_999, 100_000):
+        (tmp_path / f"part-{number:05d}-job-c000.csv").write_text(str(number))
+    widen_file_numbers(spark, str(tmp_path))
+    numbers = [int(path.read_text()) for path in sorted(tmp_path.iterdir())]
+    assert numbers == [2, 10_001, 99_999, 100_000]
+
+
+def test_line_numbers_carry_on_across_batches(spark, tmp_path):
+    rows = spark.range(1, 100, numPartitions=20)
+    write_csv(rows, str(tmp_path / "csv"))
+    small = {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
+    with overriding(spark, small):
+        numbered = with_line_numbers(read_csv(spark, str(tmp_path / "csv"), rows.schema))
+        assert sorted(map(tuple, numbered.collect())) == [(n, n) for n in range(1, 100)]
+
+
+def test_without_symbolic_links_a_fixed_file_names_the_folder(spark, tmp_path):
+    mount = "fs.viewfs.mounttable.reports.link./out"
+    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    destination = Destination(spark, "viewfs://reports/out/fleet")
+    for count in (1, 2):
+        with destination.publishing() as draft:
+            draft.write_export("numbers", spark.range(count))
+        pointer = tmp_path / "fleet/current/numbers.txt"
+        assert pointer.read_text() == draft.export_folder("numbers")
+
+
 def test_trend_files_sort_bands_as_text(spark, awkward_fleet, tmp_path, uncoalesced):
     trends.trend_report(spark, awkward_fleet, str(tmp_path))
     for name in ("baseline", "monthly", "status"):
@@ -100,7 +129,8 @@ def test_a_release_appears_whole_or_not_at_all(spark, tmp_path):
         draft.write_table("changed", spark.range(3))
     assert [destination.current().table(name).count() for name in ("kept", "changed")] == [1, 3]
     assert destination.release(1).table("changed").count() == 1
-    (abandoned,) = destination.unused_folders()
+    superseded, abandoned = destination.unused_folders()
+    assert [superseded] == destination.release(1).table_folders("changed")
     assert spark.read.parquet(f"{abandoned}/tables/changed").count() == 2
 
 
@@ -134,7 +164,11 @@ def test_scratch_lies_in_the_checkpoint_folder_and_a_scope_removes_only_its_own(
     assert (outside.exists(), inside.exists()) == (True, False)
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.new_folder(SimpleNamespace(sparkContext=context, conf={}), "anything")
+def test_without_a_checkpoint_folder_scratch_lies_in_the_warehouse(spark, tmp_path):
+    session = SimpleNamespace(
+        sparkContext=SimpleNamespace(getCheckpointDir=lambda: None),
+        conf={"spark.sql.warehouse.dir": str(tmp_path)},
+        _jvm=spark._jvm,
+        _jsc=spark._jsc,
+    )
+    assert Path(scratch.new_folder(session, "anything")).parent == tmp_path

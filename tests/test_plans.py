@@ -7,11 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from keelwatch.functions.clock import DAY, from_epoch_seconds
+from keelwatch.operators.derived import DerivedChannel
 from keelwatch.operators.history import merge_samples
 from keelwatch.operators.relational import join_lookup
 from keelwatch.operators.samples import ARRIVAL
+from keelwatch.operators.sensors import spikes
 from keelwatch.operators.timeline import with_next
+from keelwatch.operators.trends import clipped_statistics
+from keelwatch.plans.reports import publish_monthly, publish_trends
 from keelwatch.queries.catalog import QUERIES
+from keelwatch.sinks.destination import Destination
 from keelwatch.sources.tables import FleetTables
 
 
@@ -37,8 +42,8 @@ def count_nodes(plan, kind):
         ("drift_status", 2, 11),
         ("drift_streaks", 2, 11),
         ("load_adjusted_drift", 2, 12),
-        ("monthly_stats", 1, 12),
-        ("rolling_spikes", 1, 13),
+        ("weighted_baseline_mean", 1, 11),
+        ("weighted_monthly_mean", 1, 11),
         ("resample_readings", 1, 3),
         ("daily_distance_and_fuel", 1, 3),
         ("engine_run_sessions", 2, 3),
@@ -52,6 +57,45 @@ def test_the_history_is_scanned_once_and_narrowly(
     assert columns.count(":double") == channels
     assert re.search(r"PushedFilters: .*IsNotNull\(ts\)", plan)
     assert count_nodes(plan, "Exchange") == shuffles
+    assert "collect_list" not in plan
+
+
+@pytest.mark.parametrize(
+    ("job", "scans"),
+    [
+        (publish_trends, 2),
+        (publish_monthly, 2),
+        (lambda draft, history: draft.write_table("spikes", spikes(history)), 1),
+        (lambda draft, history: draft.write_table("clipped", clipped_statistics(history)), 1),
+    ],
+)
+def test_how_often_a_job_reads_the_history_eager_steps_included(spark, small_fleet, job, scans):
+    stored = FleetTables(spark, small_fleet)["engine_history"]
+    seen = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    with Destination(spark).publishing() as draft:
+        job(draft, stored.mapInArrow(counting, stored.schema))
+    assert seen.value == scans * stored.count()
+
+
+def test_a_rule_for_many_assets_never_deals_samples_by_asset_alone(
+    spark, small_fleet, plan_of, as_if_huge
+):
+    samples = FleetTables(spark, small_fleet)["engine_history"]
+    plan = plan_of(DerivedChannel("rpm", F.lit(0), samples.select("asset")).apply(samples))
+    assert re.findall(r"Left keys \[(\d)\]: \[asset#\d+, salt", plan) == ["2"]
+    assert "ExistenceJoin" not in plan
+
+
+def test_a_list_that_fits_a_broadcast_is_not_copied_into_every_row(spark, small_fleet, plan_of):
+    for name in ("dedupe_telemetry", "suppress_alerts"):
+        plan = plan_of(QUERIES[name](spark, small_fleet))
+        assert "Subquery" in plan and not re.search(r"\[id=#\d+\] AS listed", plan)
 
 
 def test_a_small_merge_shuffles_only_the_new_samples(spark, small_fleet, plan_of):

@@ -17,6 +17,9 @@ SIZE_CHECKED = [
     "clipped_baseline",
     "rolling_spikes",
     "stuck_sensors",
+    "non_numeric_channels",
+    "blocklist_effect",
+    "asset_scoped_rule",
 ]
 
 
@@ -42,7 +45,7 @@ def test_on_a_whole_fleet(spark, fleet, name):
 
 
 @pytest.mark.parametrize("name", SIZE_CHECKED)
-def test_beyond_the_size_limits(spark, awkward_fleet, as_if_huge, name):
+def test_beyond_the_broadcast_limit(spark, awkward_fleet, as_if_huge, name):
     check(spark, awkward_fleet, name)
 
 
@@ -51,6 +54,9 @@ def test_beyond_the_size_limits(spark, awkward_fleet, as_if_huge, name):
     [
         *MAIN_JOBS,
         "fleet_refresh",
+        "refresh_each_fleet",
+        "identify_uploads",
+        "clipped_baseline",
         "history_csv_export",
         "alert_association_rules",
         "berth_areas",

@@ -11,7 +11,9 @@ from keelwatch.plans import refresh
 from keelwatch.queries import alerts, history, sql
 from keelwatch.queries.fleet import fleet_rebuild, fleet_refresh
 from keelwatch.sinks.destination import Destination
-from tests.builders import archive, at, log_file, read_fleet, rows_of, workbook, write_fleet
+from keelwatch.sinks.partitioned import note_partitioning
+from keelwatch.sources.tables import FleetTables
+from tests.builders import archive, at, log_file, read_fleet, rows_of, table, workbook, write_fleet
 from tests.comparing import assert_same_rows, run_sql
 
 
@@ -75,9 +77,11 @@ def test_runs_build_on_each_other_and_a_repeat_or_a_stop_changes_nothing(spark,
     deliver(site, 1, "2024-10-01")
     first = run(spark, site)
     assert (first["history", "OLD00001"], first["history", "ENG00001"]) == (2, 1)
+    destination = Destination(spark, str(site / "out"))
+    with destination.publishing() as draft:
+        draft.write_table("unrelated", spark.range(1))
     assert run(spark, site) == first
 
-    destination = Destination(spark, str(site / "out"))
     published = destination.current()
     assert rows_of(published.table("unregistered_logs"), "asset") == [("STRANGER",)]
     assert (400,) in rows_of(published.export("history"), f"`{EXHAUST_PORTS[1]}`")
@@ -102,6 +106,51 @@ def test_runs_build_on_each_other_and_a_repeat_or_a_stop_changes_nothing(spark,
     }
 
 
+def plain_records(site, output):
+    files = sorted((site / "out/current" / output).glob("*.csv"))
+    return [line.split(",")[0] for file in files for line in file.read_text().splitlines()[1:]]
+
+
+def test_a_run_rewrites_only_what_changes_and_fixed_paths_stay_whole(spark, site, monkeypatch):
+    days = ["2024-04-03", "2024-04-04", "2024-04-04 07:00", "2024-06-01", "2024-09-01"]
+    stored = table(spark, "engine_history", [("OLD00001", at(day)) for day in days])
+    destination = Destination(spark, str(site / "out"))
+    with Destination(spark, destination.root).publishing() as elsewhere:
+        note_partitioning(elsewhere, "day")
+        elsewhere.write_table("rejected_lines", spark.range(1))
+    (site / "out/theirs.txt").write_text("someone else's")
+
+    def partitions_after(export_id):
+        tables = FleetTables(spark, str(site / "in"), engine_history=stored)
+        uploads = tables["export_files"].where(f"export_id = {export_id}")
+        new = tables.replacing(export_files=uploads)
+        options = refresh.RefreshOptions(trends=None, prune=True)
+        return refresh.refresh(new, destination, options).manifest.tables["history"]
+
+    deliver(site, 1, "2024-10-01")
+    deliver(site, 2, "2024-10-02")
+    first, before = partitions_after(1), plain_records(site, "history")
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(refresh, "publish_forecast", None)
+        partitions_after(2)
+    assert len(before) == 6 and plain_records(site, "history") == before
+
+    # The cutoff is 06:00 on 4 April.
+    second = partitions_after(2)
+    changed = {part for part in first | second if first.get(part) != second.get(part)}
+    assert changed == {"2024-04-03_0", "2024-04-04_0", "2024-10-02_0"}
+    expected = ["2024-10-01 06:00", "2024-10-02 06:00", *days[2:]]
+    assert list(map(at, plain_records(site, "history"))) == list(map(at, expected))
+    assert destination.unused_folders() == [f"{destination.root}/{elsewhere.folder}"]
+    assert (site / "out/theirs.txt").exists()
+
+    partitions_after(2)
+    assert list(map(at, plain_records(site, "history"))) == list(map(at, expected))
+    partitions_after(3)
+    assert sorted(destination.current().renewed_exports()) == ["alerts", "history"]
+    assert plain_records(site, "forecast") == ["ENG00001"]
+
+
 def test_without_a_clean_sample_only_the_histories_are_written(spark, site):
     (site / "in/uploads/damaged.zip").write_bytes(b"made-up junk")
     assert run(spark, site) == {("history", "OLD00001"): 2, ("alerts", "OLD00001"): 1}
@@ -139,7 +188,6 @@ def test_the_command_line(spark, site, capsys):
     cli.main(["refresh", *places, "--no-trends", "--run-date", "2024-10-02"])
     cli.main(["query", "upload_audit", *places])
     cli.main(["stream", "latest-readings", *places])
-    spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
     capsys.readouterr()
     cli.main(["outputs", *places[2:]])
     listed = {tuple(line.split("\t")[:2]) for line in capsys.readouterr().out.splitlines()}

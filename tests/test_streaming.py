@@ -1,6 +1,7 @@
 """Streams give the batch result, whatever the order, batch cuts, restarts and replays."""
 
 import random
+from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,10 +11,10 @@ from keelwatch import filesystem
 from keelwatch.queries import sql, streams
 from keelwatch.schemas import TELEMETRY
 from keelwatch.sinks.destination import Destination
+from keelwatch.sinks.partitioned import LiveTable, note_partitioning
 from keelwatch.sources.tables import FleetTables
-from keelwatch.streaming import monitoring
+from keelwatch.streaming import alerts, monitoring
 from keelwatch.streaming.runner import StreamOptions
-from keelwatch.streaming.tables import LiveTable
 from tests.builders import (
     archive,
     arrow_table,
@@ -28,6 +29,7 @@ from tests.comparing import assert_same_rows, run_sql
 
 STREAMED_TABLES = {
     "stream_telemetry_upsert": ["log_rows"],
+    "stream_derived_channels": ["log_rows"],
     "stream_alert_dedupe": ["alert_rows"],
     "stream_alert_bursts": ["stored_alerts"],
     "stream_alert_context": ["stored_alerts", "engine_history"],
@@ -73,6 +75,7 @@ def test_shuffled_batches_with_restarts_and_a_replay(
         patch.setattr(filesystem, "create", publish_and_stop)
         catch_up(1)
     assert_same_rows(catch_up(2), run_sql(awkward_fleet, sql.statement(name)))
+    assert name == "stream_latest_readings" or not list(tmp_path.glob("out/checkpoints/*/state"))
 
 
 def test_a_late_stop_splits_a_session_and_a_late_sample_joins_two(spark, tmp_path):
@@ -93,34 +96,37 @@ def test_a_late_stop_splits_a_session_and_a_late_sample_joins_two(spark, tmp_pat
     assert sessions_after(("2024-03-31 23:30", 0.0)) == [1, 2]
 
 
-def test_only_partitions_that_lose_a_row_or_are_crowded_are_rewritten(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("keelwatch.sinks.destination._CROWDED", 2)
+def test_only_partitions_that_lose_a_row_and_small_additions_move(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("keelwatch.sinks.destination._CROWDED", 4)
     live, destination = LiveTable("live", TELEMETRY, "ts"), Destination(spark, str(tmp_path))
 
     def upsert(load, *days):
         rows = table(spark, "engine_history", [("A", at(day), load) for day in days])
         with destination.publishing() as draft:
-            StreamOptions(buckets=1).note_partitioning(draft)
+            note_partitioning(draft, "month", 1)
             live.replace(draft, rows.select("asset", "ts"), rows)
             draft.append_table("log", rows)
         return [draft.table_folders("live", [f"2024-0{month}-01_0"]) for month in (1, 2)]
 
-    january, february = upsert(1.0, "2024-01-01", "2024-02-01", "2024-02-02")
+    bulk = [f"2024-01-01 00:{second // 60:02d}:{second % 60:02d}" for second in range(3600)]
+    january, february = upsert(1.0, *bulk, "2024-02-01", "2024-02-02")
     added_to, rewritten = upsert(2.0, "2024-01-02", "2024-02-02")
     assert added_to[:-1] == january and not set(rewritten) & set(february)
+    assert [len(upsert(2.0, day)[0]) for day in ("2024-01-03", "2024-01-04")] == [3, 4]
     compacted, untouched = upsert(3.0, "2024-03-01")
-    assert len(compacted) == 1 and untouched == rewritten
+    assert compacted[:-1] == january and untouched == rewritten
 
     release = destination.current()
-    assert [row.load_pct for row in live.read(release).orderBy("ts").collect()] == [1, 2, 1, 2, 3]
-    assert (release.table("log").count(), len(release.table_folders("log"))) == (6, 1)
+    loads = [row.load_pct for row in live.read(release).orderBy("ts").collect()]
+    assert loads == [*[1] * 3600, 2, 2, 2, 1, 2, 3]
+    assert (release.table("log").count(), len(release.table_folders("log"))) == (3607, 2)
 
 
 def test_archives_are_folded_in_once_as_they_land(spark, tmp_path):
     folder = write_fleet(tmp_path / "in", export_files=None, asset_registry=[(1, "ENG00001")])
 
-    def ingest(export_id, payload):
-        upload = tmp_path / f"in/uploads/export_id={export_id}/logs.zip"
+    def ingest(export_id, payload, name="logs.zip"):
+        upload = tmp_path / f"in/uploads/export_id={export_id}" / name
         upload.parent.mkdir(parents=True)
         upload.write_bytes(payload)
         owned = streams.stream_archive_ingest(spark, folder, str(tmp_path / "out"))
@@ -131,9 +137,11 @@ def test_archives_are_folded_in_once_as_they_land(spark, tmp_path):
 
     assert ingest(2, logs(["3/9/24 1:00", "20"], ["never", "1"])) == [(2, 1, 20)]
     assert ingest(3, b"made-up junk") == [(2, 1, 20)]
+    assert ingest(4, b"") == [(2, 1, 20)]
+    assert ingest(5, logs(["3/9/24 1:00", "50"]), "_hidden.zip") == [(2, 1, 20)]
     assert ingest(1, logs(["3/9/24 1:00", "10"], ["7/9/24 1:00", "30"])) == [(1, 1, 30), (2, 1, 20)]
     release = Destination(spark, str(tmp_path / "out")).current()
-    assert rows_of(release.table("unreadable_logs"), "export_id") == [(3,)]
+    assert rows_of(release.table("unreadable_logs"), "export_id") == [(3,), (4,), (5,)]
     assert rows_of(release.table("rejected_lines"), "cells") == [(["never", "1"],)]
 
 
@@ -152,9 +160,40 @@ def test_bounded_dedupe_drops_repeats_and_only_very_late_alerts(spark, tmp_path)
         return sorted(alert.code for alert in written.collect())
 
     first = ("2024-10-01 00:00:00.100", "first")
-    assert codes_after(first, ("2024-10-01 00:00:00.900", "first")) == ["first"]
+    future = ("2099-01-01", "future")
+    assert codes_after(first, ("2024-10-01 00:00:00.900", "first"), future) == ["first", "future"]
     later = [first, ("2024-09-01", "late"), ("2024-01-01", "too late"), (None, "untimed")]
-    assert codes_after(*later) == ["first", "late", "untimed"]
+    assert codes_after(*later) == ["first", "future", "late", "untimed"]
+    last = [*later, future, ("2024-10-02", "next")]
+    assert codes_after(*last) == ["first", "future", "late", "next", "untimed"]
+
+
+def test_a_running_stream_takes_in_later_exports_whichever_part_lands_first(spark, tmp_path):
+    absent = {"alert_rows": None, "alert_summaries": None}
+    folder = write_fleet(tmp_path / "in", asset_registry=[(1, "ENG00001")], **absent)
+    destination = Destination(spark, str(tmp_path / "out"))
+
+    def rows(export_id):
+        return [(export_id, "ENG00001", None, None, None, str(export_id))]
+
+    def codes_after(name, landing):
+        # A file has to be whole when it appears.
+        land(tmp_path, name, landing)
+        (tmp_path / f"{name}.parquet/0.parquet").rename(f"{folder}/{name}.parquet/{uuid4().hex}")
+        stream.processAllAvailable()
+        return [code for (code,) in rows_of(alerts.LIVE_ALERTS.read(destination.current()), "code")]
+
+    for name in absent:
+        land(tmp_path / "in", name, [])
+    options = StreamOptions("100 milliseconds")
+    stream = alerts.append_new_alerts(FleetTables(spark, folder), destination, options)
+    try:
+        assert codes_after("alert_summaries", [(1, "ENG00001", 1)]) == []
+        assert codes_after("alert_rows", rows(1) + rows(2) + rows(3)) == ["1"]
+        assert codes_after("alert_summaries", [(2, "ENG00001", 1), (3, "ENG00001")]) == ["1", "2"]
+    finally:
+        stream.stop()
+    assert destination.current().table("live_alerts_waiting").isEmpty()
 
 
 def test_bounded_dedupe_loses_nothing_of_a_backlog(spark, awkward_fleet):

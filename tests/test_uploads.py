@@ -11,9 +11,11 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from keelwatch.queries import alerts, history, sql, uploads
+from keelwatch.session import overriding
 from keelwatch.sinks.destination import Destination
 from keelwatch.sources import unpack
 from keelwatch.sources.tables import FleetTables
+from keelwatch.sources.uploads import UNUSABLE_KINDS
 from tests.builders import (
     archive,
     arrow_table,
@@ -133,6 +135,80 @@ def test_a_folder_of_files_serves_as_well_as_a_table(spark, tmp_path):
     assert empty.upload_name.endswith("/só 100%+.zip") and not empty.payload
 
 
+def inbox(folder, files):
+    for name, content in files.items():
+        path = folder / "uploads" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content)
+    return write_fleet(folder, export_files=None, asset_registry=[(1, "ENG00001")])
+
+
+def test_every_file_is_taken_for_what_it_holds_or_quarantined(spark, tmp_path):
+    logs, services = archive({"A.csv": GOOD_LOG}), {"By SN": [["SN"], ["ENG00001"]]}
+    usable = {
+        "logs.xlsx": logs,
+        "services_2024-10.xlsx": workbook(services),
+        "no ending": workbook({**services, "Engine Event Summary": [], "ASSET_LIST": []}),
+    }
+    unusable = {
+        "_c.zip": (logs, "hidden"),
+        ".old/d.zip": (logs, "hidden"),
+        "empty.zip": (b"", "unreadable"),
+        "notes.txt": (b"words", "unreadable"),
+        "photos.zip": (archive({"a.jpg": b""}), "unrecognised"),
+        "huge.zip": (b"0" * 5001, "oversized"),
+    }
+    folder = inbox(tmp_path / "in", usable | {name: file[0] for name, file in unusable.items()})
+    output = str(tmp_path / "out")
+    with overriding(spark, {"spark.sql.sources.binaryFile.maxLength": "5000"}):
+        found = rows_of(uploads.identify_uploads(spark, folder, output), "container", "contents")
+        assert uploads.scan_log_archives(spark, folder, output).count() == 1
+        assert uploads.scan_service_workbooks(spark, folder).count() == 2
+        assert uploads.upload_audit(spark, folder).where("NOT readable").count() == len(unusable)
+    assert found == [
+        ("archive", ["logs"]),
+        ("archive", []),
+        *[("unreadable", [])] * 5,
+        ("workbook", ["alerts", "registry", "services"]),
+        ("workbook", ["services"]),
+    ]
+    release = Destination(spark, output).current()
+    reasons = dict(rows_of(release.table("unreadable_logs"), "upload_name", "problem"))
+    assert reasons == {name: UNUSABLE_KINDS[kind] for name, (_, kind) in unusable.items()}
+    assert {row.upload_name for row in release.table("unusable_uploads").collect()} == set(unusable)
+
+
+def test_the_caller_may_state_a_files_kind(spark, tmp_path):
+    folder = inbox(tmp_path, {"raw/a+b.txt": GOOD_LOG, "other.txt": GOOD_LOG})
+    files = FleetTables(spark, folder, {"raw/*+b.txt": "loose_log"})["export_files"]
+    assert rows_of(files, "kind") == [("loose_log",), ("unreadable",)]
+
+
+@pytest.mark.parametrize("parent", ["here", "export_id=1/é there"])
+def test_the_archives_of_one_export_arrive_in_name_order_wherever_they_lie(spark, tmp_path, parent):
+    def logs(rpm):
+        return archive({"ENG00001.csv": log_file(["Sample Time", "RPM"], ["3/9/24 1:00", rpm])})
+
+    folder = inbox(tmp_path / parent, {f"export_id=7/{n}.zip": logs(n) for n in (3, 1, 4, 2)})
+    lines = rows_of(uploads.scan_log_archives(spark, folder), "export_id", "file_seq", "cells")
+    assert lines == [(7, n, ["3/9/24 1:00", str(n)]) for n in (1, 2, 3, 4)]
+    assert rows_of(history.telemetry_history_from_archives(spark, folder), "rpm") == [(4,)]
+
+
+def test_the_scan_and_the_audit_agree_on_which_workbooks_are_readable(spark, tmp_path):
+    unit = [["Description"], ["a_x000D_\nb _xD83D__xDE00_"]]
+    sheets = {"A": unit, "Engine Event Summary": [SUMMARY, ["A", 1]], "Unselected": unit}
+    with ZipFile(io.BytesIO(workbook(sheets))) as sound:
+        members = {name: sound.read(name) for name in sound.namelist()}
+    broken_elsewhere = archive(members | {"xl/worksheets/sheet1.xml": "<no xml"})
+    folder = fleet_with_uploads(tmp_path / "in", "alerts", broken_elsewhere, workbook({"A": unit}))
+    rows = uploads.scan_alert_workbooks(spark, folder, str(tmp_path / "out"))
+    assert rows_of(rows, "export_id", "description") == [(1, "a\r\nb 😀")]
+    quarantine = Destination(spark, str(tmp_path / "out")).current().table("unreadable_workbooks")
+    refused = uploads.upload_audit(spark, folder).where("NOT readable")
+    assert rows_of(quarantine, "file_id") == rows_of(refused, "file_id") == [(2,)]
+
+
 @pytest.mark.parametrize(
     "job", [history.telemetry_history_from_archives, alerts.alert_history_from_workbooks]
 )
