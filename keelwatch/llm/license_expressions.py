@@ -41,7 +41,7 @@ class Expression(NamedTuple):
 
 
 def family_of(identifier: str) -> str:
-    """The family of a lower-case identifier such as ``cc-by-nc-sa-4.0``: its longest known start."""
+    """The family of a lower-case identifier like ``cc-by-nc-sa-4.0``: its longest known start."""
     parts = identifier.rstrip("+.:-").split("-", 3)
     starts = ("-".join(parts[:length]) for length in range(len(parts), 0, -1))
     names = (_OTHER_NAMES.get(start, start) for start in starts)

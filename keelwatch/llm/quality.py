@@ -133,7 +133,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
 
 
 def _posterior(prior: float, on_good: Sequence[float], on_bad: Sequence[float]) -> Column:
-    """The probability that ``votes`` are of a good text, given the rules' accuracy on each class."""
+    """The probability that ``votes`` are of a good text, given each rule's two accuracies."""
     # For each rule, the log-odds that a vote against, an abstention and a vote for add.
     weights = [
         [math.log((1 - good) / bad), 0.0, math.log(good / (1 - bad))]

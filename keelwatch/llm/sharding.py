@@ -88,7 +88,8 @@ def place_in_shards(
     def curve_index(*cells: pa.Array) -> pa.Array:
         return pa.array(hilbert_index([cell.to_numpy() for cell in cells], bits))
 
-    points = scratch.stage(points.withColumn("curve_index", curve_index(*axes)).drop(*axes), "curve")
+    points = points.withColumn("curve_index", curve_index(*axes)).drop(*axes)
+    points = scratch.stage(points, "curve")
     order = ["curve_index", *_identity(), "row_no"]
     ranked = totals_before(points, order, before=F.col("weight"), rank=F.lit(1))
     placed = scratch.stage(ranked.withColumn("shard", _part(total, shards).cast("int")), "placed")

@@ -38,7 +38,8 @@ class StateScan:
         self._lengths = np.minimum(offsets[sequence + 1] - self._starts, chunk)
         self._chunks_after = per_sequence[sequence] - place - 1
 
-        self._entries, exits, totals = self._compose(*self._state_maps(), np.flatnonzero(place == 0))
+        firsts = np.flatnonzero(place == 0)
+        self._entries, exits, totals = self._compose(*self._state_maps(), firsts)
         last = self._chunks_after == 0
         self.counts, self.states = np.zeros((2, len(per_sequence)), np.int64)
         self.counts[sequence[last]], self.states[sequence[last]] = totals[last], exits[last]

@@ -53,7 +53,7 @@ def _by_worst_stem(tokens: pa.Array, stems: pa.Table, default: float) -> np.ndar
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The log-odds of listed tokens, else of toxic stems, and else the negative ones of the rest."""
+    """The log-odds of listed tokens, else of toxic stems, and else a negative background."""
 
     tokens: pa.Table
     stems: pa.Table
@@ -72,8 +72,9 @@ class Lexicon:
         is_toxic = log_odds >= _MIN_LOG_ODDS
         # Other words are rarer in toxic texts by the share that the toxic ones take there.
         background = math.log1p(-(bad[is_toxic].sum() + 1) / (all_bad.max(initial=0) + 2))
-        scored = {"feature": tokens["feature"], "log_odds": np.where(is_toxic, log_odds, background)}
-        return cls(pa.table(scored), stems.select(["feature", "log_odds"]), background)
+        log_odds = np.where(is_toxic, log_odds, background)
+        scored = pa.table({"feature": tokens["feature"], "log_odds": log_odds})
+        return cls(scored, stems.select(["feature", "log_odds"]), background)
 
     def segments(self, texts: pa.Array) -> Iterator[tuple[list[Segment], int]]:
         """Each text's maximal segments and number of words. A word counts by its worst token."""
@@ -285,6 +286,6 @@ def fit_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Each row's ``doc_id``, null or repeated as it may be, and the fields of the model's verdict."""
+    """Each row's ``doc_id``, null or repeated as it may be, and the fields of its verdict."""
     verdicts = docs.select("doc_id", model.verdict(docs.sparkSession).alias("verdict"))
     return verdicts.select("doc_id", "verdict.*")

@@ -45,7 +45,8 @@ def test_notices_are_found_where_comparing_every_place_finds_them(spark, tmp_pat
         f"MIT License {prose(0, 30_000)} ALL RIGHTS RESERVED": ("mit,reserved", 1.0),
     }
     texts = [*cases, *(row[1] for row in odd_documents())]
-    found = sorted(queries.license_report(spark, write_tables(tmp_path, documents(texts))).collect())
+    folder = write_tables(tmp_path, documents(texts))
+    found = sorted(queries.license_report(spark, folder).collect())
     for row, text in zip(found, texts, strict=True):
         lowered = (text or "").encode().lower().decode()
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)

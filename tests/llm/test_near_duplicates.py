@@ -89,7 +89,8 @@ def test_links_are_counted_once_across_trees_and_crowded_leaves(spark):
     units = points / np.linalg.norm(points, axis=1, keepdims=True)
     close = units @ units.T >= 0.9
     groups = smallest_reachable(range(len(points)), np.argwhere(close).tolist())
-    vectors = spark.createDataFrame([(n, v, "extra") for n, v in enumerate(points.tolist())], VECTORS)
+    rows = [(n, point, "extra") for n, point in enumerate(points.tolist())]
+    vectors = spark.createDataFrame(rows, VECTORS)
     found = embedding_duplicates(vectors, recall=1 - 1e-7, leaf_size=16)
     expected = [(n, close[n].sum() - 1, first, n == first) for n, first in groups.items()]
     assert sorted(map(tuple, found.collect())) == expected
