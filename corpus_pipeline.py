@@ -48,8 +48,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of the sequences. Each repeat of a row is packed, and a null text is empty."""
-    return queries.piece_manifest(docs)
+    """The pieces with their token ids. Each repeat of a row is packed; a null text is empty."""
+    return queries.sequence_pieces(docs)
 
 
 STAGES = [

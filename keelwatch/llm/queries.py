@@ -54,12 +54,13 @@ def mix_plan(docs: DataFrame) -> DataFrame:
     return mix_sources(docs, cycling_weights(docs, (5, 2, 1)), budget_share=1.0, max_epochs=3)
 
 
-def piece_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The pieces of sequences of 4096 tokens, each with the checksum of its ids."""
+def sequence_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of sequences of 4096 tokens, each with its ids and their checksum."""
     tokenizer = _tokenizer("word_bpe_49k.json", tokenizer_dir)
     pieces = pack_documents(docs, tokenizer, end_id=2, capacity=4096, by_word=True)
     crc = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", crc, "doc_tokens", "sequence_id", "offset")
+    placed = "doc_tokens", "sequence_id", "offset"
+    return pieces.select("doc_id", "start", "length", crc, *placed, "ids")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +83,7 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return piece_manifest(_table(spark, folder), tokenizer_dir)
+    return sequence_pieces(_table(spark, folder), tokenizer_dir).drop("ids")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -100,5 +100,5 @@ def test_remembering_words_changes_no_id(monkeypatch, remembered):
 
 
 def test_repeated_rows_and_rows_without_ids_are_all_packed(unkeyed):
-    pieces = queries.piece_manifest(unkeyed).collect()
+    pieces = queries.sequence_pieces(unkeyed).collect()
     assert Counter(piece.doc_id for piece in pieces) == {1: 2, 2: 1, None: 2}
