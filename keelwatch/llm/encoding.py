@@ -12,8 +12,9 @@ from tokenizers import Tokenizer
 from keelwatch.llm.arrays import offsets_of, ranges
 from keelwatch.llm.words import split_words
 
-_REMEMBERED_WORDS = 1_000_000
-_TEXTS_AT_ONCE = 2048
+_REMEMBERED_WORDS = 2_000_000
+_TEXTS_AT_ONCE = _WORDS_PER_LINE = 128
+_RARE_WORD = "\0"
 
 
 def load_tokenizer(definition: str) -> Tokenizer:
@@ -30,6 +31,8 @@ class Encoder:
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = load_tokenizer(definition)
+        self._id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
+        self._rare_ids = self._tokenizer.encode(_RARE_WORD, add_special_tokens=False).ids
         self._words = pa.array([], pa.string())
         self._ids, self._offsets = self.encode(self._words)
 
@@ -41,7 +44,7 @@ class Encoder:
             encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
             lists += [encoding.ids for encoding in encodings]
         lengths = np.fromiter(map(len, lists), np.int64)
-        return np.fromiter(chain.from_iterable(lists), np.uint32), offsets_of(lengths)
+        return np.fromiter(chain.from_iterable(lists), self._id_type), offsets_of(lengths)
 
     def encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Tokenize only words not seen lately. Right for tokenizers that drop white space."""
@@ -52,6 +55,16 @@ class Encoder:
         lengths = self._offsets[entries + 1] - starts
         return self._ids[ranges(starts, lengths)], offsets_of(lengths)[text_offsets]
 
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``encode``, but cheaper: the words go in lines, with a rare one after each."""
+        marked = pc.binary_join_element_wise(words, _RARE_WORD, " ")
+        starts = [*range(0, len(words), _WORDS_PER_LINE), len(words)]
+        ids, _ = self.encode(pc.binary_join(pa.ListArray.from_arrays(starts, marked), " "))
+        ends = np.flatnonzero(np.isin(ids, self._rare_ids))
+        if len(ends) != len(words):
+            return self.encode(words)
+        return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
+
     def _entries(self, words: pa.Array) -> np.ndarray:
         if len(self._words) > _REMEMBERED_WORDS:
             # Common words are met first, so the older half is the one to keep.
@@ -64,7 +77,7 @@ class Encoder:
         entries[asked[known]] = known
         unseen = np.flatnonzero(entries < 0)
         entries[unseen] = len(self._words) + np.arange(len(unseen))
-        ids, offsets = self.encode(words.take(unseen))
+        ids, offsets = self._encode_words(words.take(unseen))
         self._words = pa.concat_arrays([self._words, words.take(unseen)])
         self._offsets = np.concatenate([self._offsets, offsets[1:] + len(self._ids)])
         self._ids = np.concatenate([self._ids, ids])
