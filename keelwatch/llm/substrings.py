@@ -251,4 +251,5 @@ def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     without = text_function(docs.sparkSession, _without_spans, "string")
     cut = without(F.when(F.col("spans").isNotNull(), F.make_valid_utf8("row.text")), "spans")
     row = F.col("row").withField("text", F.coalesce(cut, "row.text"))
-    return rows.join(spans, ["doc_id", "text_hash"], "left").select(row.alias("row")).select("row.*")
+    marked = join_lookup(rows, spans, ["doc_id", "text_hash"], "left")
+    return marked.select(row.alias("row")).select("row.*")
