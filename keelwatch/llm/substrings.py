@@ -122,14 +122,16 @@ def _shared_passages(excerpts: DataFrame, window: int, anchor_words: int, seed:
     return map_texts(requests, partial(_cut_passages, window), _PASSAGES)
 
 
-def _build_automata(references: DataFrame, window: int) -> DataFrame:
+def _build_automata(references: DataFrame, shards: int, window: int) -> DataFrame:
     def build(shard: pa.Table) -> pa.Table:
         texts = shard["text"].cast(pa.binary()).to_pylist()
         packed = build_automaton(list(set(zip(shard["doc_id"].to_pylist(), texts))), window)
         return pa.table({"shard": shard["shard"][:1], "automaton": [packed]})
 
-    shards = references.select("shard", "doc_id", "text").groupBy("shard")
-    return scratch.stage(shards.applyInArrow(build, "shard long, automaton binary"), "automata")
+    # Building takes far longer than the bytes suggest, so tasks are sized by shards instead.
+    dealt = references.select("shard", "doc_id", "text").repartition(shards // 16 + 1, "shard")
+    built = dealt.groupBy("shard").applyInArrow(build, "shard long, automaton binary")
+    return scratch.stage(built, "automata")
 
 
 def _match(window: int, packed: Callable[[int], bytes], probes: pa.Table) -> Columns:
@@ -221,7 +223,7 @@ def repeated_spans(docs: DataFrame, window: int = 50, shard_words: int = 16_384)
             break
         shards = reference_words // shard_words + 1
         passages = passages.withColumn("shard", F.pmod("route", F.lit(shards)))
-        automata = _build_automata(passages.where("is_reference"), window)
+        automata = _build_automata(passages.where("is_reference"), shards, window)
         findings = _stream(passages.where("NOT is_reference"), automata, window, shard_words)
         repeats = repeats.unionByName(findings.where("text IS NULL"))
         excerpts = findings.where("text IS NOT NULL").drop("end")
