@@ -8,7 +8,6 @@ from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from keelwatch.llm.arrays import true_runs

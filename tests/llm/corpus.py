@@ -43,7 +43,7 @@ def odd_documents():
         *(None, "", " \t\n\x0b\x0c\r", "one", "Two WORDS", prose("huge", 40_000), "echo " * 9000),
         *(prose(9, 227), prose(9, 227).upper(), prose(20, 480) + " more"),
         *(f"{prose(-n, 30)}\t{passage}\n{prose(100 + n, n)}" for n in range(3)),
-        "É é x\x1cy\x85z\x00 😀 é İ ΟΔΟΣ it's 'll '' <|endoftext|>a<|startoftext|> ",
+        "É\u00a0é\u2003x\x1cy\x85z\x00 😀 e\u0301 İ ΟΔΟΣ it's 'll '' <|endoftext|>a<|startoftext|> ",
         "line one\n\n \nline one\nline one \r\nline one",
     ]
     rows = documents(texts, ["hot", "b", "hot", None, "hot", "B", "é"])

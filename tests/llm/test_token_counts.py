@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from keelwatch.llm import queries, token_counts
 from tests.llm.corpus import odd_documents
 
-FRAGMENTS = [*"'stmdrevl \n\t\x1c\x85 　.-=é²1漢😀", "the", "ing", "  ", "<|endoftext|>"]
+FRAGMENTS = [*"'stmdrevl \n\t\x1c\x85\u00a0\u3000.-=é²1漢😀", "the", "ing", "  ", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join) | st.text()
 
 
