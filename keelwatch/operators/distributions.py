@@ -14,7 +14,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelwatch import scratch
-from keelwatch.operators.relational import aggregate_each, join_lookup, stack_readings
+from keelwatch.operators.relational import (
+    aggregate_each,
+    join_lookup,
+    over_all_cores,
+    stack_readings,
+)
 
 # Keeps equal readings, whose deviation is zero but for rounding, from counting as outliers.
 OUTLIER_SLACK = 1e-6
@@ -40,6 +45,7 @@ def describe(rows: DataFrame, grains: Sequence[Sequence[str]], columns: Sequence
 
     groups = ", ".join(group(*numbered) for numbered in enumerate(grains))
     grouped = rows.selectExpr(f"explode(array({groups})) AS group", "ts", *columns)
+    grouped = over_all_cores(grouped, "group")
     sketches = (F.expr(f"{_BRACKET.format(name)} AS {name}_bracket") for name in columns)
     brackets = scratch.stage(grouped.groupBy("group").agg(*sketches), "median-brackets")
     measures = {

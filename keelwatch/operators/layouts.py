@@ -57,7 +57,12 @@ def _rules(rules: DataFrame, kind: str, *needed: str) -> DataFrame:
     return rules.where(F.col("kind") == kind).dropna(subset=["asset", "target_name", *needed])
 
 
-def split_logs(files: DataFrame, rules: DataFrame) -> DataFrame:
+def settings_fit(registry: DataFrame, rules: DataFrame) -> bool:
+    """Whether the lookups made from the registry and the rules may be broadcast."""
+    return fits_broadcast(rules.unionByName(registry.select("asset"), allowMissingColumns=True))
+
+
+def split_logs(files: DataFrame, rules: DataFrame, fits: bool | None = None) -> DataFrame:
     """One row per log, with ``is_child`` and its ``columns`` as (header, position).
 
     A column goes to the target of the first split rule whose text its header contains, and
@@ -82,7 +87,7 @@ def split_logs(files: DataFrame, rules: DataFrame) -> DataFrame:
     engines = F.array_union(F.array("serial"), F.coalesce("splits.target_name", F.array()))
     files = files.withColumn("serial", serial_from_file_name(F.col("file_name")))
     return (
-        join_lookup(files, splits, ["serial"], "left", salt_by="export_id")
+        join_lookup(files, splits, ["serial"], "left", salt_by="export_id", fits=fits)
         .withColumn("columns", F.transform("headers", owned))
         .withColumn("asset", F.explode(engines))
         .select(
@@ -144,7 +149,7 @@ def _vocabulary(aliases: DataFrame) -> DataFrame:
 
 
 def log_layouts(
-    logs: DataFrame, registry: DataFrame, rules: DataFrame, aliases: DataFrame
+    logs: DataFrame, registry: DataFrame, rules: DataFrame, aliases: DataFrame, fits: bool
 ) -> DataFrame:
     """Each of the split logs, with ``is_registered``, its ``headers`` and its ``mapping``.
 
@@ -152,7 +157,6 @@ def log_layouts(
     the one renamed to it by the asset's latest rule, or else its best accepted header. A renamed
     header is never used as an alias. Logs of unregistered assets map nothing.
     """
-    fits = fits_broadcast(rules.unionByName(registry.select("asset"), allowMissingColumns=True))
     look_up = partial(join_lookup, how="left", salt_by="export_id", fits=fits)
     logs = look_up(logs, _allowed_profiles(registry, rules), ["asset"])
     columns = (

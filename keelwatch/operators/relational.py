@@ -37,8 +37,8 @@ def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() < cores else rows
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a table's bytes in memory are within the broadcast limit.
+def fits_broadcast(rows: DataFrame, copies: int = 1) -> bool:
+    """Whether so many copies of a table's bytes in memory are within the broadcast limit.
 
     It is read to find out, so stage a costly one first. The size of its files would not do, since
     repeated values compress to almost nothing.
@@ -50,7 +50,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
         elif "<" in kind:
             sizes.append(f"coalesce(2L * octet_length(to_json(`{name}`)), 0L)")
     total = rows.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0
-    return total <= broadcast_limit(rows.sparkSession)
+    return total * copies <= broadcast_limit(rows.sparkSession)
 
 
 def join_lookup(

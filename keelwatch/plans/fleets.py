@@ -14,7 +14,7 @@ from keelwatch import scratch
 from keelwatch.functions.clock import DAY, seconds
 from keelwatch.operators.alerts import conform_alerts, merge_alerts, suppress_alerts
 from keelwatch.operators.history import merge_samples
-from keelwatch.operators.layouts import log_layouts, split_logs
+from keelwatch.operators.layouts import log_layouts, settings_fit, split_logs
 from keelwatch.operators.maintenance import ServiceBook, forecast_services
 from keelwatch.operators.registry import Blocklist
 from keelwatch.operators.relational import join_lookup
@@ -103,12 +103,10 @@ class _Run:
         renames = renames.join(aliases, F.col("target_name") == F.col("header"), "left")
         renames = renames.withColumn("target_name", F.coalesce("channel", "target_name"))
         profiles = _for_members(rules.where("kind = 'profile'"), self.members, "rule_id")
-        layouts = log_layouts(
-            _for_members(split_logs(raw.files, rules), self.members, "export_id"),
-            self._table("registry", "asset_registry"),
-            profiles.union(renames.select(*rules.columns)),
-            aliases,
-        )
+        logs = _for_members(split_logs(raw.files, rules), self.members, "export_id")
+        registry = self._table("registry", "asset_registry")
+        rules = profiles.union(renames.select(*rules.columns))
+        layouts = log_layouts(logs, registry, rules, aliases, settings_fit(registry, rules))
         invalid, derived = self._blocklist("invalid_readings"), self.options.history.derived
         lines = _untagged(parse_lines(raw.lines, scratch.stage(layouts, "layouts"), invalid))
         for channel in derived:

@@ -9,7 +9,7 @@ from keelwatch import scratch
 from keelwatch.operators import log_quality
 from keelwatch.operators.derived import DerivedChannel, with_exhaust_diff
 from keelwatch.operators.history import RETENTION_DAYS, SAMPLE_KEY, merge_samples, retain_recent
-from keelwatch.operators.layouts import RawLogs, log_layouts, split_logs
+from keelwatch.operators.layouts import RawLogs, log_layouts, settings_fit, split_logs
 from keelwatch.operators.registry import Blocklist
 from keelwatch.operators.samples import (
     clean_samples,
@@ -40,8 +40,10 @@ class HistoryOptions:
 
 def fleet_layouts(logs: RawLogs, tables: FleetTables) -> DataFrame:
     """The layouts of the logs under the fleet's settings."""
-    rules, aliases = tables["asset_rules"], tables["header_aliases"]
-    return log_layouts(split_logs(logs.files, rules), tables["asset_registry"], rules, aliases)
+    registry, rules = tables["asset_registry"], tables["asset_rules"]
+    fits = settings_fit(registry, rules)
+    split = split_logs(logs.files, rules, fits)
+    return log_layouts(split, registry, rules, tables["header_aliases"], fits)
 
 
 def parse_logs(

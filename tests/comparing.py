@@ -7,17 +7,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from keelwatch.schemas import INPUT_TABLES
-
 
 def run_sql(folder: str, statement: str) -> pa.Table:
     """The result of a DuckDB statement over the input tables of a folder."""
     with duckdb.connect() as database:
-        for name in INPUT_TABLES:
-            path = Path(folder, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.read_parquet(str(files)).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(path.stem)
         return database.sql(statement).to_arrow_table()
 
 

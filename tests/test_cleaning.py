@@ -1,6 +1,5 @@
 """Cleaning and merging logs and alerts, on cases worked by hand."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from keelwatch.channels import EXHAUST_PORTS, SUPPLIED_SPREAD
