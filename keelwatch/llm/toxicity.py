@@ -18,7 +18,7 @@ from keelwatch.llm.arrays import offsets_of, owners, ranges
 from keelwatch.llm.segments import MAX_E_VALUE, ExtremeValueLaw, Segment, maximal_segments
 from keelwatch.llm.tasks import Columns, map_texts, text_function
 from keelwatch.llm.words import split_words, whole_text
-from keelwatch.operators.relational import named
+from keelwatch.operators.relational import named, with_listed
 
 # Tokens are also pooled by their first letters, so that unseen forms of a toxic stem are caught.
 _STEM_LENGTHS = range(3, 8)
@@ -204,10 +204,9 @@ def _learn_lexicons(
     stems = tokens.withColumn("feature", F.explode(F.array_distinct(starts))).groupBy("feature")
     stems = _rate(stems.agg(*sums), totals, prior).where("log_odds > 0")
     stems = scratch.stage(foremost(stems), "toxic-stems")
-    root = F.left("feature", F.lit(_STEM_LENGTHS[0])).alias("root")
-    roots = F.broadcast(stems.select(root, F.lit(True).alias("is_suspect")).distinct())
-    tokens = _rate(tokens, totals, prior).select("*", root).join(roots, "root", "left")
-    listed = foremost(tokens.where("log_odds > 0 OR is_suspect")).toArrow(), stems.toArrow()
+    tokens = with_listed(_rate(tokens, totals, prior), starts, stems.select("feature"))
+    listed = foremost(tokens.where("log_odds > 0 OR size(listed) > 0").drop("listed")), stems
+    listed = [rows.toArrow() for rows in listed]
     return [
         Lexicon.from_counts(*(rows.filter(pc.field("fold") == fold) for rows in listed), stem_prior)
         for fold in range(_FOLDS + 1)
