@@ -68,10 +68,12 @@ def attach(docs: DataFrame, decisions: DataFrame, identity: Mapping[str, Column]
     ``identity`` tells how some columns of the decisions follow from a document. Nulls are equal.
     Rows that it can't tell apart get one decision each, so that repeated rows don't multiply.
     """
-    rows = docs.select(F.struct(*named(identity)).alias("key"), F.struct("*").alias("document"))
-    rows = rows.withColumn("repeat", F.row_number().over(Window.partitionBy("key").orderBy("key")))
     choices = decisions.select(F.struct(*identity).alias("key"), F.struct("*").alias("decision"))
     choices = choices.groupBy("key").agg(F.sort_array(F.collect_list("decision")).alias("all"))
+    # With keys of exactly one type, the window and the join share one shuffle of the documents.
+    key = F.struct(*named(identity)).cast(choices.schema["key"].dataType)
+    rows = docs.select(key.alias("key"), F.struct("*").alias("document"))
+    rows = rows.withColumn("repeat", F.row_number().over(Window.partitionBy("key").orderBy("key")))
     return rows.join(choices, "key").select(
         "document", F.element_at("all", F.col("repeat")).alias("decision")
     )
