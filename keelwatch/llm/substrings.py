@@ -32,6 +32,8 @@ from keelwatch.operators.relational import fits_broadcast, join_lookup
 _BLOCK_WINDOWS = 4096
 # A shard is probed by about this many times its own words in one go, at most.
 _PROBES_PER_REFERENCE = 8
+# Each Python worker holds a copy of a broadcast, and an executor commonly has about so many.
+_WORKERS_PER_EXECUTOR = 4
 
 # Both count windows, from ``start`` up to ``end``. An excerpt begins at word ``start`` of a text.
 _RUNS = "anchor long, doc_id long, excerpt long, start long, end long"
@@ -155,7 +157,7 @@ def _stream(probes: DataFrame, automata: DataFrame, window: int, shard_words: in
     Automata that fit the broadcast limit go to all executors, and the probes stay where they are.
     Beyond it each goes only to the tasks that have its probes, to more of them the more it has.
     """
-    if fits_broadcast(automata):
+    if fits_broadcast(automata, _WORKERS_PER_EXECUTOR):
         sent = probes.sparkSession.sparkContext.broadcast(dict(automata.collect()))
         match = partial(_match, window, lambda shard: sent.value[shard])
         findings = map_texts(probes.sortWithinPartitions("shard"), match, _FINDINGS)
