@@ -11,7 +11,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch import scratch
@@ -20,9 +20,11 @@ from keelwatch.llm.components import lowest_reachable, with_component_ids
 from keelwatch.llm.tables import numbered, staged
 from keelwatch.llm.tasks import Columns, ship_package
 from keelwatch.llm.tiles import compare_in_tiles
+from keelwatch.operators.relational import join_lookup
 
 _DIRECTIONS = 1024
 _VECTORS_AT_ONCE = 1024
+_ROUNDING = 1e-9
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -88,13 +90,48 @@ def _descend(forest: SpillForest, batches: Iterator[pa.RecordBatch]) -> Iterator
                 yield some.append_column("leaves", forest.leaves(_matrix(some["embedding"])))
 
 
+def _with_cliques(placed: DataFrame, crowd: int, min_cosine: float) -> DataFrame:
+    """Add the ``clique``, a negative number, of vectors that are sure to link with each other.
+
+    Those are the vectors of a crowded leaf that lie within half the linking angle of their mean.
+    However many near copies there are, their links with each other can then just be counted.
+    """
+    places = placed.select("node", F.explode("leaves").alias("leaf"))
+    crowded = scratch.stage(places.groupBy("leaf").count().where(F.col("count") > crowd), "crowds")
+    homes = join_lookup(places, crowded, ["leaf"], salt_by="node").groupBy("node")
+    homes = homes.agg(F.max(F.struct("count", "leaf")).leaf.alias("home"))
+    housed = placed.join(scratch.stage(homes, "homes"), "node", "left")
+
+    def norm(vector: str) -> Column:
+        return F.aggregate(vector, F.lit(0.0), lambda so_far, part: F.hypot(so_far, part))
+
+    parts = housed.where("home IS NOT NULL").withColumn("norm", norm("embedding"))
+    axes = parts.select("*", F.posexplode("embedding").alias("axis", "part"))
+    axes = axes.groupBy("home", "axis").agg(F.expr("sum(part / norm) AS part")).groupBy("home")
+    centres = axes.agg(F.sort_array(F.collect_list(F.struct("axis", "part"))).part.alias("centre"))
+    products = F.zip_with("embedding", "centre", lambda a, b: a * b)
+    dot = F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
+    cosine = F.nanvl(F.try_divide(dot, norm("embedding") * norm("centre")), F.lit(0.0))
+    is_central = cosine > math.cos(math.acos(min_cosine) / 2) + _ROUNDING
+    centred = join_lookup(housed, scratch.stage(centres, "centres"), ["home"], "left", "node")
+    return centred.select(*placed.columns, F.when(is_central, -F.col("home")).alias("clique"))
+
+
+def _clique_links(placed: DataFrame) -> DataFrame:
+    """Each clique member's number of links within it, and a root that they lead to."""
+    members = placed.where("clique IS NOT NULL").select("clique", "node", "copies")
+    totals = members.groupBy("clique").agg(F.min("node").alias("b"), F.sum("copies").alias("size"))
+    joined = join_lookup(members, totals, ["clique"], salt_by="node")
+    return joined.selectExpr("node AS a", "b", "size - copies AS links")
+
+
 def _link_tile(min_cosine: float, tile: pa.Table) -> Columns:
     """Each vector's number of links that are first found here, and a root that they lead to."""
-    vectors, blocks = _matrix(tile["embedding"]), tile["block"].to_numpy()
-    left, right = np.flatnonzero(blocks == blocks.min()), np.flatnonzero(blocks == blocks.max())
+    vectors, lead = _matrix(tile["embedding"]), pc.subtract(tile["block"], tile["other"]).to_numpy()
+    left, right = np.flatnonzero(lead <= 0), np.flatnonzero(lead >= 0)
     norms = np.linalg.norm(vectors, axis=1)
     close = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right]) >= min_cosine
-    if blocks.min() == blocks.max():
+    if not lead.any():
         close = np.triu(close, 1)
 
     # A pair counts only in the first leaf that it shares, so no list of pairs needs deduplicating.
@@ -129,7 +166,8 @@ def embedding_duplicates(
 
     A pair at exactly that cosine is found with probability ``recall``, a closer one more surely,
     and equal vectors always. At each split the share ``spill`` of vectors goes down both sides.
-    Equal vectors are indexed once, and a crowded leaf is compared in full by many tasks.
+    Equal vectors are indexed once, a tight crowd's own links are counted without comparing, and the
+    rest of a crowded leaf is compared in full by many tasks.
 
     One row per input row: ``vec_id``, ``n_links`` to other rows, the smallest id reachable as
     ``component_id``, and whether the row is ``kept`` for having that id. Vectors that are null,
@@ -147,10 +185,13 @@ def embedding_duplicates(
     forest = SpillForest.sized_for(distinct.count(), leaf_size, spill, min_cosine, recall, seed)
     schema = f"{distinct.schema.toDDL()}, leaves array<long>"
     placed = scratch.stage(distinct.mapInArrow(partial(_descend, forest), schema), "leaves")
+    block_rows = 4 * leaf_size
+    placed = scratch.stage(_with_cliques(placed, block_rows, min_cosine), "cliques")
     members = placed.select("*", F.posexplode("leaves").alias("place", "bucket"))
-    members = members.withColumn("earlier", F.slice("leaves", 1, F.col("place")))
+    earlier = F.array_compact(F.array_append(F.slice("leaves", 1, F.col("place")), F.col("clique")))
+    members = members.withColumn("earlier", earlier).drop("leaves", "place")
     link, schema = partial(_link_tile, min_cosine), "a long, b long, links long"
-    found = compare_in_tiles(members.drop("leaves", "place"), 4 * leaf_size, link, schema)
+    found = compare_in_tiles(members, block_rows, link, schema).union(_clique_links(placed))
     found = scratch.stage(found, "links")
 
     links = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))

@@ -71,6 +71,7 @@ def link_fingerprints(prints: DataFrame, max_distance: int, block_rows: int = 16
     buckets = 2 * _KEYS_PER_FINGERPRINT * prints.count() // block_rows + 1
     keyed = prints.mapInArrow(_with_keys, "node long, key int")
     keyed = keyed.withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(buckets)))
+    keyed = keyed.withColumn("clique", F.lit(None).cast("long"))
     link = partial(_link_tile, max_distance)
     return compare_in_tiles(keyed, block_rows, link, "a long, b long").distinct()
 

@@ -14,22 +14,34 @@ from keelwatch.operators.relational import join_lookup
 def compare_in_tiles(
     members: DataFrame, block_rows: int, compare: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:
-    """What ``compare`` finds among the members (``bucket``, ``node``, ...) of each bucket.
+    """What ``compare`` finds among the members (``bucket``, ``node``, ``clique``) of each bucket.
 
-    A bucket is dealt by node into blocks of about ``block_rows`` at most. A tile is one block, or
-    two that the column ``block`` tells apart, and every block and pair of blocks makes one.
+    A bucket is dealt by node into blocks of about ``block_rows`` at most. Every block and pair of
+    blocks is a tile, in which a row has its own ``block`` and the ``other``. Members of one clique
+    needn't meet, so the blocks of a bucket's largest clique only meet those of the rest.
     """
     ship_package(members.sparkSession)
     result = arrow_schema(schema)
-    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    crowded = scratch.stage(sizes.where("blocks > 1"), "crowded")
-    blocks = F.coalesce("blocks", F.lit(1))
+    largest = F.expr("max(if(clique IS NULL, NULL, struct(count, clique))) AS largest")
+    sizes = members.groupBy("bucket", "clique").count().groupBy("bucket")
+    sizes = sizes.agg(F.sum("count").alias("size"), largest).where(F.col("size") > block_rows)
+    crowded = sizes.selectExpr(
+        "bucket",
+        "largest.clique AS main_clique",
+        f"ceil((size - zeroifnull(largest.count)) / {block_rows}) AS rest_blocks",
+        f"ceil(largest.count / {block_rows}) AS clique_blocks",
+    )
+    in_clique = F.col("clique") == F.col("main_clique")
+    rest, clique = F.coalesce("rest_blocks", F.lit(1)), F.zeroifnull("clique_blocks")
+    lot = F.xxhash64("node")
+    block = F.when(in_clique, rest + F.pmod(lot, clique)).otherwise(F.pmod(lot, rest))
+    partners = F.when(in_clique, rest).otherwise(rest + clique)
+    tile = F.least("block", "other") * (rest + clique) + F.greatest("block", "other")
     return (
-        join_lookup(members, crowded, ["bucket"], "left", salt_by="node")
-        .withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumn("tile", F.least("block", "other") * blocks + F.greatest("block", "other"))
-        .drop("blocks", "other")
+        join_lookup(members, scratch.stage(crowded, "crowded"), ["bucket"], "left", salt_by="node")
+        .withColumn("block", block)
+        .withColumn("other", F.explode(F.when(partners > 0, F.sequence(F.lit(0), partners - 1))))
+        .select(*members.drop("clique").columns, "block", "other", tile.alias("tile"))
         .groupBy("bucket", "tile")
-        .applyInArrow(lambda tile: pa.table(compare(tile), result), schema)
+        .applyInArrow(lambda rows: pa.table(compare(rows), result), schema)
     )

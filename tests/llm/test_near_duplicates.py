@@ -11,7 +11,7 @@ import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from keelwatch.llm import queries
+from keelwatch.llm import embeddings, queries
 from keelwatch.llm.components import with_component_ids
 from keelwatch.llm.embeddings import SpillForest, embedding_duplicates
 from keelwatch.llm.golay import fuzzy_keys
@@ -86,6 +86,7 @@ def test_links_are_counted_once_across_trees_and_crowded_leaves(spark):
     centres = chance.standard_normal((60, 24))
     points = centres[np.r_[[0] * 130, 0:60, 0:60, 0:60]] + 0.3 * chance.standard_normal((310, 24))
     points = np.vstack([points, points[[0] * 40], points[200:205] * 3])
+    points = np.vstack([points, centres[[0, 1] * 150] + 0.1 * chance.standard_normal((300, 24))])
     units = points / np.linalg.norm(points, axis=1, keepdims=True)
     close = units @ units.T >= 0.9
     groups = smallest_reachable(range(len(points)), np.argwhere(close).tolist())
@@ -96,6 +97,26 @@ def test_links_are_counted_once_across_trees_and_crowded_leaves(spark):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_a_tight_crowd_is_counted_without_being_compared(spark, monkeypatch):
+    compared = spark.sparkContext.accumulator(0)
+
+    def counting(min_cosine, tile, link=embeddings._link_tile):
+        lead = tile["block"].to_numpy() - tile["other"].to_numpy()
+        compared.add(int((lead <= 0).sum() * (lead >= 0).sum()))
+        return link(min_cosine, tile)
+
+    monkeypatch.setattr(embeddings, "_link_tile", counting)
+    noise = "transform(sequence(1, 32), axis -> hash(id, axis) / 2e9)"
+    vector = f"transform({noise}, part -> if(id < 20000, 1 + part / 10, part)) AS embedding"
+    found = embedding_duplicates(spark.range(21_000).selectExpr("id AS vec_id", vector))
+    assert Counter((row.n_links, row.kept) for row in found.collect()) == {
+        (19_999, True): 1,
+        (19_999, False): 19_999,
+        (0, True): 1000,
+    }
+    assert 0 < compared.value < 20_000**2 / 20
+
+
 def test_unusable_vectors_link_with_nothing_and_the_threshold_itself_links(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     usable = [
