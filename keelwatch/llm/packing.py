@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 from keelwatch.llm.arrays import owners, ranges
 from keelwatch.llm.encoding import encoder_for
+from keelwatch.llm.tables import crowded_keys, with_lanes
 from keelwatch.llm.tasks import Columns, arrow_schema, map_texts
 from keelwatch.llm.words import whole_text
 
 ID_TYPE = np.dtype("<u4")
 
-_CUTS = "doc_id long, start long, length long, doc_tokens long, ids binary"
-_PIECES = f"{_CUTS}, sequence_id long, offset long"
+_TOKENS = "doc_id long, start long, length long, doc_tokens long, ids binary"
+_CUTS = f"{_TOKENS}, lane long"
+_PIECES = f"{_TOKENS}, sequence_id long, offset long"
 
 
 def balance(
@@ -73,6 +75,7 @@ def _tokenize(
         "length": lengths,
         "doc_tokens": doc_tokens[rows],
         "ids": [part.tobytes() for part in np.split(ids, np.cumsum(lengths))[:-1]],
+        "lane": batch["lane"].take(rows),
     }
 
 
@@ -112,19 +115,22 @@ def pack_documents(
 
     One row per piece: ``doc_id``, its ``start`` among the ``doc_tokens``, ``length``, the ``ids``
     as little-endian 32-bit integers, ``sequence_id`` and ``offset``. A null or empty text is just
-    the end id. Repeated rows, and rows without an id, are packed like any other. Ties go to the
-    smaller id, so the result doesn't depend on how the input is partitioned.
+    the end id. Repeated rows, and rows without an id, are packed like any other, in many pools if
+    they are many. Ties go to the smaller id, so the result doesn't depend on how the input is
+    partitioned.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    key = F.struct(F.col("doc_id").cast("long").alias("doc_id")).alias("key")
+    texts = docs.select(key, whole_text().alias("text"))
+    texts = with_lanes(texts, crowded_keys(texts), F.xxhash64("text")).select("key.*", "text")
     # A row takes memory of its own, however short its text.
     weight = F.coalesce(F.octet_length("text"), F.lit(0)) + 64
     pools = (docs.agg(F.sum(weight)).first()[0] or 0) // pool_bytes + 1
     definition = Path(tokenizer_path).read_text("utf-8")
     cuts = map_texts(texts, partial(_tokenize, definition, by_word, end_id, capacity), _CUTS)
-    lot = F.xxhash64(F.coalesce("doc_id", F.xxhash64("ids")), "start")
+    first_pool = F.pmod(F.xxhash64("doc_id", "start"), F.lit(pools))
+    cuts = cuts.withColumn("pool", (first_pool + F.col("lane")) % pools).drop("lane")
     pack, result = partial(_pack_pool, capacity, attention_weight, slack), arrow_schema(_PIECES)
-    pooled = cuts.withColumn("pool", F.pmod(lot, F.lit(pools))).groupBy("pool")
-    return pooled.applyInArrow(lambda pool: pa.table(pack(pool), result), _PIECES)
+    return cuts.groupBy("pool").applyInArrow(lambda pool: pa.table(pack(pool), result), _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 4096, pad_id: int = 0) -> DataFrame:

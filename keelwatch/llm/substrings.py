@@ -23,7 +23,7 @@ from xxhash import xxh3_64_intdigest
 from keelwatch import scratch
 from keelwatch.llm.arrays import owners, ranges, scramble, true_runs
 from keelwatch.llm.suffix_automaton import SuffixAutomaton, build_automaton
-from keelwatch.llm.tables import staged
+from keelwatch.llm.tables import crowded_keys, replace_crowds, staged
 from keelwatch.llm.tasks import Columns, arrow_schema, map_texts, text_function
 from keelwatch.llm.words import split_words, whole_text
 from keelwatch.operators.relational import fits_broadcast, join_lookup
@@ -212,7 +212,11 @@ def repeated_spans(docs: DataFrame, window: int = 50, shard_words: int = 16_384)
         F.xxhash64("text").alias("text_hash"),
         F.lit(0).cast("long").alias("start"),
         whole_text().alias("text"),
+        F.struct("doc_id").alias("key"),
     )
+    # All repeats of a row would go into one shard, where one of them does as well.
+    excerpts = replace_crowds(excerpts, crowded_keys(excerpts), lambda crowds: crowds.distinct())
+    excerpts = excerpts.drop("key")
     repeats = spark.createDataFrame([], _FINDINGS).limit(0)
     # A pass settles the first occurrence of every anchor, so the passes come to an end.
     for seed in count():

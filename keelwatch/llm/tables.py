@@ -8,9 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelwatch import scratch
-from keelwatch.operators.relational import named
+from keelwatch.operators.relational import join_lookup, named
 from keelwatch.session import overriding
 
+# The most rows of one key that have to meet in a task. A key that has more is crowded.
+LANE_ROWS = 64
+
 _STAGING_SETTINGS = {
     # A hot key's share of a join is split among tasks, even at the price of another shuffle.
     "spark.sql.adaptive.enabled": "true",
@@ -62,17 +65,56 @@ def totals_before(rows: DataFrame, order: Sequence[Column | str], **amounts: Col
     )
 
 
+def crowded_keys(rows: DataFrame) -> DataFrame:
+    """The values of the struct ``key`` that more rows have than one lane holds."""
+    counts = rows.groupBy("key").count()
+    return scratch.stage(counts.where(F.col("count") > LANE_ROWS).select("key"), "crowded-keys")
+
+
+def replace_crowds(
+    rows: DataFrame, crowded: DataFrame, treat: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Replace the rows whose ``key`` is ``crowded`` by what ``treat`` makes of them."""
+    if crowded.isEmpty():
+        return rows
+    rest, crowds = (join_lookup(rows, crowded, ["key"], how) for how in ("left_anti", "left_semi"))
+    treated = scratch.stage_outcome(rows.sparkSession, "crowds", lambda: treat(crowds))
+    return rest.unionByName(treated)
+
+
+def with_lanes(rows: DataFrame, crowded: DataFrame, *order: Column | str) -> DataFrame:
+    """Add the field ``lane`` to the struct ``key``, so that no key is ``crowded`` any more.
+
+    A key's rows fill its lanes from 0, in the given order. A hash couldn't part rows that are
+    equal, so they are counted off by ranges, in as many tasks as they need.
+    """
+
+    def deal(crowds: DataFrame) -> DataFrame:
+        ranked = totals_before(numbered(crowds, "crowd"), ["key", *order, "row_no"], rank=F.lit(1))
+        ranked = scratch.stage(ranked, "ranks")
+        firsts = ranked.groupBy("key").agg(F.min("rank").alias("first"))
+        dealt = join_lookup(ranked, firsts, ["key"], salt_by="row_no")
+        lane = F.expr(f"(rank - first) div {LANE_ROWS}")
+        return dealt.withColumn("lane", lane).select(*crowds.columns)
+
+    dealt = replace_crowds(rows.withColumn("lane", F.lit(0).cast("long")), crowded, deal)
+    return dealt.withColumn("key", F.struct("key.*", "lane")).drop("lane")
+
+
 def attach(docs: DataFrame, decisions: DataFrame, identity: Mapping[str, Column]) -> DataFrame:
     """Pair each row with its row of ``decisions``, as the structs ``document`` and ``decision``.
 
     ``identity`` tells how some columns of the decisions follow from a document. Nulls are equal.
     Rows that it can't tell apart get one decision each, so that repeated rows don't multiply.
+    However many of those there are, only a lane of them is gathered at a time.
     """
     choices = decisions.select(F.struct(*identity).alias("key"), F.struct("*").alias("decision"))
+    rows = docs.select(F.struct(*named(identity)).alias("key"), F.struct("*").alias("document"))
+    crowded = crowded_keys(choices)
+    rows, choices = with_lanes(rows, crowded), with_lanes(choices, crowded)
     choices = choices.groupBy("key").agg(F.sort_array(F.collect_list("decision")).alias("all"))
     # With keys of exactly one type, the window and the join share one shuffle of the documents.
-    key = F.struct(*named(identity)).cast(choices.schema["key"].dataType)
-    rows = docs.select(key.alias("key"), F.struct("*").alias("document"))
+    rows = rows.withColumn("key", F.col("key").cast(choices.schema["key"].dataType))
     rows = rows.withColumn("repeat", F.row_number().over(Window.partitionBy("key").orderBy("key")))
     return rows.join(choices, "key").select(
         "document", F.element_at("all", F.col("repeat")).alias("decision")

@@ -1,5 +1,6 @@
 """Small corpora for the tests. All their texts are made up."""
 
+import os
 import random
 import re
 
@@ -11,6 +12,10 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 CLASHING = "size row key node words score spans text_hash shard slot weight row_no verdict".split()
 
 
+def tokenizer_path(name):
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def words(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
