@@ -6,17 +6,19 @@ from itertools import count, islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from keelwatch import scratch
+from keelwatch.llm.arrays import scramble
 from keelwatch.llm.components import lowest_reachable, with_component_ids
 from keelwatch.llm.golay import MAX_DISTANCE, fuzzy_keys
-from keelwatch.llm.tables import staged
+from keelwatch.llm.tables import crowded_keys, replace_crowds, staged
 from keelwatch.llm.tasks import Columns, text_function
 from keelwatch.llm.tiles import compare_in_tiles
 from keelwatch.llm.words import whole_text
+from keelwatch.operators.relational import first_per_key
 
 _HASH_SEED = 42
 _KEYS_PER_FINGERPRINT = 31
@@ -42,19 +44,35 @@ def _with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"node": nodes[rows], "key": keys.astype(np.int32)})
 
 
+def _close_rows(
+    keys: np.ndarray, prints: np.ndarray, max_distance: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of rows that share a key and are within the distance, some at a time.
+
+    The bits are dealt into one more part than may differ, so such a pair agrees in a whole part.
+    Comparing only those spares most of a key's pairs, which matters since keys are few.
+    """
+    parts = max_distance + 1
+    for part in range(parts):
+        mask = np.uint64(sum(1 << bit for bit in range(part, 64, parts)))
+        cells = (scramble(prints & mask, part) >> 1).view(np.int64) ^ keys
+        order, rows = np.argsort(cells), np.arange(len(cells))
+        cells, ordered = np.append(cells[order], -1), prints[order]
+        for gap in count(1):
+            rows = rows[cells[rows] == cells[rows + gap]]
+            if not len(rows):
+                break
+            close = rows[np.bitwise_count(ordered[rows] ^ ordered[rows + gap]) <= max_distance]
+            yield order[close], order[close + gap]
+
+
 def _link_tile(max_distance: int, tile: pa.Table) -> Columns:
     """Verify all fingerprints that share a key, and give just enough links to connect them."""
-    tile = tile.sort_by("key")
-    keys, prints = np.append(tile["key"].to_numpy(), -1), tile["node"].to_numpy()
+    prints = tile["node"].to_numpy()
     nodes, node_of = np.unique(prints, return_inverse=True)
-    roots, rows = np.arange(len(nodes)), np.arange(len(prints))
-    for gap in count(1):
-        rows = rows[keys[rows] == keys[rows + gap]]
-        if not len(rows):
-            break
-        distances = np.bitwise_count((prints[rows] ^ prints[rows + gap]).view(np.uint64))
-        close = rows[distances <= max_distance]
-        a, b = roots[node_of[close]], roots[node_of[close + gap]]
+    roots = np.arange(len(nodes))
+    for left, right in _close_rows(tile["key"].to_numpy(), prints.view(np.uint64), max_distance):
+        a, b = roots[node_of[left]], roots[node_of[right]]
         if (a != b).any():
             roots = lowest_reachable(len(nodes), a, b)[roots]
     linked = nodes != nodes[roots]
@@ -106,9 +124,12 @@ def keep_one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
 
     Of groups in which no row has an id, each distinct text stays.
     """
-    firsts = groups.where("doc_id <=> component_id").select(F.struct("doc_id", "text_hash"))
-    key = F.struct(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"))
-    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    rows = rows.join(firsts.toDF("key"), "key", "left_semi")
-    repeat_no = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    return rows.withColumn("repeat_no", repeat_no).where("repeat_no = 1").select("row.*")
+
+    def once(rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, ["key"], "key")
+
+    firsts = groups.where("doc_id <=> component_id").selectExpr("struct(doc_id, text_hash) AS key")
+    key = "struct(CAST(doc_id AS LONG) AS doc_id, xxhash64(text) AS text_hash) AS key"
+    # The join would bring all repeats of a row into one task, so very many are thinned before it.
+    rows = replace_crowds(docs.selectExpr(key, "struct(*) AS row"), crowded_keys(firsts), once)
+    return once(rows.join(firsts.distinct(), "key", "left_semi")).select("row.*")
