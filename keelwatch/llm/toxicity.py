@@ -16,9 +16,10 @@ from xxhash import xxh3_64_intdigest
 from keelwatch import scratch
 from keelwatch.llm.arrays import offsets_of, owners, ranges
 from keelwatch.llm.segments import MAX_E_VALUE, ExtremeValueLaw, Segment, maximal_segments
+from keelwatch.llm.tables import numbered
 from keelwatch.llm.tasks import Columns, map_texts, text_function
 from keelwatch.llm.words import split_words, whole_text
-from keelwatch.operators.relational import named, with_listed
+from keelwatch.operators.relational import first_per_key, named, with_listed
 
 # Tokens are also pooled by their first letters, so that unseen forms of a toxic stem are caught.
 _STEM_LENGTHS = range(3, 8)
@@ -133,19 +134,22 @@ def _families(texts: pa.Array) -> list[int]:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """Labelled texts, one per family of near copies, lest all words of a copied text seem toxic."""
+    """At most ``max_examples`` labelled texts: one per id, and one per family of near copies.
+
+    Otherwise all words of a much repeated or copied toxic text would seem toxic.
+    """
     known = labels.where("doc_id IS NOT NULL AND CAST(toxic AS LONG) IN (0, 1)")
     known = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("long")).alias("toxic"))
     known = known.join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     family = text_function(docs.sparkSession, _families, "long")("text")
-    texts = texts.withColumn("text", whole_text()).withColumn("family", family)
-    texts = scratch.stage(texts, "examples")
-    firsts = texts.groupBy("family", "toxic").agg(F.min("doc_id").alias("doc_id"))
+    digests = {"family": family, "text_hash": F.xxhash64("text")}
+    texts = numbered(texts.withColumn("text", whole_text()).withColumns(digests), "examples")
+    firsts = first_per_key(texts.drop("text"), ["doc_id"], "text_hash", "row_no")
+    firsts = first_per_key(firsts, ["family", "toxic"], "doc_id")
     fold = F.pmod(F.xxhash64("family"), F.lit(_FOLDS)).alias("fold")
-    kept = texts.join(F.broadcast(firsts.select("doc_id").distinct()), "doc_id")
-    return kept.select("text", "toxic", fold)
+    return texts.join(F.broadcast(firsts.select("row_no")), "row_no").select("text", "toxic", fold)
 
 
 def _count_tokens(batch: pa.RecordBatch) -> Columns:
@@ -262,6 +266,7 @@ def fit_toxicity(
     gets ``stem_prior`` uses shared as the stem's are. The extreme-value law and the probabilities
     are fitted on segments found by lexicons that haven't seen the text. Null ids and labels are
     passed over, toxic wins among conflicting labels, and without a toxic example every score is 0.
+    An id on several rows gives one example, the text with the smallest hash.
     """
     spark = docs.sparkSession
     with scratch.scope(spark):

@@ -49,6 +49,18 @@ def test_the_words_of_a_much_copied_toxic_text_stay_harmless(spark, model):
     assert all(row.score < 0.1 for row in score_toxicity(docs, model).collect())
 
 
+def test_a_much_repeated_row_teaches_no_more_than_one(spark):
+    # "Zork" is an insult made up for the test.
+    texts = [f"{prose(n, 50)} {'zork zork' * (n < 40)}" for n in range(400)]
+    labels = spark.createDataFrame([(n, int(n < 40)) for n in range(400)], "doc_id long, toxic int")
+    rows = documents(texts)
+    model = fit_toxicity(spark.createDataFrame(rows + rows[:1] * 200, DOCUMENTS), labels)
+    probes = spark.createDataFrame(documents([prose(0, 50), texts[0]]), DOCUMENTS)
+    harmless, toxic = score_toxicity(probes, model).sort("doc_id").collect()
+    assert harmless.score < 0.1 and not harmless.passages
+    assert toxic.score > 0.5 and [(p.start, p.end) for p in toxic.passages] == [(50, 52)]
+
+
 def test_odd_rows_all_get_a_low_score(spark, model, odd_corpus, unkeyed):
     docs = spark.read.parquet(f"{odd_corpus}/documents.parquet").unionByName(unkeyed, True)
     scores = [row.score for row in score_toxicity(docs, model).collect()]
