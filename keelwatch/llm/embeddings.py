@@ -4,7 +4,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from statistics import NormalDist
 from typing import Self
 
@@ -153,6 +153,35 @@ def _link_tile(min_cosine: float, tile: pa.Table) -> Columns:
     return {"a": nodes[linked], "b": roots[linked], "links": links[linked].astype(np.int64)}
 
 
+def _place(distinct: DataFrame, forest: SpillForest, crowd: int, min_cosine: float) -> DataFrame:
+    """Add each vector's ``leaves`` and its ``clique``."""
+    schema = f"{distinct.schema.toDDL()}, leaves array<long>"
+    descended = scratch.stage(distinct.mapInArrow(partial(_descend, forest), schema), "leaves")
+    return _with_cliques(descended, crowd, min_cosine)
+
+
+def _leaf_links(
+    placed: DataFrame, block_rows: int, min_cosine: float, copies_at_once: int
+) -> DataFrame:
+    """What ``_link_tile`` finds in all leaves.
+
+    A vector is copied to each of its leaves, and a deep forest has many. So the leaves are dealt
+    into waves, and each wave's links are staged, and its shuffle dropped, before the next begins.
+    """
+    waves = math.ceil((placed.agg(F.avg(F.size("leaves"))).first()[0] or 1) / copies_at_once)
+    members = placed.select("*", F.posexplode("leaves").alias("place", "bucket"))
+    earlier = F.array_compact(F.array_append(F.slice("leaves", 1, F.col("place")), F.col("clique")))
+    members = members.withColumn("earlier", earlier).drop("leaves", "place")
+    link = partial(_link_tile, min_cosine)
+
+    def compare(wave: int) -> DataFrame:
+        some = members.where(F.pmod(F.xxhash64("bucket"), F.lit(waves)) == wave)
+        return compare_in_tiles(some, block_rows, link, "a long, b long, links long")
+
+    stage = partial(scratch.stage_outcome, placed.sparkSession, "links")
+    return reduce(DataFrame.union, [stage(partial(compare, wave)) for wave in range(waves)])
+
+
 @staged
 def embedding_duplicates(
     vectors: DataFrame,
@@ -161,13 +190,15 @@ def embedding_duplicates(
     leaf_size: int = 256,
     spill: float = 0.08,
     seed: int = 0,
+    copies_at_once: int = 6,
 ) -> DataFrame:
     """Link the rows (``vec_id``, ``embedding``) whose cosine, in doubles, reaches ``min_cosine``.
 
     A pair at exactly that cosine is found with probability ``recall``, a closer one more surely,
     and equal vectors always. At each split the share ``spill`` of vectors goes down both sides.
     Equal vectors are indexed once, a tight crowd's own links are counted without comparing, and the
-    rest of a crowded leaf is compared in full by many tasks.
+    rest of a crowded leaf is compared in full by many tasks. A vector is shuffled to about
+    ``copies_at_once`` of its leaves at a time, which limits the disk used and changes no result.
 
     One row per input row: ``vec_id``, ``n_links`` to other rows, the smallest id reachable as
     ``component_id``, and whether the row is ``kept`` for having that id. Vectors that are null,
@@ -183,21 +214,17 @@ def embedding_duplicates(
     distinct = distinct.withColumnRenamed("row_no", "node")
 
     forest = SpillForest.sized_for(distinct.count(), leaf_size, spill, min_cosine, recall, seed)
-    schema = f"{distinct.schema.toDDL()}, leaves array<long>"
-    placed = scratch.stage(distinct.mapInArrow(partial(_descend, forest), schema), "leaves")
     block_rows = 4 * leaf_size
-    placed = scratch.stage(_with_cliques(placed, block_rows, min_cosine), "cliques")
-    members = placed.select("*", F.posexplode("leaves").alias("place", "bucket"))
-    earlier = F.array_compact(F.array_append(F.slice("leaves", 1, F.col("place")), F.col("clique")))
-    members = members.withColumn("earlier", earlier).drop("leaves", "place")
-    link, schema = partial(_link_tile, min_cosine), "a long, b long, links long"
-    found = compare_in_tiles(members, block_rows, link, schema).union(_clique_links(placed))
-    found = scratch.stage(found, "links")
+    place = partial(_place, distinct, forest, block_rows, min_cosine)
+    placed = scratch.stage_outcome(vectors.sparkSession, "placed", place)
+    found = _leaf_links(placed, block_rows, min_cosine, copies_at_once)
+    found = found.union(scratch.stage(_clique_links(placed), "clique-links"))
 
     links = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     n_links = (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
-    nodes = distinct.join(links, "node", "left").select("embedding", "node", n_links)
-    members = usable.join(scratch.stage(nodes, "nodes"), "embedding").drop("embedding")
+    members = scratch.stage(usable.join(distinct, "embedding").drop("embedding"), "members")
+    members = members.join(scratch.stage(links, "link-counts"), "node", "left")
+    members = members.select("vec_id", "node", n_links)
     grouped = with_component_ids(members, "vec_id", found.where("a != b").select("a", "b"))
     alone = rows.where(~is_usable).selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
     kept = (F.col("vec_id") == F.col("component_id")).eqNullSafe(True)
