@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from keelwatch import scratch
 from keelwatch.functions.clock import DAY, seconds
 from keelwatch.operators.alerts import conform_alerts, merge_alerts, suppress_alerts
-from keelwatch.operators.history import merge_samples
+from keelwatch.operators.history import SAMPLE_KEY, merge_samples
 from keelwatch.operators.layouts import log_layouts, settings_fit, split_logs
 from keelwatch.operators.maintenance import ServiceBook, forecast_services
 from keelwatch.operators.registry import Blocklist
@@ -24,10 +24,11 @@ from keelwatch.operators.usage import daily_usage, usage_profile
 from keelwatch.plans.refresh import RefreshOptions, noting_run
 from keelwatch.plans.reports import trend_tables
 from keelwatch.plans.telemetry import extra_columns
-from keelwatch.schemas import ALERTS, HISTORY, INPUT_TABLES
+from keelwatch.schemas import ALERTS, HISTORY, INPUT_TABLES, LONG, schema_of
 from keelwatch.session import run_together
 from keelwatch.sinks import exports
 from keelwatch.sinks.destination import Destination, Draft, Release
+from keelwatch.sinks.partitioned import LiveTable, note_partitioning
 from keelwatch.sources import settings
 from keelwatch.sources.archives import read_logs
 from keelwatch.sources.tables import FleetTables
@@ -37,6 +38,8 @@ from keelwatch.sources.workbooks import read_alert_workbooks
 # The outputs of all fleets are named with this before the names of a single fleet's.
 PREFIX = "fleet_"
 _NEEDED_TABLES = ("settings_files", "export_files", "asset_rules", "service_records")
+_OUTPUTS = ("history", "alerts", "forecast", "baseline", "monthly", "status")
+_HISTORY = LiveTable(f"{PREFIX}history", schema_of(HISTORY, fleet_id=LONG), time_column="ts")
 
 
 def _fleet() -> Column:
@@ -68,9 +71,11 @@ class _Run:
         draft.write_table("missing_settings", settings.missing(sheets, tables["settings_files"]))
         self.settings = scratch.stage(settings.filled(settings.latest(sheets)), "settings")
         members = self.settings.where("setting = 'registry' AND asset IS NOT NULL")
-        members = members.select("fleet_id", "asset").distinct()
-        self.earlier_members = draft.table(f"{PREFIX}members", members.schema)
-        self.members = draft.write_table(f"{PREFIX}members", members)
+        self.members = scratch.stage(members.select("fleet_id", "asset").distinct(), "members")
+        # Former members stay listed, so that an engine that returns isn't taken over twice.
+        known = draft.table(f"{PREFIX}members", self.members.schema)
+        self.newcomers = scratch.stage(self.members.subtract(known), "newcomers")
+        draft.append_table(f"{PREFIX}members", self.newcomers)
 
     def publish_alerts(self) -> None:
         uploads = self.tables["export_files"]
@@ -78,15 +83,15 @@ class _Run:
         self.draft.write_table("unreadable_workbooks", name_unreadable(unreadable, uploads))
         new = _for_members(conform_alerts(rows), self.members, "ts")
         new = suppress_alerts(new, self._blocklist("alert_blocklist"))
-        stored = self._stored("alerts", self.tables["stored_alerts"].to(ALERTS))
+        published = self.draft.table(f"{PREFIX}alerts", schema_of(ALERTS, fleet_id=LONG))
+        stored = self._taken_over(self.tables["stored_alerts"].to(ALERTS))
+        stored = stored.union(_tagged(published, "asset").to(ALERTS))
         alerts = self.draft.write_table(f"{PREFIX}alerts", _untagged(merge_alerts(stored, new)))
         self._export(exports.ALERTS.name, exports.ALERTS.arranged(alerts, "fleet_id"))
 
     def publish_telemetry(self) -> None:
         samples = clean_samples(self._parsed_lines())
-        stored = self._trimmed(self._stored("history", self.tables["engine_history"].to(HISTORY)))
-        merged = _untagged(merge_samples(stored, samples).to(HISTORY))
-        history = self.draft.write_table(f"{PREFIX}history", merged)
+        history = self._merge_history(samples)
         extras = extra_columns(self.tables, self.options.history)
         run_together(
             self.draft.spark,
@@ -147,21 +152,28 @@ class _Run:
         lists = self.settings.withColumnRenamed("setting", "list_name")
         return Blocklist.named(lists, setting, _fleet())
 
-    def _stored(self, output: str, given: DataFrame) -> DataFrame:
-        """What was published, and the input's own rows of engines that are new to their fleet."""
-        published = self.draft.table(PREFIX + output, _untagged(given).schema)
-        newcomers = scratch.stage(self.members.subtract(self.earlier_members), "newcomers")
-        taken_over = _for_members(given, newcomers, "ts")
-        return taken_over.union(_tagged(published, "asset").select(*given.columns))
-
-    def _trimmed(self, stored: DataFrame) -> DataFrame:
-        if (days := self.options.history.retention_days) is None:
-            return timed(stored)
-        stored = stored.withColumn("fleet_id", _fleet())
-        cutoff = (F.max("ts") - seconds(days * DAY)).alias("cutoff")
-        cutoffs = scratch.stage(stored.groupBy("fleet_id").agg(cutoff), "cutoffs")
-        joined = join_lookup(stored, cutoffs, ["fleet_id"], salt_by="ts")
-        return joined.where("ts >= cutoff").drop("fleet_id", "cutoff")
+    def _taken_over(self, given: DataFrame) -> DataFrame:
+        """The input's stored rows of engines that are new to their fleet; in a rebuild, none."""
+        return _for_members(given.limit(0) if self.options.rebuild else given, self.newcomers, "ts")
+
+    def _merge_history(self, samples: DataFrame) -> DataFrame:
+        """The new history. Only partitions in which a row expires or is replaced are rewritten."""
+        note_partitioning(self.draft)
+        key = ["fleet_id", *SAMPLE_KEY]
+        given = _untagged(timed(self._taken_over(self.tables["engine_history"].to(HISTORY))))
+        leaving = _untagged(samples).select(*key)
+        if (days := self.options.history.retention_days) is not None:
+            published = _HISTORY.read(self.draft).select(*key)
+            cutoff = (F.max("ts") - seconds(days * DAY)).alias("cutoff")
+            cutoffs = published.union(given.select(*key)).groupBy("fleet_id").agg(cutoff)
+            cutoffs = scratch.stage(cutoffs, "cutoffs")
+            with_cutoff = partial(join_lookup, lookup=cutoffs, on=["fleet_id"], salt_by="ts")
+            given = with_cutoff(given).where("ts >= cutoff")
+            expired = with_cutoff(published).where("ts < cutoff").select(*key)
+            leaving = leaving.union(scratch.stage(expired, "expired"))
+        new = merge_samples(_tagged(given, "asset").to(HISTORY), samples)
+        _HISTORY.replace(self.draft, leaving, _untagged(new))
+        return _HISTORY.read(self.draft)
 
     def _export(self, name: str, rows: DataFrame) -> None:
         self.draft.write_export(PREFIX + name, rows, "fleet_id")
@@ -173,16 +185,17 @@ def refresh_fleets(
     """Publish every fleet's six outputs in one release, each fleet's CSV under ``fleet_id=N``.
 
     A fleet's registry, rename rules, invalid values and plans are the sheets of its latest readable
-    workbooks. Those that it lacks count as empty and are listed in ``missing_settings``.
+    workbooks. Those that it lacks count as empty and are listed in ``missing_settings``. A rebuild
+    starts all fleets over from the uploads alone.
     """
     options = options or RefreshOptions()
-    if options.rebuild:
-        raise ValueError("Many fleets can only be appended to. Rebuild them in a new destination.")
     tables.require(*_NEEDED_TABLES)
     with (
         destination.publishing() as draft,
         noting_run(draft, f"{PREFIX}history", tables["export_files"], options) as effective,
     ):
+        if options.rebuild:
+            draft.discard(*(PREFIX + name for name in _OUTPUTS))
         run = _Run(draft, tables, effective)
         run_together(draft.spark, run.publish_telemetry, run.publish_alerts)
     if options.prune:

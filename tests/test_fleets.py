@@ -4,6 +4,8 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
+from keelwatch.plans.fleets import refresh_fleets
+from keelwatch.plans.refresh import RefreshOptions
 from keelwatch.queries.fleet import fleet_refresh, refresh_each_fleet
 from keelwatch.queries.uploads import scan_settings_workbooks
 from keelwatch.sinks.destination import Destination
@@ -85,6 +87,37 @@ def test_two_fleets_see_one_engine_each_by_its_own_settings(spark, tmp_path):
     assert list((tmp_path / "out/current/fleet_history/fleet_id=2").glob("*.csv"))
 
 
+def test_later_runs_touch_only_what_changes_and_a_rebuild_starts_over(spark, tmp_path):
+    stored = [("ENG00001", at(f"2024-{month}-01")) for month in ("04", "08")]
+    stored.append(("ENG00002", at("2024-07-01")))
+    destination = Destination(spark, str(tmp_path / "out"))
+
+    def run(no, serials, day, rebuild=False):
+        registry = workbook({"ASSET_LIST": [["Serial"], *([serial] for serial in serials)]})
+        log = log_file(["Sample Time", "SMH"], [f"{day}/24 0:00", 100 + no])
+        folder = write_fleet(
+            tmp_path / f"in{no}",
+            settings_files=[(no, 1, "any", registry)],
+            export_files=[(no, no, "logs", "a", archive({"ENG00001.csv": log}))],
+            engine_history=stored,
+        )
+        options = RefreshOptions(rebuild, trends=None)
+        release = refresh_fleets(FleetTables(spark, folder), destination, options)
+        history = release.export("fleet_history").select(F.month("ts"), "smh")
+        return sorted(map(tuple, history.collect())), release.manifest.tables["fleet_history"]
+
+    both = ["ENG00001", "ENG00002"]
+    rows, first_folders = run(1, both, "10/1")
+    assert rows == [(4, None), (7, None), (8, None), (10, 101)]
+    # April expires and October's sample is replaced, while the second engine leaves and returns.
+    run(2, both[:1], "10/1")
+    rows, folders = run(3, both, "11/1")
+    assert rows == [(7, None), (8, None), (10, 102), (11, 103)]
+    untouched = [part for part in folders if folders[part] == first_folders.get(part)]
+    assert untouched == ["2024-07-01_0", "2024-08-01_0"]
+    assert run(4, both, "12/1", rebuild=True)[0] == [(12, 104)]
+
+
 def test_a_fleet_gets_what_it_would_get_alone(spark, small_fleet, tmp_path):
     refresh_each_fleet(spark, small_fleet, str(tmp_path / "all"))
     sheets = settings.read_settings(FleetTables(spark, small_fleet)["settings_files"]).rows
