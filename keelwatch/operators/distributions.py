@@ -1,25 +1,32 @@
 """Exact statistics that need all of a group's readings: medians, and clipping of outliers.
 
-No group is ever gathered. Aggregates that combine on the map side sum most of it up, and only the
-few readings that decide the answer are kept: those around the median, or those in the tails.
+Groups are counted first. Small ones are dealt out whole, so many to a task. A large group is never
+gathered: sums stand for most of it, and only the few readings that decide the answer are brought
+together, which are those around the median or those in the tails.
 """
 
 import math
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelwatch import scratch
+from keelwatch.operators import group_arrays
 from keelwatch.operators.relational import (
     aggregate_each,
     join_lookup,
     over_all_cores,
     stack_readings,
+    task_count,
 )
+from keelwatch.schemas import DOUBLE, INT, LONG, TEXT, schema_of
+
+cloudpickle.register_pickle_by_value(group_arrays)
 
 # Keeps equal readings, whose deviation is zero but for rounding, from counting as outliers.
 OUTLIER_SLACK = 1e-6
@@ -28,6 +35,31 @@ OUTLIER_SLACK = 1e-6
 _BRACKET = "percentile_approx({0}, array(0.497, 0.503), 1000)"
 # How many distinct readings at each end of a group are clipped in one pass.
 _TAIL = 500
+# The most rows of one key that go to a task together.
+_LANE_ROWS = 50_000
+
+
+def _with_lanes(rows: DataFrame, keys: Sequence[str], salt_by: str) -> tuple[DataFrame, int, bool]:
+    """Add each row's ``key_hash``, and the number of ``lanes`` that the rows with that hash fill.
+
+    Also tells how many tasks all the rows need, and whether any key has several lanes.
+    """
+    rows = rows.withColumn("key_hash", F.xxhash64(F.lit(0), *keys))
+    sizes = scratch.stage(rows.groupBy("key_hash").count(), "key-sizes")
+    total, largest = sizes.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+    tasks = task_count(rows.sparkSession, total)
+    if largest <= _LANE_ROWS:
+        return rows.withColumn("lanes", F.lit(1)), tasks, False
+    lanes = sizes.select("key_hash", F.ceil(F.col("count") / _LANE_ROWS).alias("lanes"))
+    rows = join_lookup(rows, lanes.where("lanes > 1"), ["key_hash"], "left", salt_by)
+    return rows.fillna({"lanes": 1}), tasks, True
+
+
+def _dealt(rows: DataFrame, tasks: int, lane: Column, *columns: Column | str) -> DataFrame:
+    """Some columns of rows ``_with_lanes``, with the lanes of a key in neighbouring tasks."""
+    task = (F.pmod("key_hash", F.lit(tasks)) + lane) % tasks
+    narrow = rows.select(*columns, task.cast("int").alias("task"))
+    return narrow.repartitionById(tasks, "task").drop("task")
 
 
 def describe(rows: DataFrame, grains: Sequence[Sequence[str]], columns: Sequence[str]) -> DataFrame:
@@ -133,15 +165,13 @@ def _clip_tails(groups: DataFrame, deviations: float) -> DataFrame:
     return clipped.select("group", "parameter", "rounds", "n", "clipped.*").withColumns(totals)
 
 
-def clip_outliers(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], deviations: float = 3.0
+def _clip_large_groups(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], deviations: float
 ) -> DataFrame:
-    """The moments of each column in each group, after removing outliers until none is left.
+    """Clip groups of any size, from a tally of their readings.
 
     One pass settles a group unless it loses a whole tail. Only such groups go on to another pass.
     """
-    if deviations < 1:
-        raise ValueError("Clipping at less than one deviation could remove every reading.")
     key = ["group", "parameter"]
     grouped = rows.select(F.struct(*keys).alias("group"), *columns)
     tally = stack_readings(grouped, ["group"], columns, "parameter").groupBy(*key, "reading")
@@ -163,3 +193,21 @@ def clip_outliers(
     return reduce(DataFrame.union, settled).selectExpr(
         "group.*", "parameter", "n_kept", "n - n_kept AS n_removed", "mean", "stddev", "rounds"
     )
+
+
+def clip_outliers(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], deviations: float = 3.0
+) -> DataFrame:
+    """The moments of each column in each group, after removing outliers until none is left."""
+    if deviations < 1:
+        raise ValueError("Clipping at less than one deviation could remove every reading.")
+    rows = scratch.stage(rows.select(*keys, *columns), "readings")
+    rows, tasks, has_large_groups = _with_lanes(rows, keys, salt_by=columns[0])
+    counted = schema_of(rows.select(*keys).schema, parameter=TEXT, n_kept=LONG, n_removed=LONG)
+    clipped = _dealt(rows.where("lanes = 1"), tasks, F.lit(0), *keys, *columns).mapInArrow(
+        partial(group_arrays.clip, keys, columns, deviations, OUTLIER_SLACK),
+        schema_of(counted, mean=DOUBLE, stddev=DOUBLE, rounds=INT),
+    )
+    if not has_large_groups:
+        return clipped
+    return clipped.union(_clip_large_groups(rows.where("lanes > 1"), keys, columns, deviations))

@@ -1,8 +1,9 @@
 """Joins, reshaping and deduplication that stay balanced when one key holds much of the data."""
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelwatch.session import broadcast_limit
@@ -11,6 +12,8 @@ _SALTS = 8
 _LIST_BUCKETS = 1024
 # What a row takes in a hash table, apart from its fields.
 _ROW_BYTES = 48
+# How many samples a task sorts or gathers in memory, and how many are worth a task of their own.
+_TASK_ROWS, _FEWEST_TASK_ROWS = 200_000, 10_000
 
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
@@ -37,6 +40,12 @@ def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def task_count(spark: SparkSession, n_rows: int) -> int:
+    """Among how many tasks to share rows, so that what each holds doesn't grow with the input."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, n_rows // _FEWEST_TASK_ROWS)
+    return max(1, busy_cores, math.ceil(n_rows / _TASK_ROWS))
+
+
 def fits_broadcast(rows: DataFrame, copies: int = 1) -> bool:
     """Whether so many copies of a table's bytes in memory are within the broadcast limit.
 

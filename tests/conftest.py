@@ -1,10 +1,12 @@
 """The session and the data folders that the tests share."""
 
 import os
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
 
+from keelwatch.channels import STANDARD_CHANNELS
 from keelwatch.session import BROADCAST_BYTES, build_session
 from tests.awkward import awkward_tables
 from tests.builders import write_fleet
@@ -61,6 +63,31 @@ def as_if_huge(spark):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def shuffled_bytes(spark):
+    """Tells the size of the shuffle files that were written since the test began."""
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(folder.getPath()) for folder in disks.localDirs()]
+
+    def sizes():
+        found = {}
+        for path in (path for folder in folders for path in folder.glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                found[path] = path.stat().st_size
+        return found
+
+    earlier = sizes()
+    return lambda: sum(size for path, size in sizes().items() if path not in earlier)
+
+
+@pytest.fixture(scope="session")
+def many_engines(spark):
+    """A made-up history of 60,000 samples: 500 engines that each report twice a day."""
+    channels = (f"round(pmod(hash(id, '{c}'), 300) / 10, 1) AS {c}" for c in STANDARD_CHANNELS)
+    time = "timestamp_ntz'2024-01-01' + make_dt_interval(0, 12 * int(id div 500)) AS ts"
+    return spark.range(0, 60_000, 1, 8).selectExpr("string(id % 500) AS asset", time, *channels)
+
+
 @pytest.fixture(scope="session")
 def awkward_fleet(tmp_path_factory) -> str:
     return write_fleet(tmp_path_factory.mktemp("awkward"), **awkward_tables())

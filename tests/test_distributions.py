@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 
 from keelwatch.operators.distributions import clip_outliers, describe
+from keelwatch.operators.trends import clipped_statistics
+from tests.comparing import assert_same_rows
 
 SHAPES = {
     "rising": "id / 7",
@@ -36,3 +38,24 @@ def test_clipping_goes_on_until_no_outlier_is_left(one_group):
             kept, passes = kept[is_kept], passes + 1
         expected = (len(kept), values.count() - len(kept), kept.mean(), kept.std(), passes)
         assert found[name] == pytest.approx(expected, abs=1e-9)
+
+
+def test_small_groups_are_clipped_after_one_shuffle_of_their_samples(many_engines, shuffled_bytes):
+    clipped = clipped_statistics(many_engines)
+    found = clipped.toArrow().to_pandas()
+    assert (found.n_kept + found.n_removed).sum() == 12 * 60_000
+    assert shuffled_bytes() < 100 * 60_000
+
+
+@pytest.fixture(scope="module")
+def uneven_groups(spark):
+    asset = "CASE WHEN id < 3000 THEN NULL ELSE string(int(log2(id - 2999))) END AS asset"
+    columns = [f"{shape} AS {name}" for name, shape in SHAPES.items()]
+    return spark.range(0, 5000, 1, 4).selectExpr(asset, "id % 7 AS band", "id AS ts", *columns)
+
+
+def test_clipping_is_the_same_whichever_groups_count_as_large(uneven_groups, monkeypatch):
+    whole = clip_outliers(uneven_groups, ["asset"], list(SHAPES)).toArrow()
+    assert max(whole["rounds"].to_pylist()) > 3
+    monkeypatch.setattr("keelwatch.operators.distributions._LANE_ROWS", 200)
+    assert_same_rows(clip_outliers(uneven_groups, ["asset"], list(SHAPES)), whole)
