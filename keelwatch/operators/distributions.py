@@ -8,35 +8,38 @@ together, which are those around the median or those in the tails.
 import math
 from collections.abc import Sequence
 from functools import partial, reduce
+from itertools import takewhile
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from keelwatch import scratch
 from keelwatch.operators import group_arrays
-from keelwatch.operators.relational import (
-    aggregate_each,
-    join_lookup,
-    over_all_cores,
-    stack_readings,
-    task_count,
-)
-from keelwatch.schemas import DOUBLE, INT, LONG, TEXT, schema_of
+from keelwatch.operators.relational import join_lookup, stack_readings, task_count
+from keelwatch.schemas import DOUBLE, FLAG, INT, LONG, TEXT, schema_of
 
 cloudpickle.register_pickle_by_value(group_arrays)
 
 # Keeps equal readings, whose deviation is zero but for rounding, from counting as outliers.
 OUTLIER_SLACK = 1e-6
 
-# The sketch errs by a thousandth of a group's rows at most, so the median lies between these.
-_BRACKET = "percentile_approx({0}, array(0.497, 0.503), 1000)"
 # How many distinct readings at each end of a group are clipped in one pass.
 _TAIL = 500
 # The most rows of one key that go to a task together.
 _LANE_ROWS = 50_000
+_SUMMARY = {
+    "grain": INT,
+    "is_part": FLAG,
+    "parameter": TEXT,
+    "n": LONG,
+    **dict.fromkeys(("total", "squares", "low", "high", "mean"), DOUBLE),
+    "readings": ArrayType(DOUBLE),
+    "counts": ArrayType(LONG),
+}
 
 
 def _with_lanes(rows: DataFrame, keys: Sequence[str], salt_by: str) -> tuple[DataFrame, int, bool]:
@@ -62,44 +65,68 @@ def _dealt(rows: DataFrame, tasks: int, lane: Column, *columns: Column | str) ->
     return narrow.repartitionById(tasks, "task").drop("task")
 
 
+def _put_together(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The summaries of whole groups, from those of their parts.
+
+    A group's middle lies between the lowest and the highest middle of its parts, and those are
+    close, since its rows were dealt by a hash. Only the distinct readings between them are ranked.
+    """
+    parts = parts.withColumn("group", F.struct(*keys, "grain", "parameter"))
+    group, n, mean = Window.partitionBy("group"), F.col("n"), F.col("mean")
+    offset = mean - F.try_divide(F.sum(n * mean).over(group), F.sum(n).over(group))
+    sums = (
+        parts.withColumn("offset", offset)
+        .groupBy("group")
+        .agg(
+            F.sum("n").alias("n"),
+            F.sum("total").alias("total"),
+            F.expr("sum(squares + n * offset * offset) AS squares"),
+            F.min("low").alias("lowest"),
+            F.max("high").alias("highest"),
+        )
+    )
+    sums = scratch.stage(sums, "median-brackets")
+    middles = (
+        join_lookup(parts.select("group", "readings", "counts"), sums, ["group"], salt_by="counts")
+        .select("group", "n", "lowest", "highest", F.inline(F.arrays_zip("readings", "counts")))
+        .where("readings <= highest")
+        .groupBy("group", "n", F.greatest("readings", "lowest").alias("reading"))
+        .agg(F.sum("counts").alias("count"))
+        .withColumn("reached", F.sum("count").over(group.orderBy("reading")))
+        .groupBy("group")
+        .agg(
+            F.expr("min(if(reached > (n - 1) div 2, reading, NULL)) AS low"),
+            F.expr("min(if(reached > n div 2, reading, NULL)) AS high"),
+        )
+    )
+    joined = sums.join(middles, "group", "left")
+    return joined.select("group.*", "n", "total", "squares", "low", "high")
+
+
 def describe(rows: DataFrame, grains: Sequence[Sequence[str]], columns: Sequence[str]) -> DataFrame:
     """The mean, exact median, sample deviation, count and total of each column, in two scans.
 
     Rows are grouped by the keys of each grain; keys that a grain lacks are null. The first scan
-    brackets each median. The second counts the readings up to the bracket and keeps those strictly
-    inside it, which are under a hundredth of the group however many readings are equal.
+    counts the rows by the keys with which all grains begin. The second deals them out by those
+    keys, once for all grains, and those of a crowded key in parts. The result is staged.
     """
     keys = list(dict.fromkeys(key for grain in grains for key in grain))
-
-    def group(number: int, grain: Sequence[str]) -> str:
-        fields = (f"if({key in grain}, {key}, NULL) AS {key}" for key in keys)
-        return f"struct({number} AS grain, {', '.join(fields)})"
-
-    groups = ", ".join(group(*numbered) for numbered in enumerate(grains))
-    grouped = rows.selectExpr(f"explode(array({groups})) AS group", "ts", *columns)
-    grouped = over_all_cores(grouped, "group")
-    sketches = (F.expr(f"{_BRACKET.format(name)} AS {name}_bracket") for name in columns)
-    brackets = scratch.stage(grouped.groupBy("group").agg(*sketches), "median-brackets")
-    measures = {
-        "n": "count({0})",
-        "total": "sum({0})",
-        "stddev": "stddev_samp({0})",
-        "bracket": "first({0}_bracket)",
-        "n_low": "count_if({0} <= {0}_bracket[0])",
-        "inside": "collect_list(if({0} > {0}_bracket[0] AND {0} < {0}_bracket[1], {0}, NULL))",
-    }
-    bracketed = join_lookup(grouped, brackets, ["group"], salt_by="ts")
-
-    def ranked(rank: str) -> Column:
-        place = F.expr(f"int({rank} - n_low)")
-        beyond = F.coalesce(F.get(F.sort_array("inside"), place), F.col("bracket")[1])
-        return F.when(place < 0, F.col("bracket")[0]).otherwise(beyond)
-
-    return aggregate_each(bracketed, ["group"], columns, "parameter", measures).select(
-        *(f"group.{key}" for key in keys),
-        F.try_divide("total", "n").alias("mean"),
-        (ranked("(n - 1) div 2") / 2 + ranked("n div 2") / 2).alias("median"),
-        "stddev",
+    shared = [names[0] for names in takewhile(lambda names: len(set(names)) == 1, zip(*grains))]
+    rows, tasks, has_parts = _with_lanes(rows, shared, salt_by="ts")
+    lane, is_part = F.pmod(F.hash("ts", *columns), "lanes"), F.expr("lanes > 1 AS is_part")
+    summaries = _dealt(rows, tasks, lane, *keys, is_part, *columns).mapInArrow(
+        partial(group_arrays.summarise, keys, grains, columns),
+        schema_of(**{key: rows.schema[key].dataType for key in keys}, **_SUMMARY),
+    )
+    summaries = scratch.stage(summaries, "summaries")
+    if has_parts:
+        crowded = scratch.stage(_put_together(summaries.where("is_part"), keys), "summaries")
+        summaries = summaries.where("NOT is_part").select(*crowded.columns).union(crowded)
+    return summaries.selectExpr(
+        *keys,
+        "try_divide(total, n) AS mean",
+        "low / 2 + high / 2 AS median",
+        "if(n > 1, sqrt(squares / (n - 1)), NULL) AS stddev",
         "n",
         "total",
         "parameter",

@@ -73,3 +73,59 @@ def clip(
             "rounds": rounds.astype(np.int32),
         }
         yield from pa.table(labels | measures).filter(all_n > 0).to_batches()
+
+
+def _in_order(values: np.ndarray, groups: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(values)
+    order = order[np.argsort(groups[order].astype(np.min_scalar_type(size)), kind="stable")]
+    return values[order], groups[order]
+
+
+def _tallies(values: np.ndarray, groups: np.ndarray, size: int) -> dict[str, pa.Array]:
+    """Each group's distinct ``readings`` and their ``counts``, from values that are in order."""
+    is_first = np.ones(len(values), bool)
+    is_first[1:] = (values[1:] != values[:-1]) | (groups[1:] != groups[:-1])
+    firsts = np.flatnonzero(is_first)
+    offsets = np.searchsorted(groups[firsts], np.arange(size + 1)).astype(np.int32)
+    return {
+        "readings": pa.ListArray.from_arrays(offsets, values[firsts]),
+        "counts": pa.ListArray.from_arrays(offsets, np.diff(firsts, append=len(values))),
+    }
+
+
+def summarise(
+    keys: Sequence[str],
+    grains: Sequence[Sequence[str]],
+    columns: Sequence[str],
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """The sums and the two middle readings of each group of each grain.
+
+    What ``is_part`` of a larger group also gets its mean, and a tally of its readings.
+    """
+    if not (batches := list(batches)):
+        return
+    rows = pa.Table.from_batches(batches)
+    for number, grain in enumerate(grains):
+        row_groups, firsts = _groups(rows, grain)
+        size, is_part = len(firsts), rows["is_part"].to_numpy()[firsts]
+        labels = {key: pa.nulls(size, rows[key].type) for key in keys}
+        labels |= {key: rows[key].take(firsts) for key in grain}
+        labels |= {"grain": np.full(size, number, np.int32), "is_part": is_part}
+        for column in columns:
+            values, groups = _readings(rows[column], row_groups)
+            (n, mean, squares), total = _moments(values, groups, size), _sums(values, groups, size)
+            values, groups = _in_order(values, groups, size)
+            # The padding gives a group without readings something to point at.
+            starts, padded = np.cumsum(n) - n, np.append(values, np.nan)
+            measures = {
+                "parameter": pa.repeat(column, size),
+                "n": n,
+                "total": pa.array(total, mask=n == 0),
+                "squares": squares,
+                "low": pa.array(padded[starts + (n - 1) // 2], mask=n == 0),
+                "high": pa.array(padded[starts + n // 2], mask=n == 0),
+                "mean": pa.array(mean, mask=~is_part),
+            }
+            tallies = _tallies(values[is_part[groups]], groups[is_part[groups]], size)
+            yield from pa.table(labels | measures | tallies).to_batches()

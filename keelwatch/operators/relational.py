@@ -6,10 +6,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keelwatch import scratch
+from keelwatch.operators.sieve import sift
 from keelwatch.session import broadcast_limit
 
 _SALTS = 8
-_LIST_BUCKETS = 1024
+_FEWEST_BUCKETS, _BUCKET_ENTRIES = 1024, 4
 # What a row takes in a hash table, apart from its fields.
 _ROW_BYTES = 48
 # How many samples a task sorts or gathers in memory, and how many are worth a task of their own.
@@ -90,23 +92,34 @@ def with_listed(rows: DataFrame, values: Column, entries: DataFrame) -> DataFram
     """Add ``listed``: those of a row's array of ``values`` that a one-column table has.
 
     A list that fits a broadcast becomes a hash table in a subquery, so the rows stay where they
-    are and a long list costs them no more than a short one. A larger list is joined.
+    are and a long list costs them no more than a short one. A larger list is first narrowed to the
+    entries that occur in the rows. Only if those are still too many are the rows joined.
     """
+
+    def hits_among(candidates: DataFrame) -> DataFrame:
+        return candidates.join(entries.hint("merge"), "entry", "left_semi")
+
     entries = entries.toDF("entry").where(F.col("entry").isNotNull())
-    if not fits_broadcast(entries):
+    if not (fits := fits_broadcast(entries)):
+        _, candidates = sift(rows.select(F.explode(values).alias("entry")), entries)
+        entries = scratch.stage(hits_among(candidates.distinct()), "occurring-entries")
+        fits = fits_broadcast(entries)
+    if not fits:
         rows = rows.withColumn("sought", values)
-        hits = rows.select("sought").distinct().withColumn("entry", F.explode("sought"))
-        hits = hits.join(entries.hint("merge"), "entry", "left_semi").groupBy("sought")
-        hits = hits.agg(F.collect_list("entry").alias("listed"))
+        sought = rows.select("sought").distinct().withColumn("entry", F.explode("sought"))
+        _, candidates = sift(sought, entries)
+        hits = hits_among(candidates).groupBy("sought").agg(F.collect_list("entry").alias("listed"))
         joined = rows.join(hits.hint("merge"), "sought", "left").drop("sought")
         return joined.withColumn("listed", F.coalesce("listed", F.array()))
 
+    n_buckets = max(_FEWEST_BUCKETS, entries.count() // _BUCKET_ENTRIES)
+
     def bucket(value: Column) -> Column:
-        return F.pmod(F.hash(value), F.lit(_LIST_BUCKETS))
+        return F.pmod(F.hash(value), F.lit(n_buckets))
 
     buckets = (
         entries.withColumn("id", bucket(F.col("entry")))
-        .unionByName(rows.sparkSession.range(_LIST_BUCKETS), allowMissingColumns=True)
+        .unionByName(rows.sparkSession.range(n_buckets), allowMissingColumns=True)
         .coalesce(1)
         .groupBy("id")
         .agg(F.collect_set("entry").alias("entries"))

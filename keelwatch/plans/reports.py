@@ -59,7 +59,6 @@ def trend_tables(
 ) -> list[tuple[exports.Export, DataFrame]]:
     """The rows of all three trend outputs, from two scans of the history."""
     described = trends.band_statistics(history, [trends.BY_ASSET, trends.BY_MONTH], options)
-    described = scratch.stage(described, "band-statistics")
     monthly = described.where("month IS NOT NULL")
     return [
         (exports.BASELINE, described.where("month IS NULL")),

@@ -2,9 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from keelwatch.operators.distributions import clip_outliers, describe
-from keelwatch.operators.trends import clipped_statistics
+from keelwatch.operators.trends import BY_ASSET, BY_MONTH, band_statistics, clipped_statistics
 from tests.comparing import assert_same_rows
 
 SHAPES = {
@@ -59,3 +60,21 @@ def test_clipping_is_the_same_whichever_groups_count_as_large(uneven_groups, mon
     assert max(whole["rounds"].to_pylist()) > 3
     monkeypatch.setattr("keelwatch.operators.distributions._LANE_ROWS", 200)
     assert_same_rows(clip_outliers(uneven_groups, ["asset"], list(SHAPES)), whole)
+
+
+def test_one_shuffle_of_the_samples_serves_all_grains(many_engines, shuffled_bytes):
+    described = band_statistics(many_engines, [BY_ASSET, BY_MONTH])
+    assert shuffled_bytes() < 100 * 60_000
+    assert described.toArrow().to_pandas().n.sum() == 2 * 12 * 60_000
+
+
+@pytest.mark.parametrize("grains", [[["asset"], ["asset", "band"]], [["asset"], ["band"]]])
+def test_groups_dealt_in_parts_are_described_exactly(uneven_groups, monkeypatch, grains):
+    monkeypatch.setattr("keelwatch.operators.distributions._LANE_ROWS", 200)
+    monkeypatch.setattr("keelwatch.operators.relational._TASK_ROWS", 700)
+    readings = uneven_groups.unpivot(["asset", "band"], list(SHAPES), "parameter", "x")
+    functions = {"mean": F.avg, "median": F.median, "stddev": F.std, "n": F.count, "total": F.sum}
+    measures = [function("x").alias(name) for name, function in functions.items()]
+    first, second = (readings.groupBy(*grain, "parameter").agg(*measures) for grain in grains)
+    found = describe(uneven_groups, grains, list(SHAPES))
+    assert_same_rows(found, first.unionByName(second, True).select(*found.columns).toArrow())
