@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from keelwatch import scratch
 from keelwatch.functions.clock import DAY, day_of, epoch_seconds, seconds
 from keelwatch.operators.relational import fits_broadcast, join_lookup
+from keelwatch.operators.sieve import sift
 from keelwatch.sinks.destination import Draft, Release
 
 PERIODS = ("day", "week", "month")
@@ -86,12 +87,15 @@ class LiveTable:
         fits = fits_broadcast(keys)
         nearby = self.read(draft, self.parts_of(draft, keys))
         matches = join_lookup(nearby, keys, keys.columns, "left_semi", fits=fits)
+        if not fits:
+            keys = matches = scratch.stage(matches.select(*keys.columns).distinct(), "matches")
+            fits = fits_broadcast(keys)
         first_period, is_recent = self._retention(draft, keep_days)
         ageing = [part for part in self._parts(draft) if "" < _period_of(part) <= first_period]
         losing = sorted({*self.parts_of(draft, matches), *ageing})
         stored = self.read(draft, [part for part in losing if _period_of(part) >= first_period])
-        kept = join_lookup(stored.where(is_recent), keys, keys.columns, "left_anti", fits=fits)
-        self._write(draft, rows, kept, losing)
+        moving, kept = self._after_replacing(stored.where(is_recent), keys, rows, fits)
+        self._write(draft, moving, kept, losing)
 
     def merge(
         self,
@@ -107,10 +111,26 @@ class LiveTable:
         nearby = self.read(draft, self.parts_of(draft, rows))
         matches = scratch.stage(join_lookup(nearby, rows.select(*key), key, "left_semi"), "matches")
         losing = self.parts_of(draft, matches)
-        kept = join_lookup(self.read(draft, losing), matches.select(*key), key, "left_anti")
-        self._write(draft, combined := combine(rows.unionByName(matches)), kept, losing)
+        stored, keys = self.read(draft, losing), matches.select(*key)
+        combined = combine(rows.unionByName(matches))
+        moving, kept = self._after_replacing(stored, keys, combined, fits_broadcast(keys))
+        self._write(draft, moving, kept, losing)
         return combined
 
+    def _after_replacing(
+        self, stored: DataFrame, keys: DataFrame, rows: DataFrame, fits: bool
+    ) -> tuple[DataFrame, DataFrame]:
+        """The rows that must be dealt to their partitions, and those that can just be copied.
+
+        A shuffle join leaves rows of every partition in every task. Copied from there, they would
+        make a file for each task and partition, so they are dealt out with the new rows.
+        """
+        if fits:
+            return rows, join_lookup(stored, keys, keys.columns, "left_anti", fits=True)
+        kept, doubtful = sift(stored, keys)
+        shuffled = join_lookup(doubtful, keys, keys.columns, "left_anti", fits=False)
+        return rows.to(self.schema).union(shuffled.to(self.schema)), kept
+
     def _retention(self, release: Release, keep_days: int | None) -> tuple[str, Column]:
         """The first period that keeps any row, and the test for a row that is kept."""
         if keep_days is None:
