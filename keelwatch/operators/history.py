@@ -10,6 +10,7 @@ from keelwatch.functions.clock import DAY, seconds
 from keelwatch.operators.derived import with_exhaust_diff
 from keelwatch.operators.relational import fits_broadcast, join_lookup
 from keelwatch.operators.samples import latest_samples
+from keelwatch.operators.sieve import sift
 from keelwatch.operators.timeline import latest_time, timed
 from keelwatch.schemas import TELEMETRY
 
@@ -65,12 +66,18 @@ def merge_samples(stored: DataFrame, samples: DataFrame) -> DataFrame:
 
     Stored rows are unique already, so they are only probed against the new keys, and of those only
     the late ones can match. While they fit a broadcast, the stored history isn't shuffled at all.
+    Beyond that, only its rows that a sieve of those keys leaves in doubt are.
     """
     keys = samples.select(*SAMPLE_KEY)
     if not (fits := fits_broadcast(keys)):
         keys = scratch.stage(keys.where(F.col("ts") <= latest_time(stored)).distinct(), "late-keys")
         fits = fits_broadcast(keys)
-    untouched = join_lookup(stored, keys, SAMPLE_KEY, "left_anti", fits=fits)
+    if fits:
+        untouched = join_lookup(stored, keys, SAMPLE_KEY, "left_anti", fits=True)
+    else:
+        clear, doubtful = sift(stored, keys)
+        cleared = join_lookup(doubtful, keys, SAMPLE_KEY, "left_anti", fits=False)
+        untouched = cleared.unionByName(clear)
     return with_exhaust_diff(union_evolving(untouched, latest_samples(samples)))
 
 
