@@ -8,10 +8,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keelwatch import schemas
-from keelwatch.operators.relational import named
+from keelwatch.operators.relational import named, task_count
 from keelwatch.sinks.destination import Draft
 
 
+def _sorted(rows: DataFrame, *order: str) -> DataFrame:
+    """A stored table in order, by more tasks than the session's default if those would spill."""
+    spark = rows.sparkSession
+    tasks = task_count(spark, rows.count())
+    if tasks <= int(spark.conf.get("spark.sql.shuffle.partitions")):
+        return rows.orderBy(*order)
+    return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+
+
 @dataclass(frozen=True)
 class Export:
     """A CSV output with fixed columns."""
@@ -26,7 +35,7 @@ class Export:
         The sort is by ranges of all of ``order``, so a large engine spreads over many tasks.
         """
         schema = StructType([*self.schema, *(rows.schema[name] for name in within)])
-        return rows.orderBy(*within, *self.order).to(schema)
+        return _sorted(rows, *within, *self.order).to(schema)
 
     def write(self, draft: Draft, rows: DataFrame) -> None:
         """Replace this output in a release."""
@@ -45,7 +54,7 @@ def arranged_history(history: DataFrame, extras: Sequence[str] = (), *within: st
     # becomes one method that is too long for the JVM to compile.
     readings = F.map_filter("extras", lambda _, reading: reading.isNotNull())
     channels = named(dict(sorted(({name: readings[name] for name in extras} | columns).items())))
-    return history.orderBy(*within, "asset", "ts").select("ts", "asset", *channels, *within)
+    return _sorted(history, *within, "asset", "ts").select("ts", "asset", *channels, *within)
 
 
 _ALERT_TEXTS = ("code", "description", "severity", "alert_source", "alert_type")
