@@ -16,6 +16,8 @@ from keelwatch import filesystem
 
 # Small row groups let many tasks share what a single one wrote, such as a very large archive.
 _ROW_GROUP_BYTES = 8 << 20
+# The codec of all Parquet tables, staged or published.
+COMPRESSION = "zstd"
 
 _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
 
@@ -53,7 +55,8 @@ def scope(spark: SparkSession) -> Iterator[None]:
 
 
 def _write(rows: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
-    rows.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
+    writer = rows.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.parquet(folder, compression=COMPRESSION)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

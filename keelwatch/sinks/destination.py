@@ -126,7 +126,7 @@ class Draft(Release):
         if (small := self.take_small_additions(name, rows.schema)) is not None:
             rows = small.union(rows)
         folder = f"{self.folder}/tables/{name}"
-        rows.write.parquet(f"{self.root}/{folder}")
+        rows.write.parquet(f"{self.root}/{folder}", compression=scratch.COMPRESSION)
         self.manifest.tables.setdefault(name, {}).setdefault(_WHOLE_TABLE, []).append(folder)
 
     def take_small_additions(self, name: str, schema: StructType) -> DataFrame | None:
@@ -154,7 +154,8 @@ class Draft(Release):
     def write_partitions(self, name: str, rows: DataFrame) -> None:
         """Add rows to the partitions named in their ``part`` column."""
         folder = f"{self.folder}/tables/{name}"
-        rows.write.partitionBy("part").parquet(f"{self.root}/{folder}")
+        writer = rows.write.partitionBy("part")
+        writer.parquet(f"{self.root}/{folder}", compression=scratch.COMPRESSION)
         stored = self.manifest.tables.setdefault(name, {})
         for child in filesystem.names_in(self.spark, f"{self.root}/{folder}"):
             if child.startswith("part="):
