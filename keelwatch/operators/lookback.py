@@ -2,8 +2,8 @@
 
 Channels have their nulls in different rows, so a window would have to sort one row per reading.
 Here the samples are sorted once for all channels, and a channel's readings become an array in which
-looking back is an index. A series is gathered a day at a time, which is at most 86,400 rows, and
-each day is handed the last readings of the days before.
+looking back is an index. A short series is gathered whole. A long one is cut into spans of whole
+days, a day being at most 86,400 rows, and each span is handed the last readings of those before.
 """
 
 from collections.abc import Sequence
@@ -11,12 +11,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keelwatch import scratch
 from keelwatch.functions.clock import day_of
-from keelwatch.operators.relational import named
+from keelwatch.operators.relational import fits_broadcast, join_lookup, named, task_count
 
 _ARRAYS = ("times", "readings")
 # A reading's row refers to a block of this many, rather than to its whole series.
 _BLOCK = 128
+# A span holds fewer rows than this, apart from those of its last day.
+_SPAN_ROWS = 5_000
+_DAY_KEY, _SPAN_KEY = ["group", "day"], ["group", "span"]
 
 
 def earlier(steps: int, of: str = "readings") -> str:
@@ -24,42 +28,58 @@ def earlier(steps: int, of: str = "readings") -> str:
     return f"get({of}, index - {steps})"
 
 
-def _gather(rows: DataFrame, keys: list[str], columns: Sequence[str]) -> DataFrame:
-    """For each group and channel, the ``times`` and values of its ``readings`` in time order."""
+def _spans(rows: DataFrame) -> DataFrame:
+    """The ``span`` of each day of the series that fill more than one."""
+    series = Window.partitionBy("group")
+    before = F.sum("count").over(series.orderBy("day")) - F.col("count")
+    days = rows.groupBy(*_DAY_KEY).count().withColumn("span", F.floor(before / _SPAN_ROWS))
+    days = days.withColumn("last_span", F.max("span").over(series))
+    return days.where("last_span > 0").select(*_DAY_KEY, "span")
+
+
+def _gather(rows: DataFrame, keys: list[str], columns: Sequence[str], tasks: int) -> DataFrame:
+    """For each group, ``ts`` and each of the columns as an array in time order."""
     samples = F.sort_array(F.collect_list(F.struct("ts", *columns))).alias("samples")
-    return (
-        rows.repartition(*keys)
-        .groupBy(*keys)
-        .agg(samples)
-        .select(*keys, *(f"samples.{name}" for name in ("ts", *columns)))
-        .unpivot([*keys, "ts"], list(columns), "channel", "cells")
-        .select(
-            *keys,
-            "channel",
-            F.filter("ts", lambda _, no: F.get("cells", no).isNotNull()).alias("times"),
-            F.array_compact("cells").alias("readings"),
-        )
+    gathered = rows.repartition(tasks, *keys).groupBy(*keys).agg(samples)
+    return gathered.select(*keys, *(f"samples.{name}" for name in ("ts", *columns)))
+
+
+def _by_channel(gathered: DataFrame, kept: list[str], columns: Sequence[str]) -> DataFrame:
+    """For each gathered group and channel that has any, its ``readings`` and their ``times``."""
+    channels = gathered.unpivot([*kept, "ts"], list(columns), "channel", "cells").select(
+        *kept,
+        "channel",
+        F.filter("ts", lambda _, no: F.get("cells", no).isNotNull()).alias("times"),
+        F.array_compact("cells").alias("readings"),
     )
+    return channels.where(F.size("readings") > 0)
 
 
-def _gather_by_day(rows: DataFrame, columns: Sequence[str], depth: int) -> DataFrame:
-    """Like ``_gather`` for each day, with ``n_old`` earlier readings before the day's own."""
+def _gather_by_span(rows: DataFrame, columns: Sequence[str], depth: int, tasks: int) -> DataFrame:
+    """Like ``_by_channel`` for each span, with ``n_old`` earlier readings before the span's own."""
 
     def tail(values: Column) -> Column:
         return F.slice(values, F.greatest(F.size(values) - depth + 1, F.lit(1)), depth)
 
-    key = ["group", "day", "channel"]
-    # As a struct the day is never null, so the join below adds no filter to just one of its sides,
+    # As a struct the span is never null, so the join below adds no filter to just one of its sides,
     # and both can read the same shuffle.
-    days = _gather(rows.withColumn("day", F.struct(day_of("ts"))), key[:2], columns)
-    days = days.where(F.size("readings") > 0)
-    before = Window.partitionBy("group", "channel").orderBy("day").rowsBetween(-depth, -1)
-    handed_on = days.select(*key, *named({name: tail(F.col(name)) for name in _ARRAYS})).select(
-        *key, *named({f"old_{n}": tail(F.flatten(F.collect_list(n).over(before))) for n in _ARRAYS})
+    spans = _gather(rows.withColumn("span", F.struct("span")), _SPAN_KEY, columns, tasks)
+    tails = _by_channel(spans, _SPAN_KEY, columns).withColumns({n: tail(F.col(n)) for n in _ARRAYS})
+    before = Window.partitionBy("group", "channel").orderBy("span").rowsBetween(-depth, -1)
+    old = F.struct(*named({n: tail(F.flatten(F.collect_list(n).over(before))) for n in _ARRAYS}))
+    # Dealt out like the spans, so that those stay where they are.
+    handed_on = (
+        tails.withColumn("old", old)
+        .repartition(tasks, *_SPAN_KEY)
+        .groupBy(*_SPAN_KEY)
+        .agg(F.map_from_entries(F.collect_list(F.struct("channel", "old"))).alias("old"))
+    )
+    joined = spans.join(handed_on.hint("shuffle_hash"), _SPAN_KEY)
+    own = F.col("old")[F.col("channel")]
+    whole = {name: F.concat(own[name], name) for name in _ARRAYS}
+    return _by_channel(joined, ["group", "old"], columns).select(
+        "group", "channel", *named(whole), F.size(own["times"]).alias("n_old")
     )
-    joined = days.join(handed_on.hint("shuffle_hash"), key)
-    whole = {name: F.concat(f"old_{name}", name) for name in _ARRAYS}
-    return joined.select("group", "channel", *named(whole), F.size("old_times").alias("n_old"))
 
 
 def with_lookback(
@@ -71,7 +91,13 @@ def with_lookback(
     """
     # In a struct, null keys join as equals.
     grouped = rows.select(F.struct(*keys).alias("group"), "ts", *columns)
-    series = _gather_by_day(grouped, columns, depth)
+    grouped = scratch.stage(grouped, "series").withColumn("day", F.struct(day_of("ts")))
+    spans = scratch.stage(_spans(grouped), "spans")
+    tasks, fits = task_count(rows.sparkSession, grouped.count()), fits_broadcast(spans)
+    short = join_lookup(grouped, spans, _DAY_KEY, "left_anti", fits=fits)
+    whole = _by_channel(_gather(short, ["group"], columns, tasks), ["group"], columns)
+    cut = _gather_by_span(join_lookup(grouped, spans, _DAY_KEY, fits=fits), columns, depth, tasks)
+    series = whole.withColumn("n_old", F.lit(0)).union(cut)
 
     def block(start: Column) -> Column:
         lead = F.least(start, F.lit(depth))
