@@ -4,6 +4,7 @@ The module is shipped to the tasks by value, so it imports nothing else from the
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,28 @@ def _moments(values: np.ndarray, groups: np.ndarray, size: int) -> tuple[np.ndar
     return n, mean, _sums((values - mean[groups]) ** 2, groups, size)
 
 
+def _in_order(values: np.ndarray, groups: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(values)
+    order = order[np.argsort(groups[order].astype(np.min_scalar_type(size)), kind="stable")]
+    return values[order], groups[order]
+
+
+def _tally(values: np.ndarray, groups: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """The distinct readings among values in order, their counts, and where each group's begin."""
+    is_first = np.ones(len(values), bool)
+    is_first[1:] = (values[1:] != values[:-1]) | (groups[1:] != groups[:-1])
+    firsts = np.flatnonzero(is_first)
+    offsets = np.searchsorted(groups[firsts], np.arange(size + 1)).astype(np.int32)
+    return values[firsts], np.diff(firsts, append=len(values)), offsets
+
+
+def _tallied_sums(values: np.ndarray, groups: np.ndarray, size: int) -> np.ndarray:
+    """Each group's sum, from its tally like a large group's, so the rows' order plays no part."""
+    readings, counts, offsets = _tally(*_in_order(values, groups, size), size)
+    weights = counts.astype(float)
+    return np.array([weights[a:b] @ readings[a:b] for a, b in pairwise(offsets.tolist())])
+
+
 def clip(
     keys: Sequence[str],
     columns: Sequence[str],
@@ -51,48 +74,32 @@ def clip(
     row_groups, firsts = _groups(rows, keys)
     labels, size = {key: rows[key].take(firsts) for key in keys}, len(firsts)
     for column in columns:
-        values, groups = _readings(rows[column], row_groups)
-        all_n = np.bincount(groups, minlength=size)
-        (kept, rounds), (mean, stddev) = np.zeros((2, size), np.int64), np.zeros((2, size))
-        while len(values):
+        all_values, all_groups = _readings(rows[column], row_groups)
+        places, is_kept = np.arange(len(all_values)), np.ones(len(all_values), bool)
+        rounds, stddev = np.zeros(size, np.int32), np.zeros(size)
+        while len(places):
+            values, groups = all_values[places], all_groups[places]
             n, centre, squares = _moments(values, groups, size)
-            spread = np.sqrt(squares / np.where(n > 1, n - 1, np.nan))
-            for outcome, latest in ((kept, n), (mean, centre), (stddev, spread)):
-                np.copyto(outcome, latest, where=n > 0)
-            is_outlier = np.abs(values - centre[groups]) > deviations * spread[groups] + slack
+            np.copyto(stddev, np.sqrt(squares / np.where(n > 1, n - 1, np.nan)), where=n > 0)
+            is_outlier = np.abs(values - centre[groups]) > deviations * stddev[groups] + slack
             is_open = np.bincount(groups[is_outlier], minlength=size) > 0
             rounds += is_open
-            goes_on = is_open[groups] & ~is_outlier
-            values, groups = values[goes_on], groups[goes_on]
+            is_kept[places[is_outlier]] = False
+            places = places[is_open[groups] & ~is_outlier]
+        values, groups = all_values[is_kept], all_groups[is_kept]
+        all_n, kept = np.bincount(all_groups, minlength=size), np.bincount(groups, minlength=size)
+        mean = _tallied_sums(values, groups, size) / np.maximum(kept, 1)
         measures = {
             "parameter": pa.repeat(column, size),
             "n_kept": kept,
             "n_removed": all_n - kept,
             "mean": pa.array(mean, mask=np.isnan(mean)),
             "stddev": pa.array(stddev, mask=np.isnan(stddev)),
-            "rounds": rounds.astype(np.int32),
+            "rounds": rounds,
         }
         yield from pa.table(labels | measures).filter(all_n > 0).to_batches()
 
 
-def _in_order(values: np.ndarray, groups: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(values)
-    order = order[np.argsort(groups[order].astype(np.min_scalar_type(size)), kind="stable")]
-    return values[order], groups[order]
-
-
-def _tallies(values: np.ndarray, groups: np.ndarray, size: int) -> dict[str, pa.Array]:
-    """Each group's distinct ``readings`` and their ``counts``, from values that are in order."""
-    is_first = np.ones(len(values), bool)
-    is_first[1:] = (values[1:] != values[:-1]) | (groups[1:] != groups[:-1])
-    firsts = np.flatnonzero(is_first)
-    offsets = np.searchsorted(groups[firsts], np.arange(size + 1)).astype(np.int32)
-    return {
-        "readings": pa.ListArray.from_arrays(offsets, values[firsts]),
-        "counts": pa.ListArray.from_arrays(offsets, np.diff(firsts, append=len(values))),
-    }
-
-
 def summarise(
     keys: Sequence[str],
     grains: Sequence[Sequence[str]],
@@ -116,6 +123,8 @@ def summarise(
             values, groups = _readings(rows[column], row_groups)
             (n, mean, squares), total = _moments(values, groups, size), _sums(values, groups, size)
             values, groups = _in_order(values, groups, size)
+            in_part = is_part[groups]
+            readings, counts, offsets = _tally(values[in_part], groups[in_part], size)
             # The padding gives a group without readings something to point at.
             starts, padded = np.cumsum(n) - n, np.append(values, np.nan)
             measures = {
@@ -126,6 +135,7 @@ def summarise(
                 "low": pa.array(padded[starts + (n - 1) // 2], mask=n == 0),
                 "high": pa.array(padded[starts + n // 2], mask=n == 0),
                 "mean": pa.array(mean, mask=~is_part),
+                "readings": pa.ListArray.from_arrays(offsets, readings),
+                "counts": pa.ListArray.from_arrays(offsets, counts),
             }
-            tallies = _tallies(values[is_part[groups]], groups[is_part[groups]], size)
-            yield from pa.table(labels | measures | tallies).to_batches()
+            yield from pa.table(labels | measures).to_batches()
